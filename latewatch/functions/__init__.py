@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions and run inside generated code."""
+"""Column expressions. All are built from Spark's own functions and run inside generated code.
+
+Arguments are SQL expressions, most often just column names. Spark parses a formula in one call,
+whereas composing it in Python costs a trip to the JVM for every operator.
+"""

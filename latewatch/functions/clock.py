@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
+MICROS_PER_SECOND = 1_000_000
+MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
 
 def clock_literal(moment: datetime) -> Column:
@@ -16,41 +18,43 @@ def clock_literal(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
 
 
-def exact_seconds_between(start: str, end: str) -> Column:
-    """Elapsed seconds as a decimal. ``timestampdiff`` would apply daylight saving time."""
-    return (F.col(end) - F.col(start)).cast("decimal(18,6)")
+def micros_between(start: str, end: str) -> Column:
+    """Elapsed microseconds as a whole number."""
+    return F.expr(f"bigint({_elapsed(start, end)} * {MICROS_PER_SECOND})")
 
 
 def seconds_between(start: str, end: str) -> Column:
     """Elapsed seconds with fraction, negative if ``end`` comes first, null if either is null."""
-    return exact_seconds_between(start, end).cast("double")
+    return F.expr(f"double({_elapsed(start, end)})")
 
 
 def days_between(start: str, end: str) -> Column:
     """Elapsed days of 86,400 seconds, with fraction."""
-    return seconds_between(start, end) / SECONDS_PER_DAY
+    return F.expr(f"double({_elapsed(start, end)}) / {SECONDS_PER_DAY}")
 
 
-def day_of(moment: str) -> Column:
-    """The calendar date of a wall-clock time."""
-    return F.col(moment).cast("date")
+def _elapsed(start: str, end: str) -> str:
+    """Exact seconds. ``timestampdiff`` would pass through the session's daylight saving time."""
+    return f"CAST({end} - {start} AS DECIMAL(18, 6))"
 
 
-def month_label(day: Column) -> Column:
-    """A date's month as ``2023-01``."""
-    return F.concat(_padded(F.year(day), 4), F.lit("-"), _padded(F.month(day), 2))
+def day_of(moment: str) -> Column:
+    """The calendar date of a wall-clock time."""
+    return F.expr(f"date({moment})")
 
 
-def week_label(day: Column) -> Column:
-    """A date's ISO week with its week-year: 2023-01-01 falls in ``2022-W52``."""
-    week_year = F.extract(F.lit("YEAROFWEEK"), day)
-    return F.concat(_padded(week_year, 4), F.lit("-W"), _padded(F.weekofyear(day), 2))
+def monday_of(moment: str) -> Column:
+    """The Monday on or before a date or wall-clock time."""
+    return F.expr(f"trunc(date({moment}), 'week')")
 
 
-def monday_of(day: Column) -> Column:
-    """The Monday on or before a date."""
-    return F.date_sub(day, F.weekday(day))
+def month_label(moment: str) -> Column:
+    """The month of a date or wall-clock time, as ``2023-01``."""
+    day = f"date({moment})"
+    return F.expr(f"concat(lpad(year({day}), 4, '0'), '-', lpad(month({day}), 2, '0'))")
 
 
-def _padded(number: Column, width: int) -> Column:
-    return F.lpad(number.cast("string"), width, "0")
+def week_label(moment: str) -> Column:
+    """The ISO week of a date or wall-clock time with its week-year: 2023-01-01 falls in ``2022-W52``."""
+    day = f"date({moment})"
+    return F.expr(f"concat(lpad(extract(YEAROFWEEK FROM {day}), 4, '0'), '-W', lpad(weekofyear({day}), 2, '0'))")

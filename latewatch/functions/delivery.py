@@ -7,25 +7,28 @@ from pyspark.sql import functions as F
 
 from latewatch.schemas import DELIVERY, ESTIMATE, PICKUP
 
-CLOSED_STATUSES = ("delivered", "canceled")
+# A late rate above this many percent calls for action.
+LATE_TOLERANCE_PCT = 25
+
+# A seller is judged only on more than this many items.
+MIN_SELLER_ITEMS = 20
 
 
 def delivery_late() -> Column:
     """1 if the order arrived after its promised time, 0 if not, null while either is unknown."""
-    return (F.col(DELIVERY) > F.col(ESTIMATE)).cast("int")
+    return F.expr(f"int({DELIVERY} > {ESTIMATE})")
 
 
 def seller_late() -> Column:
     """1 if the carrier got the item after its shipping limit, 0 if not, null while either is unknown."""
-    return (F.col(PICKUP) > F.col("shipping_limit_date")).cast("int")
+    return F.expr(f"int({PICKUP} > shipping_limit_date)")
 
 
 def is_open() -> Column:
-    """Whether the status is known and not a final one. Spelling is compared exactly."""
-    return ~F.col("order_status").isin(*CLOSED_STATUSES)
+    """Whether the status is not a final one, null if it is unknown. Spelling is compared exactly."""
+    return F.expr("order_status NOT IN ('delivered', 'canceled')")
 
 
 def valid_review_score() -> Column:
     """The review score if it lies on the scale from 1 to 5, else null."""
-    score = F.col("review_score")
-    return F.when(score.between(1, 5), score)
+    return F.expr("if(review_score BETWEEN 1 AND 5, review_score, NULL)")

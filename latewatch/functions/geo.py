@@ -22,24 +22,22 @@ DISTANCE_BANDS = (
 
 def on_globe(lat: str, lng: str) -> Column:
     """Whether both coordinates are in range. NaN is not; a null coordinate never gives true."""
-    return F.col(lat).between(-MAX_LATITUDE, MAX_LATITUDE) & F.col(lng).between(-MAX_LONGITUDE, MAX_LONGITUDE)
+    return F.expr(f"abs({lat}) <= {MAX_LATITUDE} AND abs({lng}) <= {MAX_LONGITUDE}")
 
 
 def great_circle_km(lat1: str, lng1: str, lat2: str, lng2: str) -> Column:
     """Haversine distance between two points in degrees, null if a coordinate is."""
-    phi1, phi2 = F.radians(lat1), F.radians(lat2)
-    north = F.sin((phi2 - phi1) / 2)
-    east = F.sin((F.radians(lng2) - F.radians(lng1)) / 2)
-    chord = F.sqrt(north * north + F.cos(phi1) * F.cos(phi2) * east * east)
-    # Between antipodes the chord can exceed 1 by one bit, where the arcsine is undefined.
-    return F.asin(F.when(chord > 1, 1.0).otherwise(chord)) * (2 * EARTH_RADIUS_KM)
+    north, east = (f"pow(sin(radians({end} - {start}) / 2), 2)" for start, end in ((lat1, lat2), (lng1, lng2)))
+    half_chord = f"sqrt({north} + cos(radians({lat1})) * cos(radians({lat2})) * {east})"
+    # Between antipodes noise can lift the half chord a few bits above 1, where the arcsine is undefined.
+    return F.expr(f"{2 * EARTH_RADIUS_KM}D * asin({half_chord} * {1 - 1e-15!r}D)")
 
 
 def distance_band(km: str) -> Column:
     """The number of a distance's band, from 1. A band includes its lower bound."""
-    return sum(((F.col(km) >= bound).cast("int") for bound, _ in DISTANCE_BANDS[1:]), F.lit(1))
+    return F.expr(" + ".join(f"int({km} >= {bound})" for bound, _ in DISTANCE_BANDS))
 
 
 def distance_band_label(band: str) -> Column:
     """The label of a band number."""
-    return F.element_at(F.lit([label for _, label in DISTANCE_BANDS]), F.col(band))
+    return F.expr(f"elt({band}, {', '.join(repr(label) for _, label in DISTANCE_BANDS)})")

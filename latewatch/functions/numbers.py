@@ -5,31 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# In units of the last digit kept: far above floating-point noise, far below any real difference.
-_TIE_MARGIN = 1e-7
+# Relative to the value: far above floating-point noise, far below any real difference.
+_TIE_MARGIN = 1e-12
 
 
-def round_half_up(value: Column, digits: int) -> Column:
+def round_half_up(value: str, digits: int) -> Column:
     """Round a computed double half away from zero, even if noise left it just short of the tie.
 
     ``50 * (3 / 80)`` is 1.875 on paper but may come out one bit lower, and which way a sum errs
     depends on the order of its rows. The result is never a negative zero.
     """
     scale = 10.0**digits
-    return F.signum(value) * F.floor(F.abs(value) * scale + (0.5 + _TIE_MARGIN)) / scale + 0.0
+    return F.expr(f"rint(({value}) * {scale * (1 + _TIE_MARGIN)!r}D) / {scale!r}D + 0D")
 
 
-def percent(part: Column, whole: Column, digits: int | None = None) -> Column:
+def percent(part: str, whole: str, digits: int | None = None) -> Column:
     """``part`` as a percentage of ``whole``, null if ``whole`` is 0."""
-    share = F.try_divide(part * 100.0, whole)
-    return share if digits is None else F.round(share, digits)
+    share = f"try_divide(({part}) * 100D, {whole})"
+    return F.expr(share) if digits is None else round_half_up(share, digits)
 
 
 def flag_rate(flag: str, digits: int | None = None) -> Column:
     """Aggregate a 0/1 flag into the percentage of ones among the rows where it is known."""
-    return percent(F.sum(flag), F.count(flag), digits)
+    return percent(f"sum({flag})", f"count({flag})", digits)
 
 
-def clip(value: Column, low: float, high: float) -> Column:
+def clip(value: str, low: float, high: float) -> Column:
     """Keep a value within bounds. Null becomes the lower bound."""
-    return F.least(F.greatest(value, F.lit(float(low))), F.lit(float(high)))
+    return F.expr(f"least(greatest(double({value}), {float(low)!r}D), {float(high)!r}D)")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from latewatch.functions.delivery import valid_review_score
 from latewatch.functions.geo import great_circle_km, on_globe
 from latewatch.operators.joins import lookup
-from latewatch.schemas import Tables
 from latewatch.session import materialize
 
 ZIP = "zip_code_prefix"
@@ -29,13 +28,13 @@ def zip_centroids(geolocation: DataFrame) -> DataFrame:
     )
 
 
-def zip_centres(tables: Tables) -> DataFrame:
+def zip_centres(geolocation: DataFrame) -> DataFrame:
     """The zips that have a centre, computed once.
 
     Stored, the table is known to be small, so customers are placed without a shuffle by zip.
     Sellers and customers also get the very same coordinates, so a route within a zip is 0 km.
     """
-    return materialize(zip_centroids(tables["geolocation"]).select(ZIP, "lat", "lng").dropna(), "zip-centres")
+    return materialize(zip_centroids(geolocation).select(ZIP, "lat", "lng").dropna(), "zip-centres")
 
 
 def located(rows: DataFrame, role: str, centres: DataFrame) -> DataFrame:

@@ -1,19 +1,14 @@
-"""The delivery performance and delivery risk facts, one row per item of a known order.
-
-Whatever belongs to an order is joined to it before the orders meet their more numerous items.
-"""
+"""The delivery performance and delivery risk facts, one row per item of a known order."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
-from latewatch.functions.delivery import seller_late
-from latewatch.gold.dimensions import located, shipping_distance, with_review_score, zip_centres
-from latewatch.gold.orders import CALENDAR_KEYS, with_customer, with_timeline
-from latewatch.gold.risk import DEFAULT_POLICY, RiskPolicy, seller_history, with_risk
-from latewatch.operators.joins import lookup
-from latewatch.schemas import APPROVAL, PICKUP, PURCHASE, Tables
-from latewatch.session import materialize, run_concurrently
+from latewatch.gold.marketplace import Marketplace
+from latewatch.gold.risk import DEFAULT_POLICY, RiskPolicy
+from latewatch.schemas import CALENDAR_KEYS, DAY, MONTH, YEAR, Tables
 from latewatch.sources.lake import Lake
 from latewatch.sources.tables import Table
 
@@ -48,57 +43,42 @@ RISK_COLUMNS = (
     "avg_processing_days",
     "risk_score",
     "risk_level",
-    "order_purchase_date",
-    "order_purchase_month",
-    "order_purchase_year",
+    DAY,
+    MONTH,
+    YEAR,
 )
 
 
-def ordered_items(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Items with the columns of their order and both late flags. Items of unknown orders drop out."""
-    return with_timeline(lookup(items, orders, "order_id", how="inner")).withColumn("is_seller_late", seller_late())
-
-
-def routed_items(tables: Tables, with_reviews: bool = False) -> DataFrame:
-    """Ordered items with the place of their customer and seller and the distance between the two."""
-    centres = zip_centres(tables)
-    orders = tables["shop_orders"]
-    if with_reviews:
-        orders = with_review_score(orders, tables["order_reviews"])
-    orders = with_customer(orders, located(tables["customers"], "customer", centres))
-    items = ordered_items(tables["order_items"], orders)
-    sellers = located(tables["sellers"], "seller", centres)
-    return lookup(items, sellers, "seller_id").withColumn("distance_km", shipping_distance())
-
+class Facts(NamedTuple):
+    """The two facts of one build."""
 
-def scored_items(tables: Tables, policy: RiskPolicy = DEFAULT_POLICY, with_reviews: bool = False) -> DataFrame:
-    """Routed items with their risk: the columns of both facts, before either is cut out of them."""
-    history = seller_history(lookup(tables["order_items"], tables["shop_orders"], "order_id", how="inner"))
-    return with_risk(routed_items(tables, with_reviews), history, policy)
+    performance: DataFrame
+    risk: DataFrame
 
 
 def delivery_performance(tables: Tables) -> DataFrame:
     """What happened to each item: lateness, stage durations, review score and distance."""
-    return routed_items(tables, with_reviews=True).selectExpr(*PERFORMANCE_COLUMNS)
+    return Marketplace(tables).routed_items(with_reviews=True).selectExpr(*PERFORMANCE_COLUMNS)
 
 
 def delivery_risk(tables: Tables, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
     """What could be expected of each item on the day it was bought."""
-    return scored_items(tables, policy).selectExpr(*RISK_COLUMNS)
+    return Marketplace(tables).scored_items(policy).selectExpr(*RISK_COLUMNS)
 
 
 def fact_table(lake: Lake, name: str) -> Table:
     """A fact's table, partitioned by the year that every dashboard panel filters on."""
-    return lake.table("gold", name, "order_purchase_year")
-
-
-def publish_facts(tables: Tables, lake: Lake, policy: RiskPolicy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame]:
-    """Replace both facts and return them as stored. The large joins run once for the two."""
-    needed = (*PERFORMANCE_COLUMNS, PURCHASE, APPROVAL, PICKUP, "shipping_limit_date")
-    items = materialize(routed_items(tables, with_reviews=True).selectExpr(*needed), "routed-items")
-    facts = {
-        PERFORMANCE: items.selectExpr(*PERFORMANCE_COLUMNS),
-        RISK: with_risk(items, seller_history(items), policy).selectExpr(*RISK_COLUMNS),
-    }
-    performance, risk = run_concurrently(lake.spark, lambda name: fact_table(lake, name).replace(facts[name]), facts)
-    return performance, risk
+    return lake.table("gold", name, YEAR)
+
+
+def publish_facts(tables: Tables, lake: Lake, policy: RiskPolicy = DEFAULT_POLICY) -> Facts:
+    """Replace both facts, and release them to ``read_facts`` once both are stored."""
+    routed, scored = Marketplace(tables).routed_and_scored_items(policy)
+    facts = {PERFORMANCE: routed.selectExpr(*PERFORMANCE_COLUMNS), RISK: scored.selectExpr(*RISK_COLUMNS)}
+    return Facts(*lake.publish("gold", facts, YEAR).values())
+
+
+def read_facts(lake: Lake) -> Facts:
+    """The facts of the last complete build. The two agree even while the next build is under way."""
+    facts = lake.published("gold")
+    return Facts(facts[PERFORMANCE], facts[RISK])

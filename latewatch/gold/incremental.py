@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from latewatch.functions.clock import day_of, month_label
+from latewatch.functions.clock import month_label
 from latewatch.functions.delivery import delivery_late
 from latewatch.operators.copies import newest_per_key
 from latewatch.operators.joins import lookup
@@ -32,7 +32,7 @@ class ItemLateness:
 
 def _item_rows(landed_orders: DataFrame, items: DataFrame) -> DataFrame:
     copies = landed_orders.select(
-        "order_id", *LANDING, delivery_late().alias("is_delivery_late"), month_label(day_of(PURCHASE)).alias("month")
+        "order_id", *LANDING, delivery_late().alias("is_delivery_late"), month_label(PURCHASE).alias("month")
     )
     newest = newest_per_key(copies, ["order_id"], LANDING)
     return lookup(items.select(*KEYS["order_items"]), newest, "order_id", how="inner")

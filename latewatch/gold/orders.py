@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.functions.clock import day_of, days_between, month_label, week_label
-from latewatch.functions.delivery import delivery_late
-from latewatch.operators.joins import having_children, lookup
-from latewatch.schemas import APPROVAL, DELIVERY, ESTIMATE, PICKUP, PURCHASE, Tables
+from latewatch.functions.delivery import delivery_late, seller_late
+from latewatch.operators.joins import lookup
+from latewatch.schemas import APPROVAL, CALENDAR_KEYS, DAY, DELIVERY, ESTIMATE, MONTH, PICKUP, PURCHASE, WEEK, YEAR
 
 # Each duration and the moments between which it runs.
 STAGES = {
@@ -18,7 +18,6 @@ STAGES = {
     "total_delivery_days": (PURCHASE, DELIVERY),
     "days_past_estimate": (ESTIMATE, DELIVERY),
 }
-CALENDAR_KEYS = ("order_purchase_date", "order_purchase_week", "order_purchase_month", "order_purchase_year")
 
 ROLLED_UP = (
     "order_status",
@@ -36,22 +35,25 @@ ROLLED_UP = (
 )
 
 
-def with_timeline(rows: DataFrame) -> DataFrame:
-    """Add stage durations, the late flag and calendar keys. Spark computes only those that get used."""
-    day = day_of(PURCHASE)
-    calendar = dict(zip(CALENDAR_KEYS, (day, week_label(day), month_label(day), F.year(day)), strict=True))
+def with_outcome(orders: DataFrame) -> DataFrame:
+    """Add stage durations, the late flag and the purchase day. Spark computes only those that get used."""
     durations = {name: days_between(start, end) for name, (start, end) in STAGES.items()}
-    return rows.withColumns({**durations, "is_delivery_late": delivery_late(), **calendar})
+    return orders.withColumns({**durations, "is_delivery_late": delivery_late(), DAY: day_of(PURCHASE)})
 
 
-def orders_with_items(tables: Tables) -> DataFrame:
-    """The orders of the performance fact with their timeline, without building the fact."""
-    return with_timeline(having_children(tables["shop_orders"], tables["order_items"], "order_id"))
+def with_calendar(rows: DataFrame) -> DataFrame:
+    """Add the week, month and year of the purchase day. Do so after any join, so that only the day is shuffled."""
+    return rows.withColumns({WEEK: week_label(DAY), MONTH: month_label(DAY), YEAR: F.year(DAY)})
 
 
-def with_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add the customer's columns, null for an unknown customer."""
-    return lookup(orders, customers, "customer_id")
+def with_timeline(orders: DataFrame) -> DataFrame:
+    """Add stage durations, the late flag and all calendar keys."""
+    return with_calendar(with_outcome(orders))
+
+
+def ordered_items(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Items with the columns of their order and the seller-late flag. Items of unknown orders drop out."""
+    return lookup(items, orders, "order_id", how="inner").withColumn("is_seller_late", seller_late())
 
 
 def order_level(performance: DataFrame) -> DataFrame:
@@ -59,6 +61,5 @@ def order_level(performance: DataFrame) -> DataFrame:
 
     An order is thus as far away as its farthest seller, and missed its limit if any item did.
     """
-    return performance.groupBy("order_id").agg(
-        F.count("*").alias("items"), *(F.max(name).alias(name) for name in ROLLED_UP)
-    )
+    greatest = (F.expr(f"max({name}) AS {name}") for name in ROLLED_UP)
+    return performance.groupBy("order_id").agg(F.count("*").alias("items"), *greatest)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from latewatch.gold import dimensions, facts, orders
 from latewatch.gold.incremental import ItemLateness
+from latewatch.gold.marketplace import Marketplace
 from latewatch.gold.risk import DEFAULT_POLICY, RiskPolicy, seller_history
 from latewatch.operators.joins import lookup
+from latewatch.schemas import CALENDAR_KEYS, DAY
 from latewatch.silver.current import split_newest_batch
 from latewatch.sources.lake import Lake
 from latewatch.sources.parquet import ParquetSource
@@ -69,14 +71,14 @@ def product_category_english(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_delivery_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every order its stage durations, late flag and calendar keys."""
     timeline = orders.with_timeline(ParquetSource(spark, data_dir)["shop_orders"])
-    return timeline.select("order_id", *orders.STAGES, "is_delivery_late", *orders.CALENDAR_KEYS)
+    return timeline.select("order_id", *orders.STAGES, "is_delivery_late", *CALENDAR_KEYS)
 
 
 def seller_customer_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every route from a seller's zip to a customer's zip, once however many items took it."""
     source = ParquetSource(spark, data_dir)
-    centres = dimensions.zip_centres(source)
-    destinations = orders.with_customer(source["shop_orders"], source["customers"])
+    centres = dimensions.zip_centres(source["geolocation"])
+    destinations = lookup(source["shop_orders"], source["customers"], "customer_id")
     items = lookup(lookup(source["order_items"], destinations, "order_id", how="inner"), source["sellers"], "seller_id")
     ends = [f"seller_{dimensions.ZIP}", f"customer_{dimensions.ZIP}"]
     routes = items.dropna(subset=ends).groupBy(*ends).agg(F.count("*").alias("items"))
@@ -88,8 +90,7 @@ def seller_customer_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_history_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each seller's record as it was known at the start of every day on which they sold."""
-    source = ParquetSource(spark, data_dir)
-    return seller_history(lookup(source["order_items"], source["shop_orders"], "order_id", how="inner"))
+    return seller_history(Marketplace.at(spark, data_dir).items()).withColumnRenamed(DAY, "purchase_date")
 
 
 def order_level_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.functions.clock import SECONDS_PER_DAY, day_of, seconds_between
-from latewatch.functions.delivery import seller_late
 from latewatch.functions.numbers import clip, round_half_up
 from latewatch.operators.asof import totals_before_day
 from latewatch.operators.joins import lookup
-from latewatch.schemas import APPROVAL, PICKUP, PURCHASE
+from latewatch.schemas import APPROVAL, DAY, PICKUP
 
 HIGH, MEDIUM, LOW = "HIGH", "MEDIUM", "LOW"
 
@@ -32,46 +31,66 @@ class RiskPolicy:
     def factors(self) -> dict[str, Column]:
         """The three factors between 0 and 1. An unknown one adds no risk."""
         return {
-            "seller_late_rate": clip(F.col("seller_late_rate"), 0, 1),
-            "processing": clip(F.col("avg_processing_days") / self.slow_processing_days, 0, 1),
-            "distance": clip(F.col("distance_km") / self.far_distance_km, 0, 1),
+            "seller_late_rate": clip("seller_late_rate", 0, 1),
+            "processing": clip(f"avg_processing_days / {self.slow_processing_days}", 0, 1),
+            "distance": clip(f"distance_km / {self.far_distance_km}", 0, 1),
         }
 
-    def score(self) -> Column:
+    def rate(self, items: DataFrame) -> DataFrame:
+        """Add ``risk_score`` and ``risk_level`` to items that have a distance and their seller's record."""
         late, processing, distance = self.factors().values()
         total = late * self.late_rate_weight + processing * self.processing_weight + distance * self.distance_weight
-        return round_half_up(total, 2)
-
-    def level(self) -> Column:
-        score = F.col("risk_score")
-        return F.when(score >= self.high_from, HIGH).when(score >= self.medium_from, MEDIUM).otherwise(LOW)
+        level = F.expr(
+            f"CASE WHEN risk_score >= {self.high_from} THEN '{HIGH}'"
+            f" WHEN risk_score >= {self.medium_from} THEN '{MEDIUM}' ELSE '{LOW}' END"
+        )
+        scored = items.withColumn("risk_score", total).withColumn("risk_score", round_half_up("risk_score", 2))
+        return scored.withColumn("risk_level", level)
 
 
 DEFAULT_POLICY = RiskPolicy()
 
 
+def pickup_outcomes() -> dict[str, Column]:
+    """What the pickup of an ordered item adds to its seller's record.
+
+    Processing time is summed in seconds, whole numbers of which doubles add exactly in any order.
+    """
+    return {
+        "prior_items": F.expr("int(is_seller_late IS NOT NULL)"),
+        "prior_late": F.col("is_seller_late"),
+        "timed_items": F.expr(f"int({APPROVAL} IS NOT NULL)"),
+        "processing_seconds": seconds_between(APPROVAL, PICKUP),
+    }
+
+
 def seller_history(ordered_items: DataFrame) -> DataFrame:
     """Each seller's record as it stood when each of their selling days began.
 
-    Only items picked up on an earlier day count, so no outcome leaks into its own prediction.
-    Processing time is summed in seconds, which doubles add exactly in any order.
+    Only items picked up on an earlier day count, so later outcomes never leak into a score.
     """
-    processing = seconds_between(APPROVAL, PICKUP)
-    totals = totals_before_day(
-        ordered_items,
-        "seller_id",
-        asked_on=day_of(PURCHASE),
-        known_on=day_of(PICKUP),
-        measures={
-            "prior_items": seller_late().isNotNull().cast("int"),
-            "prior_late": seller_late(),
-            "timed_items": F.col(APPROVAL).isNotNull().cast("int"),
-            "processing_seconds": processing,
-        },
+    return _record(totals_before_day(ordered_items, "seller_id", F.col(DAY), day_of(PICKUP), pickup_outcomes()))
+
+
+def daily_pickups(ordered_items: DataFrame) -> DataFrame:
+    """The outcomes of each seller and pickup day: all that is needed to tell their record on any day."""
+    picked_up = ordered_items.where(F.col(PICKUP).isNotNull())
+    return picked_up.groupBy("seller_id", day_of(PICKUP).alias("pickup_date")).agg(
+        *(F.sum(outcome).alias(name) for name, outcome in pickup_outcomes().items())
     )
+
+
+def seller_history_for(new_items: DataFrame, pickups: DataFrame) -> DataFrame:
+    """The records that new items are scored by, from ``daily_pickups``. Their days need not have occurred before."""
+    rows = pickups.unionByName(new_items.select("seller_id", DAY), allowMissingColumns=True)
+    outcomes = {name: F.col(name) for name in pickup_outcomes()}
+    return _record(totals_before_day(rows, "seller_id", F.col(DAY), F.col("pickup_date"), outcomes))
+
+
+def _record(totals: DataFrame) -> DataFrame:
     return totals.select(
         "seller_id",
-        F.col("day").alias("purchase_date"),
+        F.col("day").alias(DAY),
         "prior_items",
         "prior_late",
         F.try_divide("prior_late", "prior_items").alias("seller_late_rate"),
@@ -80,10 +99,8 @@ def seller_history(ordered_items: DataFrame) -> DataFrame:
 
 
 def with_risk(items: DataFrame, history: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Add the seller's record on the purchase day, the score and the level to items with a distance."""
-    known = history.withColumnRenamed("purchase_date", "order_purchase_date")
-    return (
-        lookup(items, known, "seller_id", "order_purchase_date")
-        .withColumn("risk_score", policy.score())
-        .withColumn("risk_level", policy.level())
-    )
+    """Add the seller's record on the purchase day, the score and the level to items with a distance.
+
+    The day in the join key spreads the busiest seller over the calendar.
+    """
+    return policy.rate(lookup(items, history, "seller_id", DAY))

@@ -43,7 +43,7 @@ def extract_first_load(spark: SparkSession, data_dir: str, batch_ids: Sequence[s
     source, lake = ParquetSource(spark, data_dir), Lake.scratch(spark)
     lake.control.seed(default_rules())
     for batch_id in batch_ids:
-        extract_batch(source, lake, Batch.named(batch_id))
+        extract_batch(source, lake, Batch.named(batch_id), side_by_side=True)
     return lake.control.history().select("batch_id", "table_name", "load_type", "rows_extracted", "watermark")
 
 

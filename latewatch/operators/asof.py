@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,24 +26,21 @@ def totals_before_day(
     outcome on ``known_on``. These collapse to one row per key and day before the shuffle, so the
     running totals of the busiest key span the calendar, not its rows, and no range join is needed.
     """
-    events = rows.select(
-        key,
-        F.posexplode(F.array(asked_on, known_on)).alias("_side", "day"),
-        *(measure.alias(name) for name, measure in measures.items()),
-    ).dropna(subset=[key, "day"])
-    is_outcome = F.col("_side") == 1
-    daily = events.groupBy(key, "day").agg(
-        F.bool_or(~is_outcome).alias("_asked"),
-        *(F.sum(F.when(is_outcome, F.col(name))).alias(name) for name in measures),
+    events = rows.withColumns({"_asked_on": asked_on, "_known_on": known_on, **measures}).selectExpr(
+        key, "stack(2, true, _asked_on, false, _known_on) AS (_asked, day)", *measures
+    )
+    outcomes = (F.expr(f"sum(if(_asked, NULL, {name})) AS {name}") for name in measures)
+    daily = (
+        events.where(f"{key} IS NOT NULL AND day IS NOT NULL")
+        .groupBy(key, "day")
+        .agg(F.bool_or("_asked").alias("_asked"), *outcomes)
     )
 
-    calendar = Window.partitionBy(key).orderBy(F.unix_date("day"))
-    frames = {"": calendar.rowsBetween(Window.unboundedPreceding, -1)}
-    if recent_days:
-        frames["recent_"] = calendar.rangeBetween(-recent_days, -1)
-    totals = [
-        F.zeroifnull(F.sum(name).over(frame)).alias(prefix + name)
-        for prefix, frame in frames.items()
+    spans = {"": "UNBOUNDED"} | ({"recent_": recent_days} if recent_days else {})
+    totals = (
+        f"coalesce(sum({name}) OVER (PARTITION BY {key} ORDER BY day"
+        f" RANGE BETWEEN {span} PRECEDING AND 1 PRECEDING), 0) AS {prefix}{name}"
+        for prefix, span in spans.items()
         for name in measures
-    ]
-    return daily.select(key, "day", "_asked", *totals).where("_asked").drop("_asked")
+    )
+    return daily.selectExpr(key, "day", "_asked", *totals).where("_asked").drop("_asked")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A million ids take about 100 MB as a hash table.
+BROADCAST_KEYS = 1_000_000
+
 
 def lookup(rows: DataFrame, dimension: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join ``rows`` to a table with one row per key, in a form that Spark can split on hot keys.
@@ -21,11 +23,22 @@ def lookup(rows: DataFrame, dimension: DataFrame, *keys: str, how: str = "left")
     the dimension it matches the very same rows.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    known = dimension.dropna(subset=list(keys)).withColumnsRenamed(aliases)
-    matches = reduce(and_, (F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))
+    known = dimension.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).withColumnsRenamed(aliases)
+    matches = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return rows.join(known, matches, how).drop(*aliases.values())
 
 
+def narrowed_to(stored: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """Cut a large table down to the keys of a small batch as it is scanned, ahead of an outer join.
+
+    Spark cannot broadcast the side that an outer join preserves, so even ten new rows would have it
+    shuffle the whole table. The batch is counted, and beyond ``BROADCAST_KEYS`` the table is left as it is.
+    """
+    if batch.count() > BROADCAST_KEYS:
+        return stored
+    return stored.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
+
+
 def having_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
     """The parents that have a child. Children collapse to distinct keys before the shuffle."""
     return parents.join(children.select(key).distinct(), key, "left_semi")
@@ -34,3 +47,8 @@ def having_children(parents: DataFrame, children: DataFrame, key: str) -> DataFr
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats."""
     return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
+
+
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """Add a row of nulls. Aggregates of columns skip it, but it makes a report's totals exist without input."""
+    return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).drop("id"), allowMissingColumns=True)

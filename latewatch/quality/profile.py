@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from latewatch.functions.geo import MAX_LATITUDE, MAX_LONGITUDE
 from latewatch.operators.joins import union_all
 from latewatch.schemas import APPROVAL, DELIVERY, KEYS, PICKUP, PURCHASE, SOURCE_SCHEMAS, SOURCE_TABLES, Tables
-from latewatch.session import run_concurrently
 from latewatch.sources.lake import Lake
 
 # The columns that the profile watches, by what it reports of them.
@@ -111,5 +110,4 @@ def statistics(tables: Tables) -> DataFrame:
 def publish_profile(tables: Tables, lake: Lake) -> dict[str, DataFrame]:
     """Run the whole profile, store each part under ``profile/`` and return the parts by name."""
     parts = (counts, duplicate_keys, duplicate_zips, distributions, statistics)
-    stored = run_concurrently(lake.spark, lambda part: lake.table("profile", part.__name__).replace(part(tables)), parts)
-    return {part.__name__: rows for part, rows in zip(parts, stored, strict=True)}
+    return lake.publish("profile", {part.__name__: part(tables) for part in parts})

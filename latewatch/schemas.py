@@ -150,3 +150,10 @@ APPROVAL = "order_approved_at"
 PICKUP = "order_delivered_carrier_date"
 DELIVERY = "order_delivered_customer_date"
 ESTIMATE = "order_estimated_delivery_date"
+
+# The calendar keys of the gold facts, all taken from the purchase time.
+DAY = "order_purchase_date"
+WEEK = "order_purchase_week"
+MONTH = "order_purchase_month"
+YEAR = "order_purchase_year"
+CALENDAR_KEYS = (DAY, WEEK, MONTH, YEAR)

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import atexit
-import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 import pyarrow as pa
@@ -16,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from latewatch.sources.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -46,21 +47,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
-    return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def _shared_folder(spark: SparkSession) -> str:
+    """Name a new folder that every executor can reach and that lasts as long as the application."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared and not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="latewatch-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    return f"{_own_folder(spark, shared or tempfile.gettempdir())}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@cache
+def _own_folder(spark: SparkSession, shared: str) -> str:
+    return Folder.temporary(spark, shared).path
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

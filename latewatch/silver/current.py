@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.functions.clock import day_of, month_label
+from latewatch.functions.clock import month_label
 from latewatch.operators.copies import newest_per_key
 from latewatch.schemas import KEYS, LANDING, PURCHASE
 from latewatch.sources.lake import Lake
@@ -41,10 +41,7 @@ class CurrentRows:
 
     def merge(self, copies: DataFrame, notes: Mapping | None = None, win_ties: bool = False) -> None:
         """Insert new keys and update those with a newer copy. Nothing is deleted."""
-        if self.table.exists():
-            merge_newer(self.table, self._with_month(self.newest(copies)), KEYS[self.name], notes, win_ties)
-        else:
-            self.rebuild(copies, notes)
+        merge_newer(self.table, self._with_month(self.newest(copies)), KEYS[self.name], notes=notes, win_ties=win_ties)
 
     def newest(self, copies: DataFrame) -> DataFrame:
         return newest_per_key(copies, KEYS[self.name], LANDING)
@@ -52,7 +49,7 @@ class CurrentRows:
     def _with_month(self, rows: DataFrame) -> DataFrame:
         if self.name not in PARTITION_TIMES:
             return rows.withColumn(MONTH, F.lit(None).cast("string"))
-        return rows.withColumn(MONTH, month_label(day_of(PARTITION_TIMES[self.name])))
+        return rows.withColumn(MONTH, month_label(PARTITION_TIMES[self.name]))
 
 
 def with_merge_action(before: DataFrame, after: DataFrame, key: tuple[str, ...]) -> DataFrame:

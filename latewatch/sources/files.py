@@ -18,6 +18,14 @@ class Folder:
         self._root = self._path_of(self.path)
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @classmethod
+    def temporary(cls, spark: SparkSession, parent: str) -> Folder:
+        """Make a new folder with a random name in ``parent``. Only it is removed when the application ends."""
+        folder = cls(spark, f"{parent.rstrip('/')}/latewatch-{uuid.uuid4().hex}")
+        folder._fs.mkdirs(folder._root)
+        folder._fs.deleteOnExit(folder._root)
+        return folder
+
     def exists(self) -> bool:
         return self._fs.exists(self._root)
 
@@ -57,7 +65,7 @@ class Folder:
         if not statuses:
             return []
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        return getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\n").split("\n")
+        return getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n")
 
     def _child(self, name: str):
         return self._path_of(f"{self.path}/{name}") if name else self._root

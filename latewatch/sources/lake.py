@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from latewatch.session import scratch_path
+from latewatch.schemas import Tables
+from latewatch.session import run_concurrently, scratch_path
 from latewatch.sources.bronze import Bronze
 from latewatch.sources.control import Control
+from latewatch.sources.files import Folder
 from latewatch.sources.tables import Table
 
 
@@ -29,3 +31,20 @@ class Lake:
 
     def table(self, layer: str, name: str, partition_by: str | None = None) -> Table:
         return Table(self.spark, self.path(layer, name), partition_by)
+
+    def publish(self, layer: str, frames: Tables, partition_by: str | None = None) -> dict[str, DataFrame]:
+        """Replace several tables side by side, release them together and return them as stored."""
+        tables = {name: self.table(layer, name, partition_by) for name in frames}
+        stored = run_concurrently(self.spark, lambda name: tables[name].replace(frames[name]), tables)
+        releases = Folder(self.spark, self.path(layer, "releases"))
+        versions = {name: table.version() for name, table in tables.items()}
+        releases.create_record(f"{len(releases.names()) + 1:08d}.json", versions)
+        return dict(zip(tables, stored, strict=True))
+
+    def published(self, layer: str) -> dict[str, DataFrame]:
+        """The tables of a layer's last release. A publication that stopped halfway does not show."""
+        releases = Folder(self.spark, self.path(layer, "releases"))
+        if not (names := releases.names()):
+            raise FileNotFoundError(f"nothing has been published to {self.path(layer)}")
+        versions = releases.read_record(names[-1])
+        return {name: self.table(layer, name).read(version) for name, version in versions.items()}

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latewatch.operators.joins import narrowed_to
 from latewatch.schemas import LANDING
 from latewatch.session import materialize
 from latewatch.sources.tables import Table
@@ -18,26 +19,36 @@ def replace_clustered(table: Table, rows: DataFrame, notes: Mapping | None = Non
 
 
 def merge_newer(
-    table: Table, incoming: DataFrame, key: Sequence[str], notes: Mapping | None = None, win_ties: bool = False
-) -> set:
-    """Merge one row per key into a partitioned table, and return the partitions that it rewrote.
-
-    A row goes in if its key is new or it comes from a later landing than the stored row, so
-    repeating a merge, or merging an older batch, writes nothing. ``win_ties`` also lets in rows
-    of the same landing, for a batch that was landed anew.
-
-    Of the stored table only keys and landings are read in full. The partitions that gain or lose
-    a row are rewritten and swapped in together; a row whose partition changes leaves the old one.
+    table: Table,
+    incoming: DataFrame,
+    key: Sequence[str],
+    newer_by: Sequence[str] = LANDING,
+    notes: Mapping | None = None,
+    win_ties: bool = False,
+) -> set[str | None]:
+    """Merge one row per key into a table partitioned by a text column, and return the partitions written.
+
+    A row goes in if its key is new or it is greater in ``newer_by`` than the stored row, so
+    repeating a merge, or merging an older batch, writes nothing. ``win_ties`` also lets in equal
+    rows, for a batch that was landed anew.
+
+    Of the stored table only the keys and ``newer_by`` are read in full. The partitions that gain or
+    lose a row are rewritten and swapped in together; a row whose partition changes leaves the old one.
     """
+    if not table.exists():
+        replace_clustered(table, incoming, notes)
+        return table.partitions()
+
     partition = table.partition_by
-    held = table.read().select(*key, F.struct(*LANDING).alias("_held"), F.col(partition).alias("_held_in"))
-    landing = F.struct(*LANDING)
-    is_newer = landing >= F.col("_held") if win_ties else landing > F.col("_held")
-    leaves = F.when(F.col("_held").isNull(), F.col(partition)).otherwise(F.col("_held_in"))
+    incoming = materialize(incoming, "incoming")
+    held = table.read().select(*key, F.struct(*newer_by).alias("_held"), F.col(partition).alias("_held_in"))
+    age = F.struct(*newer_by)
+    is_new = F.col("_held").isNull()
+    is_newer = age >= F.col("_held") if win_ties else age > F.col("_held")
     winners = materialize(
-        incoming.join(held, list(key), "left")
-        .where(F.col("_held").isNull() | is_newer)
-        .select(*incoming.columns, leaves.alias("_leaves")),
+        incoming.join(narrowed_to(held, incoming, *key), list(key), "left")
+        .where(is_new | is_newer)
+        .select(*incoming.columns, F.when(is_new, F.col(partition)).otherwise(F.col("_held_in")).alias("_leaves")),
         "merge",
     )
 
@@ -49,11 +60,3 @@ def merge_newer(
     elif notes:
         table.annotate(notes)
     return touched
-
-
-def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Put ``rows`` in place of the stored rows with their keys, rewriting a summary-sized table."""
-    if table.exists():
-        rows = materialize(rows, "upsert")
-        rows = rows.unionByName(table.read().join(rows, list(key), "left_anti")).hint("rebalance")
-    return table.replace(rows)

@@ -33,13 +33,19 @@ class Table:
         self.path = self._folder.path
 
     def exists(self) -> bool:
-        return bool(self._folder.names("commits"))
+        return self.version() > 0
 
-    def read(self) -> DataFrame:
-        head = self._head()
-        if not head:
+    def version(self) -> int:
+        """The number of the last commit, 0 before the first."""
+        commits = self._folder.names("commits")
+        return int(commits[-1].removesuffix(".json")) if commits else 0
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows as they are now, or as an earlier commit left them."""
+        commit = self._read_commit(version) if version else self._head()
+        if not commit:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self._scan(head)
+        return self._scan(commit)
 
     def read_partitions(self, values: Collection) -> DataFrame:
         """Read the partitions with these values. ``None`` names the null partition."""
@@ -47,6 +53,10 @@ class Table:
         wanted = column.isin([value for value in values if value is not None])
         return self.read().where(wanted | column.isNull() if None in values else wanted)
 
+    def partitions(self) -> set[str | None]:
+        """The values of the partition column that have rows, as text."""
+        return {_partition_value(folder) for folder in self._head().get("folders", [])}
+
     def notes(self) -> dict:
         """What writers have recorded along with the rows, such as how far they have merged."""
         return self._head().get("notes", {})
@@ -85,15 +95,18 @@ class Table:
         return self._write(rows, head, head.get("folders", []), notes)
 
     def replace_partitions(self, rows: DataFrame, values: Collection, notes: Mapping | None = None) -> DataFrame:
-        """Put ``rows`` in place of the partitions with these values, even those that end up empty."""
+        """Drop the partitions with these values and add ``rows``, in one commit."""
         head = self._head()
-        replaced = {NULL_PARTITION if value is None else str(value) for value in values}
-        kept = [name for name in head.get("folders", []) if unquote(name.rpartition("=")[2]) not in replaced]
+        replaced = {None if value is None else str(value) for value in values}
+        kept = [folder for folder in head.get("folders", []) if _partition_value(folder) not in replaced]
         return self._write(rows, head, kept, notes)
 
     def _head(self) -> dict:
-        commits = self._folder.names("commits")
-        return self._folder.read_record(f"commits/{commits[-1]}") if commits else {}
+        version = self.version()
+        return self._read_commit(version) if version else {}
+
+    def _read_commit(self, version: int) -> dict:
+        return self._folder.read_record(f"commits/{version:08d}.json")
 
     def _write(
         self,
@@ -137,3 +150,8 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", base)
         rows = reader.parquet(*(f"{base}/{name}" for name in commit["folders"]))
         return rows.selectExpr(*(f"`{name}`" for name, _ in commit["columns"]))
+
+
+def _partition_value(folder: str) -> str | None:
+    value = unquote(folder.rpartition("=")[2])
+    return None if value == NULL_PARTITION else value
