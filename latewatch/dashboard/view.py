@@ -12,7 +12,7 @@ from latewatch.dashboard.scopes import ALL_YEARS
 from latewatch.functions.delivery import LATE_TOLERANCE_PCT, MIN_SELLER_ITEMS
 from latewatch.gold.orders import order_level
 from latewatch.operators.joins import lookup
-from latewatch.schemas import YEAR
+from latewatch.schemas import DAY, WEEK, YEAR
 from latewatch.session import materialize
 
 # What the viewer reads in place of stored status values and watchlist column names.
@@ -32,6 +32,8 @@ WATCHLIST_LABELS = {
     "order_status": "Current status",
 }
 
+_NOT_IN_ORDER_PANELS = ("order_id", "items", "order_status", "is_seller_late", DAY, WEEK)
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -65,7 +67,7 @@ class Dashboard:
 
     def __init__(self, performance: DataFrame, risk: DataFrame, selection: Selection = DEFAULT_SELECTION):
         self.selection = selection
-        self._all_orders = materialize(order_level(performance), "order-level")
+        self._all_orders = materialize(order_level(performance).drop(*_NOT_IN_ORDER_PANELS), "order-level")
         year = self._all_orders.agg(F.max(YEAR)).first()[0] if selection.year is None else selection.year
         self._year = None if year in (None, ALL_YEARS) else int(year)
         self._orders = self._selected(self._all_orders)
@@ -79,7 +81,8 @@ class Dashboard:
 
     def panels(self) -> dict[str, DataFrame]:
         """The eleven panels by name. The list of years and the yearly summary ignore the selection."""
-        risk_with_status = lookup(self._risk, self._orders.select("order_id", "order_status"), "order_id", how="inner")
+        statuses = self._items.select("order_id", "order_status").distinct()
+        risk_with_status = lookup(self._risk, statuses, "order_id", how="inner")
         per_scope = {
             "kpi_overview": panels.kpi_overview(self._selected(self._all_orders, years_back=1), self._risk),
             "delivery_status_split": panels.delivery_status_split(self._orders),

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from latewatch.functions.delivery import valid_review_score
 from latewatch.functions.geo import great_circle_km, on_globe
 from latewatch.operators.joins import lookup
+from latewatch.schemas import ZIP
 from latewatch.session import materialize
 
-ZIP = "zip_code_prefix"
-
 
 def zip_centroids(geolocation: DataFrame) -> DataFrame:
     """Each zip's mean position over its points that lie on the globe, null if it has none."""

@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from latewatch.gold.marketplace import Marketplace
-from latewatch.gold.risk import DEFAULT_POLICY, RiskPolicy
-from latewatch.schemas import CALENDAR_KEYS, DAY, MONTH, YEAR, Tables
+from latewatch.gold.risk import DEFAULT_POLICY, RiskPolicy, scored_by_own_history
+from latewatch.schemas import CALENDAR_KEYS, DAY, MONTH, PICKUP_DAY, YEAR, Tables
 from latewatch.sources.lake import Lake
 from latewatch.sources.tables import Table
 
@@ -72,13 +72,20 @@ def fact_table(lake: Lake, name: str) -> Table:
 
 
 def publish_facts(tables: Tables, lake: Lake, policy: RiskPolicy = DEFAULT_POLICY) -> Facts:
-    """Replace both facts, and release them to ``read_facts`` once both are stored."""
-    routed, scored = Marketplace(tables).routed_and_scored_items(policy)
-    facts = {PERFORMANCE: routed.selectExpr(*PERFORMANCE_COLUMNS), RISK: scored.selectExpr(*RISK_COLUMNS)}
-    return Facts(*lake.publish("gold", facts, YEAR).values())
+    """Replace both facts, and release them to ``read_facts`` once both are stored.
+
+    The source tables are joined once. The performance fact is stored with each item's pickup day,
+    and then holds all that the risk fact is made from.
+    """
+    items = Marketplace(tables).routed_items(with_reviews=True)
+    performance = fact_table(lake, PERFORMANCE).replace(items.selectExpr(*PERFORMANCE_COLUMNS, PICKUP_DAY))
+    risk = fact_table(lake, RISK).replace(scored_by_own_history(performance, policy).selectExpr(*RISK_COLUMNS))
+    lake.release("gold", (PERFORMANCE, RISK))
+    return Facts(performance, risk)
 
 
 def read_facts(lake: Lake) -> Facts:
     """The facts of the last complete build. The two agree even while the next build is under way."""
-    facts = lake.published("gold")
+    if not (facts := lake.published("gold")):
+        raise FileNotFoundError(f"the gold facts of {lake.root} have not been built yet")
     return Facts(facts[PERFORMANCE], facts[RISK])

@@ -7,12 +7,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from latewatch.gold.dimensions import located, shipping_distance, with_review_score, zip_centres
-from latewatch.gold.orders import ROLLED_UP, ordered_items, with_calendar, with_outcome
+from latewatch.gold.orders import ordered_items, with_calendar, with_outcome
 from latewatch.gold.risk import DEFAULT_POLICY, RiskPolicy, seller_history, with_risk
 from latewatch.operators.joins import having_children, lookup
-from latewatch.schemas import APPROVAL, PICKUP, Tables
-from latewatch.session import materialize
-from latewatch.sources.parquet import ParquetSource
+from latewatch.schemas import Tables
+from latewatch.sources.catalog import open_tables
 
 
 class Marketplace:
@@ -28,8 +27,8 @@ class Marketplace:
 
     @classmethod
     def at(cls, spark: SparkSession, data_dir: str) -> Marketplace:
-        """The marketplace in a folder of Parquet tables."""
-        return cls(ParquetSource(spark, data_dir))
+        """The marketplace in a folder of Parquet tables or in a lake."""
+        return cls(open_tables(spark, data_dir))
 
     def located_customers(self) -> DataFrame:
         """Customers with the centre of their zip."""
@@ -53,17 +52,17 @@ class Marketplace:
 
     def routed_items(self, with_reviews: bool = False) -> DataFrame:
         """``items`` with the place of their customer and seller and the distance between the two."""
-        return with_calendar(self._routed(with_reviews))
+        return with_calendar(self.routed(self.tables["order_items"], with_reviews))
 
     def scored_items(self, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
         """``routed_items`` with their seller's record, risk score and risk level."""
-        return with_calendar(with_risk(self._routed(), seller_history(self.items()), policy))
+        return with_calendar(with_risk(self.routed(self.tables["order_items"]), seller_history(self.items()), policy))
 
-    def routed_and_scored_items(self, policy: RiskPolicy = DEFAULT_POLICY) -> tuple[DataFrame, DataFrame]:
-        """Reviewed ``routed_items`` and ``scored_items``, with the large joins run once for the two."""
-        needed = ("order_id", "order_item_id", "seller_id", "seller_state", APPROVAL, PICKUP, *ROLLED_UP)
-        items = materialize(self.routed_items(with_reviews=True).selectExpr(*needed), "routed-items")
-        return items, with_risk(items, seller_history(items), policy)
+    def routed(self, lines: DataFrame, with_reviews: bool = False) -> DataFrame:
+        """Add order, places and distance to any rows with an ``order_id``, a ``seller_id`` and a shipping limit."""
+        orders = with_review_score(self._orders, self.tables["order_reviews"]) if with_reviews else self._orders
+        lines = ordered_items(lines, lookup(orders, self.located_customers(), "customer_id"))
+        return lookup(lines, self.located_sellers(), "seller_id").withColumn("distance_km", shipping_distance())
 
     @cached_property
     def _zip_centres(self) -> DataFrame:
@@ -72,8 +71,3 @@ class Marketplace:
     @cached_property
     def _orders(self) -> DataFrame:
         return with_outcome(self.tables["shop_orders"])
-
-    def _routed(self, with_reviews: bool = False) -> DataFrame:
-        orders = with_review_score(self._orders, self.tables["order_reviews"]) if with_reviews else self._orders
-        items = ordered_items(self.tables["order_items"], lookup(orders, self.located_customers(), "customer_id"))
-        return lookup(items, self.located_sellers(), "seller_id").withColumn("distance_km", shipping_distance())

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.functions.clock import day_of, days_between, month_label, week_label
 from latewatch.functions.delivery import delivery_late, seller_late
 from latewatch.operators.joins import lookup
-from latewatch.schemas import APPROVAL, CALENDAR_KEYS, DAY, DELIVERY, ESTIMATE, MONTH, PICKUP, PURCHASE, WEEK, YEAR
+from latewatch.schemas import APPROVAL, DAY, DELIVERY, ESTIMATE, MONTH, PICKUP, PICKUP_DAY, PURCHASE, WEEK, YEAR
 
 # Each duration and the moments between which it runs.
 STAGES = {
@@ -31,9 +33,12 @@ ROLLED_UP = (
     "customer_state",
     "customer_lat",
     "customer_lng",
-    *CALENDAR_KEYS,
+    DAY,
 )
 
+# Text that all items of an order share.
+_ORDER_LABELS = ("order_status", "customer_state")
+
 
 def with_outcome(orders: DataFrame) -> DataFrame:
     """Add stage durations, the late flag and the purchase day. Spark computes only those that get used."""
@@ -51,15 +56,23 @@ def with_timeline(orders: DataFrame) -> DataFrame:
     return with_calendar(with_outcome(orders))
 
 
+def last_purchase_day(orders: DataFrame) -> date:
+    """The day up to which the orders are known: that of the last purchase, or today if none is dated."""
+    return orders.agg(F.max(day_of(PURCHASE))).first()[0] or date.today()
+
+
 def ordered_items(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Items with the columns of their order and the seller-late flag. Items of unknown orders drop out."""
-    return lookup(items, orders, "order_id", how="inner").withColumn("is_seller_late", seller_late())
+    """Items with their order's columns, the seller-late flag and the pickup day. Items of unknown orders drop out."""
+    known = lookup(items, orders, "order_id", how="inner")
+    return known.withColumns({"is_seller_late": seller_late(), PICKUP_DAY: day_of(PICKUP)})
 
 
 def order_level(performance: DataFrame) -> DataFrame:
     """Roll the item fact up to orders, taking each column's greatest known value on its own.
 
-    An order is thus as far away as its farthest seller, and missed its limit if any item did.
+    An order is thus as far away as its farthest seller, and missed its limit if any item did. Text
+    is grouped by rather than maximised, since a maximum of text would have Spark sort all items.
     """
-    greatest = (F.expr(f"max({name}) AS {name}") for name in ROLLED_UP)
-    return performance.groupBy("order_id").agg(F.count("*").alias("items"), *greatest)
+    greatest = (F.expr(f"max({name}) AS {name}") for name in ROLLED_UP if name not in _ORDER_LABELS)
+    orders = performance.groupBy("order_id", *_ORDER_LABELS).agg(F.count("*").alias("items"), *greatest)
+    return with_calendar(orders.selectExpr("order_id", "items", *ROLLED_UP))

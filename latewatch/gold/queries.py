@@ -10,31 +10,31 @@ from latewatch.gold.incremental import ItemLateness
 from latewatch.gold.marketplace import Marketplace
 from latewatch.gold.risk import DEFAULT_POLICY, RiskPolicy, seller_history
 from latewatch.operators.joins import lookup
-from latewatch.schemas import CALENDAR_KEYS, DAY
+from latewatch.schemas import CALENDAR_KEYS, DAY, ZIP
 from latewatch.silver.current import split_newest_batch
+from latewatch.sources.catalog import open_tables
 from latewatch.sources.lake import Lake
-from latewatch.sources.parquet import ParquetSource
 
 
 def gold_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the delivery performance fact."""
-    performance = facts.delivery_performance(ParquetSource(spark, data_dir))
+    performance = facts.delivery_performance(open_tables(spark, data_dir))
     return facts.fact_table(Lake.scratch(spark), facts.PERFORMANCE).replace(performance)
 
 
 def gold_delivery_risk(spark: SparkSession, data_dir: str, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
     """Build and store the delivery risk fact."""
-    risk = facts.delivery_risk(ParquetSource(spark, data_dir), policy)
+    risk = facts.delivery_risk(open_tables(spark, data_dir), policy)
     return facts.fact_table(Lake.scratch(spark), facts.RISK).replace(risk)
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the newest batch to the lateness table of all earlier ones, and report each month."""
-    source = ParquetSource(spark, data_dir)
-    earlier, incoming = split_newest_batch(source["bronze_orders"])
+    tables = open_tables(spark, data_dir)
+    earlier, incoming = split_newest_batch(tables["bronze_orders"])
     lateness = ItemLateness(Lake.scratch(spark))
-    lateness.rebuild(earlier, source["order_items"])
-    rewritten = lateness.apply(incoming, source["order_items"])
+    lateness.rebuild(earlier, tables["order_items"])
+    rewritten = lateness.apply(incoming, tables["order_items"])
 
     month = F.col("month")
     was_rewritten = F.when(month.isNull(), None in rewritten).otherwise(month.isin(list(rewritten - {None})))
@@ -52,35 +52,35 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zip_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse the geolocation points of each zip prefix into one coordinate."""
-    return dimensions.zip_centroids(ParquetSource(spark, data_dir)["geolocation"])
+    return dimensions.zip_centroids(open_tables(spark, data_dir)["geolocation"])
 
 
 def order_review_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each order one review score, however many reviews it has."""
-    source = ParquetSource(spark, data_dir)
-    return dimensions.with_review_score(source["shop_orders"].select("order_id"), source["order_reviews"])
+    tables = open_tables(spark, data_dir)
+    return dimensions.with_review_score(tables["shop_orders"].select("order_id"), tables["order_reviews"])
 
 
 def product_category_english(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each product its English category name, falling back on the original."""
-    source = ParquetSource(spark, data_dir)
-    products = source["products"].select("product_id", "product_category_name")
-    return dimensions.with_english_category(products, source["category_translation"])
+    tables = open_tables(spark, data_dir)
+    products = tables["products"].select("product_id", "product_category_name")
+    return dimensions.with_english_category(products, tables["category_translation"])
 
 
 def order_delivery_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every order its stage durations, late flag and calendar keys."""
-    timeline = orders.with_timeline(ParquetSource(spark, data_dir)["shop_orders"])
+    timeline = orders.with_timeline(open_tables(spark, data_dir)["shop_orders"])
     return timeline.select("order_id", *orders.STAGES, "is_delivery_late", *CALENDAR_KEYS)
 
 
 def seller_customer_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every route from a seller's zip to a customer's zip, once however many items took it."""
-    source = ParquetSource(spark, data_dir)
-    centres = dimensions.zip_centres(source["geolocation"])
-    destinations = lookup(source["shop_orders"], source["customers"], "customer_id")
-    items = lookup(lookup(source["order_items"], destinations, "order_id", how="inner"), source["sellers"], "seller_id")
-    ends = [f"seller_{dimensions.ZIP}", f"customer_{dimensions.ZIP}"]
+    tables = open_tables(spark, data_dir)
+    centres = dimensions.zip_centres(tables["geolocation"])
+    destinations = lookup(tables["shop_orders"], tables["customers"], "customer_id")
+    items = lookup(lookup(tables["order_items"], destinations, "order_id", how="inner"), tables["sellers"], "seller_id")
+    ends = [f"seller_{ZIP}", f"customer_{ZIP}"]
     routes = items.dropna(subset=ends).groupBy(*ends).agg(F.count("*").alias("items"))
     routes = dimensions.located(dimensions.located(routes, "seller", centres), "customer", centres)
     return routes.select(*ends, "items", dimensions.shipping_distance()).toDF(
@@ -95,4 +95,4 @@ def seller_history_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_level_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the performance fact up to one row per order."""
-    return orders.order_level(facts.delivery_performance(ParquetSource(spark, data_dir)))
+    return orders.order_level(facts.delivery_performance(open_tables(spark, data_dir)))

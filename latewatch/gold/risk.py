@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from math import isfinite
+from numbers import Real
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.functions.clock import SECONDS_PER_DAY, day_of, seconds_between
+from latewatch.functions.clock import MICROS_PER_DAY, MICROS_PER_SECOND, SECONDS_PER_DAY
 from latewatch.functions.numbers import clip, round_half_up
 from latewatch.operators.asof import totals_before_day
 from latewatch.operators.joins import lookup
-from latewatch.schemas import APPROVAL, DAY, PICKUP
+from latewatch.schemas import DAY, PICKUP_DAY
 
 HIGH, MEDIUM, LOW = "HIGH", "MEDIUM", "LOW"
 
@@ -28,6 +30,15 @@ class RiskPolicy:
     high_from: float = 50
     medium_from: float = 30
 
+    def __post_init__(self):
+        for name, value in asdict(self).items():
+            if not isinstance(value, Real) or not isfinite(value):
+                raise ValueError(f"{name} must be a number, not {value!r}")
+        if min(self.slow_processing_days, self.far_distance_km) <= 0:
+            raise ValueError("slow_processing_days and far_distance_km must be above 0")
+        if self.medium_from > self.high_from:
+            raise ValueError("medium_from must not be above high_from")
+
     def factors(self) -> dict[str, Column]:
         """The three factors between 0 and 1. An unknown one adds no risk."""
         return {
@@ -59,8 +70,8 @@ def pickup_outcomes() -> dict[str, Column]:
     return {
         "prior_items": F.expr("int(is_seller_late IS NOT NULL)"),
         "prior_late": F.col("is_seller_late"),
-        "timed_items": F.expr(f"int({APPROVAL} IS NOT NULL)"),
-        "processing_seconds": seconds_between(APPROVAL, PICKUP),
+        "timed_items": F.expr("int(seller_processing_days IS NOT NULL)"),
+        "processing_seconds": F.expr(f"rint(seller_processing_days * {MICROS_PER_DAY}) / {MICROS_PER_SECOND}"),
     }
 
 
@@ -69,13 +80,13 @@ def seller_history(ordered_items: DataFrame) -> DataFrame:
 
     Only items picked up on an earlier day count, so later outcomes never leak into a score.
     """
-    return _record(totals_before_day(ordered_items, "seller_id", F.col(DAY), day_of(PICKUP), pickup_outcomes()))
+    return _record(totals_before_day(ordered_items, "seller_id", F.col(DAY), F.col(PICKUP_DAY), pickup_outcomes()))
 
 
 def daily_pickups(ordered_items: DataFrame) -> DataFrame:
     """The outcomes of each seller and pickup day: all that is needed to tell their record on any day."""
-    picked_up = ordered_items.where(F.col(PICKUP).isNotNull())
-    return picked_up.groupBy("seller_id", day_of(PICKUP).alias("pickup_date")).agg(
+    picked_up = ordered_items.where(F.col(PICKUP_DAY).isNotNull())
+    return picked_up.groupBy("seller_id", PICKUP_DAY).agg(
         *(F.sum(outcome).alias(name) for name, outcome in pickup_outcomes().items())
     )
 
@@ -84,7 +95,7 @@ def seller_history_for(new_items: DataFrame, pickups: DataFrame) -> DataFrame:
     """The records that new items are scored by, from ``daily_pickups``. Their days need not have occurred before."""
     rows = pickups.unionByName(new_items.select("seller_id", DAY), allowMissingColumns=True)
     outcomes = {name: F.col(name) for name in pickup_outcomes()}
-    return _record(totals_before_day(rows, "seller_id", F.col(DAY), F.col("pickup_date"), outcomes))
+    return _record(totals_before_day(rows, "seller_id", F.col(DAY), F.col(PICKUP_DAY), outcomes))
 
 
 def _record(totals: DataFrame) -> DataFrame:
@@ -104,3 +115,8 @@ def with_risk(items: DataFrame, history: DataFrame, policy: RiskPolicy = DEFAULT
     The day in the join key spreads the busiest seller over the calendar.
     """
     return policy.rate(lookup(items, history, "seller_id", DAY))
+
+
+def scored_by_own_history(performance: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Score the rows of the performance fact by the record that they make up. They are read twice, so store them."""
+    return with_risk(performance, seller_history(performance), policy)

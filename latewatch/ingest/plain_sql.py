@@ -103,3 +103,63 @@ WITH compared AS (
 SELECT order_id, finding, source_status, lake_status, if(finding = 'stale', differing, NULL) AS differing_columns
 FROM compared WHERE finding IS NOT NULL
 """
+
+CONTROL_AFTER_EXTRACT = f"""
+SELECT table_name, before.load_type, watermark_column,
+       coalesce(run.watermark, TRY_CAST(last_watermark AS TIMESTAMP)) AS watermark,
+       if(status = 'SUCCESS', '20241101T020000', last_batch_id) AS last_batch_id
+FROM load_control before LEFT JOIN ({EXTRACT_RUNS}) run USING (table_name)
+"""
+
+EQUAL_MONTHS = f"""
+WITH sides AS (
+    SELECT *, 1 AS sign FROM shop_orders
+    UNION ALL SELECT * EXCLUDE (batch_id, ingestion_date), -1 FROM ({NEWEST_ORDER_COPIES})
+), contents AS (
+    SELECT * EXCLUDE (sign), count(*) FILTER (sign = 1) AS in_source, count(*) FILTER (sign = -1) AS in_lake
+    FROM sides GROUP BY ALL
+)
+SELECT {MONTH} AS month, sum(in_source)::BIGINT AS source_rows, sum(in_lake)::BIGINT AS lake_rows,
+       bool_and(in_source = in_lake) AS is_equal
+FROM contents GROUP BY 1
+"""
+
+LANDING_CALENDAR = """
+WITH marked AS (
+    SELECT *, min(ingestion_date) OVER (PARTITION BY order_id) AS first_seen,
+           min(ingestion_date) OVER (PARTITION BY batch_id) AS first_try
+    FROM bronze_orders
+), nights AS (
+    SELECT ingestion_date AS day, count(DISTINCT batch_id) AS batches, count(*) AS landed_rows,
+           count(*) - count(DISTINCT (order_id, batch_id)) AS repeated_rows,
+           count(DISTINCT order_id) FILTER (first_seen = ingestion_date) AS new_orders,
+           bool_or(first_try < ingestion_date) AS is_retried
+    FROM marked GROUP BY 1
+), intakes AS (
+    SELECT *, new_orders / coalesce(day - lag(day) OVER (ORDER BY day), 1) AS intake FROM nights
+), compared AS (
+    SELECT *, if(count(*) OVER earlier >= 7, quantile_disc(intake, 0.5) OVER earlier, NULL) AS usual_intake
+    FROM intakes WINDOW earlier AS (ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+), calendar AS (
+    SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM nights
+)
+SELECT day, coalesce(batches, 0) AS batches, coalesce(landed_rows, 0) AS landed_rows,
+       coalesce(repeated_rows, 0) AS repeated_rows, coalesce(new_orders, 0) AS new_orders, usual_intake,
+       CASE WHEN intake IS NULL THEN 'missing' WHEN is_retried THEN 'retried' WHEN repeated_rows > 0 THEN 'repeated'
+            WHEN intake * 2 < usual_intake THEN 'low' WHEN intake > usual_intake * 2 THEN 'high'
+            ELSE 'ok' END AS finding
+FROM calendar LEFT JOIN compared USING (day)
+"""
+
+OVERLAP_COVERAGE = """
+WITH tried AS (
+    SELECT *, unnest([0, 3, 7, 14, 21, 30, 45, 60, 90]) AS overlap_days, order_purchase_timestamp::DATE AS bought
+    FROM shop_orders WHERE order_purchase_timestamp IS NOT NULL
+)
+SELECT overlap_days, count(*) AS orders,
+       count(*) FILTER (greatest(order_approved_at, order_delivered_carrier_date, order_delivered_customer_date)
+                        > order_purchase_timestamp + to_days(overlap_days)) AS stale_orders,
+       100 * stale_orders / count(*) AS stale_pct,
+       overlap_days * count(*) / (max(bought) - min(bought) + 1) AS reread_per_night
+FROM tried GROUP BY 1
+"""

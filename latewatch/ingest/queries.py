@@ -9,12 +9,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latewatch.functions.clock import clock_literal
+from latewatch.functions.clock import clock_literal, month_label
+from latewatch.ingest import health
 from latewatch.ingest.audit import blind_spots, stale_orders
 from latewatch.ingest.backfill import backfill_by_month
+from latewatch.ingest.checksums import compare_parts
 from latewatch.ingest.extract import ExtractError, extract_batch, waiting_rows
-from latewatch.schemas import LANDING, PURCHASE, SOURCE_TABLES
+from latewatch.operators.copies import newest_per_key
+from latewatch.schemas import CLOCK, LANDING, PURCHASE, SOURCE_TABLES
 from latewatch.sources.bronze import Batch
+from latewatch.sources.catalog import open_tables
 from latewatch.sources.control import INCREMENTAL, LoadRule, default_rules, rules_from
 from latewatch.sources.increments import parse_watermark
 from latewatch.sources.lake import Lake
@@ -28,14 +32,29 @@ FIRST_NIGHTS = ("20241101T020000", "20241102T020000")
 def extract_to_bronze(
     spark: SparkSession, data_dir: str, batch_id: str = FIRST_NIGHTS[0], tables: Sequence[str] = SOURCE_TABLES
 ) -> DataFrame:
-    """Run one extract as the folder's control table says, and report each table that it attempted."""
+    """Run one extract as the folder's control table says, and report each table that it attempted.
+
+    A failed table shows here as a ``FAILED`` row. ``extract_batch``, which schedulers call, raises instead.
+    """
+    runs = _controlled_extract(spark, data_dir, batch_id, tables).control.history()
+    return runs.select("table_name", "load_type", "status", "rows_extracted", "watermark")
+
+
+def load_control_after_extract(spark: SparkSession, data_dir: str, batch_id: str = FIRST_NIGHTS[0]) -> DataFrame:
+    """Run one extract, and return the control table from which the next would start."""
+    state = _controlled_extract(spark, data_dir, batch_id, SOURCE_TABLES).control.state()
+    watermark = F.col("last_watermark").try_cast(CLOCK).alias("watermark")
+    return state.select("table_name", "load_type", "watermark_column", watermark, "last_batch_id")
+
+
+def _controlled_extract(spark: SparkSession, data_dir: str, batch_id: str, tables: Sequence[str]) -> Lake:
     source, lake = ParquetSource(spark, data_dir), Lake.scratch(spark)
     lake.control.seed(rules_from(source["load_control"]).values())
     try:
         extract_batch(source, lake, Batch.named(batch_id), tables)
     except ExtractError as error:
         log.error("%s", error)
-    return lake.control.history().select("table_name", "load_type", "status", "rows_extracted", "watermark")
+    return lake
 
 
 def extract_first_load(spark: SparkSession, data_dir: str, batch_ids: Sequence[str] = FIRST_NIGHTS) -> DataFrame:
@@ -89,3 +108,20 @@ def stale_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the orders that the lake has out of date, has missed or still holds after their deletion."""
     source = ParquetSource(spark, data_dir)
     return stale_orders(source["shop_orders"], source["bronze_orders"])
+
+
+def order_checksums_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the purchase months in which the newest landed orders differ from the source."""
+    source = ParquetSource(spark, data_dir)
+    newest = newest_per_key(source["bronze_orders"], ["order_id"], LANDING)
+    return compare_parts(source["shop_orders"], newest, month=month_label(PURCHASE))
+
+
+def landing_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the nights on which orders did not land, landed twice or came in unusual numbers."""
+    return health.landing_calendar(open_tables(spark, data_dir)["bronze_orders"])
+
+
+def overlap_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh each length of the extract's overlap: the orders that it leaves stale against those it reads again."""
+    return health.overlap_coverage(open_tables(spark, data_dir)["shop_orders"])

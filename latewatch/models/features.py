@@ -13,7 +13,7 @@ from latewatch.functions.numbers import clip
 from latewatch.gold.marketplace import Marketplace
 from latewatch.operators.asof import totals_before_day
 from latewatch.operators.joins import lookup
-from latewatch.schemas import DAY, DELIVERY, ESTIMATE, PICKUP, PURCHASE, Tables
+from latewatch.schemas import DAY, DELIVERY, ESTIMATE, PICKUP_DAY, PURCHASE, Tables
 from latewatch.session import materialize
 
 # The predictors, by the cause of delay that each stands for.
@@ -77,35 +77,37 @@ def order_features(tables: Tables) -> DataFrame:
 
 
 def _shipments(tables: Tables) -> DataFrame:
+    """What each seller sends for each dated order. Items collapse to these before they meet their order."""
     sizes = tables["products"].selectExpr(
         "product_id",
         "greatest(product_weight_g, 0) / 1000 AS weight_kg",
         "greatest(double(product_length_cm) * product_height_cm * product_width_cm, 0) / 1000 AS volume_litres",
     )
-    items = lookup(Marketplace(tables).routed_items().where(F.col(PURCHASE).isNotNull()), sizes, "product_id")
-    of_order = {
-        "is_open": is_open() & F.col(DELIVERY).isNull(),
-        "picked_up_on": day_of(PICKUP),
-        "delivered_on": day_of(DELIVERY),
-        "promised_days": days_between(PURCHASE, ESTIMATE),
-    }
-    measured = ("is_delivery_late", "is_seller_late", "distance_km")
-    durations = ("seller_processing_days", "carrier_transit_days", "total_delivery_days")
-    return (
-        items.withColumns(of_order)
-        .groupBy("order_id", "seller_id", "customer_state")
+    parcels = (
+        lookup(tables["order_items"], sizes, "product_id")
+        .groupBy("order_id", "seller_id")
         .agg(
-            *(F.max(name).alias(name) for name in (DAY, *of_order, *measured, *durations)),
-            *(F.sum(name).alias(name) for name in ("weight_kg", "volume_litres")),
             F.count("*").alias("items"),
+            F.sum("weight_kg").alias("weight_kg"),
+            F.sum("volume_litres").alias("volume_litres"),
+            F.min("shipping_limit_date").alias("shipping_limit_date"),
         )
     )
+    routed = Marketplace(tables).routed(parcels).where(F.col(DAY).isNotNull())
+    return routed.select(
+        *("order_id", "seller_id", "customer_state", DAY, PICKUP_DAY),
+        *("items", "weight_kg", "volume_litres", "distance_km", "is_delivery_late", "is_seller_late"),
+        *("seller_processing_days", "carrier_transit_days", "total_delivery_days"),
+        (is_open() & F.col(DELIVERY).isNull()).alias("is_open"),
+        day_of(DELIVERY).alias("delivered_on"),
+        days_between(PURCHASE, ESTIMATE).alias("promised_days"),
+    )
 
 
 def _seller_records(shipments: DataFrame) -> DataFrame:
     """A seller's pace is the mean logarithm of the days from approval to pickup."""
     pace = _if_known("seller_processing_days", F.log1p(clip("seller_processing_days", 0, LONGEST_DAYS)))
-    totals = _totals(shipments, "seller_id", "picked_up_on", pace=pace, missed=F.col("is_seller_late"))
+    totals = _totals(shipments, "seller_id", PICKUP_DAY, pace=pace, missed=F.col("is_seller_late"))
     lasting = _shrunk("pace", log1p(USUAL_PROCESSING_DAYS))
     return totals.select(
         "seller_id",

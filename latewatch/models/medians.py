@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.functions.geo import on_globe
-from latewatch.gold.dimensions import ZIP
 from latewatch.models.errors import NotConverged
 from latewatch.models.median_solver import solve
 from latewatch.operators.joins import lookup, union_all
+from latewatch.schemas import ZIP
 from latewatch.session import materialize
 
 # A cell's width as a fraction of its distance from the current centre.

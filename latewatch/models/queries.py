@@ -2,64 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from latewatch.functions.clock import day_of
 from latewatch.gold.marketplace import Marketplace
+from latewatch.gold.orders import last_purchase_day
 from latewatch.models import effects, forecast, predictions, zones
 from latewatch.models.features import order_features
 from latewatch.models.medians import geometric_medians
+from latewatch.models.saved import DELIVERY_DAYS, LATE_DELIVERY
 from latewatch.models.weights import fit_risk_weights
 from latewatch.operators.joins import lookup
-from latewatch.schemas import PURCHASE
-from latewatch.session import local_frame
+from latewatch.sources.catalog import open_tables
 from latewatch.sources.lake import Lake
-from latewatch.sources.parquet import ParquetSource
 
 TRAINING_CUTOFF = date(2024, 3, 1)
 
 
 def zip_geometric_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place each zip at a centre that points with lost signs or swapped coordinates cannot drag away."""
-    return geometric_medians(ParquetSource(spark, data_dir)["geolocation"])
+    return geometric_medians(open_tables(spark, data_dir)["geolocation"])
 
 
 def delivery_zones(spark: SparkSession, data_dir: str, count: int = zones.ZONES) -> DataFrame:
     """Group customer zips into compact delivery zones, weighted by demand."""
-    return zones.assign_zones(zones.zip_demand(ParquetSource(spark, data_dir)), count)
+    return zones.assign_zones(zones.zip_demand(open_tables(spark, data_dir)), count)
 
 
 def seller_and_state_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate slow sellers from slow destinations."""
-    return effects.fit_effects(effects.delivery_times(ParquetSource(spark, data_dir)))
+    return effects.fit_effects(effects.delivery_times(open_tables(spark, data_dir)))
 
 
 def late_delivery_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Learn from the orders before ``cutoff`` which ones arrive late, and score those since."""
-    return _train_and_score(spark, data_dir, predictions.predict_lateness, cutoff, "late_delivery")
+    return LATE_DELIVERY.train(order_features(open_tables(spark, data_dir)), Lake.scratch(spark), cutoff)
 
 
 def delivery_days_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Learn from the orders before ``cutoff`` how long a delivery takes, and predict it for those since."""
-    return _train_and_score(spark, data_dir, predictions.predict_days, cutoff, "delivery_days")
-
-
-def _train_and_score(
-    spark: SparkSession, data_dir: str, predict: Callable[..., predictions.Predictions], cutoff: date, name: str
-) -> DataFrame:
-    lake = Lake.scratch(spark)
-    orders, quality = predict(order_features(ParquetSource(spark, data_dir)), cutoff, lake.path("models", name))
-    lake.table("models", f"{name}_quality").replace(local_frame(spark, quality.items(), "metric string, value double"))
-    return orders
+    return DELIVERY_DAYS.train(order_features(open_tables(spark, data_dir)), Lake.scratch(spark), cutoff)
 
 
 def open_order_delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each open order's predicted lateness by seller, distance, destination, product, season and promise."""
-    return predictions.explain_open_orders(order_features(ParquetSource(spark, data_dir)))
+    return predictions.explain_open_orders(order_features(open_tables(spark, data_dir)))
 
 
 def risk_weights_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +59,7 @@ def late_rate_forecast(
     spark: SparkSession, data_dir: str, today: date | None = None, weeks_ahead: int = forecast.WEEKS_AHEAD
 ) -> DataFrame:
     """Forecast each customer state's weekly late rate from ``today``, by default the last purchase day."""
-    source = ParquetSource(spark, data_dir)
-    today = today or source["shop_orders"].agg(F.max(day_of(PURCHASE))).first()[0] or date.today()
-    orders = lookup(Marketplace(source).orders(), source["customers"], "customer_id")
+    tables = open_tables(spark, data_dir)
+    today = today or last_purchase_day(tables["shop_orders"])
+    orders = lookup(Marketplace(tables).orders(), tables["customers"], "customer_id")
     return forecast.forecast_late_rates(orders, today, weeks_ahead)

@@ -9,10 +9,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.gold.dimensions import ZIP, zip_centroids
+from latewatch.gold.dimensions import zip_centroids
 from latewatch.models.errors import NotConverged
 from latewatch.operators.joins import lookup
-from latewatch.schemas import Tables
+from latewatch.schemas import ZIP, Tables
 from latewatch.session import materialize
 
 ZONES = 12

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -28,6 +28,17 @@ def lookup(rows: DataFrame, dimension: DataFrame, *keys: str, how: str = "left")
     return rows.join(known, matches, how).drop(*aliases.values())
 
 
+def matching(rows: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose key occurs in a batch.
+
+    The batch is counted. Up to ``BROADCAST_KEYS`` its keys filter the rows as they are scanned, so
+    a night's batch never has years of rows shuffled. A larger one is joined by shuffle.
+    """
+    if batch.count() > BROADCAST_KEYS:
+        return lookup(rows, batch.select(*keys), *keys, how="left_semi")
+    return _filtered_in_place(rows, batch, keys)
+
+
 def narrowed_to(stored: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
     """Cut a large table down to the keys of a small batch as it is scanned, ahead of an outer join.
 
@@ -36,7 +47,11 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
     """
     if batch.count() > BROADCAST_KEYS:
         return stored
-    return stored.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
+    return _filtered_in_place(stored, batch, keys)
+
+
+def _filtered_in_place(rows: DataFrame, small_batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.join(F.broadcast(small_batch.select(*keys)), list(keys), "left_semi").select(*rows.columns)
 
 
 def having_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from latewatch.gold.facts import Facts, publish_facts
 from latewatch.gold.risk import DEFAULT_POLICY, HIGH, RiskPolicy
 from latewatch.ingest.extract import extract_batch
-from latewatch.schemas import MONTH
+from latewatch.schemas import MONTH, SOURCE_TABLES
 from latewatch.silver.refresh import refresh_silver
 from latewatch.sources.bronze import Batch
 from latewatch.sources.control import default_rules
@@ -23,17 +23,19 @@ def run_nightly(
     source: Source,
     lake: Lake,
     batch_id: str,
+    tables: Sequence[str] = SOURCE_TABLES,
     overlaps: Mapping[str, timedelta] | None = None,
     policy: RiskPolicy = DEFAULT_POLICY,
 ) -> Facts:
     """Run one batch and return the stored facts. The first batch of a lake loads everything.
 
     A step starts only once the one before has succeeded. After a failure, call it again with the
-    same batch id: finished tables are skipped, and no row is lost or doubled.
+    same batch id: finished tables are skipped, and no row is lost or doubled. A table that is not
+    among the enabled ``tables`` stays as silver has it.
     """
     lake.control.seed(default_rules())
-    extract_batch(source, lake, Batch.named(batch_id), overlaps=overlaps, side_by_side=True)
-    return publish_facts(refresh_silver(lake, batch_id), lake, policy)
+    extract_batch(source, lake, Batch.named(batch_id), tables, overlaps, side_by_side=True)
+    return publish_facts(refresh_silver(lake, batch_id, tables), lake, policy)
 
 
 def monthly_totals(facts: Facts) -> DataFrame:

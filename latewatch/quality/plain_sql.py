@@ -170,3 +170,21 @@ NUMERIC_STATISTICS = stacked(
         ("products", "product_weight_g"),
     )
 )
+
+STATE_CORRECTIONS = """
+WITH zips AS (
+    SELECT geolocation_zip_code_prefix AS zip_code_prefix, upper(trim(geolocation_state, ' ')) AS zip_state
+    FROM geolocation WHERE trim(geolocation_state, ' ') <> '' GROUP BY 1, 2
+    QUALIFY count(*) >= 3 AND count(*) * 2 > sum(count(*)) OVER (PARTITION BY geolocation_zip_code_prefix)
+), addresses AS (
+    SELECT 'customer' AS role, customer_id AS id, customer_zip_code_prefix AS zip_code_prefix,
+           customer_state AS stored_state
+    FROM customers
+    UNION ALL SELECT 'seller', seller_id, seller_zip_code_prefix, seller_state FROM sellers
+)
+SELECT addresses.*, coalesce(zip_state, nullif(upper(trim(stored_state, ' ')), '')) AS suggested_state,
+       CASE WHEN coalesce(trim(stored_state, ' '), '') = '' THEN 'missing'
+            WHEN upper(trim(stored_state, ' ')) = suggested_state THEN 'spelling' ELSE 'other_state' END AS reason
+FROM addresses LEFT JOIN zips USING (zip_code_prefix)
+WHERE suggested_state IS NOT NULL AND suggested_state IS DISTINCT FROM stored_state
+"""

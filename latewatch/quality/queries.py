@@ -4,64 +4,69 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latewatch.quality import profile, rules, sketches
+from latewatch.quality import addresses, profile, rules, sketches
 from latewatch.quality.payments import unbalanced_orders
+from latewatch.sources.catalog import open_tables
 from latewatch.sources.lake import Lake
-from latewatch.sources.parquet import ParquetSource
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each of the 18 quality rules its failure count and verdict."""
-    return rules.quality_report(ParquetSource(spark, data_dir))
+    return rules.quality_report(open_tables(spark, data_dir))
 
 
 def failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows behind each failed value or reference rule, so that someone can repair them."""
-    return rules.failing_rows(ParquetSource(spark, data_dir))
+    return rules.failing_rows(open_tables(spark, data_dir))
 
 
 def missing_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ids that rows refer to but their parent table lacks."""
-    return rules.missing_references(ParquetSource(spark, data_dir))
+    return rules.missing_references(open_tables(spark, data_dir))
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the orders whose payments do not add up to their prices plus freight."""
-    source = ParquetSource(spark, data_dir)
-    return unbalanced_orders(source["order_items"], source["order_payments"])
+    tables = open_tables(spark, data_dir)
+    return unbalanced_orders(tables["order_items"], tables["order_payments"])
+
+
+def state_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the customers and sellers whose state is missing, misspelt or not that of their zip."""
+    return addresses.state_corrections(open_tables(spark, data_dir))
 
 
 def source_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole profile, and return its row, null and out-of-range counts."""
-    return profile.publish_profile(ParquetSource(spark, data_dir), Lake.scratch(spark))["counts"]
+    return profile.publish_profile(open_tables(spark, data_dir), Lake.scratch(spark))["counts"]
 
 
 def profile_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List repeated keys in the source tables and within each landed batch of orders."""
     keys = {**profile.EXPECTED_KEYS, "bronze_orders": ("order_id", "batch_id")}
-    return profile.duplicate_keys(ParquetSource(spark, data_dir), keys)
+    return profile.duplicate_keys(open_tables(spark, data_dir), keys)
 
 
 def profile_duplicate_zips(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the zip prefixes that have several geolocation rows, the busiest first."""
-    return profile.duplicate_zips(ParquetSource(spark, data_dir))
+    return profile.duplicate_zips(open_tables(spark, data_dir))
 
 
 def profile_value_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values of the state, status, payment type and score columns."""
-    return profile.distributions(ParquetSource(spark, data_dir))
+    return profile.distributions(open_tables(spark, data_dir))
 
 
 def profile_numeric_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the least, greatest and mean price, freight, payment and product weight."""
-    return profile.statistics(ParquetSource(spark, data_dir))
+    return profile.statistics(open_tables(spark, data_dir))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values in every column of the large tables."""
-    return sketches.column_cardinality(ParquetSource(spark, data_dir))
+    return sketches.column_cardinality(open_tables(spark, data_dir))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sellers, products and zips that hold a percent or more of their table."""
-    return sketches.heavy_keys(ParquetSource(spark, data_dir))
+    return sketches.heavy_keys(open_tables(spark, data_dir))

@@ -1,9 +1,7 @@
-"""Where lateness occurs, who causes it, what it costs, and how well the risk score foresees it."""
+"""Where lateness occurs, who causes it, and what it costs in reviews."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,11 +10,10 @@ from latewatch.functions.numbers import percent
 from latewatch.gold.dimensions import with_english_category, with_review_score
 from latewatch.gold.marketplace import Marketplace
 from latewatch.gold.orders import with_timeline
-from latewatch.operators.joins import lookup, with_blank_row
+from latewatch.operators.joins import lookup
 from latewatch.schemas import DELIVERY, ESTIMATE, MONTH, PICKUP, YEAR, Tables
 
 LOW_REVIEW_SCORE = 2
-SCORE_CUTOFFS = tuple(range(0, 101, 5))
 
 
 def by_category(tables: Tables) -> DataFrame:
@@ -112,34 +109,3 @@ def cause_split(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
     share = F.col("late_orders") / F.sum("late_orders").over(Window.partitionBy("month"))
     return causes.select("month", "cause", "late_orders", share.alias("share"), "avg_days_late")
-
-
-def score_backtest(scored_items: DataFrame, cutoffs: Sequence[int] = SCORE_CUTOFFS) -> DataFrame:
-    """Precision and recall at each cut-off of warning about the orders whose riskiest item reaches it.
-
-    Orders are counted once by whole score, and only that histogram is held against the cut-offs.
-    """
-    orders = (
-        scored_items.where("is_delivery_late IS NOT NULL")
-        .groupBy("order_id")
-        .agg(F.max("risk_score").alias("score"), (F.max("is_delivery_late") == 1).alias("is_late"))
-    )
-    histogram = orders.groupBy(F.floor("score").alias("score"), "is_late").agg(F.count("*").alias("orders"))
-    flagged, late = F.col("score") >= F.col("cutoff"), F.col("is_late")
-    outcomes = {
-        "true_positives": flagged & late,
-        "false_positives": flagged & ~late,
-        "false_negatives": ~flagged & late,
-        "true_negatives": ~flagged & ~late,
-    }
-    return (
-        with_blank_row(histogram)
-        .withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
-        .groupBy("cutoff")
-        .agg(*(F.sum(F.when(holds, F.col("orders")).otherwise(0)).alias(name) for name, holds in outcomes.items()))
-        .selectExpr(
-            "*",
-            "try_divide(true_positives, true_positives + false_positives) AS precision",
-            "try_divide(true_positives, true_positives + false_negatives) AS recall",
-        )
-    )

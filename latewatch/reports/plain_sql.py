@@ -137,3 +137,62 @@ SELECT bucket_order, target_pct, orders, extra_days,
 FROM (SELECT *, unnest([5, 10, 25]) AS target_pct FROM tried) WHERE 100 * late_after <= target_pct * orders
 QUALIFY row_number() OVER (PARTITION BY bucket_order, target_pct ORDER BY extra_days) = 1
 """
+
+_TODAY = "(SELECT coalesce(max(order_purchase_timestamp)::DATE, current_date) FROM shop_orders)"
+
+DELIVERY_TIME_CURVE = f"""
+WITH waits AS (
+    SELECT customer_state, coalesce(order_delivered_customer_date::DATE <= today, false) AS has_arrived,
+           (if(has_arrived, order_delivered_customer_date::DATE, today) - order_purchase_timestamp::DATE)::INT AS days
+    FROM (SELECT *, {_TODAY} AS today FROM shop_orders) LEFT JOIN customers USING (customer_id)
+    WHERE order_status IS DISTINCT FROM 'canceled'
+), steps AS (
+    SELECT customer_state, days,
+           (SELECT count(*) FROM waits other
+            WHERE other.customer_state IS NOT DISTINCT FROM own.customer_state AND other.days >= own.days) AS waiting,
+           count(*) AS delivered
+    FROM waits own WHERE has_arrived AND days >= 0 GROUP BY 1, 2
+)
+SELECT *, 1 - product(1 - delivered / waiting) OVER (PARTITION BY customer_state ORDER BY days) AS delivered_share
+FROM steps
+"""
+
+REPEAT_PURCHASES = f"""
+WITH bought AS (
+    SELECT *, order_purchase_timestamp::DATE AS bought_on, order_delivered_customer_date::DATE AS delivered_on,
+           delivered_on - order_estimated_delivery_date::DATE AS delay
+    FROM shop_orders JOIN customers USING (customer_id)
+), firsts AS (
+    SELECT * FROM bought WHERE delay IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY customer_unique_id ORDER BY delivered_on, delay DESC) = 1
+), followed AS (
+    SELECT delay, EXISTS (SELECT 1 FROM bought WHERE bought.customer_unique_id = firsts.customer_unique_id
+                          AND bought.bought_on - firsts.delivered_on BETWEEN 1 AND 180) AS has_returned
+    FROM firsts WHERE delivered_on + 180 <= {_TODAY}
+)
+SELECT CASE WHEN delay <= 0 THEN 'on time' WHEN delay <= 3 THEN '1-3 days late' WHEN delay <= 7 THEN '4-7 days late'
+            ELSE '8+ days late' END AS first_delivery,
+       count(*) AS buyers, count(*) FILTER (has_returned) AS returning_buyers,
+       100 * avg(has_returned::INT) AS return_rate
+FROM followed GROUP BY 1
+"""
+
+RISK_SCORE_DRIFT = f"""
+WITH scored AS (
+    SELECT date_trunc('month', order_purchase_date) AS start, risk_score, least(floor(risk_score / 10), 9) AS band
+    FROM ({DELIVERY_RISK}) WHERE order_purchase_date IS NOT NULL
+), cells AS (
+    SELECT start, count(*) AS items, avg(risk_score) AS avg_risk_score, unnest(range(10)) AS band FROM scored GROUP BY 1
+), shares AS (
+    SELECT cells.*,
+           (count(*) FILTER (s.start = cells.start AND s.band = cells.band) + 0.5) / (items + 5) AS share,
+           (count(*) FILTER (s.start < cells.start AND s.band = cells.band) + 0.5)
+               / (nullif(count(*) FILTER (s.start < cells.start), 0) + 5) AS baseline
+    FROM cells JOIN scored s ON s.start BETWEEN cells.start - INTERVAL 12 MONTH AND cells.start GROUP BY 1, 2, 3, 4
+)
+SELECT strftime(start, '%Y-%m') AS month, items, avg_risk_score,
+       sum((share - baseline) * ln(share / baseline)) AS stability_index,
+       CASE WHEN stability_index >= 0.25 THEN 'major' WHEN stability_index >= 0.1 THEN 'moderate'
+            WHEN stability_index >= 0 THEN 'none' END AS drift
+FROM shares GROUP BY 1, 2, 3
+"""

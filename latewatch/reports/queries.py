@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from latewatch.gold.marketplace import Marketplace
-from latewatch.reports import estimates, lateness, logistics, sellers
+from latewatch.gold.orders import last_purchase_day
+from latewatch.reports import buyers, estimates, lateness, logistics, scores, sellers
+from latewatch.sources.catalog import open_tables
 from latewatch.sources.lake import Lake
-from latewatch.sources.parquet import ParquetSource
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give vendor management one line per seller, with their rank within the state."""
-    return sellers.scorecard(ParquetSource(spark, data_dir))
+    return sellers.scorecard(open_tables(spark, data_dir))
 
 
 def seller_rolling_late_rate(spark: SparkSession, data_dir: str, days: int = sellers.ROLLING_DAYS) -> DataFrame:
@@ -22,7 +23,7 @@ def seller_rolling_late_rate(spark: SparkSession, data_dir: str, days: int = sel
 
 def lane_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the slow lanes between seller states and customer states."""
-    return logistics.lane_performance(ParquetSource(spark, data_dir))
+    return logistics.lane_performance(open_tables(spark, data_dir))
 
 
 def delivery_promise_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,44 +33,63 @@ def delivery_promise_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace how many orders were open, and how many of them overdue, at the end of each day."""
-    return logistics.open_order_backlog(ParquetSource(spark, data_dir)["shop_orders"])
+    return logistics.open_order_backlog(open_tables(spark, data_dir)["shop_orders"])
 
 
 def category_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare product categories on late deliveries and missed shipping limits."""
-    return lateness.by_category(ParquetSource(spark, data_dir))
+    return lateness.by_category(open_tables(spark, data_dir))
 
 
 def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how review scores fall with each day that a delivery runs past its promised date."""
-    source = ParquetSource(spark, data_dir)
-    return lateness.review_score_by_delay(source["shop_orders"], source["order_reviews"])
+    tables = open_tables(spark, data_dir)
+    return lateness.review_score_by_delay(tables["shop_orders"], tables["order_reviews"])
 
 
 def late_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precompute late rates for every drill-down by year, customer state and payment type."""
-    return lateness.late_rate_cube(ParquetSource(spark, data_dir))
+    return lateness.late_rate_cube(open_tables(spark, data_dir))
 
 
 def late_cause_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each month's late orders down to the seller or to the carrier."""
-    source = ParquetSource(spark, data_dir)
-    return lateness.cause_split(source["shop_orders"], source["order_items"])
+    tables = open_tables(spark, data_dir)
+    return lateness.cause_split(tables["shop_orders"], tables["order_items"])
 
 
 def risk_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the risk score against what happened: precision and recall at each cut-off."""
-    return lateness.score_backtest(Marketplace.at(spark, data_dir).scored_items())
+    return scores.score_backtest(Marketplace.at(spark, data_dir).scored_items())
+
+
+def risk_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the months in which the risk scores have shifted, so that the cut-offs may need another look."""
+    return scores.score_drift(Marketplace.at(spark, data_dir).scored_items())
+
+
+def delivery_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the share of each state's orders that arrives within so many days, counting those still on their way."""
+    tables = open_tables(spark, data_dir)
+    orders = tables["shop_orders"]
+    return buyers.delivery_time_curve(orders, tables["customers"], last_purchase_day(orders))
+
+
+def repeat_purchase_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many buyers come back after a punctual first delivery, and how many after a late one."""
+    tables = open_tables(spark, data_dir)
+    orders = tables["shop_orders"]
+    return buyers.repeat_purchase_by_delay(orders, tables["customers"], last_purchase_day(orders))
 
 
 def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and the tail of delivery time for each customer state and overall."""
-    source = ParquetSource(spark, data_dir)
-    return estimates.delivery_percentiles(source["shop_orders"], source["customers"])
+    tables = open_tables(spark, data_dir)
+    return estimates.delivery_percentiles(tables["shop_orders"], tables["customers"])
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly buyer sketches, and estimate from them how many people bought and were delivered late."""
-    source = ParquetSource(spark, data_dir)
-    sketches = estimates.monthly_buyer_sketches(source["shop_orders"], source["customers"])
+    tables = open_tables(spark, data_dir)
+    sketches = estimates.monthly_buyer_sketches(tables["shop_orders"], tables["customers"])
     return estimates.distinct_buyers(Lake.scratch(spark).table("gold", "monthly_buyers").replace(sketches))

@@ -129,10 +129,12 @@ def bronze_schema(table: str) -> StructType:
     return StructType(SOURCE_SCHEMAS[table].fields + schema_of(batch_id=TEXT, ingestion_date=DATE).fields)
 
 
+# The names under which the history jobs read all landed copies of a source table.
+LANDED_TABLES = {"bronze_orders": "shop_orders", "bronze_sellers": "sellers"}
+
 SCHEMAS = {
     **SOURCE_SCHEMAS,
-    "bronze_orders": bronze_schema("shop_orders"),
-    "bronze_sellers": bronze_schema("sellers"),
+    **{name: bronze_schema(table) for name, table in LANDED_TABLES.items()},
     "load_control": schema_of(
         table_name=TEXT,
         load_type=TEXT,
@@ -144,6 +146,9 @@ SCHEMAS = {
     ),
 }
 
+# Customers, sellers and geolocation put their own name before this one.
+ZIP = "zip_code_prefix"
+
 # The five moments in the life of an order.
 PURCHASE = "order_purchase_timestamp"
 APPROVAL = "order_approved_at"
@@ -157,3 +162,6 @@ WEEK = "order_purchase_week"
 MONTH = "order_purchase_month"
 YEAR = "order_purchase_year"
 CALENDAR_KEYS = (DAY, WEEK, MONTH, YEAR)
+
+# The day after which an item counts towards its seller's record.
+PICKUP_DAY = "pickup_date"

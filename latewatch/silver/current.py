@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from latewatch.functions.clock import month_label
 from latewatch.operators.copies import newest_per_key
+from latewatch.operators.joins import narrowed_to
 from latewatch.schemas import KEYS, LANDING, PURCHASE
 from latewatch.sources.lake import Lake
 from latewatch.sources.merge import merge_newer, replace_clustered
@@ -43,6 +44,24 @@ class CurrentRows:
         """Insert new keys and update those with a newer copy. Nothing is deleted."""
         merge_newer(self.table, self._with_month(self.newest(copies)), KEYS[self.name], notes=notes, win_ties=win_ties)
 
+    def merge_actions(self, copies: DataFrame) -> DataFrame:
+        """What merging ``copies`` into the table as it is now would do to each of their keys.
+
+        The ``action`` is ``inserted`` if the key is new and ``untouched`` if the stored copy is no
+        older. A newer copy makes it ``updated`` if any value differs, else ``unchanged``.
+        """
+        key = KEYS[self.name]
+        values = F.struct(*(name for name in copies.columns if name not in (*key, *LANDING)))
+        held = self.read().select(*key, values.alias("_values"), F.struct(*LANDING).alias("_landing"))
+        action = (
+            F.when(F.col("_landing").isNull(), "inserted")
+            .when(F.col("_landing") >= F.struct(*LANDING), "untouched")
+            .when(F.col("_values") == values, "unchanged")
+            .otherwise("updated")
+        )
+        compared = self.newest(copies).join(narrowed_to(held, copies, *key), list(key), "left")
+        return compared.select(*key, action.alias("action"))
+
     def newest(self, copies: DataFrame) -> DataFrame:
         return newest_per_key(copies, KEYS[self.name], LANDING)
 
@@ -52,23 +71,6 @@ class CurrentRows:
         return rows.withColumn(MONTH, month_label(PARTITION_TIMES[self.name]))
 
 
-def with_merge_action(before: DataFrame, after: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """Tell for each row of ``after`` what a merge did to it.
-
-    It is ``inserted`` if its key is new and ``untouched`` if it still has the same copy. A newer
-    copy makes it ``updated`` if any value differs, else ``unchanged``.
-    """
-    values = [name for name in after.columns if name not in (*key, *LANDING)]
-    earlier = before.select(*key, F.struct(*values).alias("_values"), F.struct(*LANDING).alias("_landing"))
-    action = (
-        F.when(F.col("_landing").isNull(), "inserted")
-        .when(F.col("_landing") == F.struct(*LANDING), "untouched")
-        .when(F.col("_values") == F.struct(*values), "unchanged")
-        .otherwise("updated")
-    )
-    return after.join(earlier, list(key), "left").select(*after.columns, action.alias("action"))
-
-
 def split_newest_batch(copies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The copies before the greatest batch id, and those of that batch."""
     is_newest = F.col("batch_id") == F.lit(copies.agg(F.max("batch_id")).first()[0]).cast("string")

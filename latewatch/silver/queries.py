@@ -4,62 +4,63 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latewatch.schemas import KEYS
+from latewatch.session import materialize
 from latewatch.silver import snapshots
 from latewatch.silver.cleaning import key_reviews, validate_items
-from latewatch.silver.current import CurrentRows, split_newest_batch, with_merge_action
+from latewatch.silver.current import CurrentRows, split_newest_batch
 from latewatch.silver.history import status_stages
+from latewatch.sources.catalog import open_tables
 from latewatch.sources.lake import Lake
-from latewatch.sources.parquet import ParquetSource
 
 SELLER_ADDRESS = {"seller_zip_code_prefix": "zip", "seller_city": "city", "seller_state": "state"}
 
 
 def bronze_to_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver orders from all landed batches: the newest copy of each order."""
-    return CurrentRows(Lake.scratch(spark), "shop_orders").rebuild(ParquetSource(spark, data_dir)["bronze_orders"])
+    return CurrentRows(Lake.scratch(spark), "shop_orders").rebuild(open_tables(spark, data_dir)["bronze_orders"])
 
 
 def silver_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest batch into the silver table of all earlier ones, and tell what it did to each order."""
-    earlier, incoming = split_newest_batch(ParquetSource(spark, data_dir)["bronze_orders"])
+    earlier, incoming = split_newest_batch(open_tables(spark, data_dir)["bronze_orders"])
     silver = CurrentRows(Lake.scratch(spark), "shop_orders")
-    before = silver.rebuild(earlier)
+    silver.rebuild(earlier)
+    actions = materialize(silver.merge_actions(incoming), "merge-actions")
     silver.merge(incoming)
-    return with_merge_action(before, silver.read(), KEYS["shop_orders"])
+    return silver.read().join(actions, "order_id", "left").fillna("untouched", ["action"])
 
 
 def silver_sellers_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace silver sellers with their newest snapshot."""
-    newest = snapshots.newest_snapshot(ParquetSource(spark, data_dir)["bronze_sellers"])
+    newest = snapshots.newest_snapshot(open_tables(spark, data_dir)["bronze_sellers"])
     return CurrentRows(Lake.scratch(spark), "sellers").replace(newest)
 
 
 def silver_reviews_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give reviews a key by keeping the last answer of each, and set aside rows without ids."""
     lake = Lake.scratch(spark)
-    reviews = ParquetSource(spark, data_dir)["order_reviews"]
+    reviews = open_tables(spark, data_dir)["order_reviews"]
     return key_reviews(reviews, lake.table("silver", "keyed_reviews"), lake.table("quarantine", "order_reviews"))
 
 
 def quarantine_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate order items on their way to silver, and return those held back with their reasons."""
     lake = Lake.scratch(spark)
-    source = ParquetSource(spark, data_dir)
-    return validate_items(source, lake.table("silver", "clean_items"), lake.table("quarantine", "order_items"))
+    tables = open_tables(spark, data_dir)
+    return validate_items(tables, lake.table("silver", "clean_items"), lake.table("quarantine", "order_items"))
 
 
 def seller_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sellers that each snapshot added, removed or moved."""
-    return snapshots.changes(ParquetSource(spark, data_dir)["bronze_sellers"], "seller_id", SELLER_ADDRESS)
+    return snapshots.changes(open_tables(spark, data_dir)["bronze_sellers"], "seller_id", SELLER_ADDRESS)
 
 
 def seller_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every address of every seller with the batches during which it was valid."""
-    history = snapshots.versions(ParquetSource(spark, data_dir)["bronze_sellers"], "seller_id", list(SELLER_ADDRESS))
+    history = snapshots.versions(open_tables(spark, data_dir)["bronze_sellers"], "seller_id", list(SELLER_ADDRESS))
     return Lake.scratch(spark).table("silver", "seller_addresses").replace(history)
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each order's sequence of statuses from its landed copies."""
-    return status_stages(ParquetSource(spark, data_dir)["bronze_orders"])
+    return status_stages(open_tables(spark, data_dir)["bronze_orders"])

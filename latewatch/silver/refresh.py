@@ -2,33 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from latewatch.schemas import KEYS, SOURCE_SCHEMAS, SOURCE_TABLES
+from latewatch.schemas import KEYS, SOURCE_TABLES
 from latewatch.session import run_concurrently
 from latewatch.silver.current import CurrentRows
+from latewatch.sources.catalog import LakeTables
 from latewatch.sources.lake import Lake
 
 
-class SilverTables(Mapping[str, DataFrame]):
-    """The silver tables of a lake by name, with just the source's columns."""
-
-    def __init__(self, lake: Lake):
-        self.lake = lake
-
-    def __getitem__(self, table: str) -> DataFrame:
-        return self.lake.table("silver", table).read().selectExpr(*SOURCE_SCHEMAS[table].names)
-
-    def __iter__(self) -> Iterator[str]:
-        return (table for table in SOURCE_TABLES if self.lake.table("silver", table).exists())
-
-    def __len__(self) -> int:
-        return sum(1 for _ in self)
-
-
-def refresh_silver(lake: Lake, batch_id: str, tables: Iterable[str] = SOURCE_TABLES) -> SilverTables:
+def refresh_silver(lake: Lake, batch_id: str, tables: Iterable[str] = SOURCE_TABLES) -> LakeTables:
     """Refresh silver through ``batch_id``: snapshots replace their table and increments are merged.
 
     Each table records with its rows which landings it holds. So a retry skips what is done, an
@@ -36,7 +21,7 @@ def refresh_silver(lake: Lake, batch_id: str, tables: Iterable[str] = SOURCE_TAB
     the next. Only landings with a successful run are read.
     """
     run_concurrently(lake.spark, lambda table: _refresh(lake, table, batch_id), tables)
-    return SilverTables(lake)
+    return LakeTables(lake)
 
 
 def _refresh(lake: Lake, name: str, batch_id: str) -> None:

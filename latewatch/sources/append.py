@@ -6,7 +6,9 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from latewatch.operators.joins import matching
 from latewatch.sources.tables import Table
 
 
@@ -24,18 +26,17 @@ def append_batch(table: Table, batch: DataFrame, key: Sequence[str]) -> Appended
     that is already stored. Other columns or types than the table's are an error. The batch is
     read more than once, so it must not change meanwhile.
     """
-    new_keys = batch.select(*key).dropna().distinct()
-    if table.exists():
-        stored = table.read()
+    stored = table.read() if table.exists() else None
+    if stored is not None:
         if dict(batch.dtypes) != dict(stored.dtypes):
             raise ValueError(f"batch has columns {batch.dtypes}, but the table has {stored.dtypes}")
         batch = batch.select(*stored.columns)
-        new_keys = new_keys.join(stored, list(key), "left_anti")
 
-    rows = batch.count()
-    if rows == 0:
+    has_key = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key))
+    rows, keys = batch.groupBy(*key).count().agg(F.sum("count"), F.count_if(has_key)).first()
+    if not rows:
         return Appended("skipped", 0)
-    if new_keys.count() != rows:
+    if keys != rows or (stored is not None and not matching(stored, batch, *key).isEmpty()):
         return Appended("refused", 0)
     table.append(batch)
     return Appended("appended", rows)

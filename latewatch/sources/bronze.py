@@ -70,11 +70,9 @@ class Bronze:
         writer = rows.hint("rebalance", *LANDING).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._table_path(table), mode="overwrite", partitionBy=["ingestion_date", "batch_id"])
 
-    def landings(self, table: str, batch_id: str | None = None) -> list[Batch]:
-        """The stored landings of a table, or of one of its batches, oldest first."""
-        found = self._folder.matching(f"{table}/ingestion_date=*/batch_id={_plain(batch_id) if batch_id else '*'}")
-        values = ([part.partition("=")[2] for part in path.split("/")[-2:]] for path in found)
-        return sorted(Batch(batch, date.fromisoformat(day)) for day, batch in values)
+    def landings(self, table: str) -> list[Batch]:
+        """The stored landings of a table, oldest first."""
+        return self._landings(table, "*")
 
     def read(self, table: str, landings: Iterable[Batch] | None = None) -> DataFrame:
         """Read the given landings, touching no other folder, or all of them."""
@@ -87,7 +85,10 @@ class Bronze:
 
     def read_batch(self, table: str, batch_id: str) -> DataFrame:
         """The rows of one batch under any ingestion date, none if it never landed."""
-        return self.read(table, self.landings(table, batch_id))
+        if _PLAIN_NAME.fullmatch(batch_id):
+            return self.read(table, self._landings(table, batch_id))
+        # Spark escapes other ids in folder names, so it has to list every folder and prune them itself.
+        return self.read(table, None if self._folder.exists(table) else []).where(F.col("batch_id") == batch_id)
 
     def stream(self, table: str) -> DataFrame:
         """Follow a table as a stream of the files that land in it."""
@@ -117,6 +118,11 @@ class Bronze:
 
         return union_all(conformed(schema, same_shape) for schema, same_shape in shapes.items())
 
+    def _landings(self, table: str, pattern: str) -> list[Batch]:
+        found = self._folder.matching(f"{table}/ingestion_date=*/batch_id={pattern}")
+        values = ([part.partition("=")[2] for part in path.split("/")[-2:]] for path in found)
+        return sorted(Batch(batch, date.fromisoformat(day)) for day, batch in values)
+
     def _stored_schema(self, path: str) -> str:
         return ", ".join(f"`{name}` {data_type}" for name, data_type in self.spark.read.parquet(path).dtypes)
 
@@ -134,10 +140,6 @@ def verify_count(stored: DataFrame, expected: int, what: str) -> int:
     return found
 
 
-def _plain(batch_id: str) -> str:
-    return Batch(batch_id, date.min).batch_id
-
-
 def _converted(declared: StructField, stored_type: DataType | None) -> Column:
     if stored_type is None or stored_type.typeName() == "void":
         return F.lit(None).cast(declared.dataType).alias(declared.name)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from latewatch.schemas import SOURCE_SCHEMAS
+from latewatch.schemas import SCHEMAS, SOURCE_SCHEMAS
+from latewatch.sources.exports import ExportFolder
 from latewatch.sources.tables import Table
 
 # RFC 4180: a header line, double quotes around values that need them, inner quotes doubled.
@@ -19,6 +20,19 @@ _DIALECT = {
 }
 
 
+class CsvSource(ExportFolder):
+    """A folder with one ``<table>.csv`` file or directory per table."""
+
+    suffix = ".csv"
+
+    def __init__(self, spark: SparkSession, path: str, line_end: str = "\n"):
+        super().__init__(spark, path)
+        self.line_end = line_end
+
+    def __getitem__(self, table: str) -> DataFrame:
+        return read_csv(self.spark, self.path_of(table), SCHEMAS[table], self.line_end)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Export rows to a new folder, one file per task. Nulls and empty text become empty fields."""
     times = "yyyy-MM-dd HH:mm:ss.SSSSSS"

@@ -26,8 +26,9 @@ class Folder:
         folder._fs.deleteOnExit(folder._root)
         return folder
 
-    def exists(self) -> bool:
-        return self._fs.exists(self._root)
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder, or an entry in it, is there."""
+        return self._fs.exists(self._child(name))
 
     def names(self, subfolder: str = "") -> list[str]:
         """Sorted names in a subfolder, without hidden ones. A missing folder is empty."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from latewatch.schemas import Tables
@@ -29,22 +31,27 @@ class Lake:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
+    def has_layer(self, layer: str) -> bool:
+        return Folder(self.spark, self.root).exists(layer)
+
     def table(self, layer: str, name: str, partition_by: str | None = None) -> Table:
         return Table(self.spark, self.path(layer, name), partition_by)
 
-    def publish(self, layer: str, frames: Tables, partition_by: str | None = None) -> dict[str, DataFrame]:
+    def publish(self, layer: str, frames: Tables) -> dict[str, DataFrame]:
         """Replace several tables side by side, release them together and return them as stored."""
-        tables = {name: self.table(layer, name, partition_by) for name in frames}
-        stored = run_concurrently(self.spark, lambda name: tables[name].replace(frames[name]), tables)
+        stored = run_concurrently(self.spark, lambda name: self.table(layer, name).replace(frames[name]), frames)
+        self.release(layer, frames)
+        return dict(zip(frames, stored, strict=True))
+
+    def release(self, layer: str, names: Iterable[str]) -> None:
+        """Make these tables, as they are now, what ``published`` returns for the layer."""
         releases = Folder(self.spark, self.path(layer, "releases"))
-        versions = {name: table.version() for name, table in tables.items()}
+        versions = {name: self.table(layer, name).version() for name in names}
         releases.create_record(f"{len(releases.names()) + 1:08d}.json", versions)
-        return dict(zip(tables, stored, strict=True))
 
     def published(self, layer: str) -> dict[str, DataFrame]:
-        """The tables of a layer's last release. A publication that stopped halfway does not show."""
+        """The tables of a layer's last release, none before the first. One that stopped halfway does not show."""
         releases = Folder(self.spark, self.path(layer, "releases"))
-        if not (names := releases.names()):
-            raise FileNotFoundError(f"nothing has been published to {self.path(layer)}")
-        versions = releases.read_record(names[-1])
+        names = releases.names()
+        versions = releases.read_record(names[-1]) if names else {}
         return {name: self.table(layer, name).read(version) for name, version in versions.items()}

@@ -2,47 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-from latewatch.operators.joins import lookup
 from latewatch.schemas import SCHEMAS
-from latewatch.session import materialize
-from latewatch.sources.files import Folder
-from latewatch.sources.increments import PARENTS, Increment
+from latewatch.sources.exports import ExportFolder
 
 
-class ParquetSource(Mapping[str, DataFrame]):
-    """A folder with one ``<table>.parquet`` file or directory per table, read by declared schema."""
+class ParquetSource(ExportFolder):
+    """A folder with one ``<table>.parquet`` file or directory per table."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = str(path).rstrip("/")
+    suffix = ".parquet"
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.path}/{table}.parquet")
-
-    def __iter__(self) -> Iterator[str]:
-        stored = Folder(self.spark, self.path).names()
-        return (table for table in SCHEMAS if f"{table}.parquet" in stored)
-
-    def __len__(self) -> int:
-        return sum(1 for _ in self)
-
-    def check(self) -> None:
-        if not Folder(self.spark, self.path).exists():
-            raise FileNotFoundError(f"source folder {self.path} does not exist")
-
-    def extract(self, table: str, increment: Increment | None = None) -> DataFrame:
-        if increment is None:
-            return self[table]
-        if table not in PARENTS:
-            return self[table].where(increment.condition())
-        parent, key = PARENTS[table]
-        # Stored first, so that Spark knows how few the new parents are and can spare the children a shuffle.
-        new_parents = materialize(self.extract(parent, increment).select(key), "new-parents")
-        return lookup(self[table], new_parents, key, how="left_semi")
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path_of(table))
 
     def stream(self, table: str, files_per_arrival: int | None = None) -> DataFrame:
         """Follow a table as a stream of the files that are added to it."""
@@ -50,4 +22,4 @@ class ParquetSource(Mapping[str, DataFrame]):
         if files_per_arrival:
             reader = reader.option("maxFilesPerTrigger", files_per_arrival)
         # A file stream refuses the path of a single file, but accepts a pattern that matches one.
-        return reader.parquet(f"{self.path}/{{{table}}}.parquet")
+        return reader.parquet(self.path_of(f"{{{table}}}"))
