@@ -14,7 +14,8 @@ from pyspark.sql import SparkSession
 
 from latewatch.dashboard.view import Selection
 from latewatch.gold.risk import RiskPolicy
-from latewatch.schemas import KEYS, SOURCE_TABLES
+from latewatch.ingest.extract import check_choices
+from latewatch.schemas import SOURCE_TABLES
 from latewatch.sources.csv_files import CsvSource
 from latewatch.sources.database import DatabaseSource
 from latewatch.sources.increments import Source
@@ -49,7 +50,7 @@ class Config:
         """Read a file. A misspelt setting is an error, so that it cannot silently fall back on its default."""
         try:
             return cls._of(tomllib.loads(Path(path).read_text(encoding="utf-8")))
-        except (OSError, ValueError) as error:
+        except (OSError, TypeError, ValueError) as error:
             raise ConfigError(f"{path}: {error}") from error
 
     def open_source(self, spark: SparkSession) -> Source:
@@ -73,10 +74,9 @@ class Config:
         _check(source, "[source]", ("format", *allowed), required=allowed[0])
 
         _check(extract, "[extract]", ("tables", "overlap_days"))
-        tables, overlap_days = tuple(extract.get("tables", SOURCE_TABLES)), extract.get("overlap_days", {})
-        _check(tables, "extract.tables", SOURCE_TABLES)
-        _check(overlap_days, "extract.overlap_days", KEYS)
-        overlaps = {table: timedelta(days=days) for table, days in overlap_days.items()}
+        tables = tuple(extract.get("tables", SOURCE_TABLES))
+        overlaps = {table: timedelta(days=days) for table, days in extract.get("overlap_days", {}).items()}
+        check_choices(tables, overlaps)
 
         _check(risk, "[risk]", (setting.name for setting in fields(RiskPolicy)))
         _check(dashboard, "[dashboard]", (setting.name for setting in fields(Selection)))

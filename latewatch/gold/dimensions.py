@@ -52,7 +52,11 @@ def review_scores(reviews: DataFrame) -> DataFrame:
     return (
         reviews.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
-        .agg(F.count("*").alias("reviews"), F.count(score).alias("scored_reviews"), F.avg(score).alias("avg_review_score"))
+        .agg(
+            F.count("*").alias("reviews"),
+            F.count(score).alias("scored_reviews"),
+            F.avg(score).alias("avg_review_score"),
+        )
     )
 
 

@@ -7,7 +7,9 @@ from latewatch.silver.plain_sql import NEWEST_ORDER_COPIES
 # The time of each row of the incremental tables.
 ROW_TIMES = {
     "shop_orders": "(SELECT order_purchase_timestamp AS moment FROM shop_orders)",
-    "order_items": "(SELECT order_purchase_timestamp AS moment FROM order_items LEFT JOIN shop_orders USING (order_id))",
+    "order_items": (
+        "(SELECT order_purchase_timestamp AS moment FROM order_items LEFT JOIN shop_orders USING (order_id))"
+    ),
     "order_reviews": "(SELECT review_creation_date AS moment FROM order_reviews)",
 }
 
@@ -86,7 +88,8 @@ BLIND_SPOTS = stacked(
 )
 
 _DIFFERING = ", ".join(
-    f"CASE WHEN o.{name} IS DISTINCT FROM lake.{name} THEN '{name}' END" for name in SOURCE_SCHEMAS["shop_orders"].names[1:]
+    f"CASE WHEN o.{name} IS DISTINCT FROM lake.{name} THEN '{name}' END"
+    for name in SOURCE_SCHEMAS["shop_orders"].names[1:]
 )
 
 STALE_ORDERS = f"""
@@ -96,7 +99,8 @@ WITH compared AS (
            CASE WHEN o.order_id IS NULL THEN 'deleted'
                 WHEN lake.order_id IS NOT NULL THEN if(differing <> '', 'stale', NULL)
                 WHEN o.order_purchase_timestamp >= (SELECT min(order_purchase_timestamp) FROM bronze_orders)
-                 AND o.order_purchase_timestamp <= (SELECT max(order_purchase_timestamp) FROM bronze_orders) THEN 'missed'
+                 AND o.order_purchase_timestamp <= (SELECT max(order_purchase_timestamp) FROM bronze_orders)
+                THEN 'missed'
            END AS finding
     FROM shop_orders o FULL JOIN ({NEWEST_ORDER_COPIES}) lake ON lake.order_id = o.order_id
 )

@@ -33,7 +33,9 @@ def delivery_times(tables: Tables) -> DataFrame:
     return lookup(tables["order_items"].select("order_id", "seller_id").distinct(), timed, "order_id", how="inner")
 
 
-def fit_effects(times: DataFrame, penalty: float = PENALTY, error_days: float = 0.001, max_steps: int = 200) -> DataFrame:
+def fit_effects(
+    times: DataFrame, penalty: float = PENALTY, error_days: float = 0.001, max_steps: int = 200
+) -> DataFrame:
     """Fit ``days = mean + seller effect + state effect``, with ``penalty`` times the squared effects added.
 
     Every effect is within ``error_days`` of the exact solution.

@@ -55,11 +55,12 @@ def order_features(tables: Tables) -> DataFrame:
     shipments = materialize(_shipments(tables), "shipments")
     known = lookup(shipments, _seller_records(shipments), "seller_id", DAY)
     known = lookup(known, _state_records(shipments), "customer_state", DAY)
+    usual_pace = F.lit(log(USUAL_TRANSIT_SHARE))
     orders = known.groupBy("order_id").agg(
         *(F.max(name).alias(name) for name in (DAY, *OUTCOMES, "promised_days", "distance_km")),
         *(F.sum(name).alias(name) for name in ("items", "weight_kg", "volume_litres")),
         *(F.avg(name).alias(name) for name in ("seller_pace", "seller_recent_pace", "seller_miss_rate")),
-        *(F.coalesce(F.max(name), F.lit(log(USUAL_TRANSIT_SHARE))).alias(name) for name in FEATURE_GROUPS["destination"]),
+        *(F.coalesce(F.max(name), usual_pace).alias(name) for name in FEATURE_GROUPS["destination"]),
         F.max("seller_pace").alias("slowest_seller_pace"),
     )
     derived = {

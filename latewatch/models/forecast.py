@@ -67,7 +67,7 @@ def forecast_late_rates(
         .withColumn("week_start", F.date_add(F.lit(this_week), F.col("weeks_ahead") * 7))
         .join(seasons, F.weekofyear("week_start") == F.col("week_of_year"), "left")
         .withColumn("rate", clip(f"100 * {level or 0} * coalesce(season, 1) * relative", 0, 100))
-        .withColumn("spread", F.expr("sqrt(rate * (100 - rate) / greatest(expected_orders, 1) + rate * rate / evidence)"))
+        .withColumn("spread", F.expr("sqrt(rate * ((100 - rate) / greatest(expected_orders, 1) + rate / evidence))"))
     )
     rate = F.col("rate")
     low, high = (clip(f"rate {sign} {INTERVAL_WIDTH} * spread", 0, 100) for sign in "-+")

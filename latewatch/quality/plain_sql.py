@@ -74,7 +74,8 @@ _FAILURE_COUNTS = {
 
 QUALITY_REPORT = f"""
 SELECT *, if(failed_count > 0, 'FAIL', 'PASS') AS status
-FROM ({stacked(f"SELECT '{name}', ({count})" for name, count in _FAILURE_COUNTS.items())}) found(check_name, failed_count)
+FROM ({stacked(f"SELECT '{name}', ({count})" for name, count in _FAILURE_COUNTS.items())})
+    AS found(check_name, failed_count)
 ORDER BY failed_count > 0, check_name
 """
 
@@ -114,7 +115,9 @@ WHERE billed IS DISTINCT FROM paid
 _NULLABLE = {
     "customers": "customer_id customer_unique_id customer_zip_code_prefix customer_city customer_state",
     "geolocation": "geolocation_zip_code_prefix geolocation_lat geolocation_lng",
-    "shop_orders": "order_purchase_timestamp order_approved_at order_delivered_carrier_date order_delivered_customer_date",
+    "shop_orders": (
+        "order_purchase_timestamp order_approved_at order_delivered_carrier_date order_delivered_customer_date"
+    ),
     "order_items": "",
     "order_payments": "",
     "order_reviews": "review_comment_message",

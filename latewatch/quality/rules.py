@@ -127,7 +127,8 @@ def quality_report(tables: Tables, rules: Sequence[Rule] = RULES) -> DataFrame:
 def _table_failures(tables: Tables, table: str, rules: Sequence[Rule]) -> DataFrame:
     rows = tables[table]
     counts = {
-        rule.name: F.count("*") > 1 if isinstance(rule, Unique) else F.count_if(F.expr(rule.fails_when)) for rule in rules
+        rule.name: F.count("*") > 1 if isinstance(rule, Unique) else F.count_if(F.expr(rule.fails_when))
+        for rule in rules
     }
     if any(isinstance(rule, Unique) for rule in rules):
         rows = rows.groupBy(*KEYS[table]).agg(*(count.cast("bigint").alias(name) for name, count in counts.items()))

@@ -36,10 +36,8 @@ def column_cardinality(tables: Tables, names: Iterable[str] = LARGE_TABLES) -> D
 
     def of(table: str) -> DataFrame:
         rows = tables[table]
-        lines = (
-            F.expr(f"struct('{name}', count({name}), least(hll_sketch_estimate({distinct_sketch(name)}), count({name})))")
-            for name in rows.columns
-        )
+        estimates = {name: F.hll_sketch_estimate(F.expr(distinct_sketch(name))) for name in rows.columns}
+        lines = (F.struct(F.lit(name), F.count(name), F.least(estimates[name], F.count(name))) for name in estimates)
         return rows.agg(F.array(*lines).alias("lines")).select(F.lit(table).alias("table_name"), F.inline("lines"))
 
     return union_all(map(of, names)).toDF("table_name", "column_name", "non_null_rows", "distinct_values")
@@ -55,9 +53,8 @@ def heavy_keys(tables: Tables, columns: Mapping[str, Sequence[str]] = SKEW_PRONE
     counters = max(FREQUENT_ITEM_COUNTERS, 40 * wanted)
 
     def of(table: str, names: Sequence[str]) -> DataFrame:
-        lines = (
-            F.expr(f"struct('{name}', count({name}), approx_top_k(string({name}), {wanted}, {counters}))") for name in names
-        )
+        tops = {name: F.expr(f"approx_top_k(string({name}), {wanted}, {counters})") for name in names}
+        lines = (F.struct(F.lit(name), F.count(name), top) for name, top in tops.items())
         return tables[table].agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
     sketched = union_all(of(table, names) for table, names in columns.items()).toDF("column_name", "total_rows", "top")

@@ -32,7 +32,8 @@ def by_category(tables: Tables) -> DataFrame:
             *(F.count(flag).alias(f"{flag}_known") for flag in flags.values()),
         )
     )
-    named = with_english_category(products.join(tables["products"], "product_id", "left"), tables["category_translation"])
+    products = products.join(tables["products"], "product_id", "left")
+    named = with_english_category(products, tables["category_translation"])
     return named.groupBy(F.col("category_english").alias("category")).agg(
         F.sum("items").alias("items"),
         *(percent(f"sum({flag})", f"sum({flag}_known)").alias(name) for name, flag in flags.items()),

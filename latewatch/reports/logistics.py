@@ -31,9 +31,13 @@ def lane_performance(tables: Tables) -> DataFrame:
     A shipment is what one seller sends for one order. An unknown state is a state of its own.
     """
     orders = lookup(tables["shop_orders"], tables["customers"], "customer_id").select(
-        "order_id", "customer_state", delivery_late().alias("is_late"), micros_between(PICKUP, DELIVERY).alias("transit")
+        "order_id",
+        "customer_state",
+        delivery_late().alias("is_late"),
+        micros_between(PICKUP, DELIVERY).alias("transit"),
     )
-    shipments = lookup(tables["order_items"].select("order_id", "seller_id").distinct(), orders, "order_id", how="inner")
+    shipments = tables["order_items"].select("order_id", "seller_id").distinct()
+    shipments = lookup(shipments, orders, "order_id", how="inner")
     shipments = lookup(shipments, tables["sellers"], "seller_id").select(*LANE, "is_late", "transit")
     shipments = materialize(shipments, "shipments")
 
@@ -96,7 +100,9 @@ def open_order_backlog(orders: DataFrame) -> DataFrame:
     """
     bought, delivered, due = day_of(PURCHASE), day_of(DELIVERY), day_of(ESTIMATE)
     tracked = orders.where(
-        bought.isNotNull() & ~F.col("order_status").eqNullSafe("canceled") & (delivered.isNull() | (delivered >= bought))
+        bought.isNotNull()
+        & ~F.col("order_status").eqNullSafe("canceled")
+        & (delivered.isNull() | (delivered >= bought))
     )
     falls_overdue = due.isNotNull() & (delivered.isNull() | (delivered > F.greatest(bought, due)))
 

@@ -15,12 +15,11 @@ def status_stages(landed_orders: DataFrame) -> DataFrame:
     Repeated rows collapse before the shuffle, which leaves an order at most one row per landing.
     """
     copies = landed_orders.select("order_id", "order_status", *LANDING).distinct()
+    span = {"first_batch_id": F.min("batch_id"), "last_batch_id": F.max("batch_id"), "copies": F.count("*")}
     stages = (
         number_runs(copies, "order_id", LANDING, ["order_status"], "stage")
         .groupBy("order_id", "stage", "order_status")
-        .agg(F.min("batch_id").alias("first_batch_id"), F.max("batch_id").alias("last_batch_id"), F.count("*").alias("copies"))
+        .agg(*(figure.alias(name) for name, figure in span.items()))
     )
     previous = F.lag("order_status").over(Window.partitionBy("order_id").orderBy("stage"))
-    return stages.select(
-        "order_id", "stage", "order_status", previous.alias("previous_status"), "first_batch_id", "last_batch_id", "copies"
-    )
+    return stages.select("order_id", "stage", "order_status", previous.alias("previous_status"), *span)

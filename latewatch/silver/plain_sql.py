@@ -43,7 +43,8 @@ SELECT *, count(*) OVER (PARTITION BY review_id, order_id) AS copies
 FROM order_reviews WHERE review_id IS NOT NULL AND order_id IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY review_id, order_id
-    ORDER BY review_answer_timestamp DESC NULLS LAST, review_score DESC NULLS LAST, review_creation_date DESC NULLS LAST,
+    ORDER BY review_answer_timestamp DESC NULLS LAST, review_score DESC NULLS LAST,
+             review_creation_date DESC NULLS LAST,
              review_comment_title DESC NULLS LAST, review_comment_message DESC NULLS LAST
 ) = 1
 """
@@ -52,7 +53,8 @@ QUARANTINED_ITEMS = """
 SELECT * FROM (
     SELECT i.*, concat_ws(',',
         CASE WHEN freight_value < 0 THEN 'invalid_freight' END, CASE WHEN price <= 0 THEN 'invalid_price' END,
-        CASE WHEN o.order_id IS NULL THEN 'order_missing' END, CASE WHEN p.product_id IS NULL THEN 'product_missing' END,
+        CASE WHEN o.order_id IS NULL THEN 'order_missing' END,
+        CASE WHEN p.product_id IS NULL THEN 'product_missing' END,
         CASE WHEN s.seller_id IS NULL THEN 'seller_missing' END) AS reasons
     FROM order_items i
     LEFT JOIN shop_orders o ON o.order_id = i.order_id
@@ -87,7 +89,8 @@ WITH islands AS (
            row_number() OVER (PARTITION BY order_id, order_status ORDER BY batch_id, ingestion_date) AS place_in_status
     FROM (SELECT DISTINCT order_id, order_status, batch_id, ingestion_date FROM bronze_orders)
 )
-SELECT order_id, (row_number() OVER in_time)::INT AS stage, order_status, lag(order_status) OVER in_time AS previous_status,
+SELECT order_id, (row_number() OVER in_time)::INT AS stage, order_status,
+       lag(order_status) OVER in_time AS previous_status,
        min(batch_id) AS first_batch_id, max(batch_id) AS last_batch_id, count(*) AS copies
 FROM islands GROUP BY order_id, order_status, place - place_in_status
 WINDOW in_time AS (PARTITION BY order_id ORDER BY min(place))

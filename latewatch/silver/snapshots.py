@@ -59,7 +59,7 @@ def changes(copies: DataFrame, key: str, tracked: Mapping[str, str]) -> DataFram
             "batch_id",
             key,
             "change",
-            *(F.col(f"{side}.{name}").alias(f"{side}_{label}") for side in ("old", "new") for name, label in tracked.items()),
+            *(F.col(side)[name].alias(f"{side}_{label}") for side in ("old", "new") for name, label in tracked.items()),
         )
     )
 

@@ -2,7 +2,8 @@
 
 SHIPPED_ORDERS_BY_STATE = """
 SELECT (SELECT customer_state FROM customers c WHERE c.customer_id = o.customer_id) AS customer_state,
-       count(*) AS orders, min(order_purchase_timestamp) AS first_purchase, max(order_purchase_timestamp) AS last_purchase
+       count(*) AS orders,
+       min(order_purchase_timestamp) AS first_purchase, max(order_purchase_timestamp) AS last_purchase
 FROM shop_orders o WHERE order_status = 'shipped' AND order_purchase_timestamp >= '2023-01-01' GROUP BY 1
 """
 

@@ -77,7 +77,8 @@ def risk_alerts(items: DataFrame, tables: Tables, lake: Lake, policy: RiskPolicy
     alerts = lake.table(LAYER, "risk_alerts")
 
     def take(arrival: Arrival) -> None:
-        routed = lookup(lookup(arrival.rows, open_orders, "order_id", how="inner"), market.located_sellers(), "seller_id")
+        open_items = lookup(arrival.rows, open_orders, "order_id", how="inner")
+        routed = lookup(open_items, market.located_sellers(), "seller_id")
         routed = materialize(routed.select(*ALERT_COLUMNS[:-1], shipping_distance().alias("distance_km")), "open-items")
         scored = with_risk(routed, seller_history_for(routed, pickups), policy)
         arrival.store_once(alerts, scored.where(F.col("risk_level") == HIGH).select(*ALERT_COLUMNS))

@@ -60,7 +60,12 @@ def test_review_scores_off_the_scale_are_null(evaluate):
 
 
 def test_great_circle_distances(evaluate):
-    routes = [(-23.5, -46.6, -23.5, -46.6), (0.0, 179.5, 0.0, -179.5), (12.3, 45.6, -12.3, -134.4), (0.0, 0.0, 1.0, None)]
+    routes = [
+        (-23.5, -46.6, -23.5, -46.6),
+        (0.0, 179.5, 0.0, -179.5),
+        (12.3, 45.6, -12.3, -134.4),
+        (0.0, 0.0, 1.0, None),
+    ]
     same, over_date_line, antipodes, unknown = evaluate(
         geo.great_circle_km("a", "b", "c", "d"), "a double, b double, c double, d double", *routes
     )
