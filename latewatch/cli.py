@@ -56,7 +56,9 @@ class Commands:
     def nightly(self, batch: Batch) -> None:
         """Extract a batch, refresh silver and rebuild the gold facts. Safe to run again."""
         config = self.config
-        facts = run_nightly(self._source, self.lake, batch.batch_id, config.tables, config.overlaps, config.policy)
+        facts = run_nightly(
+            self._source, self.lake, batch.batch_id, config.tables, config.overlaps, config.policy, config.restate
+        )
         self._show(monthly_totals(facts).orderBy(F.desc("month")))
 
     def extract(self, batch: Batch, tables: list[str] | None, land_again: bool) -> None:
@@ -73,7 +75,7 @@ class Commands:
         refresh_silver(self.lake, batch.batch_id, self.config.tables)
 
     def gold(self) -> None:
-        """Rebuild both gold facts from silver."""
+        """Rebuild both gold facts from silver, for all years."""
         publish_facts(LakeTables(self.lake), self.lake, self.config.policy)
 
     def dashboard(self, **choices: int | str | None) -> None:
@@ -106,6 +108,11 @@ class Commands:
         self._show(self.lake.control.state())
         self._show(self.lake.control.history().orderBy(F.desc("start_time")))
 
+    def unused(self) -> None:
+        """List the data folders that no table uses any more, for a retention job. Nothing is deleted."""
+        for folder in self.lake.unused_folders():
+            print(folder)
+
     def report(self, name: str) -> None:
         """Compute one report over the lake, and store it."""
         self._show(publish_report(self.lake, name))
@@ -182,7 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--year", type=_year, help="a year or 'all' (default: the latest)")
     dashboard.add_argument("--watchlist-limit", type=_whole_number, metavar="ITEMS")
     dashboard.add_argument("--min-seller-items", type=_whole_number, metavar="ITEMS")
-    for method in (Commands.quality, Commands.profile, Commands.verify, Commands.status):
+    for method in (Commands.quality, Commands.profile, Commands.verify, Commands.status, Commands.unused):
         command(method)
     command(Commands.report).add_argument("name", choices=REPORTS, metavar="NAME", help="one of: %(choices)s")
     command(Commands.stream).add_argument("name", choices=STREAMS, metavar="NAME", help="one of: %(choices)s")

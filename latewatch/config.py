@@ -41,6 +41,7 @@ class Config:
     source: Mapping = field(repr=False)
     tables: tuple[str, ...]
     overlaps: Mapping[str, timedelta]
+    restate: timedelta | None
     policy: RiskPolicy
     selection: Selection
     spark: Mapping[str, str] = field(repr=False)
@@ -64,9 +65,9 @@ class Config:
 
     @classmethod
     def _of(cls, settings: dict) -> Config:
-        sections = ("source", "extract", "risk", "dashboard", "spark")
+        sections = ("source", "extract", "gold", "risk", "dashboard", "spark")
         _check(settings, "the file", ("lake", *sections), required="lake")
-        source, extract, risk, dashboard, spark = (settings.get(name, {}) for name in sections)
+        source, extract, gold, risk, dashboard, spark = (settings.get(name, {}) for name in sections)
 
         source = {"format": "parquet", **source}
         _check([source["format"]], "source.format", SOURCE_SETTINGS)
@@ -78,9 +79,15 @@ class Config:
         overlaps = {table: timedelta(days=days) for table, days in extract.get("overlap_days", {}).items()}
         check_choices(tables, overlaps)
 
+        _check(gold, "[gold]", ("restate_days",))
+        restate = timedelta(days=gold["restate_days"]) if gold else None
+        if restate is not None and restate < max(overlaps.values(), default=timedelta(0)) + timedelta(days=1):
+            raise ValueError("restate_days must be at least one day more than every overlap")
+
         _check(risk, "[risk]", (setting.name for setting in fields(RiskPolicy)))
         _check(dashboard, "[dashboard]", (setting.name for setting in fields(Selection)))
-        return cls(settings["lake"], source, tables, overlaps, RiskPolicy(**risk), Selection(**dashboard), spark)
+        policy, selection = RiskPolicy(**risk), Selection(**dashboard)
+        return cls(settings["lake"], source, tables, overlaps, restate, policy, selection, spark)
 
 
 def _check(given: Iterable[str], place: str, known: Iterable[str], required: str | None = None) -> None:

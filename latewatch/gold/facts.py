@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from latewatch.functions.clock import clock_literal
 from latewatch.gold.marketplace import Marketplace
 from latewatch.gold.risk import DEFAULT_POLICY, RiskPolicy, scored_by_own_history
-from latewatch.schemas import CALENDAR_KEYS, DAY, MONTH, PICKUP_DAY, YEAR, Tables
+from latewatch.schemas import CALENDAR_KEYS, DAY, MONTH, PICKUP_DAY, PURCHASE, YEAR, Tables
 from latewatch.sources.lake import Lake
 from latewatch.sources.tables import Table
 
@@ -71,19 +75,37 @@ def fact_table(lake: Lake, name: str) -> Table:
     return lake.table("gold", name, YEAR)
 
 
-def publish_facts(tables: Tables, lake: Lake, policy: RiskPolicy = DEFAULT_POLICY) -> Facts:
+def publish_facts(
+    tables: Tables, lake: Lake, policy: RiskPolicy = DEFAULT_POLICY, first_year: int | None = None
+) -> Facts:
     """Replace both facts, and release them to ``read_facts`` once both are stored.
 
     The source tables are joined once. The performance fact is stored with each item's pickup day,
     and then holds all that the risk fact is made from.
+
+    With ``first_year``, earlier purchase years are closed: their stored rows stay as they are and
+    only feed the sellers' records. That needs a complete earlier build; without one, all years are built.
     """
+    if first_year is not None and not lake.is_released("gold", (PERFORMANCE, RISK)):
+        first_year = None
+    if first_year is not None:
+        is_restated = F.col(PURCHASE).isNull() | (F.col(PURCHASE) >= clock_literal(datetime(first_year, 1, 1)))
+        tables = ChainMap({"shop_orders": tables["shop_orders"].where(is_restated)}, tables)
+
     items = Marketplace(tables).routed_items(with_reviews=True)
-    performance = fact_table(lake, PERFORMANCE).replace(items.selectExpr(*PERFORMANCE_COLUMNS, PICKUP_DAY))
-    risk = fact_table(lake, RISK).replace(scored_by_own_history(performance, policy).selectExpr(*RISK_COLUMNS))
+    performance = _store(fact_table(lake, PERFORMANCE), items.selectExpr(*PERFORMANCE_COLUMNS, PICKUP_DAY), first_year)
+    scored = scored_by_own_history(performance, policy, first_year)
+    risk = _store(fact_table(lake, RISK), scored.selectExpr(*RISK_COLUMNS), first_year)
     lake.release("gold", (PERFORMANCE, RISK))
     return Facts(performance, risk)
 
 
+def _store(fact: Table, rows: DataFrame, first_year: int | None) -> DataFrame:
+    if first_year is None:
+        return fact.replace(rows)
+    return fact.replace_partitions(rows, [year for year in fact.partitions() if not year or int(year) >= first_year])
+
+
 def read_facts(lake: Lake) -> Facts:
     """The facts of the last complete build. The two agree even while the next build is under way."""
     if not (facts := lake.published("gold")):

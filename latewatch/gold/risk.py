@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
+from datetime import date
 from math import isfinite
 from numbers import Real
 
@@ -13,7 +14,7 @@ from latewatch.functions.clock import MICROS_PER_DAY, MICROS_PER_SECOND, SECONDS
 from latewatch.functions.numbers import clip, round_half_up
 from latewatch.operators.asof import totals_before_day
 from latewatch.operators.joins import lookup
-from latewatch.schemas import DAY, PICKUP_DAY
+from latewatch.schemas import DAY, PICKUP_DAY, YEAR
 
 HIGH, MEDIUM, LOW = "HIGH", "MEDIUM", "LOW"
 
@@ -117,6 +118,20 @@ def with_risk(items: DataFrame, history: DataFrame, policy: RiskPolicy = DEFAULT
     return policy.rate(lookup(items, history, "seller_id", DAY))
 
 
-def scored_by_own_history(performance: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Score the rows of the performance fact by the record that they make up. They are read twice, so store them."""
-    return with_risk(performance, seller_history(performance), policy)
+def scored_by_own_history(
+    performance: DataFrame, policy: RiskPolicy = DEFAULT_POLICY, first_year: int | None = None
+) -> DataFrame:
+    """Score the rows of the performance fact by the record that they make up. They are read twice, so store them.
+
+    With ``first_year``, the items of earlier purchase years count towards the records but are not
+    scored. All pickups before that year then fall on its eve, which collapses them to one row per seller.
+    """
+    if first_year is None:
+        return with_risk(performance, seller_history(performance), policy)
+    eve = date(first_year - 1, 12, 31)
+    days = {
+        DAY: F.when(F.col(DAY) > eve, F.col(DAY)),
+        PICKUP_DAY: F.when(F.col(PICKUP_DAY) < eve, eve).otherwise(F.col(PICKUP_DAY)),
+    }
+    items = performance.where(F.col(YEAR).isNull() | (F.col(YEAR) >= first_year))
+    return with_risk(items, seller_history(performance.withColumns(days)), policy)

@@ -26,16 +26,23 @@ def run_nightly(
     tables: Sequence[str] = SOURCE_TABLES,
     overlaps: Mapping[str, timedelta] | None = None,
     policy: RiskPolicy = DEFAULT_POLICY,
+    restate: timedelta | None = None,
 ) -> Facts:
     """Run one batch and return the stored facts. The first batch of a lake loads everything.
 
     A step starts only once the one before has succeeded. After a failure, call it again with the
     same batch id: finished tables are skipped, and no row is lost or doubled. A table that is not
     among the enabled ``tables`` stays as silver has it.
+
+    With ``restate``, gold is rebuilt only for the purchase years that reach into that span before
+    the batch. Closed years then keep the addresses, reviews and scores of their last build.
     """
+    batch = Batch.named(batch_id)
     lake.control.seed(default_rules())
-    extract_batch(source, lake, Batch.named(batch_id), tables, overlaps, side_by_side=True)
-    return publish_facts(refresh_silver(lake, batch_id, tables), lake, policy)
+    extract_batch(source, lake, batch, tables, overlaps, side_by_side=True)
+    silver = refresh_silver(lake, batch_id, tables)
+    first_year = None if restate is None else (batch.ingestion_date - restate).year
+    return publish_facts(silver, lake, policy, first_year)
 
 
 def monthly_totals(facts: Facts) -> DataFrame:

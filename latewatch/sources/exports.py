@@ -7,7 +7,7 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latewatch.operators.joins import matching
+from latewatch.operators.joins import lookup, matching
 from latewatch.schemas import SCHEMAS
 from latewatch.sources.files import Folder
 from latewatch.sources.increments import PARENTS, Increment
@@ -37,9 +37,20 @@ class ExportFolder(Mapping[str, DataFrame]):
             raise FileNotFoundError(f"source folder {self.path} does not exist")
 
     def extract(self, table: str, increment: Increment | None = None) -> DataFrame:
+        rows = self[table]
         if increment is None:
-            return self[table]
+            return rows
         if table not in PARENTS:
-            return self[table].where(increment.condition())
+            return rows.where(increment.condition())
         parent, key = PARENTS[table]
-        return matching(self[table], self.extract(parent, increment), key)
+        if increment.watermark:
+            return matching(rows, self[parent].where(increment.is_new()), key)
+        if increment.ceiling:
+            return lookup(rows, self[parent].where(increment.is_later()).select(key), key, how="left_anti")
+        return rows
+
+    def ceiling(self, table: str, column: str) -> None:
+        """No ceiling is needed: the files are listed once, before any task reads them."""
+
+    def redact(self, message: str) -> str:
+        return message

@@ -12,22 +12,38 @@ from pyspark.sql import DataFrame
 PARENTS = {"order_items": ("shop_orders", "order_id")}
 
 
+_SPARK_TIME = "TIMESTAMP_NTZ '{}'"
+
+
 @dataclass(frozen=True)
 class Increment:
-    """The rows whose time lies strictly after a watermark. Rows without a time never qualify.
+    """The rows whose time lies strictly after a watermark, or all rows, undated ones too, if there is none yet.
 
     A strict watermark misses rows that are stored late or changed afterwards. With an ``overlap``,
-    the increment starts that long before the watermark, the start included.
+    the increment starts that long before the watermark, the start included. Rows after the
+    ``ceiling`` are left for a later batch.
     """
 
     column: str
-    watermark: datetime
+    watermark: datetime | None
     overlap: timedelta = timedelta(0)
+    ceiling: datetime | None = None
+
+    def is_new(self, literal: str = _SPARK_TIME) -> str:
+        """The SQL predicate of an increment with a watermark, its times spelled by the ``literal`` template."""
+        start = literal.format(self.watermark - self.overlap)
+        after_start = f"{self.column} {'>=' if self.overlap else '>'} {start}"
+        return f"{after_start} AND NOT ({self.is_later(literal)})" if self.ceiling else after_start
 
-    def condition(self, literal: str = "TIMESTAMP_NTZ '{}'") -> str:
-        """The increment as a SQL predicate, with the time spelled by the ``literal`` template."""
-        start = (self.watermark - self.overlap).isoformat(sep=" ")
-        return f"{self.column} {'>=' if self.overlap else '>'} {literal.format(start)}"
+    def is_later(self, literal: str = _SPARK_TIME) -> str:
+        """The SQL predicate of the rows after the ceiling."""
+        return f"{self.column} > {literal.format(self.ceiling)}"
+
+    def condition(self, literal: str = _SPARK_TIME) -> str:
+        """The SQL predicate of any increment, on a table that has the time column itself."""
+        if self.watermark:
+            return self.is_new(literal)
+        return f"{self.column} IS NULL OR NOT ({self.is_later(literal)})" if self.ceiling else "1 = 1"
 
 
 class Source(Protocol):
@@ -39,6 +55,12 @@ class Source(Protocol):
     def extract(self, table: str, increment: Increment | None = None) -> DataFrame:
         """The rows of an increment with the table's declared schema, or all rows without one."""
 
+    def ceiling(self, table: str, column: str) -> datetime | None:
+        """The time at which an increment that starts now has to end, ``None`` if a read sees one fixed state."""
+
+    def redact(self, message: str) -> str:
+        """A message without anything in it that must not be stored or logged."""
+
 
 def parse_watermark(text: str | None) -> datetime | None:
     """Read a stored watermark as a wall-clock time. Null or empty text means there is none yet."""

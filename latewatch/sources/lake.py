@@ -19,7 +19,8 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self._folder = Folder(spark, root)
+        self.root = self._folder.path
         self.bronze = Bronze(spark, self.path("bronze"))
         self.control = Control(spark, self.path("control"))
 
@@ -32,7 +33,7 @@ class Lake:
         return "/".join([self.root, *parts])
 
     def has_layer(self, layer: str) -> bool:
-        return Folder(self.spark, self.root).exists(layer)
+        return self._folder.exists(layer)
 
     def table(self, layer: str, name: str, partition_by: str | None = None) -> Table:
         return Table(self.spark, self.path(layer, name), partition_by)
@@ -45,13 +46,31 @@ class Lake:
 
     def release(self, layer: str, names: Iterable[str]) -> None:
         """Make these tables, as they are now, what ``published`` returns for the layer."""
-        releases = Folder(self.spark, self.path(layer, "releases"))
-        versions = {name: self.table(layer, name).version() for name in names}
-        releases.create_record(f"{len(releases.names()) + 1:08d}.json", versions)
+        number = len(self._folder.names(f"{layer}/releases")) + 1
+        self._folder.create_record(f"{layer}/releases/{number:08d}.json", self._versions(layer, names))
+
+    def is_released(self, layer: str, names: Iterable[str]) -> bool:
+        """Whether the layer's last release is these tables as they are now."""
+        return self._last_release(layer) == self._versions(layer, names)
 
     def published(self, layer: str) -> dict[str, DataFrame]:
         """The tables of a layer's last release, none before the first. One that stopped halfway does not show."""
-        releases = Folder(self.spark, self.path(layer, "releases"))
-        names = releases.names()
-        versions = releases.read_record(names[-1]) if names else {}
-        return {name: self.table(layer, name).read(version) for name, version in versions.items()}
+        return {name: self.table(layer, name).read(version) for name, version in self._last_release(layer).items()}
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that neither a table nor a layer's last release uses any more.
+
+        Nothing here deletes them. A retention job may, while no job is writing or still reading an older state.
+        """
+        unused = []
+        for path in sorted(self._folder.matching("*/*/commits")):
+            layer, name, _ = path.split("/")[-3:]
+            unused += self.table(layer, name).superseded_folders(keeping=self._last_release(layer).get(name))
+        return unused
+
+    def _versions(self, layer: str, names: Iterable[str]) -> dict[str, int]:
+        return {name: self.table(layer, name).version() for name in names}
+
+    def _last_release(self, layer: str) -> dict[str, int]:
+        names = self._folder.names(f"{layer}/releases")
+        return self._folder.read_record(f"{layer}/releases/{names[-1]}") if names else {}

@@ -70,10 +70,10 @@ class Table:
         """The Parquet folders that make up the table, for readers outside this library."""
         return [f"{self.path}/data/{name}" for name in self._head().get("folders", [])]
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer uses. A retention job may expire them between writes."""
+    def superseded_folders(self, keeping: int | None = None) -> list[str]:
+        """Folders that neither the table as it is nor the version named in ``keeping`` uses."""
         stored = self._folder.names("data")
-        live = self._head().get("folders", [])
+        live = self._head().get("folders", []) + (self._read_commit(keeping)["folders"] if keeping else [])
         in_use = {name.split("/")[0] for name in live}
         unused = [name for name in stored if name not in in_use]
         for write in sorted(in_use.difference(live)):

@@ -82,6 +82,14 @@ def test_overviews_are_printed(site, capsys, command, shown):
     assert shown in capsys.readouterr().out
 
 
+def test_the_folder_of_a_replaced_report_is_listed_as_unused(site, capsys):
+    site.run("report", "overlap_window_coverage")
+    (replaced,) = site.lake.table("reports", "overlap_window_coverage").folders()
+    site.run("report", "overlap_window_coverage")
+    assert site.run("unused") == SUCCEEDED
+    assert replaced in capsys.readouterr().out.splitlines()
+
+
 def test_sql_sees_silver_and_gold(site, capsys):
     text = """SELECT concat('year ', max(order_purchase_year)) FROM fact_delivery_risk JOIN shop_orders USING (order_id)
         WHERE order_purchase_timestamp < :before"""
@@ -133,6 +141,7 @@ def test_the_example_settings_state_the_defaults():
         ("path = 'x'\n[extract]\ntables = ['order']", "'order'"),
         ("path = 'x'\n[extract]\noverlap_days = { order_reviews = 3 }", "'order_reviews'"),
         ("path = 'x'\n[extract]\noverlap_days = { shop_orders = -3 }", "overlap"),
+        ("path = 'x'\n[gold]\nrestate_days = 0", "restate_days"),
         ("path = 'x'\n[risk]\nhigh_form = 60", "'high_form'"),
         ("path = 'x'\n[dashboard]\nwatchlist_limit = 2.5", "whole number"),
     ],

@@ -13,11 +13,12 @@ from latewatch.gold.risk import RiskPolicy
 from latewatch.ingest.backfill import backfill_by_month
 from latewatch.ingest.extract import ExtractError
 from latewatch.plans.nightly import run_nightly
-from latewatch.schemas import PICKUP_DAY, SOURCE_TABLES
+from latewatch.schemas import PICKUP, PICKUP_DAY, PURCHASE, SOURCE_TABLES
 from latewatch.session import local_frame
 from latewatch.sources.catalog import LakeTables, open_tables
 from latewatch.sources.control import LoadRule
 from latewatch.sources.parquet import ParquetSource
+from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import customer, item, landed, order, point, review, seller
 
@@ -154,3 +155,32 @@ def test_readers_keep_the_old_facts_if_a_build_stops_between_the_two(lake, sourc
     with pytest.raises(RuntimeError):
         facts.publish_facts(tables("new"), lake)
     assert [fact.first().order_id for fact in facts.read_facts(lake)] == ["old", "old"]
+
+
+def test_restating_recent_years_equals_a_full_build_and_keeps_the_files_of_closed_ones(lake, source_of):
+    tables = awkward_tables(seed=3)
+    closed = [
+        row for row in tables["shop_orders"] if any(row[step] and row[step].year < 2023 for step in (PURCHASE, PICKUP))
+    ]
+    since_removed = [order("unknown", "2031-01-01")]
+    facts.publish_facts(source_of(**tables | {"shop_orders": closed + since_removed}), lake, first_year=2023)
+    before = set(facts.fact_table(lake, facts.RISK).folders())
+
+    source = source_of(**tables)
+    performance, risk = facts.publish_facts(source, lake, first_year=2023)
+    assert_matches_sql(performance.drop(PICKUP_DAY), source.path, plain_sql.DELIVERY_PERFORMANCE)
+    assert_matches_sql(risk, source.path, plain_sql.DELIVERY_RISK)
+    kept = before.intersection(facts.fact_table(lake, facts.RISK).folders())
+    assert {folder[-4:] for folder in kept} == {"2019", "2021", "2022"}
+
+
+def test_a_move_reaches_closed_years_only_with_a_full_build(lake, source_of):
+    def states_after(batch_id, state, restate):
+        orders = [order("closed", "2024-06-01"), order("recent", "2025-03-01")]
+        items = map(item, ("closed", "recent"))
+        source = source_of(shop_orders=orders, order_items=items, sellers=[seller("s", 1, state)])
+        return dict(run_nightly(source, lake, batch_id, restate=restate).risk["order_id", "seller_state"].collect())
+
+    assert states_after(NIGHTS[0], "SP", timedelta(days=60)) == {"closed": "SP", "recent": "SP"}
+    assert states_after(NIGHTS[1], "RJ", timedelta(days=60)) == {"closed": "SP", "recent": "RJ"}
+    assert states_after(NIGHTS[1], "RJ", None) == {"closed": "RJ", "recent": "RJ"}

@@ -83,6 +83,14 @@ def test_a_release_that_stops_halfway_does_not_show(lake, frame):
     with pytest.raises(PySparkException):
         lake.publish("panels", {"x": frame(("new", "01", 2)), "y": failing(frame(("new", "01", 2)))})
     assert {name: rows.first().key for name, rows in lake.published("panels").items()} == {"x": "old", "y": "old"}
+    assert not lake.is_released("panels", "xy")
+
+
+def test_folders_of_the_last_release_are_still_in_use(spark, lake, frame):
+    lake.publish("panels", {"x": frame(("superseded", "01", 1))})
+    lake.publish("panels", {"x": frame(("released", "01", 2))})
+    lake.table("panels", "x").replace(frame(("current", "01", 3)))
+    assert_same_rows(spark.read.parquet(*lake.unused_folders()).select("key"), [("superseded",)])
 
 
 def test_merge_rewrites_only_the_partitions_that_change(lake, frame):
