@@ -14,6 +14,7 @@ from latewatch.dashboard.scopes import change_from_year_before, in_each_scope, p
 from latewatch.functions.delivery import MIN_SELLER_ITEMS, is_open
 from latewatch.functions.geo import distance_band, distance_band_label
 from latewatch.functions.numbers import flag_rate, percent, round_half_up
+from latewatch.gold.orders import order_level
 from latewatch.gold.risk import HIGH, MEDIUM
 from latewatch.operators.joins import with_blank_row
 from latewatch.operators.ranks import top_per_group
@@ -54,11 +55,19 @@ def kpi_overview(orders: DataFrame, scored_items: DataFrame) -> DataFrame:
     The high-risk share is one of items, all else is per order. The two grains are stacked, not
     joined, and each figure skips the nulls of the other grain's rows.
     """
-    measures = ("is_delivery_late", "total_delivery_days", "avg_review_score", "distance_km")
-    rows = orders.select(YEAR, F.lit(True).alias("is_order"), *measures).unionByName(
-        scored_items.select(YEAR, (F.col("risk_level") == HIGH).cast("int").alias("is_high_risk")),
-        allowMissingColumns=True,
-    )
+    is_high_risk = (F.col("risk_level") == HIGH).cast("int")
+    items = scored_items.select(YEAR, F.lit(1).alias("scored_items"), is_high_risk.alias("high_risk_items"))
+    return _headline(orders.withColumn("is_order", F.lit(True)).unionByName(items, allowMissingColumns=True))
+
+
+def kpi_overview_of_items(items: DataFrame) -> DataFrame:
+    """The same figures in one pass over items that carry the columns of both facts."""
+    high_risk_items = F.count_if(F.col("risk_level") == HIGH)
+    orders = order_level(items, scored_items=F.count("*"), high_risk_items=high_risk_items)
+    return _headline(orders.withColumn("is_order", F.lit(True)))
+
+
+def _headline(rows: DataFrame) -> DataFrame:
     figures = per_scope(
         with_blank_row(rows),
         total_orders=F.count("is_order"),
@@ -66,7 +75,7 @@ def kpi_overview(orders: DataFrame, scored_items: DataFrame) -> DataFrame:
         avg_delivery_days=round_half_up("avg(total_delivery_days)", 2),
         avg_review_score=round_half_up("avg(avg_review_score)", 2),
         avg_distance_km=round_half_up("avg(distance_km)", 2),
-        high_risk_rate=flag_rate("is_high_risk", 2),
+        high_risk_rate=percent("sum(high_risk_items)", "sum(scored_items)", 2),
     )
     compared = ("late_delivery_rate", "avg_delivery_days", "avg_review_score")
     return figures.withColumns({f"{name}_delta": change_from_year_before(name) for name in compared})

@@ -114,7 +114,7 @@ LATE_SUMMARY = f"""
     SELECT scope, {rate("is_delivery_late")} AS rate,
            {rounded("100 * avg(coalesce(is_delivery_late, 0))", 1)} AS late_pct
     FROM {_SCOPES} LEFT JOIN {scoped("sold_orders")} USING (scope) GROUP BY 1
-), trend AS (SELECT *, left(period, 4) AS order_purchase_year FROM ({LATE_RATE_TREND})), months AS (
+), trend AS (SELECT *, left(period, 4)::INT AS order_purchase_year FROM ({LATE_RATE_TREND})), months AS (
     SELECT scope, last(late_rate ORDER BY period) AS last_rate, {rounded("avg(late_rate)", 1)} AS mean_rate
     FROM {scoped("trend")} GROUP BY 1
 )
@@ -126,7 +126,7 @@ FROM figures f LEFT JOIN months ON months.scope = f.scope {_YEAR_BEFORE}
 """
 
 RISK_MOMENTUM = f"""
-WITH trend AS (SELECT *, left(period, 4) AS order_purchase_year FROM ({RISK_LEVEL_TREND})), series AS (
+WITH trend AS (SELECT *, left(period, 4)::INT AS order_purchase_year FROM ({RISK_LEVEL_TREND})), series AS (
     SELECT scope, list(period ORDER BY period) AS periods, list(high_risk_pct ORDER BY period) AS shares,
            greatest(count(*) - 3, 1) AS compared
     FROM {scoped("trend")} GROUP BY 1

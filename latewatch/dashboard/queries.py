@@ -10,10 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from latewatch.dashboard import insights, panels
 from latewatch.functions.delivery import MIN_SELLER_ITEMS
 from latewatch.gold.marketplace import Marketplace
-from latewatch.gold.orders import ROLLED_UP, order_level
-from latewatch.gold.risk import scored_by_own_history
-from latewatch.schemas import PICKUP_DAY, YEAR
-from latewatch.session import materialize
 
 
 def available_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +29,7 @@ def late_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the headline figures with their change from the year before."""
-    items = Marketplace.at(spark, data_dir).routed_items(with_reviews=True)
-    items = materialize(items.selectExpr("order_id", "seller_id", PICKUP_DAY, YEAR, *ROLLED_UP), "routed-items")
-    return panels.kpi_overview(order_level(items), scored_by_own_history(items))
+    return panels.kpi_overview_of_items(Marketplace.at(spark, data_dir).scored_items(with_reviews=True))
 
 
 def delivery_status_split(spark: SparkSession, data_dir: str) -> DataFrame:

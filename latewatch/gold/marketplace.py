@@ -54,9 +54,10 @@ class Marketplace:
         """``items`` with the place of their customer and seller and the distance between the two."""
         return with_calendar(self.routed(self.tables["order_items"], with_reviews))
 
-    def scored_items(self, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
+    def scored_items(self, policy: RiskPolicy = DEFAULT_POLICY, with_reviews: bool = False) -> DataFrame:
         """``routed_items`` with their seller's record, risk score and risk level."""
-        return with_calendar(with_risk(self.routed(self.tables["order_items"]), seller_history(self.items()), policy))
+        routed = self.routed(self.tables["order_items"], with_reviews)
+        return with_calendar(with_risk(routed, seller_history(self.items()), policy))
 
     def routed(self, lines: DataFrame, with_reviews: bool = False) -> DataFrame:
         """Add order, places and distance to any rows with an ``order_id``, a ``seller_id`` and a shipping limit."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.functions.clock import day_of, days_between, month_label, week_label
@@ -67,12 +67,13 @@ def ordered_items(items: DataFrame, orders: DataFrame) -> DataFrame:
     return known.withColumns({"is_seller_late": seller_late(), PICKUP_DAY: day_of(PICKUP)})
 
 
-def order_level(performance: DataFrame) -> DataFrame:
+def order_level(performance: DataFrame, **totals: Column) -> DataFrame:
     """Roll the item fact up to orders, taking each column's greatest known value on its own.
 
     An order is thus as far away as its farthest seller, and missed its limit if any item did. Text
     is grouped by rather than maximised, since a maximum of text would have Spark sort all items.
+    ``totals`` are further aggregates over an order's items.
     """
-    greatest = (F.expr(f"max({name}) AS {name}") for name in ROLLED_UP if name not in _ORDER_LABELS)
-    orders = performance.groupBy("order_id", *_ORDER_LABELS).agg(F.count("*").alias("items"), *greatest)
-    return with_calendar(orders.selectExpr("order_id", "items", *ROLLED_UP))
+    figures = {"items": F.count("*")} | {name: F.max(name) for name in ROLLED_UP if name not in _ORDER_LABELS} | totals
+    orders = performance.groupBy("order_id", *_ORDER_LABELS).agg(*(figures[name].alias(name) for name in figures))
+    return with_calendar(orders.selectExpr("order_id", "items", *ROLLED_UP, *totals))

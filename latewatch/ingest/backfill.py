@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time
+from datetime import datetime, time
 from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.functions.clock import clock_literal, day_of
+from latewatch.functions.clock import clock_literal, day_of, month_label
 from latewatch.operators.joins import lookup
 from latewatch.schemas import LANDING, PURCHASE
 from latewatch.session import run_concurrently
-from latewatch.sources.bronze import BATCH_ID_FORMAT, Batch, LandingError
+from latewatch.sources.bronze import Batch, LandingError
 from latewatch.sources.control import INCREMENTAL, SUCCESS, default_rules
 from latewatch.sources.increments import Source, parse_watermark
 from latewatch.sources.lake import Lake
@@ -41,10 +41,9 @@ def backfill_by_month(source: Source, lake: Lake, months_per_pass: int = 60) ->
     source.check()
     lake.control.seed(rule for rule in default_rules() if rule.table_name in (ORDERS, ITEMS))
     first_day = F.trunc(day_of(PURCHASE), "month")
+    batch_id = F.concat(F.replace(first_day.cast("string"), F.lit("-")), F.lit("T000000"))
     orders = source.extract(ORDERS).where(F.col(PURCHASE).isNotNull())
-    orders = orders.withColumns(
-        {"batch_id": F.concat(F.date_format(first_day, "yyyyMMdd"), F.lit("T000000")), "ingestion_date": first_day}
-    )
+    orders = orders.withColumns({"batch_id": batch_id, "ingestion_date": first_day})
 
     months = _months(orders)
     for group in batched(_unfinished(lake, months), months_per_pass):
@@ -54,8 +53,8 @@ def backfill_by_month(source: Source, lake: Lake, months_per_pass: int = 60) ->
 
 def _months(orders: DataFrame) -> list[_Month]:
     months, low = [], None
-    for day, count, high in sorted(orders.groupBy("ingestion_date").agg(F.count("*"), F.max(PURCHASE)).collect()):
-        months.append(_Month(Batch(_start_of(day).strftime(BATCH_ID_FORMAT), day), count, low, high))
+    for batch_id, day, count, high in sorted(orders.groupBy(*LANDING).agg(F.count("*"), F.max(PURCHASE)).collect()):
+        months.append(_Month(Batch(batch_id, day), count, low, high))
         low = high
     return months
 
@@ -79,9 +78,9 @@ def _unfinished(lake: Lake, months: list[_Month]) -> list[_Month]:
 
 def _land(source: Source, lake: Lake, orders: DataFrame, months: tuple[_Month, ...]) -> None:
     batches = [month.batch for month in months]
-    start, end = _start_of(batches[0].ingestion_date), months[-1].high_watermark
+    start, end = datetime.combine(batches[0].ingestion_date, time.min), months[-1].high_watermark
     in_pass = F.col(PURCHASE).between(clock_literal(start), clock_literal(end))
-    orders = orders.where(in_pass & F.col("ingestion_date").isin([batch.ingestion_date for batch in batches]))
+    orders = orders.where(in_pass & F.col("batch_id").isin([batch.batch_id for batch in batches]))
     items = lookup(source.extract(ITEMS), orders.select("order_id", *LANDING), "order_id", how="inner")
 
     def land(table: str) -> dict[str, int]:
@@ -112,13 +111,9 @@ def _report(lake: Lake, months: list[_Month]) -> DataFrame:
     def last(column: str, table: str):
         return F.max_by(column, F.when(F.col("table_name") == table, F.col("run_id")))
 
-    return runs.groupBy(F.date_format("ingestion_date", "yyyy-MM").alias("month")).agg(
+    return runs.groupBy(month_label("ingestion_date").alias("month")).agg(
         last("rows_extracted", ORDERS).alias("orders"),
         last("rows_extracted", ITEMS).alias("items"),
         last("low_watermark", ORDERS).alias("low_watermark"),
         last("watermark", ORDERS).alias("high_watermark"),
     )
-
-
-def _start_of(day: date) -> datetime:
-    return datetime.combine(day, time.min)

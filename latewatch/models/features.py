@@ -53,8 +53,9 @@ def order_features(tables: Tables) -> DataFrame:
     as it is counted from the approval.
     """
     shipments = materialize(_shipments(tables), "shipments")
-    known = lookup(shipments, _seller_records(shipments), "seller_id", DAY)
-    known = lookup(known, _state_records(shipments), "customer_state", DAY)
+    # Stored, the states' records are known to be small, which spares the shipments a shuffle.
+    states = materialize(_state_records(shipments), "state-records")
+    known = lookup(lookup(shipments, _seller_records(shipments), "seller_id", DAY), states, "customer_state", DAY)
     usual_pace = F.lit(log(USUAL_TRANSIT_SHARE))
     orders = known.groupBy("order_id").agg(
         *(F.max(name).alias(name) for name in (DAY, *OUTCOMES, "promised_days", "distance_km")),

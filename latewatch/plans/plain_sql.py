@@ -16,8 +16,8 @@ _CHOSEN = "(SELECT scope FROM chosen)"
 _SHOWN = {
     "available_years": (panels.AVAILABLE_YEARS, "true"),
     "yearly_summary": (panels.YEARLY_SUMMARY, "true"),
-    "late_rate_trend": (panels.LATE_RATE_TREND, f"left(period, 4) = {_CHOSEN}"),
-    "risk_level_trend": (panels.RISK_LEVEL_TREND, f"left(period, 4) = {_CHOSEN}"),
+    "late_rate_trend": (panels.LATE_RATE_TREND, f"left(period, 4)::INT::VARCHAR = {_CHOSEN}"),
+    "risk_level_trend": (panels.RISK_LEVEL_TREND, f"left(period, 4)::INT::VARCHAR = {_CHOSEN}"),
     "kpi_overview": (panels.KPI_OVERVIEW, f"scope = {_CHOSEN}"),
     "delivery_status_split": (panels.DELIVERY_STATUS_SPLIT, f"scope = {_CHOSEN}"),
     "delay_reason": (panels.DELAY_REASON, f"scope = {_CHOSEN}"),

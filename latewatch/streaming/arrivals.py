@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latewatch.operators.joins import matching
 from latewatch.sources.lake import Lake
 from latewatch.sources.tables import Table
 
@@ -57,7 +58,7 @@ def keep_summary(
 
     Streaming deduplication would send all copies of a row to one task and keep every key in the
     state store for ever. Here ``condense`` reduces an arrival with an ordinary aggregation, the
-    result joins a Parquet ledger, and ``summarise`` runs over the span of periods that the arrival
+    result joins a Parquet ledger, and ``summarise`` runs over just the periods that the arrival
     touches. Arrivals come roughly in time order, so Parquet statistics skip the older ledger files.
     """
     ledger, summary = lake.table(LAYER, f"{name}_ledger"), lake.table(LAYER, name)
@@ -65,11 +66,12 @@ def keep_summary(
     def take(arrival: Arrival) -> None:
         arrival.store_once(ledger, condense(arrival.rows).withColumn("arrival", F.lit(arrival.number).cast("bigint")))
         entries = ledger.read()
-        first, last = entries.where(F.col("arrival") == arrival.number).agg(F.min(period), F.max(period)).first()
-        is_touched = F.lit(False) if first is None else F.col(period).between(first, last)
-        figures = summarise(entries.where(is_touched).drop("arrival"))
+        touched = entries.where(F.col("arrival") == arrival.number).select(period).distinct()
+        first, last = touched.agg(F.min(period).cast("string"), F.max(period).cast("string")).first()
+        in_span = entries.where(F.col(period).between(first, last)).drop("arrival")
+        figures = summarise(matching(in_span, touched, period))
         if summary.exists():
-            figures = figures.unionByName(summary.read().where(~is_touched)).hint("rebalance")
+            figures = figures.unionByName(summary.read().join(touched, period, "left_anti")).hint("rebalance")
         summary.replace(figures)
 
     drain(stream, lake, name, take)

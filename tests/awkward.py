@@ -13,8 +13,10 @@ from tests.rows import at, customer, item, landed, order, payment, point, produc
 
 WATERMARK = "2024-09-29 01:58:41"
 
-# Turns of the year and of the ISO year, a year without neighbours, both clock changes in New York, and the watermark.
+# A mistyped year, a year without neighbours, turns of the year and of the ISO year, both clock changes in New York,
+# and the watermark.
 ANCHORS = (
+    "0024-06-15",
     "2019-06-15 12:00",
     "2021-01-03 23:59:59.999999",
     "2022-12-31 23:00",

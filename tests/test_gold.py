@@ -171,7 +171,7 @@ def test_restating_recent_years_equals_a_full_build_and_keeps_the_files_of_close
     assert_matches_sql(performance.drop(PICKUP_DAY), source.path, plain_sql.DELIVERY_PERFORMANCE)
     assert_matches_sql(risk, source.path, plain_sql.DELIVERY_RISK)
     kept = before.intersection(facts.fact_table(lake, facts.RISK).folders())
-    assert {folder[-4:] for folder in kept} == {"2019", "2021", "2022"}
+    assert {folder.rpartition("=")[2] for folder in kept} == {"24", "2019", "2021", "2022"}
 
 
 def test_a_move_reaches_closed_years_only_with_a_full_build(lake, source_of):
