@@ -6,7 +6,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +27,12 @@ from latewatch.quality.profile import publish_profile
 from latewatch.quality.rules import quality_report
 from latewatch.schemas import SOURCE_TABLES, Tables
 from latewatch.session import build_session
-from latewatch.silver.refresh import refresh_silver
+from latewatch.silver.refresh import NotExtracted, refresh_silver
 from latewatch.sources.adhoc import run_sql
 from latewatch.sources.bronze import Batch
 from latewatch.sources.catalog import LakeTables
-from latewatch.sources.control import default_rules
-from latewatch.sources.increments import Source
+from latewatch.sources.control import FULL, INCREMENTAL, WATERMARK_COLUMNS, default_rules
+from latewatch.sources.increments import Source, parse_watermark
 from latewatch.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -40,6 +40,9 @@ log = logging.getLogger(__name__)
 # Exit codes. Wrong arguments give 2.
 SUCCEEDED, FAILED, FOUND_FAULTS = 0, 1, 3
 
+# Their messages say all there is to say, so they are shown without a traceback.
+_EXPECTED_FAILURES = (ConfigError, ConnectionError, ExtractError, FileNotFoundError, NotAStream, NotExtracted)
+
 
 class FaultsFound(Exception):
     """A check ran to its end, and the data did not pass it."""
@@ -108,6 +111,17 @@ class Commands:
         self._show(self.lake.control.state())
         self._show(self.lake.control.history().orderBy(F.desc("start_time")))
 
+    def configure(self, table: str, load_type: str, watermark: datetime | None) -> None:
+        """Set how the next batch extracts a table. An incremental load without a watermark starts over."""
+        column = WATERMARK_COLUMNS.get(table) if load_type == INCREMENTAL else None
+        if column is None and (watermark or load_type == INCREMENTAL):
+            raise ConfigError(f"only incremental loads of {', '.join(WATERMARK_COLUMNS)} go by a watermark")
+        control = self.lake.control
+        control.seed(default_rules())
+        rule = replace(control.rule(table), load_type=load_type, watermark_column=column, updated_at=None)
+        control.configure(replace(rule, last_watermark=watermark and str(watermark)))
+        self._show(control.state())
+
     def unused(self) -> None:
         """List the data folders that no table uses any more, for a retention job. Nothing is deleted."""
         for folder in self.lake.unused_folders():
@@ -159,7 +173,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     except FaultsFound as faults:
         log.warning("%s", faults)
         return FOUND_FAULTS
-    except (ConfigError, ConnectionError, ExtractError, FileNotFoundError, NotAStream) as error:
+    except _EXPECTED_FAILURES as error:
         log.error("%s", error)
         return FAILED
     return SUCCEEDED
@@ -191,6 +205,10 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--min-seller-items", type=_whole_number, metavar="ITEMS")
     for method in (Commands.quality, Commands.profile, Commands.verify, Commands.status, Commands.unused):
         command(method)
+    configure = command(Commands.configure)
+    configure.add_argument("table", choices=SOURCE_TABLES, metavar="TABLE")
+    configure.add_argument("load_type", choices=(FULL, INCREMENTAL))
+    configure.add_argument("--watermark", type=parse_watermark, help="take the rows after this time")
     command(Commands.report).add_argument("name", choices=REPORTS, metavar="NAME", help="one of: %(choices)s")
     command(Commands.stream).add_argument("name", choices=STREAMS, metavar="NAME", help="one of: %(choices)s")
     command(Commands.train).add_argument("cutoff", type=date.fromisoformat, help="a day, such as 2024-03-01")

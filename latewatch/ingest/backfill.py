@@ -15,7 +15,7 @@ from latewatch.schemas import LANDING, PURCHASE
 from latewatch.session import run_concurrently
 from latewatch.sources.bronze import Batch, LandingError
 from latewatch.sources.control import INCREMENTAL, SUCCESS, default_rules
-from latewatch.sources.increments import Source, parse_watermark
+from latewatch.sources.increments import Increment, Source, parse_watermark
 from latewatch.sources.lake import Lake
 
 ORDERS, ITEMS = "shop_orders", "order_items"
@@ -98,7 +98,8 @@ def _land(source: Source, lake: Lake, orders: DataFrame, months: tuple[_Month, .
         for month in months:
             rows = counts[table].get(month.batch.batch_id, 0)
             run = lake.control.start(table, month.batch, INCREMENTAL)
-            lake.control.succeed(run, rows, month.low_watermark, month.high_watermark, is_snapshot=False)
+            increment = Increment(PURCHASE, month.low_watermark)
+            lake.control.succeed(run, rows, increment, month.high_watermark, is_snapshot=False)
 
     run_concurrently(lake.spark, record, (ORDERS, ITEMS))
 

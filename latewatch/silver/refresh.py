@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
-
 from latewatch.schemas import KEYS, SOURCE_TABLES
 from latewatch.session import run_concurrently
 from latewatch.silver.current import CurrentRows
+from latewatch.silver.keyless import KeylessRows
 from latewatch.sources.catalog import LakeTables
+from latewatch.sources.control import Run
 from latewatch.sources.lake import Lake
 
 
+class NotExtracted(LookupError):
+    """The run history has no successful extract of a table in the named batch."""
+
+
 def refresh_silver(lake: Lake, batch_id: str, tables: Iterable[str] = SOURCE_TABLES) -> LakeTables:
     """Refresh silver through ``batch_id``: snapshots replace their table and increments are merged.
 
@@ -26,36 +30,45 @@ def refresh_silver(lake: Lake, batch_id: str, tables: Iterable[str] = SOURCE_TAB
 
 def _refresh(lake: Lake, name: str, batch_id: str) -> None:
     if not lake.control.successes(name, lambda batch, _: batch == batch_id):
-        raise LookupError(f"{name} has not been extracted in batch {batch_id}")
+        raise NotExtracted(f"{name} has not been extracted in batch {batch_id}")
     stored = lake.table("silver", name)
     notes = stored.notes()
-    merged, snapshot = notes.get("merged", {}), notes.get("snapshot", "")
+    snapshot, merged = notes.get("snapshot", ""), notes.get("merged", {})
 
-    runs = lake.control.successes(name, lambda batch, run: snapshot <= batch <= batch_id and merged.get(batch) != run)
-    snapshots = [run.batch_id for run in runs if run.is_snapshot]
-    if snapshots:
-        snapshot, newest, merged = snapshots[-1], max([batch_id, *merged]), {}
-        runs = lake.control.successes(name, lambda batch, _: snapshot <= batch <= newest)
-    if not runs:
+    new = lake.control.successes(name, lambda batch, run: snapshot <= batch <= batch_id and merged.get(batch) != run)
+    if not new:
         return
+    snapshots = [run.batch_id for run in new if run.is_snapshot]
+    has_changes = any(run.rows_extracted or run.batch_id in merged for run in new)
+
+    # A batch that was landed anew is applied together with all later ones, so that they still win.
+    first, last = max(snapshots, default=new[0].batch_id), max([batch_id, *merged])
+    runs = lake.control.successes(name, lambda batch, _: first <= batch <= last)
+    if snapshots:
+        snapshot, merged = first, {}
+    notes = {"snapshot": snapshot, "merged": merged | {run.batch_id: run.run_id for run in runs}}
 
-    notes = {"snapshot": snapshot, "merged": {**merged, **{run.batch_id: run.run_id for run in runs}}}
-    copies = lake.bronze.read(name, [run.batch for run in runs])
     if snapshots or not stored.exists():
-        _replace(lake, name, copies, notes, is_one_landing=len(runs) == 1)
-    elif not any(run.rows_extracted or run.batch_id in merged for run in runs):
-        stored.annotate(notes)
-    elif name in KEYS:
-        CurrentRows(lake, name).merge(copies, notes, win_ties=True)
+        _replace(lake, name, runs, notes)
+    elif has_changes:
+        _merge(lake, name, runs, notes)
     else:
-        lake.table("silver", name, "batch_id").replace_partitions(copies, [run.batch_id for run in runs], notes)
+        stored.annotate(notes)
 
 
-def _replace(lake: Lake, name: str, copies: DataFrame, notes: dict, is_one_landing: bool) -> None:
-    """Keyless tables are kept by batch, so that landing a batch anew replaces its rows here too."""
+def _replace(lake: Lake, name: str, runs: list[Run], notes: dict) -> None:
+    copies = lake.bronze.read(name, [run.batch for run in runs])
     if name not in KEYS:
-        lake.table("silver", name, "batch_id").replace(copies, notes)
-    elif is_one_landing:
+        KeylessRows(lake, name).rebuild(copies, runs, notes)
+    elif len(runs) == 1:
         CurrentRows(lake, name).replace(copies, notes)
     else:
         CurrentRows(lake, name).rebuild(copies, notes)
+
+
+def _merge(lake: Lake, name: str, runs: list[Run], notes: dict) -> None:
+    copies = lake.bronze.read(name, [run.batch for run in runs])
+    if name in KEYS:
+        CurrentRows(lake, name).merge(copies, notes, win_ties=True)
+    else:
+        KeylessRows(lake, name).merge(copies, runs, notes)

@@ -15,7 +15,7 @@ from latewatch.schemas import BIGINT, CLOCK, DATE, PURCHASE, SCHEMAS, SOURCE_TAB
 from latewatch.session import local_frame
 from latewatch.sources.bronze import Batch
 from latewatch.sources.files import Folder
-from latewatch.sources.increments import parse_watermark
+from latewatch.sources.increments import Increment, parse_watermark
 
 FULL, INCREMENTAL = "full", "incremental"
 CONFIGURED, RUNNING, SUCCESS, FAILED = "CONFIGURED", "RUNNING", "SUCCESS", "FAILED"
@@ -56,7 +56,8 @@ class LoadRule:
 class Run:
     """One attempt to extract one table. ``run_id`` rises with each attempt at that table.
 
-    The landing holds the rows after ``low_watermark``, or the whole table if ``is_snapshot``.
+    The landing holds the whole table if ``is_snapshot``, else the rows whose ``watermark_column``
+    is ``read_from`` or later. That is just after ``low_watermark``, or an overlap before it.
     """
 
     table_name: str
@@ -68,6 +69,8 @@ class Run:
     start_time: str
     end_time: str | None = None
     rows_extracted: int | None = None
+    watermark_column: str | None = None
+    read_from: str | None = None
     low_watermark: str | None = None
     watermark: str | None = None
     is_snapshot: bool = False
@@ -138,19 +141,24 @@ class Control:
         return run
 
     def succeed(
-        self, run: Run, rows: int, low_watermark: datetime | None, watermark: datetime | None, is_snapshot: bool
+        self, run: Run, rows: int, increment: Increment | None, watermark: datetime | None, is_snapshot: bool
     ) -> Run:
-        """Record a verified landing. The table's stored watermark only ever moves forward."""
-        now = _now()
-        rule = self.rule(run.table_name)
-        last_watermark = rule.last_watermark
-        if watermark is not None:
-            last_watermark = _text(max(watermark, parse_watermark(last_watermark) or watermark))
-        last_batch_id = max(run.batch_id, rule.last_batch_id or "")
-        rule = replace(rule, last_watermark=last_watermark, last_batch_id=last_batch_id, last_run_time=now)
-        run = replace(run, status=SUCCESS, end_time=now, rows_extracted=rows, is_snapshot=is_snapshot)
-        run = replace(run, low_watermark=_text(low_watermark), watermark=_text(watermark))
-        self._append(run.table_name, SUCCESS, run=run, rule=replace(rule, updated_at=now))
+        """Record the verified landing of an increment, or of a full load. The stored watermark never moves back."""
+        run = replace(run, status=SUCCESS, end_time=_now(), rows_extracted=rows, is_snapshot=is_snapshot)
+        rule = replace(self.rule(run.table_name), last_run_time=run.end_time, updated_at=run.end_time)
+        rule = replace(rule, last_batch_id=max(run.batch_id, rule.last_batch_id or ""))
+        if increment:
+            run = replace(
+                run,
+                watermark_column=increment.column,
+                read_from=_text(increment.start),
+                low_watermark=_text(increment.watermark),
+                watermark=_text(watermark),
+            )
+        if watermark:
+            reached = max(watermark, parse_watermark(rule.last_watermark) or watermark)
+            rule = replace(rule, last_watermark=_text(reached))
+        self._append(run.table_name, SUCCESS, run=run, rule=rule)
         return run
 
     def fail(self, run: Run, message: str) -> Run:

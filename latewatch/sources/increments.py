@@ -29,6 +29,11 @@ class Increment:
     overlap: timedelta = timedelta(0)
     ceiling: datetime | None = None
 
+    @property
+    def start(self) -> datetime | None:
+        """The earliest time that the increment takes, ``None`` if it has no lower end."""
+        return self.watermark and self.watermark + (-self.overlap or timedelta.resolution)
+
     def is_new(self, literal: str = _SPARK_TIME) -> str:
         """The SQL predicate of an increment with a watermark, its times spelled by the ``literal`` template."""
         start = literal.format(self.watermark - self.overlap)

@@ -17,7 +17,7 @@ from latewatch.reports.plain_sql import SELLER_SCORECARD
 from latewatch.schemas import SOURCE_TABLES
 from latewatch.sources.lake import Lake
 from tests.compare import assert_matches_sql
-from tests.rows import seller
+from tests.rows import order, seller
 
 BATCH = "20241101T020000"
 
@@ -59,6 +59,15 @@ def test_only_enabled_tables_are_extracted_and_verified(spark, source_of, tmp_pa
     assert moved.run("verify") == FOUND_FAULTS
 
 
+def test_a_watermark_can_be_set_by_hand(spark, source_of, tmp_path):
+    source = source_of(shop_orders=[order("a", "2024-01-01"), order("b", "2024-01-02")])
+    site = Installation(spark, tmp_path, source.path)
+    assert site.run("configure", "shop_orders", "incremental", "--watermark", "2024-01-01") == SUCCEEDED
+    assert site.run("configure", "sellers", "incremental") == FAILED
+    assert site.run("extract", BATCH, "--tables", "shop_orders") == SUCCEEDED
+    assert [row.order_id for row in site.lake.bronze.read("shop_orders").collect()] == ["b"]
+
+
 def test_a_missing_source_fails_the_night(spark, tmp_path, caplog):
     assert Installation(spark, tmp_path, tmp_path / "absent").run("nightly", BATCH) == FAILED
     assert "does not exist" in caplog.text
@@ -130,7 +139,7 @@ def test_wrong_arguments_are_refused(arguments):
 def test_the_example_settings_state_the_defaults():
     config = Config.read(Path(__file__).parents[1] / "latewatch.example.toml")
     assert (config.tables, config.policy, config.selection) == (SOURCE_TABLES, DEFAULT_POLICY, DEFAULT_SELECTION)
-    assert config.overlaps["shop_orders"] == timedelta(days=30)
+    assert config.overlaps["shop_orders"] == timedelta(days=45)
 
 
 @pytest.mark.parametrize(
@@ -139,7 +148,7 @@ def test_the_example_settings_state_the_defaults():
         ("", "lacks 'path'"),
         ("format = 'excel'", "'excel'"),
         ("path = 'x'\n[extract]\ntables = ['order']", "'order'"),
-        ("path = 'x'\n[extract]\noverlap_days = { order_reviews = 3 }", "'order_reviews'"),
+        ("path = 'x'\n[extract]\noverlap_days = { reviews = 3 }", "'reviews'"),
         ("path = 'x'\n[extract]\noverlap_days = { shop_orders = -3 }", "overlap"),
         ("path = 'x'\n[gold]\nrestate_days = 0", "restate_days"),
         ("path = 'x'\n[risk]\nhigh_form = 60", "'high_form'"),

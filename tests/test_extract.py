@@ -118,8 +118,8 @@ def test_an_overlap_reads_behind_the_watermark_without_moving_it_back(lake, sour
     extract_batch(source, lake, FIRST, [ORDERS], {ORDERS: timedelta(days=5)})
     assert landed_orders(lake, ORDERS, FIRST) == ["itemless"]
     assert lake.control.rule(ORDERS).last_watermark == "2024-01-25 00:00:00"
-    with pytest.raises(ValueError, match="without a key"):
-        extract_batch(source, lake, SECOND, [REVIEWS], {REVIEWS: timedelta(days=5)})
+    with pytest.raises(ValueError, match="negative overlap"):
+        extract_batch(source, lake, SECOND, [ORDERS], {ORDERS: timedelta(days=-5)})
 
 
 def test_seeding_again_keeps_what_was_configured(lake):

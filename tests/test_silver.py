@@ -1,5 +1,8 @@
 """Silver tables: newest copies, snapshots, histories and quarantines."""
 
+from dataclasses import replace
+from datetime import timedelta
+
 import pytest
 
 from latewatch.ingest.extract import extract_batch
@@ -97,6 +100,51 @@ def test_a_batch_that_lands_again_replaces_its_rows_in_silver(lake, source_of, n
         assert_same_rows(silver[table], repaired[table])
 
 
+def reviews_by_night(source_of):
+    """A source that gains reviews, some of them late or on the watermark, and loses one."""
+    old = [review("undated", "o"), review("old", "o", created="2024-01-01")]
+    twice = [review("twice", "o", created="2024-03-20")] * 2
+    late = [review("on the mark", "o", created="2024-03-20"), review("at the edge", "o", created="2024-03-10")]
+    new = [review("new", "o", created="2024-03-31")]
+    nights = [
+        [*old, *twice, review("withdrawn", "o", created="2024-03-15")],
+        [*old, *twice, *late, *new],
+        [*old, *twice, *late, *new, *new, review("late again", "o", created="2024-03-21")],
+    ]
+    return [source_of(order_reviews=rows) for rows in nights]
+
+
+@pytest.mark.parametrize("nights", [(0, 1, 2), (0, 2), (2,)], ids=str)
+def test_an_overlap_brings_in_late_reviews_and_doubles_none(lake, source_of, nights):
+    def extract(night, source, **options):
+        extract_batch(source, lake, NIGHTS[night], ["order_reviews"], {"order_reviews": timedelta(days=10)}, **options)
+
+    def assert_refreshed_to(night, source):
+        silver = refresh_silver(lake, NIGHTS[night].batch_id, ["order_reviews"])
+        assert_same_rows(silver["order_reviews"], source["order_reviews"])
+
+    lake.control.seed(default_rules())
+    for night, source in enumerate(reviews_by_night(source_of)):
+        extract(night, source)
+        if night in nights:
+            assert_refreshed_to(night, source)
+    for night in (1, 0):
+        extract(night, source, land_again=True)
+        assert_refreshed_to(night, source)
+
+
+@pytest.mark.parametrize("watermark", ["2024-01-01", None])
+def test_taking_the_watermark_back_doubles_no_review(lake, source_of, watermark):
+    first, _, last = reviews_by_night(source_of)
+    lake.control.seed(default_rules())
+    for batch, source in zip(NIGHTS, (first, last, last), strict=True):
+        if batch == NIGHTS[-1]:
+            lake.control.configure(replace(lake.control.rule("order_reviews"), last_watermark=watermark))
+        extract_batch(source, lake, batch, ["order_reviews"])
+        silver = refresh_silver(lake, batch.batch_id, ["order_reviews"])
+    assert_same_rows(silver["order_reviews"], last["order_reviews"])
+
+
 def test_silver_reads_no_landing_without_a_successful_run(lake, source_of):
     lake.control.seed(default_rules())
     lake.bronze.land("shop_orders", NIGHTS[1], source_of(shop_orders=[order("half landed")])["shop_orders"])
