@@ -44,7 +44,7 @@ def risk_level_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_risk_watchlist(spark: SparkSession, data_dir: str, limit: int = panels.WATCHLIST_LIMIT) -> DataFrame:
     """List the riskiest items of open orders, for operations to chase."""
-    return panels.high_risk_watchlist(Marketplace.at(spark, data_dir).scored_items(), limit)
+    return panels.high_risk_watchlist(Marketplace.at(spark, data_dir).scored_open_items(), limit)
 
 
 def delay_reason(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from latewatch.functions.clock import month_label
 from latewatch.functions.delivery import delivery_late
 from latewatch.operators.copies import newest_per_key
-from latewatch.operators.joins import lookup
+from latewatch.operators.joins import lookup, narrowed_to
+from latewatch.operators.skew import HotKeys
 from latewatch.schemas import KEYS, LANDING, PURCHASE
 from latewatch.sources.lake import Lake
 from latewatch.sources.merge import merge_newer, replace_clustered
@@ -23,16 +24,17 @@ class ItemLateness:
         self.table = lake.table("gold", "item_lateness", "month")
 
     def rebuild(self, landed_orders: DataFrame, items: DataFrame) -> None:
-        replace_clustered(self.table, _item_rows(landed_orders, items))
+        replace_clustered(self.table, _item_rows(landed_orders, items, HotKeys(items)))
 
     def apply(self, batch: DataFrame, items: DataFrame) -> set[str | None]:
         """Apply one batch of order copies, and return the months that had to be rewritten."""
-        return merge_newer(self.table, _item_rows(batch, items), KEYS["order_items"])
+        rows = _item_rows(batch, narrowed_to(items, batch, "order_id"), HotKeys(items))
+        return merge_newer(self.table, rows, KEYS["order_items"])
 
 
-def _item_rows(landed_orders: DataFrame, items: DataFrame) -> DataFrame:
+def _item_rows(landed_orders: DataFrame, items: DataFrame, hot: HotKeys) -> DataFrame:
     copies = landed_orders.select(
         "order_id", *LANDING, delivery_late().alias("is_delivery_late"), month_label(PURCHASE).alias("month")
     )
     newest = newest_per_key(copies, ["order_id"], LANDING)
-    return lookup(items.select(*KEYS["order_items"]), newest, "order_id", how="inner")
+    return lookup(items.select(*KEYS["order_items"]), newest, "order_id", how="inner", hot=hot)

@@ -6,11 +6,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from latewatch.functions.clock import day_of
+from latewatch.functions.delivery import is_open, seller_late
 from latewatch.gold.dimensions import located, shipping_distance, with_review_score, zip_centres
-from latewatch.gold.orders import ordered_items, with_calendar, with_outcome
+from latewatch.gold.orders import with_calendar, with_outcome
 from latewatch.gold.risk import DEFAULT_POLICY, RiskPolicy, seller_history, with_risk
 from latewatch.operators.joins import having_children, lookup
-from latewatch.schemas import Tables
+from latewatch.operators.skew import HotKeys
+from latewatch.schemas import PICKUP, PICKUP_DAY, Tables
 from latewatch.sources.catalog import open_tables
 
 
@@ -24,6 +27,8 @@ class Marketplace:
 
     def __init__(self, tables: Tables):
         self.tables = tables
+        self._orders, self._items = with_outcome(tables["shop_orders"]), tables["order_items"]
+        self._hot_in_orders, self._hot_in_items = HotKeys(self._orders), HotKeys(self._items)
 
     @classmethod
     def at(cls, spark: SparkSession, data_dir: str) -> Marketplace:
@@ -40,35 +45,64 @@ class Marketplace:
 
     def orders(self) -> DataFrame:
         """The orders that have items, with their durations, late flag and calendar keys."""
-        return with_calendar(having_children(self._orders, self.tables["order_items"], "order_id"))
+        return with_calendar(having_children(self._orders, self._items, "order_id"))
 
     def located_orders(self) -> DataFrame:
         """``orders`` with the state and position of their customer."""
-        return lookup(self.orders(), self.located_customers(), "customer_id")
+        return self.with_customer(self.orders(), self.located_customers())
 
-    def items(self) -> DataFrame:
-        """The items of known orders, with the order's columns and both late flags."""
-        return with_calendar(ordered_items(self.tables["order_items"], self._orders))
+    def items(self, with_reviews: bool = False) -> DataFrame:
+        """The items of known orders, with the order's columns, both late flags and the pickup day."""
+        return with_calendar(_with_pickup(self.with_order(self._items, self._reviewed_orders(with_reviews))))
 
     def routed_items(self, with_reviews: bool = False) -> DataFrame:
         """``items`` with the place of their customer and seller and the distance between the two."""
-        return with_calendar(self.routed(self.tables["order_items"], with_reviews))
+        return with_calendar(self.routed(self._items, self._reviewed_orders(with_reviews)))
 
     def scored_items(self, policy: RiskPolicy = DEFAULT_POLICY, with_reviews: bool = False) -> DataFrame:
         """``routed_items`` with their seller's record, risk score and risk level."""
-        routed = self.routed(self.tables["order_items"], with_reviews)
-        return with_calendar(with_risk(routed, seller_history(self.items()), policy))
+        return self._scored(self._reviewed_orders(with_reviews), policy)
 
-    def routed(self, lines: DataFrame, with_reviews: bool = False) -> DataFrame:
+    def scored_open_items(self, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
+        """The ``scored_items`` of open orders. All other orders are read only for the sellers' records."""
+        return self._scored(self._orders.where(is_open()), policy)
+
+    def shipments(self) -> DataFrame:
+        """What each seller sends for each known order, with the columns of the order and its customer."""
+        parcels = self._items.select("order_id", "seller_id").distinct()
+        return self.with_order(parcels, self.with_customer(self._orders))
+
+    def routed(self, lines: DataFrame, orders: DataFrame | None = None) -> DataFrame:
         """Add order, places and distance to any rows with an ``order_id``, a ``seller_id`` and a shipping limit."""
-        orders = with_review_score(self._orders, self.tables["order_reviews"]) if with_reviews else self._orders
-        lines = ordered_items(lines, lookup(orders, self.located_customers(), "customer_id"))
-        return lookup(lines, self.located_sellers(), "seller_id").withColumn("distance_km", shipping_distance())
+        orders = self.with_customer(self._orders if orders is None else orders, self.located_customers())
+        lines = self.with_seller(_with_pickup(self.with_order(lines, orders)), self.located_sellers())
+        return lines.withColumn("distance_km", shipping_distance())
+
+    def with_order(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
+        """Join items, or totals of them, to their order. Those of unknown orders drop out."""
+        return lookup(lines, orders, "order_id", how="inner", hot=self._hot_in_items)
+
+    def with_seller(self, lines: DataFrame, sellers: DataFrame | None = None) -> DataFrame:
+        """Add the seller's columns to items, null if the seller is unknown."""
+        sellers = self.tables["sellers"] if sellers is None else sellers
+        return lookup(lines, sellers, "seller_id", hot=self._hot_in_items)
+
+    def with_customer(self, orders: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+        """Add the customer's columns to orders, null if the customer is unknown."""
+        customers = self.tables["customers"] if customers is None else customers
+        return lookup(orders, customers, "customer_id", hot=self._hot_in_orders)
+
+    def _scored(self, orders: DataFrame, policy: RiskPolicy) -> DataFrame:
+        sold = self.items()
+        return with_calendar(with_risk(self.routed(self._items, orders), seller_history(sold), policy, HotKeys(sold)))
+
+    def _reviewed_orders(self, with_reviews: bool) -> DataFrame:
+        return with_review_score(self._orders, self.tables["order_reviews"]) if with_reviews else self._orders
 
     @cached_property
     def _zip_centres(self) -> DataFrame:
         return zip_centres(self.tables["geolocation"])
 
-    @cached_property
-    def _orders(self) -> DataFrame:
-        return with_outcome(self.tables["shop_orders"])
+
+def _with_pickup(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({"is_seller_late": seller_late(), PICKUP_DAY: day_of(PICKUP)})

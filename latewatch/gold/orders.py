@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.functions.clock import day_of, days_between, month_label, week_label
-from latewatch.functions.delivery import delivery_late, seller_late
-from latewatch.operators.joins import lookup
-from latewatch.schemas import APPROVAL, DAY, DELIVERY, ESTIMATE, MONTH, PICKUP, PICKUP_DAY, PURCHASE, WEEK, YEAR
+from latewatch.functions.delivery import delivery_late
+from latewatch.schemas import APPROVAL, DAY, DELIVERY, ESTIMATE, MONTH, PICKUP, PURCHASE, WEEK, YEAR
 
 # Each duration and the moments between which it runs.
 STAGES = {
@@ -61,12 +60,6 @@ def last_purchase_day(orders: DataFrame) -> date:
     return orders.agg(F.max(day_of(PURCHASE))).first()[0] or date.today()
 
 
-def ordered_items(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Items with their order's columns, the seller-late flag and the pickup day. Items of unknown orders drop out."""
-    known = lookup(items, orders, "order_id", how="inner")
-    return known.withColumns({"is_seller_late": seller_late(), PICKUP_DAY: day_of(PICKUP)})
-
-
 def order_level(performance: DataFrame, **totals: Column) -> DataFrame:
     """Roll the item fact up to orders, taking each column's greatest known value on its own.
 

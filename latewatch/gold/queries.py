@@ -9,7 +9,6 @@ from latewatch.gold import dimensions, facts, orders
 from latewatch.gold.incremental import ItemLateness
 from latewatch.gold.marketplace import Marketplace
 from latewatch.gold.risk import DEFAULT_POLICY, RiskPolicy, seller_history
-from latewatch.operators.joins import lookup
 from latewatch.schemas import CALENDAR_KEYS, DAY, ZIP
 from latewatch.silver.current import split_newest_batch
 from latewatch.sources.catalog import open_tables
@@ -78,8 +77,8 @@ def seller_customer_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every route from a seller's zip to a customer's zip, once however many items took it."""
     tables = open_tables(spark, data_dir)
     centres = dimensions.zip_centres(tables["geolocation"])
-    destinations = lookup(tables["shop_orders"], tables["customers"], "customer_id")
-    items = lookup(lookup(tables["order_items"], destinations, "order_id", how="inner"), tables["sellers"], "seller_id")
+    market = Marketplace(tables)
+    items = market.with_seller(market.with_order(tables["order_items"], market.with_customer(tables["shop_orders"])))
     ends = [f"seller_{ZIP}", f"customer_{ZIP}"]
     routes = items.dropna(subset=ends).groupBy(*ends).agg(F.count("*").alias("items"))
     routes = dimensions.located(dimensions.located(routes, "seller", centres), "customer", centres)

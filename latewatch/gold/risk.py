@@ -14,6 +14,7 @@ from latewatch.functions.clock import MICROS_PER_DAY, MICROS_PER_SECOND, SECONDS
 from latewatch.functions.numbers import clip, round_half_up
 from latewatch.operators.asof import totals_before_day
 from latewatch.operators.joins import lookup
+from latewatch.operators.skew import HotKeys
 from latewatch.schemas import DAY, PICKUP_DAY, YEAR
 
 HIGH, MEDIUM, LOW = "HIGH", "MEDIUM", "LOW"
@@ -110,12 +111,14 @@ def _record(totals: DataFrame) -> DataFrame:
     )
 
 
-def with_risk(items: DataFrame, history: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
+def with_risk(
+    items: DataFrame, history: DataFrame, policy: RiskPolicy = DEFAULT_POLICY, hot: HotKeys | None = None
+) -> DataFrame:
     """Add the seller's record on the purchase day, the score and the level to items with a distance.
 
     The day in the join key spreads the busiest seller over the calendar.
     """
-    return policy.rate(lookup(items, history, "seller_id", DAY))
+    return policy.rate(lookup(items, history, "seller_id", DAY, hot=hot))
 
 
 def scored_by_own_history(
@@ -127,11 +130,11 @@ def scored_by_own_history(
     scored. All pickups before that year then fall on its eve, which collapses them to one row per seller.
     """
     if first_year is None:
-        return with_risk(performance, seller_history(performance), policy)
+        return with_risk(performance, seller_history(performance), policy, HotKeys(performance))
     eve = date(first_year - 1, 12, 31)
     days = {
         DAY: F.when(F.col(DAY) > eve, F.col(DAY)),
         PICKUP_DAY: F.when(F.col(PICKUP_DAY) < eve, eve).otherwise(F.col(PICKUP_DAY)),
     }
     items = performance.where(F.col(YEAR).isNull() | (F.col(YEAR) >= first_year))
-    return with_risk(items, seller_history(performance.withColumns(days)), policy)
+    return with_risk(items, seller_history(performance.withColumns(days)), policy, HotKeys(items))

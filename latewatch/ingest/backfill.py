@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from latewatch.functions.clock import clock_literal, day_of, month_label
 from latewatch.operators.joins import lookup
+from latewatch.operators.skew import HotKeys
 from latewatch.schemas import LANDING, PURCHASE
 from latewatch.session import run_concurrently
 from latewatch.sources.bronze import Batch, LandingError
@@ -81,7 +82,8 @@ def _land(source: Source, lake: Lake, orders: DataFrame, months: tuple[_Month, .
     start, end = datetime.combine(batches[0].ingestion_date, time.min), months[-1].high_watermark
     in_pass = F.col(PURCHASE).between(clock_literal(start), clock_literal(end))
     orders = orders.where(in_pass & F.col("batch_id").isin([batch.batch_id for batch in batches]))
-    items = lookup(source.extract(ITEMS), orders.select("order_id", *LANDING), "order_id", how="inner")
+    items = source.extract(ITEMS)
+    items = lookup(items, orders.select("order_id", *LANDING), "order_id", how="inner", hot=HotKeys(items))
 
     def land(table: str) -> dict[str, int]:
         lake.bronze.land_many(table, orders if table == ORDERS else items)

@@ -11,10 +11,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.functions.clock import days_between
+from latewatch.gold.marketplace import Marketplace
 from latewatch.models.errors import NotConverged
-from latewatch.operators.joins import lookup
-from latewatch.schemas import DELIVERY, PURCHASE, Tables
+from latewatch.schemas import Tables
 from latewatch.session import local_frame, materialize
 
 PENALTY = 10.0
@@ -27,10 +26,8 @@ _EFFECTS = "kind string, name string, observations bigint, effect_days double"
 
 def delivery_times(tables: Tables) -> DataFrame:
     """The ``days`` from purchase to delivery of each seller's part of an order to a known state."""
-    orders = lookup(tables["shop_orders"], tables["customers"], "customer_id", how="inner")
-    orders = orders.select("order_id", "customer_state", days_between(PURCHASE, DELIVERY).alias("days"))
-    timed = orders.where("customer_state IS NOT NULL AND days IS NOT NULL")
-    return lookup(tables["order_items"].select("order_id", "seller_id").distinct(), timed, "order_id", how="inner")
+    timed = Marketplace(tables).shipments().withColumnRenamed("total_delivery_days", "days")
+    return timed.select("order_id", "seller_id", "customer_state", "days").dropna(subset=["customer_state", "days"])
 
 
 def fit_effects(

@@ -13,6 +13,7 @@ from latewatch.functions.numbers import clip
 from latewatch.gold.marketplace import Marketplace
 from latewatch.operators.asof import totals_before_day
 from latewatch.operators.joins import lookup
+from latewatch.operators.skew import HotKeys
 from latewatch.schemas import DAY, DELIVERY, ESTIMATE, PICKUP_DAY, PURCHASE, Tables
 from latewatch.session import materialize
 
@@ -55,7 +56,8 @@ def order_features(tables: Tables) -> DataFrame:
     shipments = materialize(_shipments(tables), "shipments")
     # Stored, the states' records are known to be small, which spares the shipments a shuffle.
     states = materialize(_state_records(shipments), "state-records")
-    known = lookup(lookup(shipments, _seller_records(shipments), "seller_id", DAY), states, "customer_state", DAY)
+    known = lookup(shipments, _seller_records(shipments), "seller_id", DAY, hot=HotKeys(shipments))
+    known = lookup(known, states, "customer_state", DAY)
     usual_pace = F.lit(log(USUAL_TRANSIT_SHARE))
     orders = known.groupBy("order_id").agg(
         *(F.max(name).alias(name) for name in (DAY, *OUTCOMES, "promised_days", "distance_km")),
@@ -86,7 +88,7 @@ def _shipments(tables: Tables) -> DataFrame:
         "greatest(double(product_length_cm) * product_height_cm * product_width_cm, 0) / 1000 AS volume_litres",
     )
     parcels = (
-        lookup(tables["order_items"], sizes, "product_id")
+        lookup(tables["order_items"], sizes, "product_id", hot=HotKeys(tables["order_items"]))
         .groupBy("order_id", "seller_id")
         .agg(
             F.count("*").alias("items"),

@@ -13,7 +13,6 @@ from latewatch.models.features import order_features
 from latewatch.models.medians import geometric_medians
 from latewatch.models.saved import DELIVERY_DAYS, LATE_DELIVERY
 from latewatch.models.weights import fit_risk_weights
-from latewatch.operators.joins import lookup
 from latewatch.sources.catalog import open_tables
 from latewatch.sources.lake import Lake
 
@@ -59,7 +58,6 @@ def late_rate_forecast(
     spark: SparkSession, data_dir: str, today: date | None = None, weeks_ahead: int = forecast.WEEKS_AHEAD
 ) -> DataFrame:
     """Forecast each customer state's weekly late rate from ``today``, by default the last purchase day."""
-    tables = open_tables(spark, data_dir)
-    today = today or last_purchase_day(tables["shop_orders"])
-    orders = lookup(Marketplace(tables).orders(), tables["customers"], "customer_id")
-    return forecast.forecast_late_rates(orders, today, weeks_ahead)
+    market = Marketplace.at(spark, data_dir)
+    today = today or last_purchase_day(market.tables["shop_orders"])
+    return forecast.forecast_late_rates(market.with_customer(market.orders()), today, weeks_ahead)

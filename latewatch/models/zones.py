@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from latewatch.gold.dimensions import zip_centroids
 from latewatch.models.errors import NotConverged
 from latewatch.operators.joins import lookup
+from latewatch.operators.skew import HotKeys
 from latewatch.schemas import ZIP, Tables
 from latewatch.session import materialize
 
@@ -22,7 +23,8 @@ Place = tuple[float, float]
 
 def zip_demand(tables: Tables) -> DataFrame:
     """The order count and centre of each customer zip that has both."""
-    orders = lookup(tables["shop_orders"], tables["customers"], "customer_id", how="inner")
+    orders = tables["shop_orders"]
+    orders = lookup(orders, tables["customers"], "customer_id", how="inner", hot=HotKeys(orders))
     demand = orders.groupBy(F.col(f"customer_{ZIP}").alias(ZIP)).agg(F.count("*").alias("orders"))
     return demand.join(zip_centroids(tables["geolocation"]).select(ZIP, "lat", "lng").dropna(), ZIP)
 

@@ -8,12 +8,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latewatch.operators.skew import SALT, HotKeys, salted
+
 # A million ids take about 100 MB as a hash table.
 BROADCAST_KEYS = 1_000_000
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """Join ``rows`` to a table with one row per key, in a form that Spark can split on hot keys.
+def lookup(
+    rows: DataFrame, dimension: DataFrame, *keys: str, how: str = "left", hot: HotKeys | None = None
+) -> DataFrame:
+    """Join ``rows`` to a table with one row per key, so that no task gets all rows of a hot key.
 
     Spark broadcasts the dimension if its size allows. Otherwise adaptive execution spreads an
     oversized partition over many tasks, but only if both sides come straight from the join's own
@@ -21,7 +25,11 @@ def lookup(rows: DataFrame, dimension: DataFrame, *keys: str, how: str = "left")
     the dimension is an aggregate on the key, or a grouping by the key follows. A null-safe
     equality shuffles on derived expressions, so it always qualifies; with null keys taken out of
     the dimension it matches the very same rows.
+
+    ``hot`` names the table that the rows come from. Its hot keys are salted where Spark cannot see them.
     """
+    if hot and (parts := hot.parts(*keys)) is not None:
+        return lookup(*salted(rows, dimension, parts), *keys, SALT, how=how).drop(SALT)
     aliases = {key: f"_lookup_{key}" for key in keys}
     known = dimension.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).withColumnsRenamed(aliases)
     matches = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
@@ -35,7 +43,7 @@ def matching(rows: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
     a night's batch never has years of rows shuffled. A larger one is joined by shuffle.
     """
     if batch.count() > BROADCAST_KEYS:
-        return lookup(rows, batch.select(*keys), *keys, how="left_semi")
+        return lookup(rows, batch.select(*keys), *keys, how="left_semi", hot=HotKeys(rows))
     return _filtered_in_place(rows, batch, keys)
 
 

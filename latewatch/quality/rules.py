@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.operators.joins import lookup, union_all
+from latewatch.operators.skew import HotKeys
 from latewatch.schemas import APPROVAL, DELIVERY, KEYS, PURCHASE, Tables
 
 
@@ -154,7 +155,8 @@ def failing_rows(tables: Tables, rules: Sequence[Rule] = RULES) -> DataFrame:
         found.append(located(suspects, table, failed).where(F.col("check_name").isNotNull()))
     for rule in rules:
         if isinstance(rule, Reference):
-            stranded = lookup(tables[rule.table], tables[rule.parent].select(rule.column), rule.column, how="left_anti")
+            rows, known = tables[rule.table], tables[rule.parent].select(rule.column)
+            stranded = lookup(rows, known, rule.column, how="left_anti", hot=HotKeys(rows))
             found.append(located(stranded, rule.table, F.lit(rule.name)))
     return union_all(found)
 

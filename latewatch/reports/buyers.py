@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from latewatch.functions.clock import day_of
 from latewatch.functions.numbers import percent
 from latewatch.operators.joins import lookup
+from latewatch.operators.skew import HotKeys
 from latewatch.schemas import DELIVERY, ESTIMATE, PURCHASE
 from latewatch.session import materialize
 
@@ -34,7 +35,7 @@ def delivery_time_curve(orders: DataFrame, customers: DataFrame, today: date) ->
         (delivered <= today).alias("has_arrived"),
     )
     histogram = (
-        lookup(waits.where("days >= 0"), customers, "customer_id")
+        lookup(waits.where("days >= 0"), customers, "customer_id", hot=HotKeys(orders))
         .groupBy("customer_state", "days")
         .agg(F.count("*").alias("orders"), F.count_if("has_arrived").alias("delivered"))
     )
@@ -61,7 +62,8 @@ def repeat_purchase_by_delay(
         day_of(DELIVERY).alias("delivered"),
         F.datediff(day_of(ESTIMATE), day_of(DELIVERY)).alias("days_early"),
     )
-    days = lookup(days, customers.selectExpr("customer_id", "customer_unique_id AS buyer"), "customer_id", how="inner")
+    identities = customers.selectExpr("customer_id", "customer_unique_id AS buyer")
+    days = lookup(days, identities, "customer_id", how="inner", hot=HotKeys(orders))
     days = materialize(days.drop("customer_id"), "buyer-days")
 
     first = (
@@ -74,7 +76,7 @@ def repeat_purchase_by_delay(
         *(F.when(-F.col("first.days_early") <= most, label) for most, label in DELAY_BANDS), F.lit(LONGEST_DELAY)
     )
     buyers = (
-        lookup(days.select("buyer", "bought"), first, "buyer", how="inner")
+        lookup(days.select("buyer", "bought"), first, "buyer", how="inner", hot=HotKeys(days))
         .groupBy("buyer", band.alias("first_delivery"))
         .agg(F.bool_or(F.datediff("bought", "first.delivered").between(1, return_days)).alias("has_returned"))
     )

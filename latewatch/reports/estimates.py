@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from latewatch.dashboard.scopes import ALL_YEARS
 from latewatch.gold.orders import with_timeline
 from latewatch.operators.joins import lookup
+from latewatch.operators.skew import HotKeys
 from latewatch.quality.sketches import distinct_sketch
 from latewatch.schemas import MONTH, PURCHASE
 
@@ -22,7 +23,7 @@ def delivery_percentiles(orders: DataFrame, customers: DataFrame) -> DataFrame:
     delivered = with_timeline(orders).select("customer_id", "total_delivery_days").dropna(subset="total_delivery_days")
     estimates = F.percentile_approx("total_delivery_days", list(DELIVERY_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        lookup(delivered, customers, "customer_id")
+        lookup(delivered, customers, "customer_id", hot=HotKeys(orders))
         .rollup("customer_state")
         .agg((F.grouping_id() == 1).alias("is_total"), F.count("*").alias("orders"), estimates.alias("days"))
         .select(
@@ -38,7 +39,7 @@ def monthly_buyer_sketches(orders: DataFrame, customers: DataFrame) -> DataFrame
     """Each purchase month's order count, with sketches of its buyers and of those who were delivered late."""
     dated = with_timeline(orders.where(F.col(PURCHASE).isNotNull()))
     return (
-        lookup(dated, customers, "customer_id", how="inner")
+        lookup(dated, customers, "customer_id", how="inner", hot=HotKeys(orders))
         .groupBy(F.col(MONTH).alias("month"))
         .agg(
             F.count("*").alias("orders"),

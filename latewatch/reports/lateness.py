@@ -10,7 +10,6 @@ from latewatch.functions.numbers import percent
 from latewatch.gold.dimensions import with_english_category, with_review_score
 from latewatch.gold.marketplace import Marketplace
 from latewatch.gold.orders import with_timeline
-from latewatch.operators.joins import lookup
 from latewatch.schemas import DELIVERY, ESTIMATE, MONTH, PICKUP, YEAR, Tables
 
 LOW_REVIEW_SCORE = 2
@@ -68,9 +67,10 @@ def late_rate_cube(tables: Tables) -> DataFrame:
         .groupBy("order_id")
         .agg(F.min_by("payment_type", "payment_sequential").alias("payment_type"))
     )
-    orders = Marketplace(tables).orders().withColumnRenamed(YEAR, "year").join(first_payments, "order_id", "left")
+    market = Marketplace(tables)
+    orders = market.orders().withColumnRenamed(YEAR, "year").join(first_payments, "order_id", "left")
     cells = (
-        lookup(orders, tables["customers"], "customer_id")
+        market.with_customer(orders)
         .groupBy(*dimensions)
         .agg(
             F.count("*").alias("orders"),

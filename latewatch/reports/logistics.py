@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latewatch.functions.clock import MICROS_PER_DAY, day_of, micros_between
-from latewatch.functions.delivery import delivery_late
 from latewatch.functions.geo import distance_band
 from latewatch.functions.numbers import flag_rate, percent
-from latewatch.operators.joins import lookup
+from latewatch.gold.marketplace import Marketplace
 from latewatch.operators.ranks import exact_percentiles
 from latewatch.schemas import DELIVERY, ESTIMATE, PICKUP, PURCHASE, Tables
 from latewatch.session import materialize
@@ -30,16 +29,9 @@ def lane_performance(tables: Tables) -> DataFrame:
 
     A shipment is what one seller sends for one order. An unknown state is a state of its own.
     """
-    orders = lookup(tables["shop_orders"], tables["customers"], "customer_id").select(
-        "order_id",
-        "customer_state",
-        delivery_late().alias("is_late"),
-        micros_between(PICKUP, DELIVERY).alias("transit"),
-    )
-    shipments = tables["order_items"].select("order_id", "seller_id").distinct()
-    shipments = lookup(shipments, orders, "order_id", how="inner")
-    shipments = lookup(shipments, tables["sellers"], "seller_id").select(*LANE, "is_late", "transit")
-    shipments = materialize(shipments, "shipments")
+    market = Marketplace(tables)
+    shipments = market.with_seller(market.shipments().withColumn("transit", micros_between(PICKUP, DELIVERY)))
+    shipments = materialize(shipments.select(*LANE, F.col("is_delivery_late").alias("is_late"), "transit"), "shipments")
 
     volumes = shipments.groupBy(*LANE).agg(F.count("*").alias("shipments"), flag_rate("is_late").alias("late_rate"))
     transits = exact_percentiles(shipments, LANE, "transit", list(TRANSIT_PERCENTILES.values()), TRANSIT_BIN_MICROS)

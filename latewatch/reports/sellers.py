@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from latewatch.functions.clock import day_of
 from latewatch.functions.delivery import LATE_TOLERANCE_PCT, MIN_SELLER_ITEMS
 from latewatch.functions.numbers import percent
-from latewatch.gold.dimensions import with_review_score
-from latewatch.gold.orders import ordered_items, with_outcome
+from latewatch.gold.marketplace import Marketplace
 from latewatch.operators.ranks import rank_by_fraction
-from latewatch.schemas import PICKUP, Tables
+from latewatch.schemas import PICKUP_DAY, Tables
 from latewatch.session import materialize
 
 ROLLING_DAYS = 30
@@ -23,9 +21,9 @@ def scorecard(tables: Tables, min_items: int = MIN_SELLER_ITEMS) -> DataFrame:
     Deliveries and reviews count once per order, missed shipping limits once per item. Rank 1 is the
     least punctual of the state's sellers with more than ``min_items``.
     """
-    orders = with_review_score(with_outcome(tables["shop_orders"]), tables["order_reviews"])
     shipments = (
-        ordered_items(tables["order_items"], orders)
+        Marketplace(tables)
+        .items(with_reviews=True)
         .groupBy("order_id", "seller_id")
         .agg(
             F.count("*").alias("items"),
@@ -67,13 +65,13 @@ def rolling_late_rate(
     """
     daily = (
         items.where("is_seller_late IS NOT NULL")
-        .groupBy("seller_id", day_of(PICKUP).alias("pickup_date"))
+        .groupBy("seller_id", PICKUP_DAY)
         .agg(F.count("*").alias("items"), F.sum("is_seller_late").alias("late"))
     )
     trailing = Window.partitionBy("seller_id").orderBy("day_number").rangeBetween(1 - days, 0)
-    windows = daily.withColumn("day_number", F.unix_date("pickup_date")).select(
+    windows = daily.withColumn("day_number", F.unix_date(PICKUP_DAY)).select(
         "seller_id",
-        "pickup_date",
+        PICKUP_DAY,
         F.sum("items").over(trailing).alias("window_items"),
         F.sum("late").over(trailing).alias("window_late"),
     )

@@ -28,6 +28,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Large shuffles otherwise report only their average block size, in which no skew can be seen.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Streams never drop late rows, so their state has to be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

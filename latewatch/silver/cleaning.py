@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from latewatch.operators.copies import newest_per_key
 from latewatch.operators.joins import lookup
+from latewatch.operators.skew import HotKeys
 from latewatch.quality.rules import INVALID_FREIGHT, INVALID_PRICE
 from latewatch.schemas import KEYS, Tables
 from latewatch.session import run_concurrently
@@ -48,7 +49,8 @@ def with_item_faults(tables: Tables) -> DataFrame:
     faults = {"invalid_freight": F.expr(INVALID_FREIGHT.fails_when), "invalid_price": F.expr(INVALID_PRICE.fails_when)}
     checked = items
     for reason, column, parent in ITEM_REFERENCES:
-        checked = lookup(checked, tables[parent].select(column, F.lit(True).alias(f"_has_{column}")), column)
+        known = tables[parent].select(column, F.lit(True).alias(f"_has_{column}"))
+        checked = lookup(checked, known, column, hot=HotKeys(items))
         faults[reason] = F.col(f"_has_{column}").isNull()
     reasons = F.concat_ws(",", *(F.when(faults[reason], reason) for reason in sorted(faults)))
     return checked.select(*items.columns, reasons.alias("reasons"))

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from latewatch.functions.clock import clock_literal
 from latewatch.schemas import Tables
 
+# Views belong to the session, so another thread must not replace them before the text is resolved.
+_VIEWS_IN_USE = Lock()
+
 
 def run_sql(spark: SparkSession, tables: Tables, text: str, values: Mapping[str, object] | None = None) -> DataFrame:
     """Run SQL over ``tables`` by name, with ``values`` bound to its ``:name`` markers.
@@ -18,9 +22,10 @@ def run_sql(spark: SparkSession, tables: Tables, text: str, values: Mapping[str,
     an error. A ``datetime`` without zone is a wall-clock time, like those in the tables. The
     tables stay registered as temporary views of the session.
     """
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-    return spark.sql(text, args={name: _bindable(value) for name, value in (values or {}).items()})
+    with _VIEWS_IN_USE:
+        for name, rows in tables.items():
+            rows.createOrReplaceTempView(name)
+        return spark.sql(text, args={name: _bindable(value) for name, value in (values or {}).items()})
 
 
 def _bindable(value: object) -> object:

@@ -8,6 +8,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 
 from latewatch.operators.joins import lookup, matching
+from latewatch.operators.skew import HotKeys
 from latewatch.schemas import SCHEMAS
 from latewatch.sources.files import Folder
 from latewatch.sources.increments import PARENTS, Increment
@@ -46,7 +47,8 @@ class ExportFolder(Mapping[str, DataFrame]):
         if increment.watermark:
             return matching(rows, self[parent].where(increment.is_new()), key)
         if increment.ceiling:
-            return lookup(rows, self[parent].where(increment.is_later()).select(key), key, how="left_anti")
+            later = self[parent].where(increment.is_later()).select(key)
+            return lookup(rows, later, key, how="left_anti", hot=HotKeys(rows))
         return rows
 
     def ceiling(self, table: str, column: str) -> None:

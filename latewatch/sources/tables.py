@@ -3,18 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from latewatch.session import local_frame
 from latewatch.sources.files import Folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+Check = Callable[[DataFrame], None]
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One state of a table. Version 0 is the state before the first write."""
+
+    version: int = 0
+    columns: dict[str, str] = field(default_factory=dict)
+    partition_by: str | None = None
+    folders: list[str] = field(default_factory=list)
+    notes: dict = field(default_factory=dict)
+
+    def followed_by(self, notes: Mapping | None, **changes) -> Commit:
+        """The next state. Notes that are not given again are carried over."""
+        return replace(self, version=self.version + 1, notes={**self.notes, **(notes or {})}, **changes)
+
 
 class Table:
     """A silver, gold or report table.
@@ -42,8 +59,8 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or as an earlier commit left them."""
-        commit = self._read_commit(version) if version else self._head()
-        if not commit:
+        commit = self._state(version)
+        if not commit.version:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         return self._scan(commit)
 
@@ -55,101 +72,84 @@ class Table:
 
     def partitions(self) -> set[str | None]:
         """The values of the partition column that have rows, as text."""
-        return {_partition_value(folder) for folder in self._head().get("folders", [])}
+        return {_partition_value(folder) for folder in self._state().folders}
 
     def notes(self) -> dict:
         """What writers have recorded along with the rows, such as how far they have merged."""
-        return self._head().get("notes", {})
-
-    def annotate(self, notes: Mapping) -> None:
-        """Record notes without changing a row."""
-        head = self._head()
-        self._commit({**head, "version": head["version"] + 1, "notes": {**head["notes"], **notes}})
+        return self._state().notes
 
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table, for readers outside this library."""
-        return [f"{self.path}/data/{name}" for name in self._head().get("folders", [])]
+        return self._paths(self._state().folders)
 
     def superseded_folders(self, keeping: int | None = None) -> list[str]:
         """Folders that neither the table as it is nor the version named in ``keeping`` uses."""
-        stored = self._folder.names("data")
-        live = self._head().get("folders", []) + (self._read_commit(keeping)["folders"] if keeping else [])
-        in_use = {name.split("/")[0] for name in live}
-        unused = [name for name in stored if name not in in_use]
-        for write in sorted(in_use.difference(live)):
+        live = {*self._state().folders, *self._state(keeping).folders}
+        writes_in_use = {name.split("/")[0] for name in live}
+        unused = [write for write in self._folder.names("data") if write not in writes_in_use]
+        for write in sorted(writes_in_use - live):
             unused += [name for name in self._partitions_of(write) if name not in live]
-        return [f"{self.path}/data/{name}" for name in unused]
+        return self._paths(unused)
 
-    def replace(
-        self, rows: DataFrame, notes: Mapping | None = None, check: Callable[[DataFrame], None] | None = None
-    ) -> DataFrame:
+    def replace(self, rows: DataFrame, notes: Mapping | None = None, check: Check | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored.
 
         ``check`` sees the written rows before any reader does, and may raise to keep the old ones.
         """
-        return self._write(rows, self._head(), [], notes, check)
+        return self._write(rows, self._state(), [], notes, check)
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
         """Add ``rows`` without touching the stored files."""
-        head = self._head()
-        return self._write(rows, head, head.get("folders", []), notes)
+        return self.replace_partitions(rows, (), notes)
 
     def replace_partitions(self, rows: DataFrame, values: Collection, notes: Mapping | None = None) -> DataFrame:
         """Drop the partitions with these values and add ``rows``, in one commit."""
-        head = self._head()
+        before = self._state()
         replaced = {None if value is None else str(value) for value in values}
-        kept = [folder for folder in head.get("folders", []) if _partition_value(folder) not in replaced]
-        return self._write(rows, head, kept, notes)
+        kept = [folder for folder in before.folders if _partition_value(folder) not in replaced]
+        return self._write(rows, before, kept, notes)
 
-    def _head(self) -> dict:
-        version = self.version()
-        return self._read_commit(version) if version else {}
+    def annotate(self, notes: Mapping) -> None:
+        """Record notes without changing a row."""
+        self._commit(self._state().followed_by(notes))
 
-    def _read_commit(self, version: int) -> dict:
-        return self._folder.read_record(f"commits/{version:08d}.json")
+    def _state(self, version: int | None = None) -> Commit:
+        version = version or self.version()
+        return Commit(**self._folder.read_record(f"commits/{version:08d}.json")) if version else Commit()
 
     def _write(
-        self,
-        rows: DataFrame,
-        head: dict,
-        kept: Sequence[str],
-        notes: Mapping | None,
-        check: Callable[[DataFrame], None] | None = None,
+        self, rows: DataFrame, before: Commit, kept: Sequence[str], notes: Mapping | None, check: Check | None = None
     ) -> DataFrame:
-        columns = [list(column) for column in rows.dtypes]
-        if kept and (columns, self.partition_by) != (head["columns"], head["partition_by"]):
+        columns = dict(rows.dtypes)
+        if kept and (columns, self.partition_by) != (before.columns, before.partition_by):
             raise ValueError(f"rows do not match the columns or partitioning of {self.path}")
 
-        version = head.get("version", 0) + 1
-        write = f"write={version:08d}-{uuid4().hex[:8]}"
+        write = f"write={before.version + 1:08d}-{uuid4().hex[:8]}"
         rows.write.parquet(f"{self.path}/data/{write}", partitionBy=self.partition_by)
-        commit = {
-            "version": version,
-            "columns": columns,
-            "partition_by": self.partition_by,
-            "folders": [*kept, *(self._partitions_of(write) if self.partition_by else [write])],
-            "notes": {**head.get("notes", {}), **(notes or {})},
-        }
+        folders = [*kept, *(self._partitions_of(write) if self.partition_by else [write])]
+        layout = {} if kept else {"columns": columns, "partition_by": self.partition_by}
+        commit = before.followed_by(notes, folders=folders, **layout)
         stored = self._scan(commit)
         if check:
             check(stored)
         self._commit(commit)
         return stored
 
-    def _commit(self, commit: dict) -> None:
-        self._folder.create_record(f"commits/{commit['version']:08d}.json", commit)
+    def _commit(self, commit: Commit) -> None:
+        self._folder.create_record(f"commits/{commit.version:08d}.json", asdict(commit))
 
     def _partitions_of(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self._folder.names(f"data/{write}")]
 
-    def _scan(self, commit: dict) -> DataFrame:
-        schema = ", ".join(f"`{name}` {data_type}" for name, data_type in commit["columns"])
-        if not commit["folders"]:
-            return local_frame(self.spark, [], StructType.fromDDL(schema))
-        base = f"{self.path}/data"
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        rows = reader.parquet(*(f"{base}/{name}" for name in commit["folders"]))
-        return rows.selectExpr(*(f"`{name}`" for name, _ in commit["columns"]))
+    def _paths(self, folders: Sequence[str]) -> list[str]:
+        return [f"{self.path}/data/{name}" for name in folders]
+
+    def _scan(self, commit: Commit) -> DataFrame:
+        schema = ", ".join(f"`{name}` {data_type}" for name, data_type in commit.columns.items())
+        if not commit.folders:
+            return local_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*self._paths(commit.folders)).selectExpr(*(f"`{name}`" for name in commit.columns))
 
 
 def _partition_value(folder: str) -> str | None:

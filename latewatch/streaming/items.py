@@ -11,6 +11,7 @@ from latewatch.gold.dimensions import shipping_distance
 from latewatch.gold.marketplace import Marketplace
 from latewatch.gold.risk import DEFAULT_POLICY, HIGH, RiskPolicy, daily_pickups, seller_history_for, with_risk
 from latewatch.operators.joins import lookup, narrowed_to
+from latewatch.operators.skew import HotKeys
 from latewatch.schemas import DAY, PICKUP, PURCHASE, Tables
 from latewatch.session import materialize, run_concurrently
 from latewatch.sources.lake import Lake
@@ -57,7 +58,8 @@ class ShippingLimits:
             items = items.unionByName(self.waiting())
         pickups = self._arrived.read_partitions(["order"]).select("order_id", PICKUP, "side")
         outcome = F.when(F.col("side").isNull(), "waiting").when(seller_late() == 1, "missed")
-        judged = lookup(items, narrowed_to(pickups, items, "order_id"), "order_id").withColumn("outcome", outcome)
+        matched = lookup(items, narrowed_to(pickups, items, "order_id"), "order_id", hot=HotKeys(items))
+        judged = matched.withColumn("outcome", outcome)
         arrival.store_once(self._items, judged.where("outcome IS NOT NULL").drop("side"), replacing=["waiting"])
 
 
@@ -68,7 +70,7 @@ def risk_alerts(items: DataFrame, tables: Tables, lake: Lake, policy: RiskPolicy
     its seller's record on the purchase day, whether or not the seller has sold on that day before.
     """
     market = Marketplace(tables)
-    open_orders = lookup(tables["shop_orders"].where(is_open()), market.located_customers(), "customer_id").select(
+    open_orders = market.with_customer(tables["shop_orders"].where(is_open()), market.located_customers()).select(
         "order_id", "order_status", day_of(PURCHASE).alias(DAY), "customer_lat", "customer_lng"
     )
     open_orders, pickups = run_concurrently(
@@ -77,10 +79,12 @@ def risk_alerts(items: DataFrame, tables: Tables, lake: Lake, policy: RiskPolicy
     alerts = lake.table(LAYER, "risk_alerts")
 
     def take(arrival: Arrival) -> None:
-        open_items = lookup(arrival.rows, open_orders, "order_id", how="inner")
-        routed = lookup(open_items, market.located_sellers(), "seller_id")
+        hot = HotKeys(arrival.rows)
+        open_items = lookup(arrival.rows, open_orders, "order_id", how="inner", hot=hot)
+        routed = lookup(open_items, market.located_sellers(), "seller_id", hot=hot)
         routed = materialize(routed.select(*ALERT_COLUMNS[:-1], shipping_distance().alias("distance_km")), "open-items")
-        scored = with_risk(routed, seller_history_for(routed, pickups), policy)
+        history = seller_history_for(routed, narrowed_to(pickups, routed, "seller_id"))
+        scored = with_risk(routed, history, policy, HotKeys(routed))
         arrival.store_once(alerts, scored.where(F.col("risk_level") == HIGH).select(*ALERT_COLUMNS))
 
     drain(items.select("order_id", "order_item_id", "seller_id"), lake, "risk_alerts", take)

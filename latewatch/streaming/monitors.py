@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from latewatch.functions.clock import day_of
 from latewatch.functions.delivery import valid_review_score
-from latewatch.operators.joins import lookup
+from latewatch.operators.joins import lookup, narrowed_to
+from latewatch.operators.skew import HotKeys
 from latewatch.quality.rules import APPROVED_BEFORE_PURCHASE, DELIVERED_BEFORE_PURCHASE, verdict
 from latewatch.sources.lake import Lake
 from latewatch.sources.tables import Table
@@ -26,7 +27,7 @@ def batch_quality(copies: DataFrame, customers: DataFrame, lake: Lake) -> Table:
 
     def per_order(rows: DataFrame) -> DataFrame:
         return (
-            lookup(rows, known_customers, "customer_id")
+            lookup(rows, narrowed_to(known_customers, rows, "customer_id"), "customer_id", hot=HotKeys(rows))
             .withColumn("missing_customer", F.col("has_customer").isNull())
             .groupBy("batch_id", "order_id")
             .agg(F.count("*").alias("total_rows"), *(F.count_if(fault).alias(fault) for fault in ROW_FAULTS))

@@ -58,11 +58,12 @@ LANDINGS = (
 
 
 def awkward_tables(seed: int, size: int = 300) -> dict[str, list[dict]]:
-    """Every table, with ``size`` orders. One order and one seller each hold about a third of the items."""
+    """Every table, with ``size`` orders. One customer, one order and one seller are each a hot key."""
     random = Random(seed)
-    orders = [_order(random, f"o{number}", f"c{random.randrange(size // 2 + 9)}") for number in range(size)]
+    customer_ids = (f"c{max(0, random.randrange(-size // 4, size // 2 + 9))}" for _ in range(size))
+    orders = [_order(random, f"o{number}", customer_id) for number, customer_id in enumerate(customer_ids)]
     order_ids = [row["order_id"] for row in orders] + ["unknown", "O1"]
-    categories = ("cama", "Cama", "mesa", "a,\"b\"", None)
+    categories = ("cama", "Cama", "mesa", 'a,"b"', None)
     measured = ("name_lenght", "description_lenght", "photos_qty", "weight_g", "length_cm", "height_cm", "width_cm")
     pick = random.choice
     return {

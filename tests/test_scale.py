@@ -10,12 +10,13 @@ from latewatch.dashboard import queries as dashboard
 from latewatch.dashboard.view import Dashboard, Selection
 from latewatch.gold import facts
 from latewatch.gold.orders import order_level
+from latewatch.gold.plain_sql import DELIVERY_RISK
 from latewatch.ingest import queries as ingest
-from latewatch.operators import joins
+from latewatch.operators import joins, skew
 from latewatch.quality import queries as quality
 from latewatch.sources.bronze import Batch
 from latewatch.sources.parquet import ParquetSource
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -79,9 +80,10 @@ def test_a_batch_is_broadcast_only_within_its_bound(spark, configure, plan_of, m
     assert ["BroadcastExchange" in plan for plan in plans] == [True, False]
 
 
-def test_a_lookup_splits_a_hot_key_even_between_two_groupings(spark, configure, plan_of):
-    skew = "spark.sql.adaptive.skewJoin.skewedPartition"
-    configure(NO_BROADCASTS | {f"{skew}ThresholdInBytes": "10k", "spark.sql.shuffle.partitions": "40"})
+@pytest.mark.parametrize("partitions", ["40", "2001"])
+def test_spark_splits_a_hot_key_of_a_lookup_even_between_two_groupings(spark, configure, plan_of, partitions):
+    configure(NO_BROADCASTS | {"spark.sql.shuffle.partitions": partitions})
+    configure({"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k"})
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"})
     configure({"spark.sql.adaptive.forceOptimizeSkewedJoin": "false"})
     rows = spark.range(60_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
@@ -91,6 +93,51 @@ def test_a_lookup_splits_a_hot_key_even_between_two_groupings(spark, configure,
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.fixture
+def salting(configure, monkeypatch):
+    """Have every key with more than ten rows salted."""
+    configure(NO_BROADCASTS | {"spark.sql.adaptive.skewJoin.enabled": "false"})
+    monkeypatch.setattr(skew, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(skew, "ROWS_PER_PART", 10)
+
+
+def test_salting_takes_over_where_spark_cannot_see_skew(spark, configure):
+    seen = []
+    for partitions in ("2000", "2001"):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        seen.append(skew.spark_splits_hot_keys(spark))
+    assert seen == [True, False]
+
+
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_salting_spreads_a_key_with_a_third_of_the_rows(spark, salting, configure, hot_key):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "20"})
+    rows = spark.range(6_000, numPartitions=40).select(F.expr(f"if(id % 3 = 0, {hot_key}, id)").alias("key"))
+
+    def largest_task(hot):
+        joined = joins.lookup(rows, spark.range(6_000).toDF("key"), "key", hot=hot)
+        return joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+    assert largest_task(None) >= 2_000 and largest_task(skew.HotKeys(rows)) <= 600
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_changes_no_row_even_with_more_hot_keys_than_it_lists(spark, salting, monkeypatch, how):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 3)
+    rows = spark.range(500, numPartitions=7).withColumn("key", F.expr("nullif(id % 5, 4)"))
+    dimension = spark.range(3).selectExpr("id AS key", "-id AS value")
+    plain = joins.lookup(rows, dimension, "key", how=how)
+    assert_same_rows(joins.lookup(rows, dimension, "key", how=how, hot=skew.HotKeys(rows)), plain)
+
+
+def test_the_facts_are_the_same_with_every_join_salted(spark, salting, awkward_dir, lake, plan_of):
+    tables = ParquetSource(spark, awkward_dir)
+    risk = facts.delivery_risk(tables)
+    assert plan_of(risk).count("SPARK_PARTITION_ID") == 5
+    for rows in (risk, facts.publish_facts(tables, lake).risk):
+        assert_matches_sql(rows, awkward_dir, DELIVERY_RISK)
+
+
 def test_a_task_that_dies_halfway_and_is_repeated_lands_its_rows_once(spark, sample_dir, lake, configure):
     def die_on_first_attempt(batches):
         for number, batch in enumerate(batches):
