@@ -122,6 +122,11 @@ class Commands:
         control.configure(replace(rule, last_watermark=watermark and str(watermark)))
         self._show(control.state())
 
+    def compact(self) -> None:
+        """Rewrite the tables that streams have left in many small files."""
+        for path in self.lake.compact():
+            log.info("compacted %s", path)
+
     def unused(self) -> None:
         """List the data folders that no table uses any more, for a retention job. Nothing is deleted."""
         for folder in self.lake.unused_folders():
@@ -203,7 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--year", type=_year, help="a year or 'all' (default: the latest)")
     dashboard.add_argument("--watchlist-limit", type=_whole_number, metavar="ITEMS")
     dashboard.add_argument("--min-seller-items", type=_whole_number, metavar="ITEMS")
-    for method in (Commands.quality, Commands.profile, Commands.verify, Commands.status, Commands.unused):
+    for method in (Commands.quality, Commands.profile, Commands.verify, Commands.status):
         command(method)
     configure = command(Commands.configure)
     configure.add_argument("table", choices=SOURCE_TABLES, metavar="TABLE")
@@ -216,6 +221,8 @@ def _parser() -> argparse.ArgumentParser:
     sql = command(Commands.sql)
     sql.add_argument("text", help="one statement, with :name where a value goes")
     sql.add_argument("values", nargs="*", type=_named_value, metavar="NAME=VALUE")
+    command(Commands.compact)
+    command(Commands.unused)
     return parser
 
 

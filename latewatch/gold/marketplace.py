@@ -53,29 +53,29 @@ class Marketplace:
 
     def items(self, with_reviews: bool = False) -> DataFrame:
         """The items of known orders, with the order's columns, both late flags and the pickup day."""
-        return with_calendar(_with_pickup(self.with_order(self._items, self._reviewed_orders(with_reviews))))
+        return with_calendar(self._ordered(self._items, self._orders, with_reviews))
 
     def routed_items(self, with_reviews: bool = False) -> DataFrame:
         """``items`` with the place of their customer and seller and the distance between the two."""
-        return with_calendar(self.routed(self._items, self._reviewed_orders(with_reviews)))
+        return with_calendar(self.routed(self._items, self._orders, with_reviews))
 
     def scored_items(self, policy: RiskPolicy = DEFAULT_POLICY, with_reviews: bool = False) -> DataFrame:
         """``routed_items`` with their seller's record, risk score and risk level."""
-        return self._scored(self._reviewed_orders(with_reviews), policy)
+        return self._scored(self.routed(self._items, self._orders, with_reviews), policy)
 
     def scored_open_items(self, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
         """The ``scored_items`` of open orders. All other orders are read only for the sellers' records."""
-        return self._scored(self._orders.where(is_open()), policy)
+        return self._scored(self.routed(self._items, self._orders.where(is_open())), policy)
 
     def shipments(self) -> DataFrame:
         """What each seller sends for each known order, with the columns of the order and its customer."""
         parcels = self._items.select("order_id", "seller_id").distinct()
         return self.with_order(parcels, self.with_customer(self._orders))
 
-    def routed(self, lines: DataFrame, orders: DataFrame | None = None) -> DataFrame:
+    def routed(self, lines: DataFrame, orders: DataFrame | None = None, with_reviews: bool = False) -> DataFrame:
         """Add order, places and distance to any rows with an ``order_id``, a ``seller_id`` and a shipping limit."""
         orders = self.with_customer(self._orders if orders is None else orders, self.located_customers())
-        lines = self.with_seller(_with_pickup(self.with_order(lines, orders)), self.located_sellers())
+        lines = self.with_seller(self._ordered(lines, orders, with_reviews), self.located_sellers())
         return lines.withColumn("distance_km", shipping_distance())
 
     def with_order(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -92,17 +92,16 @@ class Marketplace:
         customers = self.tables["customers"] if customers is None else customers
         return lookup(orders, customers, "customer_id", hot=self._hot_in_orders)
 
-    def _scored(self, orders: DataFrame, policy: RiskPolicy) -> DataFrame:
-        sold = self.items()
-        return with_calendar(with_risk(self.routed(self._items, orders), seller_history(sold), policy, HotKeys(sold)))
+    def _ordered(self, lines: DataFrame, orders: DataFrame, with_reviews: bool) -> DataFrame:
+        """Reviews and lines are joined one after the other, as both go by the order's id."""
+        if with_reviews:
+            orders = with_review_score(orders, self.tables["order_reviews"])
+        return self.with_order(lines, orders).withColumns({"is_seller_late": seller_late(), PICKUP_DAY: day_of(PICKUP)})
 
-    def _reviewed_orders(self, with_reviews: bool) -> DataFrame:
-        return with_review_score(self._orders, self.tables["order_reviews"]) if with_reviews else self._orders
+    def _scored(self, routed: DataFrame, policy: RiskPolicy) -> DataFrame:
+        sold = self.items()
+        return with_calendar(with_risk(routed, seller_history(sold), policy, HotKeys(sold)))
 
     @cached_property
     def _zip_centres(self) -> DataFrame:
         return zip_centres(self.tables["geolocation"])
-
-
-def _with_pickup(lines: DataFrame) -> DataFrame:
-    return lines.withColumns({"is_seller_late": seller_late(), PICKUP_DAY: day_of(PICKUP)})

@@ -8,31 +8,39 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.operators.skew import SALT, HotKeys, salted
+from latewatch.operators.skew import SALT, HotKeys, salted, spark_splits_hot_keys
 
 # A million ids take about 100 MB as a hash table.
 BROADCAST_KEYS = 1_000_000
 
+# Spark splits a skewed join only if both sides come straight from the join's own shuffle and no later step counts on
+# that partitioning. A plain equality loses this when the dimension is an aggregate on the key, or a grouping by the key
+# follows. A null-safe one shuffles on derived expressions, and so always qualifies.
+_SPLITTABLE_EQUALITY = "<=>"
+
 
 def lookup(
     rows: DataFrame, dimension: DataFrame, *keys: str, how: str = "left", hot: HotKeys | None = None
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key, so that no task gets all rows of a hot key.
 
-    Spark broadcasts the dimension if its size allows. Otherwise adaptive execution spreads an
-    oversized partition over many tasks, but only if both sides come straight from the join's own
-    shuffle and no later step counts on that partitioning. A plain equality loses this whenever
-    the dimension is an aggregate on the key, or a grouping by the key follows. A null-safe
-    equality shuffles on derived expressions, so it always qualifies; with null keys taken out of
-    the dimension it matches the very same rows.
-
-    ``hot`` names the table that the rows come from. Its hot keys are salted where Spark cannot see them.
+    Spark broadcasts the dimension if its size allows, and otherwise splits the hot keys that it
+    sees. For sessions in which it cannot see them, ``hot`` samples the table that the rows come
+    from. Its hot keys are then salted, and without any the join is a plain one, which can share its
+    shuffle with the steps around it.
     """
-    if hot and (parts := hot.parts(*keys)) is not None:
-        return lookup(*salted(rows, dimension, parts), *keys, SALT, how=how).drop(SALT)
+    if hot is None or spark_splits_hot_keys(rows.sparkSession):
+        return _joined(rows, dimension, keys, how, _SPLITTABLE_EQUALITY)
+    if (parts := hot.parts(*keys)) is None:
+        return _joined(rows, dimension, keys, how, "=")
+    return _joined(*salted(rows, dimension, parts), (*keys, SALT), how, "=").drop(SALT)
+
+
+def _joined(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, equality: str) -> DataFrame:
+    """Null keys are taken out of the dimension, so either equality matches the very same rows."""
     aliases = {key: f"_lookup_{key}" for key in keys}
     known = dimension.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).withColumnsRenamed(aliases)
-    matches = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
+    matches = F.expr(" AND ".join(f"{key} {equality} {alias}" for key, alias in aliases.items()))
     return rows.join(known, matches, how).drop(*aliases.values())
 
 

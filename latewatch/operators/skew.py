@@ -32,9 +32,9 @@ class HotKeys:
         self._found: dict[tuple[str, ...], DataFrame | None] = {}
 
     def parts(self, *keys: str) -> DataFrame | None:
-        """The hot values of these columns with their number of ``_parts``, or ``None`` if nothing needs salting."""
+        """The hot values of these columns with their number of ``_parts``, or ``None`` if there are none."""
         if keys not in self._found:
-            self._found[keys] = None if spark_splits_hot_keys(self.table.sparkSession) else self._sample(keys)
+            self._found[keys] = self._sample(keys)
         return self._found[keys]
 
     def _sample(self, keys: Sequence[str]) -> DataFrame | None:

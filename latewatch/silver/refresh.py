@@ -44,6 +44,8 @@ def _refresh(lake: Lake, name: str, batch_id: str) -> None:
     # A batch that was landed anew is applied together with all later ones, so that they still win.
     first, last = max(snapshots, default=new[0].batch_id), max([batch_id, *merged])
     runs = lake.control.successes(name, lambda batch, _: first <= batch <= last)
+    if broken := lake.control.unfinished(name).intersection(run.batch_id for run in runs):
+        raise NotExtracted(f"{name} was being landed anew in batch {min(broken)}; extract that batch again")
     if snapshots:
         snapshot, merged = first, {}
     notes = {"snapshot": snapshot, "merged": merged | {run.batch_id: run.run_id for run in runs}}

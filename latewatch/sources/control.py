@@ -134,6 +134,11 @@ class Control:
         chosen = [entry for _, entry in sorted(last.items()) if wanted(entry.batch_id, entry.run_id)]
         return [Run(**self._read(table, entry)["run"]) for entry in chosen]
 
+    def unfinished(self, table: str) -> set[str]:
+        """The batches whose last attempt has not succeeded, and whose landing may thus be incomplete."""
+        last = {entry.batch_id: entry.status for entry in self._entries(table)}
+        return {batch_id for batch_id, status in last.items() if status in (RUNNING, FAILED)}
+
     def start(self, table: str, batch: Batch, load_type: str | None) -> Run:
         run_id = self._next_position(table)
         run = Run(table, run_id, batch.batch_id, batch.ingestion_date.isoformat(), load_type, RUNNING, _now())

@@ -62,11 +62,19 @@ class Lake:
 
         Nothing here deletes them. A retention job may, while no job is writing or still reading an older state.
         """
-        unused = []
-        for path in sorted(self._folder.matching("*/*/commits")):
-            layer, name, _ = path.split("/")[-3:]
-            unused += self.table(layer, name).superseded_folders(keeping=self._last_release(layer).get(name))
-        return unused
+        return [
+            folder
+            for layer, name in self._table_names()
+            for folder in self.table(layer, name).superseded_folders(keeping=self._last_release(layer).get(name))
+        ]
+
+    def compact(self) -> list[str]:
+        """Rewrite the tables that many appends have left in small files, and return their paths."""
+        tables = (self.table(layer, name) for layer, name in self._table_names())
+        return [table.path for table in tables if table.compact()]
+
+    def _table_names(self) -> list[list[str]]:
+        return [path.split("/")[-3:-1] for path in sorted(self._folder.matching("*/*/commits"))]
 
     def _versions(self, layer: str, names: Iterable[str]) -> dict[str, int]:
         return {name: self.table(layer, name).version() for name in names}

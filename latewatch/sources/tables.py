@@ -14,6 +14,7 @@ from latewatch.session import local_frame
 from latewatch.sources.files import Folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+MAX_APPENDS = 30
 
 Check = Callable[[DataFrame], None]
 
@@ -109,6 +110,18 @@ class Table:
         kept = [folder for folder in before.folders if _partition_value(folder) not in replaced]
         return self._write(rows, before, kept, notes)
 
+    def compact(self, max_appends: int = MAX_APPENDS) -> bool:
+        """Rewrite the table if more than ``max_appends`` folders have piled up in it, and tell whether it was.
+
+        Rows are sorted by their leading column, so that filters on it go on skipping files.
+        """
+        state = self._state()
+        if len(state.folders) - (len(self.partitions()) if state.partition_by else 1) <= max_appends:
+            return False
+        leading = [name for name in (state.partition_by, next(iter(state.columns))) if name]
+        Table(self.spark, self.path, state.partition_by)._write(self._scan(state).orderBy(*leading), state, [], None)
+        return True
+
     def annotate(self, notes: Mapping) -> None:
         """Record notes without changing a row."""
         self._commit(self._state().followed_by(notes))

@@ -122,6 +122,13 @@ def test_an_overlap_reads_behind_the_watermark_without_moving_it_back(lake, sour
         extract_batch(source, lake, SECOND, [ORDERS], {ORDERS: timedelta(days=-5)})
 
 
+def test_a_watermark_in_the_future_is_warned_of(lake, source_of, caplog):
+    extract_batch(source_of(**JANUARY), lake, FIRST, [ORDERS])
+    assert "future" not in caplog.text
+    extract_batch(source_of(shop_orders=[order("mistyped", "2420-04-01")]), lake, SECOND, [ORDERS])
+    assert "future" in caplog.text
+
+
 def test_seeding_again_keeps_what_was_configured(lake):
     lake.control.configure(replace(lake.control.rule(ORDERS), load_type=FULL))
     lake.control.seed(default_rules())

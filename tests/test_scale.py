@@ -10,7 +10,7 @@ from latewatch.dashboard import queries as dashboard
 from latewatch.dashboard.view import Dashboard, Selection
 from latewatch.gold import facts
 from latewatch.gold.orders import order_level
-from latewatch.gold.plain_sql import DELIVERY_RISK
+from latewatch.gold.plain_sql import DELIVERY_PERFORMANCE, DELIVERY_RISK
 from latewatch.ingest import queries as ingest
 from latewatch.operators import joins, skew
 from latewatch.quality import queries as quality
@@ -138,6 +138,13 @@ def test_the_facts_are_the_same_with_every_join_salted(spark, salting, awkward_d
         assert_matches_sql(rows, awkward_dir, DELIVERY_RISK)
 
 
+def test_without_hot_keys_the_orders_are_shuffled_once_for_reviews_and_items(spark, configure, sample_dir, plan_of):
+    configure(NO_BROADCASTS | {"spark.sql.adaptive.skewJoin.enabled": "false"})
+    performance = facts.delivery_performance(ParquetSource(spark, sample_dir))
+    assert len(re.findall(r"Exchange hashpartitioning\([^ ]*order_id", plan_of(performance))) == 3
+    assert_matches_sql(performance, sample_dir, DELIVERY_PERFORMANCE)
+
+
 def test_a_task_that_dies_halfway_and_is_repeated_lands_its_rows_once(spark, sample_dir, lake, configure):
     def die_on_first_attempt(batches):
         for number, batch in enumerate(batches):

@@ -5,13 +5,13 @@ from datetime import timedelta
 
 import pytest
 
-from latewatch.ingest.extract import extract_batch
+from latewatch.ingest.extract import ExtractError, extract_batch
 from latewatch.schemas import PURCHASE
 from latewatch.silver import snapshots
 from latewatch.silver.cleaning import key_reviews, validate_items
 from latewatch.silver.current import CurrentRows
 from latewatch.silver.history import status_stages
-from latewatch.silver.refresh import refresh_silver
+from latewatch.silver.refresh import NotExtracted, refresh_silver
 from latewatch.sources.bronze import Batch
 from latewatch.sources.control import default_rules
 from tests.compare import assert_same_rows
@@ -145,6 +145,36 @@ def test_taking_the_watermark_back_doubles_no_review(lake, source_of, watermark)
     assert_same_rows(silver["order_reviews"], last["order_reviews"])
 
 
+def test_a_night_that_is_run_after_a_later_one_loses_no_row(lake, source_of):
+    lake.control.seed(default_rules())
+    missed, last = Batch.named("20240401T120000"), source_on(source_of, 2)
+    sources = [source_on(source_of, 0), source_on(source_of, 1), last, last]
+    for batch, source in zip((*NIGHTS[:2], missed, NIGHTS[2]), sources, strict=True):
+        extract_batch(source, lake, batch, REFRESHED, side_by_side=True)
+        silver = refresh_silver(lake, batch.batch_id, REFRESHED)
+    for table in REFRESHED:
+        assert_same_rows(silver[table], last[table])
+
+
+def test_a_landing_that_was_half_replaced_is_not_read_until_a_retry_has_restored_it(lake, source_of, monkeypatch):
+    land, batch, source = lake.bronze.land, NIGHTS[0], source_on(source_of, 1)
+
+    def land_nothing(table, batch, rows):
+        land(table, batch, rows.limit(0))
+        raise RuntimeError("made to fail")
+
+    lake.control.seed(default_rules())
+    extract_batch(source, lake, batch, ["shop_orders"])
+    with monkeypatch.context() as patch, pytest.raises(ExtractError):
+        patch.setattr(lake.bronze, "land", land_nothing)
+        extract_batch(source, lake, batch, ["shop_orders"], land_again=True)
+    with pytest.raises(NotExtracted):
+        refresh_silver(lake, batch.batch_id, ["shop_orders"])
+
+    extract_batch(source, lake, batch, ["shop_orders"])
+    assert_same_rows(refresh_silver(lake, batch.batch_id, ["shop_orders"])["shop_orders"], source["shop_orders"])
+
+
 def test_silver_reads_no_landing_without_a_successful_run(lake, source_of):
     lake.control.seed(default_rules())
     lake.bronze.land("shop_orders", NIGHTS[1], source_of(shop_orders=[order("half landed")])["shop_orders"])

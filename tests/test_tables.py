@@ -72,6 +72,18 @@ def test_partitions_are_replaced_by_value(spark, lake, frame):
     assert_same_rows(expired.select("key"), [("b",), ("c",)])
 
 
+@pytest.mark.parametrize("partition_by", [None, "month"])
+def test_compaction_keeps_rows_notes_and_partitioning(lake, frame, partition_by):
+    table = lake.table("streams", "t", partition_by)
+    for number in range(3):
+        before = table.append(frame(("a", "01", number), ("b", None, number)), {"arrival": number})
+    assert lake.compact() == []
+    assert [lake.table("streams", "t").compact(max_appends=1) for _ in range(2)] == [True, False]
+    assert_same_rows(table.read(), before)
+    assert (len(table.folders()), table.notes()) == (2 if partition_by else 1, {"arrival": 2})
+    assert table.append(frame(("c", "01", 3))).count() == 7
+
+
 def test_an_empty_partitioned_table_keeps_its_schema(lake, frame):
     stored = lake.table("silver", "t", "month").replace(frame())
     assert stored.dtypes == frame().dtypes and stored.isEmpty()
