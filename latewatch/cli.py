@@ -23,6 +23,7 @@ from latewatch.plans.nightly import monthly_totals, run_nightly
 from latewatch.plans.reports import REPORTS, publish_report
 from latewatch.plans.scoring import score_open_orders, train_models
 from latewatch.plans.streams import STREAMS, NotAStream, Streams
+from latewatch.plans.upkeep import audit_lake, clean_silver, refresh_item_lateness
 from latewatch.quality.profile import publish_profile
 from latewatch.quality.rules import quality_report
 from latewatch.schemas import SOURCE_TABLES, Tables
@@ -81,6 +82,14 @@ class Commands:
         """Rebuild both gold facts from silver, for all years."""
         publish_facts(LakeTables(self.lake), self.lake, self.config.policy)
 
+    def clean(self) -> None:
+        """Store clean items and keyed reviews in silver, and the other rows in a quarantine."""
+        self._show(clean_silver(self.lake).orderBy(F.desc("quarantined_rows")))
+
+    def lateness(self, batch: Batch) -> None:
+        """Apply one batch to the gold table of item lateness, rewriting only the months that it touches."""
+        log.info("rewrote %d months", len(refresh_item_lateness(self.lake, batch.batch_id)))
+
     def dashboard(self, **choices: int | str | None) -> None:
         """Store every dashboard panel and key point, from the gold facts."""
         chosen = {name: value for name, value in choices.items() if value is not None}
@@ -106,6 +115,12 @@ class Commands:
         if differing := compared.where("NOT is_equal").count():
             raise FaultsFound(f"{differing} silver tables differ from the source")
 
+    def audit(self) -> None:
+        """Store the orders that the lake has out of date, has missed or still holds after their deletion."""
+        parts = audit_lake(self._source_tables(), self.lake)
+        self._show(parts["blind_spots"])
+        self._show(parts["stale_orders"].groupBy("finding").count())
+
     def status(self) -> None:
         """Show the control table and the latest runs of the extract."""
         self._show(self.lake.control.state())
@@ -204,11 +219,13 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.backfill)
     command(Commands.silver).add_argument("batch", **batch)
     command(Commands.gold)
+    command(Commands.clean)
+    command(Commands.lateness).add_argument("batch", **batch)
     dashboard = command(Commands.dashboard)
     dashboard.add_argument("--year", type=_year, help="a year or 'all' (default: the latest)")
     dashboard.add_argument("--watchlist-limit", type=_whole_number, metavar="ITEMS")
     dashboard.add_argument("--min-seller-items", type=_whole_number, metavar="ITEMS")
-    for method in (Commands.quality, Commands.profile, Commands.verify, Commands.status):
+    for method in (Commands.quality, Commands.profile, Commands.verify, Commands.audit, Commands.status):
         command(method)
     configure = command(Commands.configure)
     configure.add_argument("table", choices=SOURCE_TABLES, metavar="TABLE")

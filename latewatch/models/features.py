@@ -41,29 +41,35 @@ USUAL_MISS_RATE = 0.1
 USUAL_TRANSIT_SHARE = 0.35
 USUAL_PROMISED_DAYS = 12.0
 PRIOR_SHIPMENTS = 4
+_WITHOUT_RECORD = {
+    "seller_pace": log1p(USUAL_PROCESSING_DAYS),
+    "seller_recent_pace": log1p(USUAL_PROCESSING_DAYS),
+    "seller_miss_rate": USUAL_MISS_RATE,
+    "state_pace": log(USUAL_TRANSIT_SHARE),
+    "state_recent_pace": log(USUAL_TRANSIT_SHARE),
+}
 
 # Longer durations count as this long, so that one lost parcel cannot spoil a record.
 LONGEST_DAYS = 60
 
 
 def order_features(tables: Tables) -> DataFrame:
-    """One stored row per dated order with items: its purchase day, ``OUTCOMES`` and ``FEATURES``.
+    """One stored row per order with items: its purchase day, ``OUTCOMES`` and ``FEATURES``.
 
     No feature is ever null. Records hold only what had happened before the purchase day, and never
-    the order itself, even if its times are out of order. An order's own shipping limit is left out,
-    as it is counted from the approval.
+    the order itself, even if its times are out of order; an undated order gets the usual values.
+    An order's own shipping limit is left out, as it is counted from the approval.
     """
     shipments = materialize(_shipments(tables), "shipments")
     # Stored, the states' records are known to be small, which spares the shipments a shuffle.
     states = materialize(_state_records(shipments), "state-records")
     known = lookup(shipments, _seller_records(shipments), "seller_id", DAY, hot=HotKeys(shipments))
-    known = lookup(known, states, "customer_state", DAY)
-    usual_pace = F.lit(log(USUAL_TRANSIT_SHARE))
+    known = lookup(known, states, "customer_state", DAY).fillna(_WITHOUT_RECORD)
     orders = known.groupBy("order_id").agg(
         *(F.max(name).alias(name) for name in (DAY, *OUTCOMES, "promised_days", "distance_km")),
         *(F.sum(name).alias(name) for name in ("items", "weight_kg", "volume_litres")),
         *(F.avg(name).alias(name) for name in ("seller_pace", "seller_recent_pace", "seller_miss_rate")),
-        *(F.coalesce(F.max(name), usual_pace).alias(name) for name in FEATURE_GROUPS["destination"]),
+        *(F.max(name).alias(name) for name in FEATURE_GROUPS["destination"]),
         F.max("seller_pace").alias("slowest_seller_pace"),
     )
     derived = {
@@ -73,7 +79,7 @@ def order_features(tables: Tables) -> DataFrame:
         "log_items": F.log(clip("items", 1, 100)),
         "log_weight": F.log1p(clip("weight_kg", 0, 100)),
         "log_volume": F.log1p(clip("volume_litres", 0, 1000)),
-        "is_peak_season": F.weekofyear(DAY).between(*PEAK_WEEKS).cast("double"),
+        "is_peak_season": F.zeroifnull(F.weekofyear(DAY).between(*PEAK_WEEKS).cast("double")),
         "log_promised_days": F.log(_promised_days()),
         "lacks_promise": F.col("promised_days").isNull().cast("double"),
     }
@@ -81,7 +87,7 @@ def order_features(tables: Tables) -> DataFrame:
 
 
 def _shipments(tables: Tables) -> DataFrame:
-    """What each seller sends for each dated order. Items collapse to these before they meet their order."""
+    """What each seller sends for each order. Items collapse to these before they meet their order."""
     sizes = tables["products"].selectExpr(
         "product_id",
         "greatest(product_weight_g, 0) / 1000 AS weight_kg",
@@ -97,7 +103,7 @@ def _shipments(tables: Tables) -> DataFrame:
             F.min("shipping_limit_date").alias("shipping_limit_date"),
         )
     )
-    routed = Marketplace(tables).routed(parcels).where(F.col(DAY).isNotNull())
+    routed = Marketplace(tables).routed(parcels)
     return routed.select(
         *("order_id", "seller_id", "customer_state", DAY, PICKUP_DAY),
         *("items", "weight_kg", "volume_litres", "distance_km", "is_delivery_late", "is_seller_late"),
@@ -112,7 +118,7 @@ def _seller_records(shipments: DataFrame) -> DataFrame:
     """A seller's pace is the mean logarithm of the days from approval to pickup."""
     pace = _if_known("seller_processing_days", F.log1p(clip("seller_processing_days", 0, LONGEST_DAYS)))
     totals = _totals(shipments, "seller_id", PICKUP_DAY, pace=pace, missed=F.col("is_seller_late"))
-    lasting = _shrunk("pace", log1p(USUAL_PROCESSING_DAYS))
+    lasting = _shrunk("pace", _WITHOUT_RECORD["seller_pace"])
     return totals.select(
         "seller_id",
         DAY,
@@ -126,7 +132,7 @@ def _state_records(shipments: DataFrame) -> DataFrame:
     """A state's pace is the mean logarithm of the share of the promised time that carriers took."""
     share = clip("carrier_transit_days", 0.25, LONGEST_DAYS) / _promised_days()
     totals = _totals(shipments, "customer_state", "delivered_on", pace=_if_known("carrier_transit_days", F.log(share)))
-    lasting = _shrunk("pace", log(USUAL_TRANSIT_SHARE))
+    lasting = _shrunk("pace", _WITHOUT_RECORD["state_pace"])
     recent = _shrunk("recent_pace", lasting)
     return totals.select("customer_state", DAY, lasting.alias("state_pace"), recent.alias("state_recent_pace"))
 

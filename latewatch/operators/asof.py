@@ -36,11 +36,11 @@ def totals_before_day(
         .agg(F.bool_or("_asked").alias("_asked"), *outcomes)
     )
 
-    spans = {"": "UNBOUNDED"} | ({"recent_": recent_days} if recent_days else {})
+    frames = {"": "ROWS BETWEEN UNBOUNDED"} | ({"recent_": f"RANGE BETWEEN {recent_days}"} if recent_days else {})
     totals = (
-        f"coalesce(sum({name}) OVER (PARTITION BY {key} ORDER BY day"
-        f" RANGE BETWEEN {span} PRECEDING AND 1 PRECEDING), 0) AS {prefix}{name}"
-        for prefix, span in spans.items()
+        f"coalesce(sum({name}) OVER (PARTITION BY {key} ORDER BY day {frame} PRECEDING AND 1 PRECEDING), 0)"
+        f" AS {prefix}{name}"
+        for prefix, frame in frames.items()
         for name in measures
     )
     return daily.selectExpr(key, "day", "_asked", *totals).where("_asked").drop("_asked")

@@ -40,8 +40,6 @@ REPORTS = {
         quality.state_corrections,
         quality.approx_column_cardinality,
         quality.approx_heavy_keys,
-        silver.quarantine_items,
-        silver.silver_reviews_dedup,
         silver.order_status_history,
         silver.seller_address_history,
         silver.seller_snapshot_changes,

@@ -11,7 +11,9 @@ from latewatch.operators.skew import HotKeys
 from latewatch.quality.rules import INVALID_FREIGHT, INVALID_PRICE
 from latewatch.schemas import KEYS, Tables
 from latewatch.session import run_concurrently
-from latewatch.sources.tables import Table
+from latewatch.sources.lake import Lake
+
+QUARANTINE = "quarantine"
 
 REVIEW_KEY = ("review_id", "order_id")
 
@@ -32,15 +34,16 @@ ITEM_REFERENCES = (
 )
 
 
-def key_reviews(reviews: DataFrame, silver: Table, quarantine: Table) -> DataFrame:
+def key_reviews(reviews: DataFrame, lake: Lake) -> DataFrame:
     """Store the last answer of each review with its number of ``copies``, and return them.
 
     Rows without both ids cannot be keyed and go to the quarantine.
     """
     has_ids = F.col("review_id").isNotNull() & F.col("order_id").isNotNull()
     kept = newest_per_key(reviews.where(has_ids), REVIEW_KEY, REVIEW_PRECEDENCE, copies=F.count("*"))
-    outputs = [(silver, kept), (quarantine, reviews.where(~has_ids))]
-    return run_concurrently(silver.spark, lambda output: output[0].replace(output[1]), outputs)[0]
+    without_ids = reviews.where(~has_ids)
+    outputs = {lake.table("silver", "keyed_reviews"): kept, lake.table(QUARANTINE, "order_reviews"): without_ids}
+    return run_concurrently(lake.spark, lambda table: table.replace(outputs[table]), outputs)[0]
 
 
 def with_item_faults(tables: Tables) -> DataFrame:
@@ -56,17 +59,18 @@ def with_item_faults(tables: Tables) -> DataFrame:
     return checked.select(*items.columns, reasons.alias("reasons"))
 
 
-def validate_items(tables: Tables, silver: Table, quarantine: Table) -> DataFrame:
+def validate_items(tables: Tables, lake: Lake) -> DataFrame:
     """Store clean items in silver and the others in the quarantine, and return the quarantine.
 
     The joins run once, for the quarantine; clean items are whatever it does not hold. Silver is
     published only if the two add up to the input.
     """
     items = tables["order_items"]
+    silver, quarantine = lake.table("silver", "clean_items"), lake.table(QUARANTINE, "order_items")
     held = quarantine.replace(with_item_faults(tables).where(F.col("reasons") != ""))
 
     def adds_up(clean: DataFrame) -> None:
-        expected, *found = run_concurrently(silver.spark, lambda rows: rows.count(), (items, clean, held))
+        expected, *found = run_concurrently(lake.spark, lambda rows: rows.count(), (items, clean, held))
         if sum(found) != expected:
             raise RuntimeError(f"{found[0]} clean and {found[1]} quarantined items do not add up to {expected}")
 

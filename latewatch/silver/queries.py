@@ -38,16 +38,12 @@ def silver_sellers_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_reviews_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give reviews a key by keeping the last answer of each, and set aside rows without ids."""
-    lake = Lake.scratch(spark)
-    reviews = open_tables(spark, data_dir)["order_reviews"]
-    return key_reviews(reviews, lake.table("silver", "keyed_reviews"), lake.table("quarantine", "order_reviews"))
+    return key_reviews(open_tables(spark, data_dir)["order_reviews"], Lake.scratch(spark))
 
 
 def quarantine_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate order items on their way to silver, and return those held back with their reasons."""
-    lake = Lake.scratch(spark)
-    tables = open_tables(spark, data_dir)
-    return validate_items(tables, lake.table("silver", "clean_items"), lake.table("quarantine", "order_items"))
+    return validate_items(open_tables(spark, data_dir), Lake.scratch(spark))
 
 
 def seller_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from latewatch.operators.joins import matching
 from latewatch.sources.tables import Table
@@ -19,24 +20,21 @@ class Appended(NamedTuple):
     rows_added: int
 
 
-def append_batch(table: Table, batch: DataFrame, key: Sequence[str]) -> Appended:
+def append_batch(table: Table, batch: DataFrame, schema: StructType, key: Sequence[str]) -> Appended:
     """Append a batch whole, or not at all if it would break the table's key.
 
     An empty batch is skipped. A batch is refused if it holds a null key, a key twice or a key
-    that is already stored. Other columns or types than the table's are an error. The batch is
-    read more than once, so it must not change meanwhile.
+    that is already stored. Other columns or types than the table's ``schema`` are an error. The
+    batch is read more than once, so it must not change meanwhile.
     """
-    stored = table.read() if table.exists() else None
-    if stored is not None:
-        if dict(batch.dtypes) != dict(stored.dtypes):
-            raise ValueError(f"batch has columns {batch.dtypes}, but the table has {stored.dtypes}")
-        batch = batch.select(*stored.columns)
+    if dict(batch.dtypes) != {column.name: column.dataType.simpleString() for column in schema}:
+        raise ValueError(f"batch has columns {batch.schema.simpleString()}, but the table has {schema.simpleString()}")
 
     has_key = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in key))
     rows, keys = batch.groupBy(*key).count().agg(F.sum("count"), F.count_if(has_key)).first()
     if not rows:
         return Appended("skipped", 0)
-    if keys != rows or (stored is not None and not matching(stored, batch, *key).isEmpty()):
+    if keys != rows or (table.exists() and not matching(table.read(), batch, *key).isEmpty()):
         return Appended("refused", 0)
-    table.append(batch)
+    table.append(batch.select(*schema.names))
     return Appended("appended", rows)

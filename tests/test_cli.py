@@ -15,9 +15,10 @@ from latewatch.plans.reports import REPORTS
 from latewatch.plans.streams import STREAMS
 from latewatch.reports.plain_sql import SELLER_SCORECARD
 from latewatch.schemas import SOURCE_TABLES
+from latewatch.silver.plain_sql import QUARANTINED_ITEMS
 from latewatch.sources.lake import Lake
-from tests.compare import assert_matches_sql
-from tests.rows import order, seller
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.rows import item, order, seller
 
 BATCH = "20241101T020000"
 
@@ -59,6 +60,23 @@ def test_only_enabled_tables_are_extracted_and_verified(spark, source_of, tmp_pa
     assert moved.run("verify") == FOUND_FAULTS
 
 
+def test_the_audit_and_the_lateness_table_follow_a_changing_source(spark, source_of, tmp_path):
+    def after_night(batch, *orders):
+        source = source_of(shop_orders=orders, order_items=[item(row["order_id"]) for row in orders])
+        site = Installation(spark, tmp_path, source.path, "[extract]\ntables = ['shop_orders', 'order_items']")
+        assert [site.run(command, batch) for command in ("extract", "silver", "lateness")] == [SUCCEEDED] * 3
+        return site
+
+    after_night(BATCH, order("a", "2024-10-01", status="shipped"))
+    site = after_night("20241102T020000", order("a", "2024-10-01"), order("b", "2024-11-01"))
+    assert site.lake.table("gold", "item_lateness").partitions() == {"2024-10", "2024-11"}
+
+    assert site.run("audit") == SUCCEEDED
+    audit = site.lake.published("audit")
+    assert_same_rows(audit["stale_orders"].select("order_id", "finding"), [("a", "stale")])
+    assert_same_rows(audit["order_months"], [("2024-10", 1, 1, False), ("2024-11", 1, 1, True)])
+
+
 def test_a_watermark_can_be_set_by_hand(spark, source_of, tmp_path):
     source = source_of(shop_orders=[order("a", "2024-01-01"), order("b", "2024-01-02")])
     site = Installation(spark, tmp_path, source.path)
@@ -99,6 +117,11 @@ def test_the_folder_of_a_replaced_report_is_listed_as_unused(site, capsys):
     assert replaced in capsys.readouterr().out.splitlines()
 
 
+def test_cleaning_fills_the_lakes_quarantine(site, sample_dir):
+    assert [site.run("clean"), site.run("compact")] == [SUCCEEDED] * 2
+    assert_matches_sql(site.lake.table("quarantine", "order_items").read(), sample_dir, QUARANTINED_ITEMS)
+
+
 def test_sql_sees_silver_and_gold(site, capsys):
     text = """SELECT concat('year ', max(order_purchase_year)) FROM fact_delivery_risk JOIN shop_orders USING (order_id)
         WHERE order_purchase_timestamp < :before"""

@@ -206,7 +206,7 @@ def test_predicted_days_beat_the_training_median(spark, request, tables):
 def test_causes_add_up_to_the_prediction_of_each_open_order(spark, data_dir):
     explained = queries.open_order_delay_causes(spark, data_dir)
     still_open = f"""SELECT order_id FROM ({ORDERS_WITH_ITEMS}) JOIN shop_orders USING (order_id)
-        WHERE order_status NOT IN ('delivered', 'canceled') AND {DELIVERY} IS NULL AND {PURCHASE} IS NOT NULL"""
+        WHERE order_status NOT IN ('delivered', 'canceled') AND {DELIVERY} IS NULL"""
     assert_matches_sql(explained.select("order_id"), data_dir, still_open)
 
     orders = explained.toPandas()

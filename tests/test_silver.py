@@ -245,8 +245,8 @@ def test_every_review_is_counted_in_silver_or_quarantined(lake, source_of):
         review(None, "o"),
         review("r", None),
     ]
-    quarantine = lake.table("quarantine", "reviews")
-    kept = key_reviews(source_of(order_reviews=rows)["order_reviews"], lake.table("silver", "reviews"), quarantine)
+    quarantine = lake.table("quarantine", "order_reviews")
+    kept = key_reviews(source_of(order_reviews=rows)["order_reviews"], lake)
     assert_same_rows(kept.select("order_id", "review_score", "copies"), [("o", 2, 4), ("other", 9, 1)])
     assert_same_rows(quarantine.read().select("review_id", "order_id"), [(None, "o"), ("r", None)])
 
@@ -258,9 +258,9 @@ def test_every_item_is_clean_or_quarantined_with_all_its_reasons(lake, source_of
         item("O", 1, seller="x", product="x", freight="-0.01"),
     ]
     tables = source_of(order_items=items, shop_orders=[order("o")], products=[product("p")], sellers=[seller("s")])
-    silver, quarantine = lake.table("silver", "items"), lake.table("quarantine", "items")
+    silver = lake.table("silver", "clean_items")
     for _ in range(2):
-        held = validate_items(tables, silver, quarantine)
+        held = validate_items(tables, lake)
     reasons = [("invalid_price",), ("invalid_freight,order_missing,product_missing,seller_missing",)]
     assert_same_rows(held.select("reasons"), reasons)
     assert_same_rows(silver.read().select("order_id", "order_item_id"), [("o", 1)])

@@ -1,6 +1,7 @@
 """Stored tables change all at once or not at all."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -20,6 +21,11 @@ def frame(spark):
     return lambda *rows: local_frame(spark, rows, SCHEMA)
 
 
+@pytest.fixture
+def append(frame):
+    return lambda table, batch: append_batch(table, batch, frame().schema, ["key"])
+
+
 def failing(rows):
     """The same columns, but any task that computes a row fails."""
     return rows.repartition(2).where(F.assert_true(F.spark_partition_id() < 0, "made to fail").isNull())
@@ -130,23 +136,23 @@ def test_merge_rewrites_only_the_partitions_that_change(lake, frame):
     ],
     ids=["empty", "stored key", "key twice", "null key"],
 )
-def test_a_batch_that_is_not_appended_writes_nothing(lake, frame, rows, outcome):
+def test_a_batch_that_is_not_appended_writes_nothing(lake, frame, append, rows, outcome):
     table = lake.table("source", "t")
-    assert append_batch(table, frame(("a", "01", 1)), ["key"]) == ("appended", 1)
+    assert append(table, frame(("a", "01", 1))) == ("appended", 1)
     files = set(Path(table.path).rglob("*"))
-    assert append_batch(table, frame(*rows), ["key"]) == (outcome, 0)
+    assert append(table, frame(*rows)) == (outcome, 0)
     assert set(Path(table.path).rglob("*")) == files
 
 
-def test_append_goes_by_column_name_and_keeps_stored_files(lake, frame):
+def test_append_goes_by_column_name_and_keeps_stored_files(lake, frame, append):
     table = lake.table("source", "t")
-    append_batch(table, frame(("a", "01", 1)), ["key"])
+    append(table, frame(("a", "01", 1)))
     first = table.folders()
-    assert append_batch(table, frame(("b", "02", 2)).select("version", "month", "key"), ["key"]) == ("appended", 1)
+    assert append(table, frame(("b", "02", 2)).select("version", "month", "key")) == ("appended", 1)
     assert_same_rows(table.read(), [("a", "01", 1), ("b", "02", 2)])
     assert table.folders()[:1] == first
     with pytest.raises(ValueError, match="columns"):
-        append_batch(table, frame(("c", "03", 3)).withColumn("version", F.lit("3")), ["key"])
+        append(table, frame(("c", "03", 3)).withColumn("version", F.lit("3")))
 
 
 def test_a_record_is_never_replaced(spark, tmp_path):
@@ -162,3 +168,9 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark, frame):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert scratch_path(spark, "a") != scratch_path(spark, "a")
     assert all(shared in path for path in materialize(frame(("a", "01", 1)), "rows").inputFiles())
+
+
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(cluster, "rows")
