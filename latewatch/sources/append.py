@@ -34,7 +34,7 @@ def append_batch(table: Table, batch: DataFrame, schema: StructType, key: Sequen
     rows, keys = batch.groupBy(*key).count().agg(F.sum("count"), F.count_if(has_key)).first()
     if not rows:
         return Appended("skipped", 0)
-    if keys != rows or (table.exists() and not matching(table.read(), batch, *key).isEmpty()):
+    if keys != rows or (table.exists() and matching(table.read(), batch, *key).count() > 0):
         return Appended("refused", 0)
     table.append(batch.select(*schema.names))
     return Appended("appended", rows)
