@@ -5,17 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from latewatch.llm.domains import DomainClassifier
 from latewatch.llm.exact_duplicates import ExactDuplicates
+from latewatch.llm.identifiers import KINDS
 from latewatch.llm.language import LanguageProfiles
 from latewatch.llm.main_text import main_text
+from latewatch.llm.mixing import Mix, Mixture
+from latewatch.llm.near_duplicates import NearDuplicates
 from latewatch.llm.packing import cut_into_pieces, pack_pieces
+from latewatch.llm.personal_data import PersonalDataFinder
+from latewatch.llm.selection import labelled_examples
 from latewatch.llm.token_files import read_token_files, write_token_files
 from latewatch.llm.tokenizing import Vocabulary
+from latewatch.llm.toxicity import ToxicityModel
 from latewatch.session import scratch_path
 
 # Of texts that differ only in the case of A to Z, the one that came last stays.
 LATEST_COPY = ExactDuplicates(keep="largest", fold_ascii_case=True)
 
+# The shares of the training tokens: good prose by its language, and a little of what is labelled as low quality.
+LOW_QUALITY = "low_quality"
+DOMAIN_WEIGHTS = {"en": 0.50, "de": 0.17, "fr": 0.17, "es": 0.11, LOW_QUALITY: 0.05}
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -28,6 +39,29 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near duplicates."""
+    return NearDuplicates().classes(read_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a digest of what the fixed rules find, and all spans as ``kind:start:end``."""
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("by_rule", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = PersonalDataFinder().find(read_table(spark, data_dir, "documents")).spans
+    return found.withColumn("by_rule", F.filter("spans", lambda span: span.by_rule)).select(
+        "doc_id",
+        *map(counted, KINDS),
+        F.sha2(listed("by_rule"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
     return packing_layout(read_table(spark, data_dir, "documents"))
@@ -48,6 +82,28 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", "held_out", F.col("nearest.lang").alias("lang_pred"), "nearest.score")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model that has not seen the labels of the fifth marked ``held_out``."""
+    docs, labels = (read_table(spark, data_dir, table) for table in ("documents", "labels"))
+    held_out = _in_fold(0, of=5)
+    model = ToxicityModel.fit(labelled_examples(docs, labels.where(~held_out), "toxic"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", F.expr("int(score >= 0.5)"))
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to use each document, at most four times, so that the corpus keeps its size but meets the weights."""
+    docs, labels = (read_table(spark, data_dir, table) for table in ("documents", "labels"))
+    return domain_mix(docs, labels, max_rate=4).rates
+
+
+def domain_mix(docs: DataFrame, labels: DataFrame, max_rate: float) -> Mix:
+    """Fit a mix to ``DOMAIN_WEIGHTS``, learning the domains from the documents that have a quality label."""
+    domain = F.when(F.col("quality") == 0, LOW_QUALITY).otherwise(F.col("lang"))
+    examples = labelled_examples(docs, labels, "quality").select("text", domain.alias("domain"))
+    return Mixture(DOMAIN_WEIGHTS, max_rate).fit(docs, DomainClassifier.fit(examples, DOMAIN_WEIGHTS))
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy that stays in its place."""
     groups = LATEST_COPY.groups(read_table(spark, data_dir, "documents"))
