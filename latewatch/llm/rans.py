@@ -57,7 +57,7 @@ class FrequencyTable:
 def encode_block(ids: np.ndarray, table: FrequencyTable, lanes: int = LANES, rows: int = CHECKPOINT_ROWS) -> bytes:
     """Code ids so that they can be decoded with nothing but the table. Short blocks get fewer lanes."""
     ids = np.ascontiguousarray(ids, "<u4")
-    lanes = max(1, min(lanes, len(ids) // rows))
+    lanes = max(1, min(lanes, -(-len(ids) // rows)))
     frequencies, first_slots = table.frequencies[ids], table.first_slots[ids]
     if not frequencies.all():
         raise ValueError("the frequency table has no slot for one of the ids")
