@@ -29,7 +29,8 @@ from latewatch.session import materialize
 
 _CONTEXT_WORDS = (1, 2, 3)
 _CONTEXT_CHARS = 80
-# A string that nothing is known about yet speaks this much against its pattern. It may well be what is being sought.
+# A string that a rule could have recognised, but did not, speaks this much against its pattern. Of a kind that has no
+# rule, only the seeds can be known, so other strings say nothing.
 _UNKNOWN_WEIGHT = 0.25
 
 _MENTIONS = pa.list_(
@@ -96,7 +97,8 @@ class PersonalDataFinder:
         edges = sides.select("value", F.inline(F.array_compact(F.array(*contexts))))
         edges = materialize(edges.groupBy("pattern", "gram", "side", "value").count(), "pattern-edges")
 
-        patterns = edges.groupBy("pattern", "gram", "side").agg(F.expr("count(*) AS values"), F.expr("sum(count) AS uses"))
+        totals = F.count("*").alias("values"), F.sum("count").alias("uses")
+        patterns = edges.groupBy("pattern", "gram", "side").agg(*totals)
         supported = F.collect_list(F.when(F.col("values") >= self.min_support, F.col("pattern"))).alias("patterns")
         contexts = patterns.groupBy("gram", "side").agg(supported, F.sum("uses").alias("uses"))
         contexts = materialize(contexts.where("size(patterns) > 0"), "pattern-contexts")
@@ -124,9 +126,10 @@ class PersonalDataFinder:
     def _patterns(self, graph: DataFrame, known: DataFrame, hot: HotKeys) -> DataFrame:
         by_kind = lookup(graph, known, "value", hot=hot).groupBy("pattern", "selectivity", "kind")
         by_kind = by_kind.agg(F.expr("count(*) AS values"), F.expr("sum(confidence) AS evidence"))
-        doubt = _UNKNOWN_WEIGHT * (F.sum("values") - F.sum("evidence")) + 1
+        kind = F.expr("max_by(kind, struct(evidence, kind))")
+        doubt = F.when(kind.isin(*KINDS), _UNKNOWN_WEIGHT * (F.sum("values") - F.sum("evidence"))).otherwise(0) + 1
         scored = by_kind.groupBy("pattern").agg(
-            F.expr("max_by(kind, struct(evidence, kind)) AS kind"),
+            kind.alias("kind"),
             F.round(F.max("selectivity") * F.sum("evidence") / (F.sum("evidence") + doubt), 9).alias("confidence"),
             F.expr("sum(values) FILTER (WHERE evidence > 0) AS support"),
         )
