@@ -45,13 +45,15 @@ class ExactDuplicates:
         digests = self._digests(docs)
         suspects = self._suspects(digests)
         alone = suspects.ruled_out(digests).withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1)})
-        compared = self._compared(suspects.possible(docs.select("doc_id", "text"))).select(*alone.columns).distinct()
-        return compared.unionByName(alone).select("doc_id", "keep_id", "group_size", _stays().alias("kept"), "sha256")
+        compared = self._compared(suspects.possible(docs.select("doc_id", "text")), digests)
+        grouped = compared.select(*alone.columns).distinct().unionByName(alone)
+        return grouped.select("doc_id", "keep_id", "group_size", _stays().alias("kept"), "sha256")
 
     def drop(self, docs: DataFrame) -> DataFrame:
         """One row of each group, with all its columns. Rows without a copy are not shuffled."""
-        suspects = self._suspects(self._digests(docs))
-        staying = self._compared(suspects.possible(docs)).where(_stays()).dropDuplicates(["hash", "content"])
+        digests = self._digests(docs)
+        suspects = self._suspects(digests)
+        staying = self._compared(suspects.possible(docs), digests).where(_stays()).dropDuplicates(["hash", "content"])
         return suspects.ruled_out(docs).unionByName(staying.select("row.*"))
 
     def _content(self) -> Column:
@@ -67,22 +69,23 @@ class ExactDuplicates:
         return F.substring("sha256", 1, self.hash_bytes)
 
     def _digests(self, docs: DataFrame) -> DataFrame:
-        return materialize(docs.select("doc_id", _sha256(self._content())), "content-hashes")
+        digests = materialize(docs.select("doc_id", _sha256(self._content())), "content-hashes")
+        return digests.withColumn("hash", self._hash())
 
     def _suspects(self, digests: DataFrame) -> KeyFilter:
         """The ids of documents that share their hash. A stranger that passes too ends in a group of its own."""
-        hashes = digests.select("doc_id", self._hash().alias("hash"))
-        shared = hashes.groupBy("hash").count().where("count > 1").select("hash")
-        sharing = lookup(hashes, shared, "hash", how="left_semi", hot=HotKeys(hashes))
+        shared = digests.groupBy("hash").count().where("count > 1").select("hash")
+        sharing = lookup(digests, shared, "hash", how="left_semi", hot=HotKeys(digests))
         return KeyFilter(materialize(sharing.select("doc_id"), "suspected-copies"))
 
-    def _compared(self, docs: DataFrame) -> DataFrame:
+    def _compared(self, docs: DataFrame, digests: DataFrame) -> DataFrame:
         """Split the groups of a hash by their bytes, and give each row the ``keep_id`` and size of its group."""
         rows = docs.select("doc_id", self._content().alias("content"), whole_row(docs).alias("row"))
         rows = rows.select("*", _sha256(F.col("content"))).withColumn("hash", self._hash())
         keep_id = F.min("doc_id") if self.keep == "smallest" else F.max("doc_id")
         groups = rows.groupBy("hash", "content").agg(keep_id.alias("keep_id"), F.count("*").alias("group_size"))
-        return lookup(rows, groups, "hash", "content")
+        groups = groups.withColumnRenamed("content", "group_content")
+        return lookup(rows, groups, "hash", how="inner", hot=HotKeys(digests)).where("content = group_content")
 
 
 def _sha256(content: Column) -> Column:
