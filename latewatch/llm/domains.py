@@ -52,16 +52,16 @@ class DomainClassifier:
         one document. Words are summed in the task that reads them, so one narrow row per document is shuffled.
         """
         words = _words(docs, "doc_id").join(F.broadcast(self.weights), "bucket", "left")
-        # Decimals would be slow, but whole numbers also add up alike in any order.
+        # Counted in millionths, likelihoods add up alike in any order.
         whole = [(F.col("likelihood")[place] * 1e6).cast("long") for place in range(len(self.domains))]
         evidence = F.least(F.lit(1.0), F.try_divide(F.lit(EVIDENCE_WORDS), F.count("bucket"))) / 1e6
         logits = [prior + evidence * F.zeroifnull(F.sum(term)) for prior, term in zip(self.log_priors, whole)]
-        logits = F.array(*logits).cast("array<double>").alias("logits")
         return (
             words.groupBy("doc_id")
-            .agg(F.count("bucket").alias("tokens"), logits)
-            .selectExpr("doc_id", "tokens", "transform(logits, x -> exp(x - array_max(logits))) AS odds")
-            .selectExpr("doc_id", "tokens", "transform(odds, x -> x / aggregate(odds, 0D, (s, y) -> s + y)) AS posterior")
+            .agg(F.count("bucket").alias("tokens"), F.array(*logits).cast("array<double>").alias("logits"))
+            .withColumn("odds", F.expr("transform(logits, x -> exp(x - array_max(logits)))"))
+            .withColumn("posterior", F.expr("transform(odds, x -> x / aggregate(odds, 0D, (sum, y) -> sum + y))"))
+            .select("doc_id", "tokens", "posterior")
         )
 
 

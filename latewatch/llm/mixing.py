@@ -94,7 +94,7 @@ class Mixture:
         return shares * min(available.sum(), reachable)
 
     def _descend(self, members: DataFrame, overlaps: np.ndarray, targets: np.ndarray) -> tuple[Column, np.ndarray]:
-        """Errors are weighted by the inverse of the overlaps. A step of 1 is then safe, and only clipping takes time."""
+        """Errors are weighted by the inverse of the overlaps, so a step of 1 is safe and only clipping takes time."""
         available = overlaps.sum(axis=1)
         weighting = np.linalg.pinv(overlaps + _RIDGE * np.diag(available), hermitian=True)
         start = min(self.max_rate, targets.sum() / available.sum())

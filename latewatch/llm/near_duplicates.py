@@ -19,7 +19,7 @@ from math import sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -101,11 +101,16 @@ class NearDuplicates:
         signed = [signature.tobytes() for signature in signatures(shingles, self.registers)]
         return pa.StructArray.from_arrays([pa.array(digests), pa.array(signed)], ["digest", "signature"])
 
+    def _buckets(self, registers: int) -> Column:
+        """One row for each run of so many registers of the ``signature``, with a hash of its place and its values."""
+        width = registers * _REGISTER_BYTES
+        starts = range(1, self.registers * _REGISTER_BYTES, width)
+        hashes = ", ".join(f"xxhash64({start}, substring(signature, {start}, {width}))" for start in starts)
+        return F.explode(F.expr(f"array({hashes})")).alias("bucket")
+
     def _shared_buckets(self, signed: DataFrame) -> DataFrame:
         """``bucket``, ``doc_id`` and ``pivot`` for the bands in which a document agrees with another."""
-        width = self.band_registers * _REGISTER_BYTES
-        bands = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(self.bands)]
-        members = signed.select("doc_id", F.explode(F.array(*bands)).alias("bucket"))
+        members = signed.select("doc_id", self._buckets(self.band_registers))
         buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
         shared = materialize(buckets.where("pivot < last").drop("last"), "shared-buckets")
         members = KeyFilter(shared.select("bucket")).possible(members)
@@ -128,11 +133,9 @@ class NearDuplicates:
 
     def _suspects(self, unsettled: DataFrame, signed: DataFrame) -> DataFrame:
         """The documents that have enough registers in common with other classes to resemble one of their members."""
-        starts = range(1, self.registers * _REGISTER_BYTES, _REGISTER_BYTES)
-        values = [F.xxhash64(F.lit(start), F.substring("signature", start, _REGISTER_BYTES)) for start in starts]
         members = unsettled.select("doc_id", "class_id").distinct()
         members = members.join(KeyFilter(members.select("doc_id")).possible(signed), "doc_id")
-        registers = members.select("doc_id", "class_id", F.explode(F.array(*values)).alias("bucket"))
+        registers = members.select("doc_id", "class_id", self._buckets(1))
 
         deviation = sqrt(self.registers * self.threshold * (1 - self.threshold))
         shared = _unsettled(registers, HotKeys(registers)).groupBy("doc_id").count()

@@ -57,7 +57,8 @@ class ToxicityModel:
         share_package()
         seeds = {term.lower() for term in seed_terms}
         examples = examples.select(whole_text("text").alias("text"), F.expr("int(toxic > 0) AS toxic")).dropna()
-        examples = examples.groupBy(BottomK(k=1).sketch("text").alias("sketch"), "toxic").agg(F.min("text").alias("text"))
+        sketch = BottomK(k=1).sketch("text").alias("sketch")
+        examples = examples.groupBy(sketch, "toxic").agg(F.min("text").alias("text"))
         fold = F.pmod(F.xxhash64("sketch"), F.lit(FOLDS)).alias("fold")
         examples = materialize(examples.select("text", "toxic", fold), "toxicity-examples")
 
