@@ -9,7 +9,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from latewatch.schemas import SCHEMAS
+# DuckDB's names of the types that Spark calls otherwise.
+_SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz", "hugeint": "bigint"}
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -17,21 +18,21 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
 
-def run_duckdb(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of ``sql`` over views of the tables in a folder."""
-    with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+def run_duckdb(data_dir: str, sql: str) -> tuple[dict[str, str], list[tuple]]:
+    """The columns with their Spark types, and the rows, of ``sql`` over views of the tables in a folder."""
+    with duckdb.connect(config={"threads": 2}) as connection:
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         result = connection.sql(sql)
-        return result.columns, result.fetchall()
+        types = [_SPARK_TYPES.get(name, name) for name in map(str.lower, map(str, result.types))]
+        return dict(zip(result.columns, types, strict=True)), result.fetchall()
 
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
-    """The frame has the columns and, in any order, the rows of ``sql``."""
+    """The frame has the columns, the types and, in any order, the rows of ``sql``."""
     columns, expected = run_duckdb(data_dir, sql)
-    assert frame.columns == columns
+    assert frame.dtypes == list(columns.items()), f"{frame.dtypes} instead of {columns}"
     assert_same_rows(frame, expected)
 
 
