@@ -7,8 +7,9 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The filter never has more rows than this, two longs each. It lets about 1% of strangers pass at ten million keys.
-WORDS = 1 << 21
+# The filter never has more rows than this setting says, two longs each. With five keys per word, about 1% of strangers
+# pass, and with fifteen about 15%.
+WORDS_SETTING, DEFAULT_WORDS = "spark.latewatch.keyFilterWords", 1 << 21
 BITS_PER_KEY = 4
 
 
@@ -19,7 +20,8 @@ class KeyFilter:
     filtered need key columns of the same names and types. A null is a key like any other.
     """
 
-    def __init__(self, keys: DataFrame, words: int = WORDS):
+    def __init__(self, keys: DataFrame):
+        words = int(keys.sparkSession.conf.get(WORDS_SETTING, str(DEFAULT_WORDS)))
         digest = F.xxhash64(*keys.columns)
         self._word = F.shiftrightunsigned(digest, 6 * BITS_PER_KEY) % words
         self._mask = _mask(digest)

@@ -8,11 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latewatch.operators.bloom import KeyFilter
 from latewatch.operators.skew import SALT, HotKeys, salted, spark_splits_hot_keys
 
-# A million ids take about 100 MB as a hash table.
-BROADCAST_KEYS = 1_000_000
-
 # Spark splits a skewed join only if both sides come straight from the join's own shuffle and no later step counts on
 # that partitioning. A plain equality loses this when the dimension is an aggregate on the key, or a grouping by the key
 # follows. A null-safe one shuffles on derived expressions, and so always qualifies.
@@ -45,29 +43,14 @@ def _joined(rows: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
 
 
 def matching(rows: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
-    """The rows whose key occurs in a batch.
-
-    The batch is counted. Up to ``BROADCAST_KEYS`` its keys filter the rows as they are scanned, so
-    a night's batch never has years of rows shuffled. A larger one is joined by shuffle.
-    """
-    if batch.count() > BROADCAST_KEYS:
-        return lookup(rows, batch.select(*keys), *keys, how="left_semi", hot=HotKeys(rows))
-    return _filtered_in_place(rows, batch, keys)
+    """The rows whose key occurs in a batch. What is shuffled follows the size of the batch, not that of ``rows``."""
+    narrowed = narrowed_to(rows, batch, *keys)
+    return lookup(narrowed, batch.select(*keys), *keys, how="left_semi", hot=HotKeys(narrowed))
 
 
 def narrowed_to(stored: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
-    """Cut a large table down to the keys of a small batch as it is scanned, ahead of an outer join.
-
-    Spark cannot broadcast the side that an outer join preserves, so even ten new rows would have it
-    shuffle the whole table. The batch is counted, and beyond ``BROADCAST_KEYS`` the table is left as it is.
-    """
-    if batch.count() > BROADCAST_KEYS:
-        return stored
-    return _filtered_in_place(stored, batch, keys)
-
-
-def _filtered_in_place(rows: DataFrame, small_batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.join(F.broadcast(small_batch.select(*keys)), list(keys), "left_semi").select(*rows.columns)
+    """Cut a large table down to the keys of a batch, and a few others, as it is scanned ahead of an exact join."""
+    return KeyFilter(batch.select(*(F.col(key).cast(stored.schema[key].dataType) for key in keys))).possible(stored)
 
 
 def having_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:

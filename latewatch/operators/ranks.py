@@ -8,17 +8,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latewatch.operators.joins import lookup
+from latewatch.operators.skew import HotKeys
 from latewatch.session import materialize
 
 FRACTION_BINS = 4096
+SHORTLISTS = 256
 
 
 def top_per_group(rows: DataFrame, group: str, order_by: Sequence[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``rank`` from 1.
 
     Spark trims every task's rows to the limit before the shuffle, for limits up to
-    ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000 unless set).
+    ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000 unless set). For a greater limit, a group
+    is first salted into shortlists that are trimmed apart.
     """
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        shortlist = Window.partitionBy(group, F.pmod(F.xxhash64(*rows.columns), F.lit(SHORTLISTS))).orderBy(*order_by)
+        rows = rows.withColumn("rank", F.row_number().over(shortlist)).where(F.col("rank") <= limit)
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*order_by))
     return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
 
@@ -40,7 +46,7 @@ def rank_by_fraction(rows: DataFrame, group: str, fraction: str, name: str) -> D
     offsets = bins.select("_group", "_bin", _rows_ahead(["_group"], F.desc("_bin")).alias("_offset"))
     rank = F.col("_offset") + _rows_ahead(["_group", "_bin"], F.desc(fraction)) + 1
     ranks = ties.join(offsets, ["_group", "_bin"]).select("_group", fraction, rank.cast("int").alias(name))
-    return lookup(keyed, ranks, "_group", fraction).drop("_group")
+    return lookup(keyed, ranks, "_group", fraction, hot=HotKeys(keyed)).drop("_group")
 
 
 def exact_percentiles(

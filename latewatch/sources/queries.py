@@ -12,14 +12,18 @@ from latewatch.sources.adhoc import existing_ids, run_sql
 from latewatch.sources.bronze import Bronze, verify_count
 from latewatch.sources.parquet import ParquetSource
 
+# A customer's orders are counted before the join, so that no customer is a hot key in it.
 ORDERS_BY_STATE = """
-SELECT customer_state,
-       count(*) AS orders,
-       min(order_purchase_timestamp) AS first_purchase,
-       max(order_purchase_timestamp) AS last_purchase
-FROM shop_orders
+WITH by_customer AS (
+    SELECT customer_id, count(*) AS orders,
+           min(order_purchase_timestamp) AS first_purchase, max(order_purchase_timestamp) AS last_purchase
+    FROM shop_orders
+    WHERE order_status = :status AND order_purchase_timestamp >= :since
+    GROUP BY customer_id
+)
+SELECT customer_state, sum(orders) AS orders, min(first_purchase) AS first_purchase, max(last_purchase) AS last_purchase
+FROM by_customer
 LEFT JOIN customers USING (customer_id)
-WHERE order_status = :status AND order_purchase_timestamp >= :since
 GROUP BY customer_state
 """
 

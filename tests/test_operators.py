@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from latewatch.operators import joins
 from latewatch.operators.asof import totals_before_day
+from latewatch.operators.bloom import WORDS_SETTING, KeyFilter
 from latewatch.operators.copies import newest_per_key, number_runs
 from latewatch.operators.ranks import exact_percentiles, rank_by_fraction, top_per_group
 from latewatch.session import local_frame
@@ -88,10 +89,18 @@ def test_lookup_matches_like_a_plain_join(spark, how):
     assert_same_rows(joins.lookup(rows, dimension, "key", how=how), rows.join(dimension, "key", how))
 
 
-@pytest.mark.parametrize("broadcast_keys", [0, 100])
-def test_matching_rows_are_the_same_on_either_side_of_the_size_check(spark, monkeypatch, broadcast_keys):
-    monkeypatch.setattr(joins, "BROADCAST_KEYS", broadcast_keys)
+@pytest.mark.parametrize("words", ["1", "1000"])
+def test_matching_rows_are_the_same_however_full_the_filter_is(spark, configure, words):
+    configure({WORDS_SETTING: words})
     rows = local_frame(spark, enumerate(KEYS), "number int, key string")
-    batch = local_frame(spark, [("hot",), ("hot",), (None,), ("unused",)], "key string")
+    batch = local_frame(spark, [("hot",), ("hot",), (None,), *((f"unused {n}",) for n in range(300))], "key string")
     assert_same_rows(joins.matching(rows, batch, "key"), [(0, "hot"), (1, "hot")])
-    assert joins.narrowed_to(rows, batch, "key").count() == (2 if broadcast_keys else len(KEYS))
+    passed, stopped = KeyFilter(batch).possible(rows), KeyFilter(batch).ruled_out(rows)
+    assert passed.count() == (len(KEYS) if words == "1" else 3)
+    assert_same_rows(passed.union(stopped), rows)
+
+
+def test_a_long_top_list_is_the_same_through_shortlists(spark):
+    rows = spark.range(300_000).selectExpr("'all' AS scope", "id")
+    found = top_per_group(rows, "scope", [F.desc("id")], 1001)
+    assert_same_rows(found, [("all", 300_000 - rank, rank) for rank in range(1, 1002)])
