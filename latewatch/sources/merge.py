@@ -12,6 +12,11 @@ from latewatch.schemas import LANDING
 from latewatch.session import materialize
 from latewatch.sources.tables import Table
 
+# How many more times a row occurs after a change than before it.
+CHANGE = "_change"
+# The partition that holds a key's stored row.
+HELD_IN = "_held_in"
+
 
 def replace_clustered(table: Table, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
     """Replace a partitioned table, in few files per partition but many tasks for a large one."""
@@ -41,22 +46,54 @@ def merge_newer(
 
     partition = table.partition_by
     incoming = materialize(incoming, "incoming")
-    held = table.read().select(*key, F.struct(*newer_by).alias("_held"), F.col(partition).alias("_held_in"))
+    held = table.read().select(*key, F.struct(*newer_by).alias("_held"), F.col(partition).alias(HELD_IN))
     age = F.struct(*newer_by)
     is_new = F.col("_held").isNull()
     is_newer = age >= F.col("_held") if win_ties else age > F.col("_held")
-    winners = materialize(
+    winners = (
         incoming.join(narrowed_to(held, incoming, *key), list(key), "left")
         .where(is_new | is_newer)
-        .select(*incoming.columns, F.when(is_new, F.col(partition)).otherwise(F.col("_held_in")).alias("_leaves")),
-        "merge",
+        .select(*incoming.columns, F.when(is_new, F.col(partition)).otherwise(F.col(HELD_IN)).alias(HELD_IN))
     )
+    return upsert(table, materialize(winners, "merge"), key, notes)
+
+
+def upsert(table: Table, winners: DataFrame, key: Sequence[str], notes: Mapping | None = None) -> set[str | None]:
+    """Put stored rows in place of those with their key, and return the partitions written.
+
+    ``HELD_IN`` names the partition that a row's key is in now, or its own for a new key.
+    """
+    touched = distinct_values(winners.select(F.explode(F.array(table.partition_by, HELD_IN))))
+    _rewrite(table, touched, winners.select(*key), winners.drop(HELD_IN), notes)
+    return touched
+
+
+def replace_rows(table: Table, old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Take the ``old`` rows out of a partitioned table and put the ``new`` ones in, and return their ``difference``.
 
-    touched = {row[0] for row in winners.select(F.explode(F.array(partition, "_leaves"))).distinct().collect()}
+    Only the partitions in which the two differ are rewritten.
+    """
+    changes = materialize(difference(old, new), "changes")
+    touched = distinct_values(changes.select(table.partition_by))
+    _rewrite(table, touched, changes.select(*key), changes.where(F.col(CHANGE) > 0).drop(CHANGE))
+    return changes
+
+
+def difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct rows that do not occur equally often in both, with ``CHANGE``. Two nulls are equal."""
+    signed = before.withColumn(CHANGE, F.lit(-1)).unionByName(after.withColumn(CHANGE, F.lit(1)))
+    return signed.groupBy(*before.columns).agg(F.sum(CHANGE).alias(CHANGE)).where(F.col(CHANGE) != 0)
+
+
+def distinct_values(partitions: DataFrame) -> set:
+    """Collect the values of one column that names partitions or periods."""
+    return {value for (value,) in partitions.distinct().collect()}
+
+
+def _rewrite(table: Table, touched: set, leaving: DataFrame, coming: DataFrame, notes: Mapping | None = None) -> None:
     if touched:
-        staying = table.read_partitions(touched).join(winners, list(key), "left_anti")
-        merged = staying.unionByName(winners.drop("_leaves")).select(*incoming.columns)
-        table.replace_partitions(merged.hint("rebalance", partition), touched, notes)
+        stored = table.read_partitions(touched)
+        merged = stored.join(leaving, leaving.columns, "left_anti").unionByName(coming).select(*stored.columns)
+        table.replace_partitions(merged.hint("rebalance", table.partition_by), touched, notes)
     elif notes:
         table.annotate(notes)
-    return touched

@@ -8,7 +8,6 @@ from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from latewatch.session import local_frame
 from latewatch.sources.files import Folder
@@ -60,16 +59,26 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or as an earlier commit left them."""
-        commit = self._state(version)
-        if not commit.version:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self._scan(commit)
+        return self._scan(self._written_state(version))
 
     def read_partitions(self, values: Collection) -> DataFrame:
         """Read the partitions with these values. ``None`` names the null partition."""
-        column = F.col(self.partition_by)
-        wanted = column.isin([value for value in values if value is not None])
-        return self.read().where(wanted | column.isNull() if None in values else wanted)
+        commit, wanted = self._written_state(), _as_text(values)
+        folders = [folder for folder in commit.folders if _partition_value(folder) in wanted]
+        return self._scan(replace(commit, folders=folders))
+
+    def read_changes(self, earlier: int, later: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the files that only the earlier version has, and of those that only the later one has."""
+        commits = self._state(earlier), self._state(later)
+        shared = set(commits[0].folders).intersection(commits[1].folders)
+        return tuple(self._scan(replace(commit, folders=sorted(set(commit.folders) - shared))) for commit in commits)
+
+    def can_read(self, version: int) -> bool:
+        """Whether the table has had this version, and no retention job has taken its folders since."""
+        if not 0 < version <= self.version():
+            return False
+        superseded = set(self._state(version).folders).difference(self._state().folders)
+        return all(self._folder.exists(f"data/{name}") for name in superseded)
 
     def partitions(self) -> set[str | None]:
         """The values of the partition column that have rows, as text."""
@@ -105,8 +114,7 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, values: Collection, notes: Mapping | None = None) -> DataFrame:
         """Drop the partitions with these values and add ``rows``, in one commit."""
-        before = self._state()
-        replaced = {None if value is None else str(value) for value in values}
+        before, replaced = self._state(), _as_text(values)
         kept = [folder for folder in before.folders if _partition_value(folder) not in replaced]
         return self._write(rows, before, kept, notes)
 
@@ -126,10 +134,21 @@ class Table:
         """Record notes without changing a row."""
         self._commit(self._state().followed_by(notes))
 
+    def restore(self, version: int) -> None:
+        """Undo the commits after ``version``, by a new one."""
+        if (current := self.version()) != version:
+            self._commit(replace(self._state(version), version=current + 1))
+
     def _state(self, version: int | None = None) -> Commit:
         version = version or self.version()
         return Commit(**self._folder.read_record(f"commits/{version:08d}.json")) if version else Commit()
 
+    def _written_state(self, version: int | None = None) -> Commit:
+        commit = self._state(version)
+        if not commit.version:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        return commit
+
     def _write(
         self, rows: DataFrame, before: Commit, kept: Sequence[str], notes: Mapping | None, check: Check | None = None
     ) -> DataFrame:
@@ -162,7 +181,16 @@ class Table:
         if not commit.folders:
             return local_frame(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*self._paths(commit.folders)).selectExpr(*(f"`{name}`" for name in commit.columns))
+        # Spark starts a job to list many paths, so a write whose partitions are all wanted is named as one.
+        write = commit.folders[0].split("/")[0]
+        is_one_write = commit.partition_by and commit.folders == self._partitions_of(write)
+        rows = reader.parquet(*self._paths([write] if is_one_write else commit.folders))
+        return rows.selectExpr(*(f"`{name}`" for name in commit.columns))
+
+
+def _as_text(values: Collection) -> set[str | None]:
+    """Spark files the empty text under null."""
+    return {None if value in (None, "") else str(value) for value in values}
 
 
 def _partition_value(folder: str) -> str | None:
