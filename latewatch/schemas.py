@@ -124,9 +124,9 @@ KEYS = {
 LANDING = ("batch_id", "ingestion_date")
 
 
-def bronze_schema(table: str) -> StructType:
+def bronze_schema(table: str, schemas: Mapping[str, StructType] = SOURCE_SCHEMAS) -> StructType:
     """The schema of a source table as it lies in bronze, with its landing columns."""
-    return StructType(SOURCE_SCHEMAS[table].fields + schema_of(batch_id=TEXT, ingestion_date=DATE).fields)
+    return StructType(schemas[table].fields + schema_of(batch_id=TEXT, ingestion_date=DATE).fields)
 
 
 # The names under which the history jobs read all landed copies of a source table.

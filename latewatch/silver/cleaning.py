@@ -9,8 +9,8 @@ from latewatch.operators.copies import newest_per_key
 from latewatch.operators.joins import lookup
 from latewatch.operators.skew import HotKeys
 from latewatch.quality.rules import INVALID_FREIGHT, INVALID_PRICE
-from latewatch.schemas import KEYS, Tables
-from latewatch.session import run_concurrently
+from latewatch.schemas import Tables
+from latewatch.session import materialize, run_concurrently
 from latewatch.sources.lake import Lake
 
 QUARANTINE = "quarantine"
@@ -62,17 +62,18 @@ def with_item_faults(tables: Tables) -> DataFrame:
 def validate_items(tables: Tables, lake: Lake) -> DataFrame:
     """Store clean items in silver and the others in the quarantine, and return the quarantine.
 
-    The joins run once, for the quarantine; clean items are whatever it does not hold. Silver is
-    published only if the two add up to the input.
+    The joins run once, and their stored result is split. Silver is published only if the two parts
+    add up to the input.
     """
     items = tables["order_items"]
     silver, quarantine = lake.table("silver", "clean_items"), lake.table(QUARANTINE, "order_items")
-    held = quarantine.replace(with_item_faults(tables).where(F.col("reasons") != ""))
+    checked = materialize(with_item_faults(tables), "checked-items")
+    held = quarantine.replace(checked.where("reasons != ''"))
 
     def adds_up(clean: DataFrame) -> None:
         expected, *found = run_concurrently(lake.spark, lambda rows: rows.count(), (items, clean, held))
         if sum(found) != expected:
             raise RuntimeError(f"{found[0]} clean and {found[1]} quarantined items do not add up to {expected}")
 
-    silver.replace(items.join(held, list(KEYS["order_items"]), "left_anti"), check=adds_up)
+    silver.replace(checked.where("reasons = ''").drop("reasons"), check=adds_up)
     return held

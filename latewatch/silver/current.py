@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.functions.clock import month_label
 from latewatch.operators.copies import newest_per_key
-from latewatch.operators.joins import narrowed_to
+from latewatch.operators.joins import matching, narrowed_to
 from latewatch.schemas import KEYS, LANDING, PURCHASE
+from latewatch.session import materialize
 from latewatch.sources.lake import Lake
-from latewatch.sources.merge import merge_newer, replace_clustered
+from latewatch.sources.merge import HELD_IN, merge_newer, replace_clustered, replace_rows, upsert
 from latewatch.sources.tables import Table
 
 MONTH = "month"
@@ -24,8 +25,9 @@ PARTITION_TIMES = {"shop_orders": PURCHASE, "order_items": "shipping_limit_date"
 class CurrentRows:
     """The silver table of a keyed source table. A copy wins whole: its nulls are not filled in."""
 
-    def __init__(self, lake: Lake, name: str):
+    def __init__(self, lake: Lake, name: str, key: Sequence[str] | None = None):
         self.name = name
+        self.key = list(key or KEYS[name])
         self.table = lake.table("silver", name, MONTH)
 
     def read(self) -> DataFrame:
@@ -42,28 +44,40 @@ class CurrentRows:
 
     def merge(self, copies: DataFrame, notes: Mapping | None = None, win_ties: bool = False) -> None:
         """Insert new keys and update those with a newer copy. Nothing is deleted."""
-        merge_newer(self.table, self._with_month(self.newest(copies)), KEYS[self.name], notes=notes, win_ties=win_ties)
+        merge_newer(self.table, self._with_month(self.newest(copies)), self.key, notes=notes, win_ties=win_ties)
 
-    def merge_actions(self, copies: DataFrame) -> DataFrame:
-        """What merging ``copies`` into the table as it is now would do to each of their keys.
+    def merge_with_actions(self, copies: DataFrame) -> DataFrame:
+        """Merge ``copies`` into the stored table, and return what that did to each of their keys.
 
         The ``action`` is ``inserted`` if the key is new and ``untouched`` if the stored copy is no
         older. A newer copy makes it ``updated`` if any value differs, else ``unchanged``.
         """
-        key = KEYS[self.name]
-        values = F.struct(*(name for name in copies.columns if name not in (*key, *LANDING)))
-        held = self.read().select(*key, values.alias("_values"), F.struct(*LANDING).alias("_landing"))
+        values = F.struct(*(name for name in copies.columns if name not in (*self.key, *LANDING)))
+        held = self.table.read().select(
+            *self.key, values.alias("_values"), F.struct(*LANDING).alias("_landing"), F.col(MONTH).alias(HELD_IN)
+        )
+        is_new = F.col("_landing").isNull()
         action = (
-            F.when(F.col("_landing").isNull(), "inserted")
+            F.when(is_new, "inserted")
             .when(F.col("_landing") >= F.struct(*LANDING), "untouched")
             .when(F.col("_values") == values, "unchanged")
             .otherwise("updated")
         )
-        compared = self.newest(copies).join(narrowed_to(held, copies, *key), list(key), "left")
-        return compared.select(*key, action.alias("action"))
+        compared = self._with_month(self.newest(copies)).join(narrowed_to(held, copies, *self.key), self.key, "left")
+        held_in = F.when(is_new, F.col(MONTH)).otherwise(F.col(HELD_IN))
+        compared = compared.withColumns({"action": action, HELD_IN: held_in})
+        compared = materialize(compared.drop("_values", "_landing"), "merge")
+        upsert(self.table, compared.where("action != 'untouched'").drop("action"), self.key)
+        return compared.select(*self.key, "action")
+
+    def withdraw(self, rows: DataFrame, earlier_copies: DataFrame | None = None) -> None:
+        """Take stored ``rows`` out. The newest of their ``earlier_copies``, if they have any, take their place."""
+        rows = materialize(rows, "withdrawn")
+        fallback = rows.limit(0) if earlier_copies is None else self.newest(matching(earlier_copies, rows, *self.key))
+        replace_rows(self.table, self._with_month(rows), self._with_month(fallback), self.key)
 
     def newest(self, copies: DataFrame) -> DataFrame:
-        return newest_per_key(copies, KEYS[self.name], LANDING)
+        return newest_per_key(copies, self.key, LANDING)
 
     def _with_month(self, rows: DataFrame) -> DataFrame:
         if self.name not in PARTITION_TIMES:

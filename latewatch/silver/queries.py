@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latewatch.session import materialize
 from latewatch.silver import snapshots
 from latewatch.silver.cleaning import key_reviews, validate_items
 from latewatch.silver.current import CurrentRows, split_newest_batch
@@ -25,8 +24,7 @@ def silver_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier, incoming = split_newest_batch(open_tables(spark, data_dir)["bronze_orders"])
     silver = CurrentRows(Lake.scratch(spark), "shop_orders")
     silver.rebuild(earlier)
-    actions = materialize(silver.merge_actions(incoming), "merge-actions")
-    silver.merge(incoming)
+    actions = silver.merge_with_actions(incoming)
     return silver.read().join(actions, "order_id", "left").fillna("untouched", ["action"])
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from latewatch.schemas import KEYS, SOURCE_TABLES
 from latewatch.session import run_concurrently
@@ -24,11 +24,12 @@ def refresh_silver(lake: Lake, batch_id: str, tables: Iterable[str] = SOURCE_TAB
     old batch never takes a table back in time, and a night whose refresh failed is caught up on
     the next. Only landings with a successful run are read.
     """
-    run_concurrently(lake.spark, lambda table: _refresh(lake, table, batch_id), tables)
+    run_concurrently(lake.spark, lambda table: refresh_table(lake, table, batch_id, KEYS.get(table)), tables)
     return LakeTables(lake)
 
 
-def _refresh(lake: Lake, name: str, batch_id: str) -> None:
+def refresh_table(lake: Lake, name: str, batch_id: str, key: Sequence[str] | None) -> None:
+    """Refresh one table as ``refresh_silver`` does: by its ``key``, or without one by time."""
     if not lake.control.successes(name, lambda batch, _: batch == batch_id):
         raise NotExtracted(f"{name} has not been extracted in batch {batch_id}")
     stored = lake.table("silver", name)
@@ -40,6 +41,8 @@ def _refresh(lake: Lake, name: str, batch_id: str) -> None:
         return
     snapshots = [run.batch_id for run in new if run.is_snapshot]
     has_changes = any(run.rows_extracted or run.batch_id in merged for run in new)
+    # Without a key, an overlap that comes back empty says that its rows are gone.
+    has_changes |= not key and any(run.read_from and run.read_from < run.low_watermark for run in new)
 
     # A batch that was landed anew is applied together with all later ones, so that they still win.
     first, last = max(snapshots, default=new[0].batch_id), max([batch_id, *merged])
@@ -51,26 +54,26 @@ def _refresh(lake: Lake, name: str, batch_id: str) -> None:
     notes = {"snapshot": snapshot, "merged": merged | {run.batch_id: run.run_id for run in runs}}
 
     if snapshots or not stored.exists():
-        _replace(lake, name, runs, notes)
+        _replace(lake, name, key, runs, notes)
     elif has_changes:
-        _merge(lake, name, runs, notes)
+        _merge(lake, name, key, runs, notes)
     else:
         stored.annotate(notes)
 
 
-def _replace(lake: Lake, name: str, runs: list[Run], notes: dict) -> None:
+def _replace(lake: Lake, name: str, key: Sequence[str] | None, runs: list[Run], notes: dict) -> None:
     copies = lake.bronze.read(name, [run.batch for run in runs])
-    if name not in KEYS:
+    if not key:
         KeylessRows(lake, name).rebuild(copies, runs, notes)
     elif len(runs) == 1:
-        CurrentRows(lake, name).replace(copies, notes)
+        CurrentRows(lake, name, key).replace(copies, notes)
     else:
-        CurrentRows(lake, name).rebuild(copies, notes)
+        CurrentRows(lake, name, key).rebuild(copies, notes)
 
 
-def _merge(lake: Lake, name: str, runs: list[Run], notes: dict) -> None:
+def _merge(lake: Lake, name: str, key: Sequence[str] | None, runs: list[Run], notes: dict) -> None:
     copies = lake.bronze.read(name, [run.batch for run in runs])
-    if name in KEYS:
-        CurrentRows(lake, name).merge(copies, notes, win_ties=True)
+    if key:
+        CurrentRows(lake, name, key).merge(copies, notes, win_ties=True)
     else:
         KeylessRows(lake, name).merge(copies, runs, notes)

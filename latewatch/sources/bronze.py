@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField
+from pyspark.sql.types import DataType, StructField, StructType
 
 from latewatch.operators.joins import union_all
 from latewatch.schemas import LANDING, SOURCE_SCHEMAS, bronze_schema
@@ -49,8 +49,9 @@ class Batch:
 class Bronze:
     """Plain Parquet under ``<table>/ingestion_date=<date>/batch_id=<id>/``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schemas: Mapping[str, StructType] = SOURCE_SCHEMAS):
         self.spark = spark
+        self.schemas = schemas
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
@@ -76,8 +77,8 @@ class Bronze:
 
     def read(self, table: str, landings: Iterable[Batch] | None = None) -> DataFrame:
         """Read the given landings, touching no other folder, or all of them."""
-        schema = bronze_schema(table)
         base = self._table_path(table)
+        schema = bronze_schema(table, self.schemas)
         paths = [base] if landings is None else [f"{base}/{batch.folder}" for batch in landings]
         if not paths:
             return local_frame(self.spark, [], schema)
@@ -90,11 +91,6 @@ class Bronze:
         # Spark escapes other ids in folder names, so it has to list every folder and prune them itself.
         return self.read(table, None if self._folder.exists(table) else []).where(F.col("batch_id") == batch_id)
 
-    def stream(self, table: str) -> DataFrame:
-        """Follow a table as a stream of the files that land in it."""
-        schema = bronze_schema(table)
-        return self.spark.readStream.schema(schema).parquet(self._table_path(table)).select(*schema.names)
-
     def read_drifting(self, table: str) -> DataFrame:
         """Read landings written by an extractor that infers its types, as one declared schema.
 
@@ -114,7 +110,8 @@ class Bronze:
             reader = self.spark.read.schema(f"{schema}, batch_id string, ingestion_date date")
             rows = reader.option("basePath", base).parquet(*same_shape)
             stored = {column.name: column.dataType for column in rows.schema}
-            return rows.select(*(_converted(column, stored.get(column.name)) for column in bronze_schema(table)))
+            declared = bronze_schema(table, self.schemas)
+            return rows.select(*(_converted(column, stored.get(column.name)) for column in declared))
 
         return union_all(conformed(schema, same_shape) for schema, same_shape in shapes.items())
 
@@ -127,7 +124,7 @@ class Bronze:
         return ", ".join(f"`{name}` {data_type}" for name, data_type in self.spark.read.parquet(path).dtypes)
 
     def _table_path(self, table: str) -> str:
-        if table not in SOURCE_SCHEMAS:
+        if table not in self.schemas:
             raise ValueError(f"unknown source table {table!r}")
         return f"{self.path}/{table}"
 

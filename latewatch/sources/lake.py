@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from latewatch.schemas import Tables
+from latewatch.schemas import SOURCE_SCHEMAS, Tables
 from latewatch.session import run_concurrently, scratch_path
 from latewatch.sources.bronze import Bronze
 from latewatch.sources.control import Control
@@ -15,13 +16,16 @@ from latewatch.sources.tables import Table
 
 
 class Lake:
-    """Bronze, load control and the tables of every later layer under one root folder."""
+    """Bronze, load control and the tables of every later layer under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``schemas`` declares the tables that may land in bronze.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, StructType] = SOURCE_SCHEMAS):
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.path
-        self.bronze = Bronze(spark, self.path("bronze"))
+        self.bronze = Bronze(spark, self.path("bronze"), schemas)
         self.control = Control(spark, self.path("control"))
 
     @classmethod

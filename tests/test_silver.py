@@ -6,7 +6,9 @@ from datetime import timedelta
 import pytest
 
 from latewatch.ingest.extract import ExtractError, extract_batch
+from latewatch.plans.sync import sync_table
 from latewatch.schemas import PURCHASE
+from latewatch.session import local_frame
 from latewatch.silver import snapshots
 from latewatch.silver.cleaning import key_reviews, validate_items
 from latewatch.silver.current import CurrentRows
@@ -15,7 +17,7 @@ from latewatch.silver.refresh import NotExtracted, refresh_silver
 from latewatch.sources.bronze import Batch
 from latewatch.sources.control import default_rules
 from tests.compare import assert_same_rows
-from tests.rows import item, landed, order, product, review, seller
+from tests.rows import at, item, landed, order, product, review, seller
 
 NIGHTS = [Batch.named(f"2024040{day}T020000") for day in (1, 2, 3)]
 REFRESHED = ("sellers", "shop_orders", "order_reviews")
@@ -48,9 +50,9 @@ def test_a_merge_does_what_it_announces_and_nothing_when_repeated(lake, copies):
         landed(order("overtaken", status="shipped"), "1"),
     )
     actions = [("same", "unchanged"), ("changed", "updated"), ("new", "inserted"), ("overtaken", "untouched")]
-    assert_same_rows(silver.merge_actions(incoming), actions)
+    assert_same_rows(silver.merge_with_actions(incoming), actions)
 
-    for batch in (incoming, incoming, older):
+    for batch in (incoming, older):
         silver.merge(batch)
     expected = [("same", "3"), ("changed", "3"), ("new", "3"), ("absent", "2"), ("overtaken", "2")]
     assert_same_rows(silver.read().select("order_id", "batch_id"), expected)
@@ -264,3 +266,30 @@ def test_every_item_is_clean_or_quarantined_with_all_its_reasons(lake, source_of
     reasons = [("invalid_price",), ("invalid_freight,order_missing,product_missing,seller_missing",)]
     assert_same_rows(held.select("reasons"), reasons)
     assert_same_rows(silver.read().select("order_id", "order_item_id"), [("o", 1)])
+
+
+def test_an_overlap_that_finds_no_review_withdraws_those_it_had(lake, source_of):
+    old, recent = review("old", "o", created="2024-01-01"), review("recent", "o", created="2024-03-20")
+    lake.control.seed(default_rules())
+    for batch, rows in zip(NIGHTS, ([old, recent], [old])):
+        extract_batch(source_of(order_reviews=rows), lake, batch, ["order_reviews"], {"order_reviews": timedelta(10)})
+        silver = refresh_silver(lake, batch.batch_id, ["order_reviews"])
+    assert_same_rows(silver["order_reviews"].select("review_id"), [("old",)])
+
+
+def test_a_table_follows_its_own_change_time_and_loses_deleted_keys(spark, lake):
+    def synced(night, *rows, column="edited"):
+        rows = [(code, off, at(edited)) for code, off, edited in rows]
+        coupons = local_frame(spark, rows, "code string, off int, edited timestamp_ntz")
+        return sync_table({"coupons": coupons}, lake, "coupons", ["code"], column, NIGHTS[night].batch_id)
+
+    for column in ("off", "absent"):
+        with pytest.raises(ValueError, match=column):
+            synced(0, column=column)
+    assert lake.control.history().isEmpty()
+
+    synced(0, ("edited", 1, "2020-01-01"), ("on the mark", 2, "2024-01-01"), ("deleted", 3, None))
+    second = [("edited", None, "2024-01-02"), ("on the mark", 9, "2024-01-01"), ("undated", 4, None)]
+    expected = [("edited", None, NIGHTS[1].batch_id), ("on the mark", 2, NIGHTS[0].batch_id)]
+    for _ in range(2):
+        assert_same_rows(synced(1, *second).select("code", "off", "batch_id"), expected)
