@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time
+from collections import Counter
+from datetime import date, datetime, time
 from itertools import batched
 from typing import NamedTuple
 
@@ -21,43 +22,53 @@ from latewatch.sources.lake import Lake
 
 ORDERS, ITEMS = "shop_orders", "order_items"
 
+# Holds what has no purchase month: undated orders, their items, and items of unknown orders. It sorts before any batch.
+REMAINDER = "00000000T000000"
+
 
 class _Month(NamedTuple):
+    """A month's batch, or without watermarks the remainder."""
+
     batch: Batch
     orders: int
     low_watermark: datetime | None
-    high_watermark: datetime
+    high_watermark: datetime | None
 
 
 def backfill_by_month(source: Source, lake: Lake, months_per_pass: int = 60) -> DataFrame:
-    """Land every dated order and its items in the batch of its purchase month.
+    """Land every dated order and its items in the batch of its purchase month, and return one row per month.
 
     A batch is named after the first instant of its month, so any nightly copy of an order counts
     as newer. Batches go into the run history and move the watermarks like nightly ones, and the
-    nightly job carries on where the backfill ends.
+    nightly job carries on where the backfill ends. No watermark would ever reach the rows without
+    a month, so those land first, apart from the monthly batches.
 
     A pass scans the source once for many months. A restart redoes only the months that were not
-    recorded, or that have grown since. Returns one row per batch.
+    recorded, or that have grown since.
     """
     source.check()
     lake.control.seed(rule for rule in default_rules() if rule.table_name in (ORDERS, ITEMS))
     first_day = F.trunc(day_of(PURCHASE), "month")
     batch_id = F.concat(F.replace(first_day.cast("string"), F.lit("-")), F.lit("T000000"))
-    orders = source.extract(ORDERS).where(F.col(PURCHASE).isNotNull())
-    orders = orders.withColumns({"batch_id": batch_id, "ingestion_date": first_day})
+    orders = source.extract(ORDERS).withColumns({"batch_id": batch_id, "ingestion_date": first_day})
 
-    months = _months(orders)
-    for group in batched(_unfinished(lake, months), months_per_pass):
+    remainder, *months = _months(orders, lake)
+    for group in batched(_unfinished(lake, [remainder, *months]), months_per_pass):
         _land(source, lake, orders, group)
     return _report(lake, months)
 
 
-def _months(orders: DataFrame) -> list[_Month]:
-    months, low = [], None
-    for batch_id, day, count, high in sorted(orders.groupBy(*LANDING).agg(F.count("*"), F.max(PURCHASE)).collect()):
+def _months(orders: DataFrame, lake: Lake) -> list[_Month]:
+    """The remainder, which keeps the date under which it first landed, and then the months in time order."""
+    totals = {row[0]: row[1:] for row in orders.groupBy(*LANDING).agg(F.count("*"), F.max(PURCHASE)).collect()}
+    _, undated, low = totals.pop(None, (None, 0, None))
+    months = []
+    for batch_id, (day, count, high) in sorted(totals.items()):
         months.append(_Month(Batch(batch_id, day), count, low, high))
         low = high
-    return months
+    landed = [batch for batch in lake.bronze.landings(ORDERS) if batch.batch_id == REMAINDER]
+    days = [batch.ingestion_date for batch in (*landed, *(month.batch for month in months))]
+    return [_Month(Batch(REMAINDER, days[0] if days else date.today()), undated, None, None), *months]
 
 
 def _unfinished(lake: Lake, months: list[_Month]) -> list[_Month]:
@@ -77,28 +88,40 @@ def _unfinished(lake: Lake, months: list[_Month]) -> list[_Month]:
     return [month for month in months if not is_finished(month)]
 
 
+def _rows_of(source: Source, orders: DataFrame, months: tuple[_Month, ...]) -> tuple[DataFrame, DataFrame]:
+    """The orders and the items of one pass, each with its landing."""
+    first, items = months[0].batch, source.extract(ITEMS)
+    is_in_pass = F.col("batch_id").isin([month.batch.batch_id for month in months])
+    if first.batch_id == REMAINDER:
+        items = lookup(items, orders.select("order_id", *LANDING), "order_id", hot=HotKeys(items))
+        landing = {
+            "batch_id": F.coalesce("batch_id", F.lit(REMAINDER)),
+            "ingestion_date": F.expr(f"coalesce(ingestion_date, DATE '{first.ingestion_date}')"),
+        }
+        return orders.withColumns(landing).where(is_in_pass), items.withColumns(landing).where(is_in_pass)
+    start, end = datetime.combine(first.ingestion_date, time.min), months[-1].high_watermark
+    orders = orders.where(F.col(PURCHASE).between(clock_literal(start), clock_literal(end)) & is_in_pass)
+    return orders, lookup(items, orders.select("order_id", *LANDING), "order_id", how="inner", hot=HotKeys(items))
+
+
 def _land(source: Source, lake: Lake, orders: DataFrame, months: tuple[_Month, ...]) -> None:
     batches = [month.batch for month in months]
-    start, end = datetime.combine(batches[0].ingestion_date, time.min), months[-1].high_watermark
-    in_pass = F.col(PURCHASE).between(clock_literal(start), clock_literal(end))
-    orders = orders.where(in_pass & F.col("batch_id").isin([batch.batch_id for batch in batches]))
-    items = source.extract(ITEMS)
-    items = lookup(items, orders.select("order_id", *LANDING), "order_id", how="inner", hot=HotKeys(items))
+    orders, items = _rows_of(source, orders, months)
 
-    def land(table: str) -> dict[str, int]:
+    def land(table: str) -> Counter:
         lake.bronze.land_many(table, orders if table == ORDERS else items)
         stored = set(lake.bronze.landings(table))
         for batch in set(batches) - stored:
             lake.bronze.land(table, batch, source.extract(table).limit(0))
-        return dict(lake.bronze.read(table, batches).groupBy("batch_id").count().collect())
+        return Counter(dict(lake.bronze.read(table, batches).groupBy("batch_id").count().collect()))
 
     counts = dict(zip((ORDERS, ITEMS), run_concurrently(lake.spark, land, (ORDERS, ITEMS)), strict=True))
-    if wrong := [month.batch.batch_id for month in months if counts[ORDERS].get(month.batch.batch_id) != month.orders]:
+    if wrong := [month.batch.batch_id for month in months if counts[ORDERS][month.batch.batch_id] != month.orders]:
         raise LandingError(f"the source's orders changed while batches {wrong} were landing; run the backfill again")
 
     def record(table: str) -> None:
         for month in months:
-            rows = counts[table].get(month.batch.batch_id, 0)
+            rows = counts[table][month.batch.batch_id]
             run = lake.control.start(table, month.batch, INCREMENTAL)
             increment = Increment(PURCHASE, month.low_watermark)
             lake.control.succeed(run, rows, increment, month.high_watermark, is_snapshot=False)

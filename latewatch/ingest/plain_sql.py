@@ -111,8 +111,8 @@ FROM compared WHERE finding IS NOT NULL
 CONTROL_AFTER_EXTRACT = f"""
 SELECT table_name, before.load_type, watermark_column,
        coalesce(run.watermark, TRY_CAST(last_watermark AS TIMESTAMP)) AS watermark,
-       if(status = 'SUCCESS', '20241101T020000', last_batch_id) AS last_batch_id
-FROM load_control before LEFT JOIN ({EXTRACT_RUNS}) run USING (table_name)
+       if(status = 'SUCCESS', '20241101T020000', last_batch_id) AS last_batch_id, coalesce(status, 'NOT_RUN') AS status
+FROM load_control before FULL JOIN ({EXTRACT_RUNS}) run USING (table_name)
 """
 
 EQUAL_MONTHS = f"""

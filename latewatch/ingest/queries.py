@@ -41,10 +41,15 @@ def extract_to_bronze(
 
 
 def load_control_after_extract(spark: SparkSession, data_dir: str, batch_id: str = FIRST_NIGHTS[0]) -> DataFrame:
-    """Run one extract, and return the control table from which the next would start."""
-    state = _controlled_extract(spark, data_dir, batch_id, SOURCE_TABLES).control.state()
+    """Run one extract, and return the control table from which the next would start.
+
+    A table's ``status`` is that of its run, or ``NOT_RUN`` if an earlier table failed.
+    """
+    control = _controlled_extract(spark, data_dir, batch_id, SOURCE_TABLES).control
+    state = control.state().join(control.history().select("table_name", "status"), "table_name", "full")
     watermark = F.col("last_watermark").try_cast(CLOCK).alias("watermark")
-    return state.select("table_name", "load_type", "watermark_column", watermark, "last_batch_id")
+    status = F.coalesce("status", F.lit("NOT_RUN")).alias("status")
+    return state.select("table_name", "load_type", "watermark_column", watermark, "last_batch_id", status)
 
 
 def _controlled_extract(spark: SparkSession, data_dir: str, batch_id: str, tables: Sequence[str]) -> Lake:

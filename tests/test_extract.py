@@ -1,15 +1,16 @@
 """The extract neither loses nor doubles rows, whenever it is stopped or repeated."""
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
 from latewatch.ingest import queries
-from latewatch.ingest.backfill import backfill_by_month
+from latewatch.ingest.backfill import REMAINDER, backfill_by_month
 from latewatch.ingest.extract import ExtractError, extract_batch, waiting_rows
 from latewatch.ingest.plain_sql import BLIND_SPOTS, EXTRACT_RUNS, MONTHLY_BATCHES
 from latewatch.schemas import LANDING, PURCHASE
+from latewatch.silver.refresh import refresh_silver
 from latewatch.sources.bronze import Batch
 from latewatch.sources.control import FAILED, FULL, INCREMENTAL, RUNNING, SUCCESS, Control, LoadRule, default_rules
 from latewatch.sources.lake import Lake
@@ -162,6 +163,8 @@ def test_an_unusable_control_row_fails_its_table(spark, source_of, orders_rule):
     expected = [("customers", SUCCESS), ("geolocation", SUCCESS), (ORDERS, FAILED)]
     assert_same_rows(runs.select("table_name", "status"), expected)
     assert_matches_sql(runs, path, EXTRACT_RUNS)
+    control = queries.load_control_after_extract(spark, path)
+    assert_same_rows(control.select("table_name", "status"), [*expected, (ITEMS, "NOT_RUN")])
     assert_matches_sql(queries.watermark_blind_spots(spark, path), path, BLIND_SPOTS)
 
 
@@ -183,6 +186,20 @@ def test_a_stopped_backfill_resumes_and_hands_over_to_the_nightly_extract(lake,
 
     assert_matches_sql(backfill_by_month(source, lake), source.path, MONTHLY_BATCHES)
     assert lake.control.history().where("batch_id = '20240101T000000'").count() == 2
-    assert_same_rows(lake.bronze.read(ORDERS).drop(*LANDING), source[ORDERS].dropna(subset=[PURCHASE]))
-    assert lake.bronze.read(ITEMS).count() == 4
+    assert [landed_orders(lake, table, Batch(REMAINDER, date(2024, 1, 1))) for table in (ORDERS, ITEMS)] == [
+        ["undated"],
+        ["undated", "unknown"],
+    ]
     assert [run.rows_extracted for run in extract_batch(source, lake, FIRST, [ORDERS, ITEMS])] == [0, 0]
+    silver = refresh_silver(lake, FIRST.batch_id, [ORDERS, ITEMS])
+    for table in (ORDERS, ITEMS):
+        assert_same_rows(lake.bronze.read(table).drop(*LANDING), source[table])
+        assert_same_rows(silver[table], source[table])
+
+
+def test_a_long_error_is_stored_with_its_root_cause(lake, source_of, monkeypatch):
+    message = "at some frame\n" * 1000 + "root cause"
+    crash_before_success(monkeypatch, lambda run: True, lambda _: RuntimeError(message))
+    with pytest.raises(ExtractError):
+        extract_batch(source_of(), lake, FIRST, [ORDERS])
+    assert lake.control.history().first().error_message == f"RuntimeError: {message}"
