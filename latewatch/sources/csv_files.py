@@ -25,7 +25,7 @@ class CsvSource(ExportFolder):
 
     suffix = ".csv"
 
-    def __init__(self, spark: SparkSession, path: str, line_end: str = "\n"):
+    def __init__(self, spark: SparkSession, path: str, line_end: str | None = None):
         super().__init__(spark, path)
         self.line_end = line_end
 
@@ -39,18 +39,21 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT, lineSep="\n", emptyValue="", timestampNTZFormat=times).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str = "\n") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str | None = None) -> DataFrame:
     """Read CSV files by a declared schema, ignoring a byte order mark.
 
     Reading fails on a header that does not name the schema's columns, and on a record that does
-    not fit its types. ``line_end`` is stated rather than detected, which keeps line breaks inside
-    quotes as they are. Because of those line breaks a file cannot be split: one task reads one
-    file, so large tables should be exported as many files.
+    not fit its types. Records end with ``line_end``, by default as a header line does, and line
+    breaks inside quotes stay as they are. Because of those a file cannot be split: one task reads
+    one file, so large tables should be exported as many files.
     """
+    if line_end is None:
+        header = spark.read.text(path, lineSep="\n").first()
+        line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
     strict = {"mode": "FAILFAST", "enforceSchema": False}
     return spark.read.schema(schema).options(**_DIALECT, **strict, multiLine=True, lineSep=line_end).csv(path)
 
 
-def load_csv(path: str, table: str, target: Table, line_end: str = "\n") -> DataFrame:
+def load_csv(path: str, table: str, target: Table, line_end: str | None = None) -> DataFrame:
     """Load the export of a source table into ``target``, which a bad record leaves as it was."""
     return target.replace(read_csv(target.spark, path, SOURCE_SCHEMAS[table], line_end))

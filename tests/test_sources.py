@@ -95,10 +95,10 @@ def test_any_text_survives_the_trip_through_csv(lake, source_of):
     assert_same_rows(load_csv(lake.path("export"), "order_reviews", lake.table("source", "reviews")), reviews)
 
 
-def test_a_byte_order_mark_is_not_part_of_the_header(spark, tmp_path):
+def test_a_byte_order_mark_and_a_carriage_return_are_not_part_of_the_header(spark, tmp_path):
     path = tmp_path / "categories.csv"
     path.write_bytes('\N{BOM}product_category_name,product_category_name_english\r\nmóveis,"a, b"\r\n,\r\n'.encode())
-    found = read_csv(spark, str(path), SOURCE_SCHEMAS["category_translation"], line_end="\r\n")
+    found = read_csv(spark, str(path), SOURCE_SCHEMAS["category_translation"])
     assert_same_rows(found, [("móveis", "a, b"), (None, None)])
 
 
