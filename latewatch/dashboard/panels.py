@@ -14,7 +14,6 @@ from latewatch.dashboard.scopes import change_from_year_before, in_each_scope, p
 from latewatch.functions.delivery import MIN_SELLER_ITEMS, is_open
 from latewatch.functions.geo import distance_band, distance_band_label
 from latewatch.functions.numbers import flag_rate, percent, round_half_up
-from latewatch.gold.orders import order_level
 from latewatch.gold.risk import HIGH, MEDIUM
 from latewatch.operators.joins import with_blank_row
 from latewatch.operators.ranks import top_per_group
@@ -25,6 +24,9 @@ SELLER_LIMIT = 15
 
 LATE, ON_TIME = "Late Delivery", "On Time"
 
+# The columns that the headline figures average over orders.
+HEADLINE_MEASURES = ("is_delivery_late", "total_delivery_days", "avg_review_score", "distance_km")
+
 
 def available_years(orders: DataFrame) -> DataFrame:
     """The years that the filter offers, newest first. The newest is the default."""
@@ -61,9 +63,12 @@ def kpi_overview(orders: DataFrame, scored_items: DataFrame) -> DataFrame:
 
 
 def kpi_overview_of_items(items: DataFrame) -> DataFrame:
-    """The same figures in one pass over items that carry the columns of both facts."""
-    high_risk_items = F.count_if(F.col("risk_level") == HIGH)
-    orders = order_level(items, scored_items=F.count("*"), high_risk_items=high_risk_items)
+    """The same figures in one pass over scored items that carry their order's id and the ``HEADLINE_MEASURES``."""
+    orders = items.groupBy("order_id", YEAR).agg(
+        *(F.max(name).alias(name) for name in HEADLINE_MEASURES),
+        F.count("*").alias("scored_items"),
+        F.count_if(F.col("risk_level") == HIGH).alias("high_risk_items"),
+    )
     return _headline(orders.withColumn("is_order", F.lit(True)))
 
 

@@ -29,7 +29,8 @@ def late_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the headline figures with their change from the year before."""
-    return panels.kpi_overview_of_items(Marketplace.at(spark, data_dir).scored_items(with_reviews=True))
+    items = Marketplace.at(spark, data_dir).scored_items("order_id", *panels.HEADLINE_MEASURES)
+    return panels.kpi_overview_of_items(items)
 
 
 def delivery_status_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from latewatch.dashboard.scopes import ALL_YEARS
 from latewatch.functions.delivery import LATE_TOLERANCE_PCT, MIN_SELLER_ITEMS
 from latewatch.gold.orders import order_level
 from latewatch.operators.joins import lookup
-from latewatch.schemas import DAY, WEEK, YEAR
+from latewatch.operators.skew import HotKeys
+from latewatch.schemas import DAY, MONTH, WEEK, YEAR
 from latewatch.session import materialize
 
 # What the viewer reads in place of stored status values and watchlist column names.
@@ -61,16 +62,18 @@ DEFAULT_SELECTION = Selection()
 class Dashboard:
     """Panels and key points of one selection.
 
-    The performance fact is rolled up to orders once for all of them. Whatever else reads the facts
-    reads only the selected year's partition.
+    The selected year and the one before are rolled up to orders once for all of them. Of the other
+    years' partitions, only the order ids and late flags are read.
     """
 
     def __init__(self, performance: DataFrame, risk: DataFrame, selection: Selection = DEFAULT_SELECTION):
         self.selection = selection
-        self._all_orders = materialize(order_level(performance).drop(*_NOT_IN_ORDER_PANELS), "order-level")
-        year = self._all_orders.agg(F.max(YEAR)).first()[0] if selection.year is None else selection.year
+        self._all_items = performance
+        year = performance.agg(F.max(YEAR)).first()[0] if selection.year is None else selection.year
         self._year = None if year in (None, ALL_YEARS) else int(year)
-        self._orders = self._selected(self._all_orders)
+        compared = order_level(self._selected(performance, years_back=1)).drop(*_NOT_IN_ORDER_PANELS)
+        self._compared_orders = materialize(compared, "order-level")
+        self._orders = self._selected(self._compared_orders)
         self._items = self._selected(performance)
         self._risk = self._selected(risk)
 
@@ -82,9 +85,10 @@ class Dashboard:
     def panels(self) -> dict[str, DataFrame]:
         """The eleven panels by name. The list of years and the yearly summary ignore the selection."""
         statuses = self._items.select("order_id", "order_status").distinct()
-        risk_with_status = lookup(self._risk, statuses, "order_id", how="inner")
+        risk_with_status = lookup(self._risk, statuses, "order_id", how="inner", hot=HotKeys(self._risk))
+        all_orders = self._all_items.select("order_id", YEAR, "is_delivery_late").distinct()
         per_scope = {
-            "kpi_overview": panels.kpi_overview(self._selected(self._all_orders, years_back=1), self._risk),
+            "kpi_overview": panels.kpi_overview(self._compared_orders, self._risk),
             "delivery_status_split": panels.delivery_status_split(self._orders),
             "delay_reason": panels.delay_reason(self._orders),
             "high_risk_watchlist": panels.high_risk_watchlist(risk_with_status, self.selection.watchlist_limit),
@@ -93,8 +97,8 @@ class Dashboard:
             "distance_vs_late_rate": panels.distance_vs_late_rate(self._items),
         }
         return {
-            "available_years": panels.available_years(self._all_orders),
-            "yearly_summary": panels.yearly_summary(self._all_orders),
+            "available_years": panels.available_years(self._all_items),
+            "yearly_summary": panels.yearly_summary(all_orders),
             "late_rate_trend": panels.late_rate_trend(self._orders),
             "risk_level_trend": panels.risk_level_trend(self._risk),
             **self._in_scope(per_scope),
@@ -104,7 +108,7 @@ class Dashboard:
         """The key points by name, one row each at most."""
         selection = self.selection
         per_scope = {
-            "late_summary": insights.late_summary(self._selected(self._all_orders, years_back=1)),
+            "late_summary": insights.late_summary(self._compared_orders),
             "risk_momentum": insights.risk_momentum(panels.risk_level_trend(self._risk), selection.risk_alert_pct),
             "worst_seller": insights.worst_seller(self._listed_sellers(), selection.late_tolerance_pct),
             "geography": insights.geography(panels.distance_vs_late_rate(self._items), panels.state_risk(self._orders)),
@@ -115,7 +119,9 @@ class Dashboard:
         return panels.top_risk_sellers(self._items, self.selection.min_seller_items, self.selection.seller_limit)
 
     def _selected(self, rows: DataFrame, years_back: int = 0) -> DataFrame:
-        return rows if self._year is None else rows.where(F.col(YEAR).between(self._year - years_back, self._year))
+        if self._year is None:
+            return rows
+        return rows.where(F.col(MONTH).between(f"{self._year - years_back:04d}-01", f"{self._year:04d}-12"))
 
     def _in_scope(self, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
         return {name: rows.where(F.col("scope") == self.scope) for name, rows in frames.items()}

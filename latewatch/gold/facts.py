@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from latewatch.functions.clock import clock_literal
 from latewatch.gold.marketplace import Marketplace
-from latewatch.gold.risk import DEFAULT_POLICY, RiskPolicy, scored_by_own_history
-from latewatch.schemas import CALENDAR_KEYS, DAY, MONTH, PICKUP_DAY, PURCHASE, YEAR, Tables
+from latewatch.gold.risk import DEFAULT_POLICY, PICKUP_YEAR, RiskPolicy, daily_pickups, scored_by_own_history
+from latewatch.schemas import CALENDAR_KEYS, DAY, MONTH, PICKUP_DAY, YEAR, Tables
+from latewatch.session import run_concurrently
 from latewatch.sources.lake import Lake
+from latewatch.sources.merge import replace_clustered
 from latewatch.sources.tables import Table
 
-PERFORMANCE, RISK = "fact_delivery_performance", "fact_delivery_risk"
+GOLD_TABLES = PERFORMANCE, RISK, PICKUPS = "fact_delivery_performance", "fact_delivery_risk", "seller_pickups"
 
 PERFORMANCE_COLUMNS = (
     "order_id",
@@ -67,43 +65,30 @@ def delivery_performance(tables: Tables) -> DataFrame:
 
 def delivery_risk(tables: Tables, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
     """What could be expected of each item on the day it was bought."""
-    return Marketplace(tables).scored_items(policy).selectExpr(*RISK_COLUMNS)
+    carried = ("order_id", "order_item_id", "customer_state", "seller_state")
+    return Marketplace(tables).scored_items(*carried, policy=policy).selectExpr(*RISK_COLUMNS)
 
 
-def fact_table(lake: Lake, name: str) -> Table:
-    """A fact's table, partitioned by the year that every dashboard panel filters on."""
-    return lake.table("gold", name, YEAR)
-
-
-def publish_facts(
-    tables: Tables, lake: Lake, policy: RiskPolicy = DEFAULT_POLICY, first_year: int | None = None
-) -> Facts:
-    """Replace both facts, and release them to ``read_facts`` once both are stored.
-
-    The source tables are joined once. The performance fact is stored with each item's pickup day,
-    and then holds all that the risk fact is made from.
-
-    With ``first_year``, earlier purchase years are closed: their stored rows stay as they are and
-    only feed the sellers' records. That needs a complete earlier build; without one, all years are built.
-    """
-    if first_year is not None and not lake.is_released("gold", (PERFORMANCE, RISK)):
-        first_year = None
-    if first_year is not None:
-        is_restated = F.col(PURCHASE).isNull() | (F.col(PURCHASE) >= clock_literal(datetime(first_year, 1, 1)))
-        tables = ChainMap({"shop_orders": tables["shop_orders"].where(is_restated)}, tables)
-
-    items = Marketplace(tables).routed_items(with_reviews=True)
-    performance = _store(fact_table(lake, PERFORMANCE), items.selectExpr(*PERFORMANCE_COLUMNS, PICKUP_DAY), first_year)
-    scored = scored_by_own_history(performance, policy, first_year)
-    risk = _store(fact_table(lake, RISK), scored.selectExpr(*RISK_COLUMNS), first_year)
-    lake.release("gold", (PERFORMANCE, RISK))
-    return Facts(performance, risk)
+def stored_performance(tables: Tables) -> DataFrame:
+    """The performance fact as a lake keeps it: with the pickup day, so that the risk fact needs no other table."""
+    return Marketplace(tables).routed_items(with_reviews=True).selectExpr(*PERFORMANCE_COLUMNS, PICKUP_DAY)
 
 
-def _store(fact: Table, rows: DataFrame, first_year: int | None) -> DataFrame:
-    if first_year is None:
-        return fact.replace(rows)
-    return fact.replace_partitions(rows, [year for year in fact.partitions() if not year or int(year) >= first_year])
+def fact_table(lake: Lake, name: str) -> Table:
+    """One of the ``GOLD_TABLES``. The facts are partitioned by purchase month, the unit in which they are rewritten."""
+    return lake.table("gold", name, PICKUP_YEAR if name == PICKUPS else MONTH)
+
+
+def publish_facts(tables: Tables, lake: Lake, policy: RiskPolicy = DEFAULT_POLICY) -> Facts:
+    """Build both facts and the sellers' daily pickups in full, and release them once all are stored."""
+    performance = replace_clustered(fact_table(lake, PERFORMANCE), stored_performance(tables))
+    derived = {
+        fact_table(lake, RISK): scored_by_own_history(performance, policy).selectExpr(*RISK_COLUMNS),
+        fact_table(lake, PICKUPS): daily_pickups(performance),
+    }
+    risk, _ = run_concurrently(lake.spark, lambda table: replace_clustered(table, derived[table]), derived)
+    lake.release("gold", GOLD_TABLES)
+    return Facts(performance, risk)
 
 
 def read_facts(lake: Lake) -> Facts:

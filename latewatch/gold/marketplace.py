@@ -10,10 +10,18 @@ from latewatch.functions.clock import day_of
 from latewatch.functions.delivery import is_open, seller_late
 from latewatch.gold.dimensions import located, shipping_distance, with_review_score, zip_centres
 from latewatch.gold.orders import with_calendar, with_outcome
-from latewatch.gold.risk import DEFAULT_POLICY, RiskPolicy, seller_history, with_risk
-from latewatch.operators.joins import having_children, lookup
+from latewatch.gold.risk import (
+    DEFAULT_POLICY,
+    HISTORY_COLUMNS,
+    RiskPolicy,
+    scored_by_own_history,
+    seller_history,
+    with_risk,
+)
+from latewatch.operators.joins import having_children, lookup, narrowed_to
 from latewatch.operators.skew import HotKeys
 from latewatch.schemas import PICKUP, PICKUP_DAY, Tables
+from latewatch.session import materialize
 from latewatch.sources.catalog import open_tables
 
 
@@ -59,13 +67,27 @@ class Marketplace:
         """``items`` with the place of their customer and seller and the distance between the two."""
         return with_calendar(self.routed(self._items, self._orders, with_reviews))
 
-    def scored_items(self, policy: RiskPolicy = DEFAULT_POLICY, with_reviews: bool = False) -> DataFrame:
-        """``routed_items`` with their seller's record, risk score and risk level."""
-        return self._scored(self.routed(self._items, self._orders, with_reviews), policy)
+    def scored_items(self, *carried: str, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
+        """The items of known orders with their seller's record, distance, risk score, risk level and calendar keys.
+
+        Both the records and the scores are made from the items, so those are joined once and stored. Of the other
+        columns of ``routed_items``, only the ``carried`` ones are.
+        """
+        routed = self.routed(self._items, self._orders, with_reviews="avg_review_score" in carried)
+        return with_calendar(scored_by_own_history(_stored(routed, "distance_km", *carried), policy))
 
     def scored_open_items(self, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
-        """The ``scored_items`` of open orders. All other orders are read only for the sellers' records."""
-        return self._scored(self.routed(self._items, self._orders.where(is_open())), policy)
+        """The scored items of open orders, with their ids and places. The others only feed the sellers' records."""
+        sold = _stored(self.items(), "order_id", "order_item_id", "order_status", "customer_id")
+        routed = self.with_route(sold.where(is_open()))
+        return with_calendar(with_risk(routed, seller_history(sold), policy, HotKeys(sold)))
+
+    def with_route(self, lines: DataFrame) -> DataFrame:
+        """Add places and distance to a few stored rows with a ``customer_id`` and a ``seller_id``."""
+        hot, customers = HotKeys(lines), narrowed_to(self.tables["customers"], lines, "customer_id")
+        routed = lookup(lines, located(customers, "customer", self._zip_centres), "customer_id", hot=hot)
+        routed = lookup(routed, self.located_sellers(), "seller_id", hot=hot)
+        return routed.withColumn("distance_km", shipping_distance())
 
     def shipments(self) -> DataFrame:
         """What each seller sends for each known order, with the columns of the order and its customer."""
@@ -98,10 +120,10 @@ class Marketplace:
             orders = with_review_score(orders, self.tables["order_reviews"])
         return self.with_order(lines, orders).withColumns({"is_seller_late": seller_late(), PICKUP_DAY: day_of(PICKUP)})
 
-    def _scored(self, routed: DataFrame, policy: RiskPolicy) -> DataFrame:
-        sold = self.items()
-        return with_calendar(with_risk(routed, seller_history(sold), policy, HotKeys(sold)))
-
     @cached_property
     def _zip_centres(self) -> DataFrame:
         return zip_centres(self.tables["geolocation"])
+
+
+def _stored(items: DataFrame, *carried: str) -> DataFrame:
+    return materialize(items.selectExpr(*dict.fromkeys((*HISTORY_COLUMNS, *carried))), "sold-items")

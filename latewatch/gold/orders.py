@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.functions.clock import day_of, days_between, month_label, week_label
@@ -55,18 +55,26 @@ def with_timeline(orders: DataFrame) -> DataFrame:
     return with_calendar(with_outcome(orders))
 
 
-def last_purchase_day(orders: DataFrame) -> date:
-    """The day up to which the orders are known: that of the last purchase, or today if none is dated."""
-    return orders.agg(F.max(day_of(PURCHASE))).first()[0] or date.today()
+def last_trading_day(orders: DataFrame) -> date | None:
+    """The day on which the order volume ends, and so up to which the orders are known. ``None`` if none is dated.
+
+    The last purchase would not do, as it may have a mistyped year. A day counts only if the four weeks up to it hold
+    two orders and a fiftieth of the busiest four weeks' orders, and it holds a fiftieth of their daily mean itself.
+    """
+    days = orders.select(day_of(PURCHASE).alias("day")).dropna().groupBy("day").count()
+    days = days.selectExpr("*", "sum(count) OVER (ORDER BY day RANGE BETWEEN 27 PRECEDING AND CURRENT ROW) AS recent")
+    trading = days.selectExpr("*", "max(recent) OVER () AS peak").where(
+        "recent >= least(peak, greatest(2, peak / 50)) AND count >= recent / 28 / 50"
+    )
+    return trading.agg(F.max("day")).first()[0]
 
 
-def order_level(performance: DataFrame, **totals: Column) -> DataFrame:
+def order_level(performance: DataFrame) -> DataFrame:
     """Roll the item fact up to orders, taking each column's greatest known value on its own.
 
     An order is thus as far away as its farthest seller, and missed its limit if any item did. Text
     is grouped by rather than maximised, since a maximum of text would have Spark sort all items.
-    ``totals`` are further aggregates over an order's items.
     """
-    figures = {"items": F.count("*")} | {name: F.max(name) for name in ROLLED_UP if name not in _ORDER_LABELS} | totals
+    figures = {"items": F.count("*")} | {name: F.max(name) for name in ROLLED_UP if name not in _ORDER_LABELS}
     orders = performance.groupBy("order_id", *_ORDER_LABELS).agg(*(figures[name].alias(name) for name in figures))
-    return with_calendar(orders.selectExpr("order_id", "items", *ROLLED_UP, *totals))
+    return with_calendar(orders.selectExpr("order_id", "items", *ROLLED_UP))

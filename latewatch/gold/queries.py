@@ -13,18 +13,19 @@ from latewatch.schemas import CALENDAR_KEYS, DAY, ZIP
 from latewatch.silver.current import split_newest_batch
 from latewatch.sources.catalog import open_tables
 from latewatch.sources.lake import Lake
+from latewatch.sources.merge import replace_clustered
 
 
 def gold_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the delivery performance fact."""
     performance = facts.delivery_performance(open_tables(spark, data_dir))
-    return facts.fact_table(Lake.scratch(spark), facts.PERFORMANCE).replace(performance)
+    return replace_clustered(facts.fact_table(Lake.scratch(spark), facts.PERFORMANCE), performance)
 
 
 def gold_delivery_risk(spark: SparkSession, data_dir: str, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
     """Build and store the delivery risk fact."""
     risk = facts.delivery_risk(open_tables(spark, data_dir), policy)
-    return facts.fact_table(Lake.scratch(spark), facts.RISK).replace(risk)
+    return replace_clustered(facts.fact_table(Lake.scratch(spark), facts.RISK), risk)
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

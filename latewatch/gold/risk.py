@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
-from datetime import date
 from math import isfinite
 from numbers import Real
 
@@ -15,10 +14,14 @@ from latewatch.functions.numbers import clip, round_half_up
 from latewatch.operators.asof import totals_before_day
 from latewatch.operators.joins import lookup
 from latewatch.operators.skew import HotKeys
-from latewatch.schemas import DAY, PICKUP_DAY, YEAR
+from latewatch.schemas import DAY, PICKUP_DAY
 
 HIGH, MEDIUM, LOW = "HIGH", "MEDIUM", "LOW"
 
+# What a seller's record is made from.
+HISTORY_COLUMNS = ("seller_id", DAY, PICKUP_DAY, "is_seller_late", "seller_processing_days")
+PICKUP_YEAR = "pickup_year"
+
 
 @dataclass(frozen=True)
 class RiskPolicy:
@@ -85,12 +88,19 @@ def seller_history(ordered_items: DataFrame) -> DataFrame:
     return _record(totals_before_day(ordered_items, "seller_id", F.col(DAY), F.col(PICKUP_DAY), pickup_outcomes()))
 
 
-def daily_pickups(ordered_items: DataFrame) -> DataFrame:
-    """The outcomes of each seller and pickup day: all that is needed to tell their record on any day."""
-    picked_up = ordered_items.where(F.col(PICKUP_DAY).isNotNull())
-    return picked_up.groupBy("seller_id", PICKUP_DAY).agg(
-        *(F.sum(outcome).alias(name) for name, outcome in pickup_outcomes().items())
-    )
+def daily_pickups(ordered_items: DataFrame, times: Column | int = 1) -> DataFrame:
+    """The outcomes of each seller and pickup day: all that is needed to tell their record on any day.
+
+    Each item counts ``times`` times, which may be negative for one that is taken back.
+    """
+    outcomes = ((F.zeroifnull(outcome) * times).alias(name) for name, outcome in pickup_outcomes().items())
+    return summed_pickups(ordered_items.where(F.col(PICKUP_DAY).isNotNull()).select("seller_id", PICKUP_DAY, *outcomes))
+
+
+def summed_pickups(pickups: DataFrame) -> DataFrame:
+    """Add up outcomes by seller and day. Rounding to microseconds leaves exactly 0 of what was added and taken back."""
+    totals = (F.round(F.sum(name), 6).alias(name) for name in pickup_outcomes())
+    return pickups.groupBy("seller_id", PICKUP_DAY).agg(*totals).withColumn(PICKUP_YEAR, F.year(PICKUP_DAY))
 
 
 def seller_history_for(new_items: DataFrame, pickups: DataFrame) -> DataFrame:
@@ -121,20 +131,6 @@ def with_risk(
     return policy.rate(lookup(items, history, "seller_id", DAY, hot=hot))
 
 
-def scored_by_own_history(
-    performance: DataFrame, policy: RiskPolicy = DEFAULT_POLICY, first_year: int | None = None
-) -> DataFrame:
-    """Score the rows of the performance fact by the record that they make up. They are read twice, so store them.
-
-    With ``first_year``, the items of earlier purchase years count towards the records but are not
-    scored. All pickups before that year then fall on its eve, which collapses them to one row per seller.
-    """
-    if first_year is None:
-        return with_risk(performance, seller_history(performance), policy, HotKeys(performance))
-    eve = date(first_year - 1, 12, 31)
-    days = {
-        DAY: F.when(F.col(DAY) > eve, F.col(DAY)),
-        PICKUP_DAY: F.when(F.col(PICKUP_DAY) < eve, eve).otherwise(F.col(PICKUP_DAY)),
-    }
-    items = performance.where(F.col(YEAR).isNull() | (F.col(YEAR) >= first_year))
-    return with_risk(items, seller_history(performance.withColumns(days)), policy, HotKeys(items))
+def scored_by_own_history(items: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Score items with a distance by the record that they make up. They are read twice, so store them."""
+    return with_risk(items, seller_history(items), policy, HotKeys(items))

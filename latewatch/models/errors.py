@@ -1,5 +1,9 @@
-"""Failures of the iterative fits."""
+"""Failures of the fits."""
 
 
 class NotConverged(RuntimeError):
     """A fit used up its passes before it could show that it is within the allowed error."""
+
+
+class TooLittleHistory(ValueError):
+    """There are orders, but none with an outcome that a forecast could start from."""

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from latewatch.functions.clock import day_of, monday_of
 from latewatch.functions.delivery import LATE_TOLERANCE_PCT
 from latewatch.functions.numbers import clip
+from latewatch.models.errors import TooLittleHistory
 from latewatch.schemas import DAY, DELIVERY
-from latewatch.session import materialize
+from latewatch.session import local_frame, materialize
 
 WEEKS_AHEAD = 8
 
@@ -28,9 +29,12 @@ PRIOR_LATE_ORDERS = 5
 # Standard deviations to either side that cover 80 percent of the outcomes.
 INTERVAL_WIDTH = 1.2816
 
+_FORECAST = """customer_state string, week_start date, weeks_ahead int, expected_orders double, late_rate double,
+    late_rate_low double, late_rate_high double, warning string"""
+
 
 def forecast_late_rates(
-    orders: DataFrame, today: date, weeks_ahead: int = WEEKS_AHEAD, tolerance_pct: float = LATE_TOLERANCE_PCT
+    orders: DataFrame, today: date | None, weeks_ahead: int = WEEKS_AHEAD, tolerance_pct: float = LATE_TOLERANCE_PCT
 ) -> DataFrame:
     """Forecast late rates in percent for the weeks after that of ``today``, from what is known by then.
 
@@ -40,7 +44,11 @@ def forecast_late_rates(
     forecast is above the tolerance, ``watch`` if only its interval is, else ``none``.
 
     ``orders`` needs a timeline and ``customer_state``. It is read once, into a row per state and week.
+    Without dated orders, and so without a ``today``, there is nothing to forecast. Orders of which
+    none has a settled outcome are an error.
     """
+    if today is None:
+        return local_frame(orders.sparkSession, [], _FORECAST)
     this_week = today - timedelta(days=today.weekday())
     flag = F.when(day_of(DELIVERY) <= today, F.col("is_delivery_late"))
     weeks = (
@@ -59,14 +67,15 @@ def forecast_late_rates(
         .agg(F.try_divide(_faded("late", LEVEL_HALF_LIFE), _faded("known * season", LEVEL_HALF_LIFE)))
         .first()[0]
     )
+    if level is None:
+        raise TooLittleHistory(f"no order bought over {SETTLING_WEEKS} weeks before {today} has a known outcome")
 
     coming = (
         _states(weeks)
-        .where(F.lit(level is not None))
         .withColumn("weeks_ahead", F.explode(F.sequence(F.lit(1), F.lit(weeks_ahead))))
         .withColumn("week_start", F.date_add(F.lit(this_week), F.col("weeks_ahead") * 7))
         .join(seasons, F.weekofyear("week_start") == F.col("week_of_year"), "left")
-        .withColumn("rate", clip(f"100 * {level or 0} * coalesce(season, 1) * relative", 0, 100))
+        .withColumn("rate", clip(f"100 * {level} * coalesce(season, 1) * relative", 0, 100))
         .withColumn("spread", F.expr("sqrt(rate * ((100 - rate) / greatest(expected_orders, 1) + rate / evidence))"))
     )
     rate = F.col("rate")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from latewatch.gold.marketplace import Marketplace
-from latewatch.gold.orders import last_purchase_day
+from latewatch.gold.orders import last_trading_day
 from latewatch.models import effects, forecast, predictions, zones
 from latewatch.models.features import order_features
 from latewatch.models.medians import geometric_medians
@@ -51,13 +51,13 @@ def open_order_delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_weights_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the weights of the risk score's three factors to real outcomes."""
-    return fit_risk_weights(Marketplace.at(spark, data_dir).scored_items())
+    return fit_risk_weights(Marketplace.at(spark, data_dir).scored_items("is_delivery_late"))
 
 
 def late_rate_forecast(
     spark: SparkSession, data_dir: str, today: date | None = None, weeks_ahead: int = forecast.WEEKS_AHEAD
 ) -> DataFrame:
-    """Forecast each customer state's weekly late rate from ``today``, by default the last purchase day."""
+    """Forecast each customer state's weekly late rate from ``today``, by default where the orders end."""
     market = Marketplace.at(spark, data_dir)
-    today = today or last_purchase_day(market.tables["shop_orders"])
+    today = today or last_trading_day(market.tables["shop_orders"])
     return forecast.forecast_late_rates(market.with_customer(market.orders()), today, weeks_ahead)

@@ -8,7 +8,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.gold.facts import Facts, publish_facts
+from latewatch.gold.facts import Facts
+from latewatch.gold.refresh import refresh_facts
 from latewatch.gold.risk import DEFAULT_POLICY, HIGH, RiskPolicy
 from latewatch.ingest.extract import extract_batch
 from latewatch.schemas import MONTH, SOURCE_TABLES
@@ -26,23 +27,21 @@ def run_nightly(
     tables: Sequence[str] = SOURCE_TABLES,
     overlaps: Mapping[str, timedelta] | None = None,
     policy: RiskPolicy = DEFAULT_POLICY,
-    restate: timedelta | None = None,
+    stop_at_first_failure: bool = False,
 ) -> Facts:
     """Run one batch and return the stored facts. The first batch of a lake loads everything.
 
     A step starts only once the one before has succeeded. After a failure, call it again with the
     same batch id: finished tables are skipped, and no row is lost or doubled. A table that is not
-    among the enabled ``tables`` stays as silver has it.
+    among the enabled ``tables`` stays as silver has it. Gold is rewritten only where silver changed.
 
-    With ``restate``, gold is rebuilt only for the purchase years that reach into that span before
-    the batch. Closed years then keep the addresses, reviews and scores of their last build.
+    The tables are extracted side by side, so that one failure does not hold up the others. With
+    ``stop_at_first_failure`` they go one by one, and none is tried after a failed one.
     """
-    batch = Batch.named(batch_id)
     lake.control.seed(default_rules())
-    extract_batch(source, lake, batch, tables, overlaps, side_by_side=True)
-    silver = refresh_silver(lake, batch_id, tables)
-    first_year = None if restate is None else (batch.ingestion_date - restate).year
-    return publish_facts(silver, lake, policy, first_year)
+    extract_batch(source, lake, Batch.named(batch_id), tables, overlaps, side_by_side=not stop_at_first_failure)
+    refresh_silver(lake, batch_id, tables)
+    return refresh_facts(lake, policy)
 
 
 def monthly_totals(facts: Facts) -> DataFrame:
@@ -60,3 +59,13 @@ def monthly_totals(facts: Facts) -> DataFrame:
         .groupBy(F.col(MONTH).alias("month"))
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counted))
     )
+
+
+def monthly_figures(facts: Facts) -> DataFrame:
+    """The ``monthly_totals`` with means over each month's items, which a changed address or review moves too."""
+    performance = facts.performance.selectExpr(
+        MONTH, "total_delivery_days AS delivery_days", "avg_review_score AS review_score", "distance_km"
+    )
+    stacked = performance.unionByName(facts.risk.select(MONTH, "seller_late_rate"), allowMissingColumns=True)
+    means = stacked.groupBy(MONTH).agg(*(F.avg(name).alias(f"mean_{name}") for name in stacked.columns[1:]))
+    return monthly_totals(facts).join(means, F.col("month").eqNullSafe(F.col(MONTH))).drop(MONTH)

@@ -12,6 +12,15 @@ SELECT p.order_purchase_month AS month, count(*) AS items, count(DISTINCT order_
 FROM ({DELIVERY_PERFORMANCE}) p JOIN ({DELIVERY_RISK}) USING (order_id, order_item_id) GROUP BY 1
 """
 
+MONTHLY_FIGURES = f"""
+SELECT totals.*, means.* EXCLUDE (month) FROM ({MONTHLY_TOTALS}) totals JOIN (
+    SELECT p.order_purchase_month AS month, avg(total_delivery_days) AS mean_delivery_days,
+           avg(avg_review_score) AS mean_review_score, avg(p.distance_km) AS mean_distance_km,
+           avg(seller_late_rate) AS mean_seller_late_rate
+    FROM ({DELIVERY_PERFORMANCE}) p JOIN ({DELIVERY_RISK}) USING (order_id, order_item_id) GROUP BY 1
+) means ON totals.month IS NOT DISTINCT FROM means.month
+"""
+
 _CHOSEN = "(SELECT scope FROM chosen)"
 _SHOWN = {
     "available_years": (panels.AVAILABLE_YEARS, "true"),

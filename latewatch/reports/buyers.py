@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latewatch.functions.clock import day_of
+from latewatch.functions.delivery import delivery_late
 from latewatch.functions.numbers import percent
 from latewatch.operators.joins import lookup
 from latewatch.operators.skew import HotKeys
@@ -16,22 +17,26 @@ from latewatch.session import materialize
 
 RETURN_DAYS = 180
 
-# The most calendar days past the promised date in each band of delay, and its label.
-DELAY_BANDS = ((0, "on time"), (3, "1-3 days late"), (7, "4-7 days late"))
+ON_TIME = "on time"
+# The most calendar days past the promised date in each band of late deliveries, and its label.
+DELAY_BANDS = ((0, "late on the day"), (3, "1-3 days late"), (7, "4-7 days late"))
 LONGEST_DELAY = "8+ days late"
 
 
-def delivery_time_curve(orders: DataFrame, customers: DataFrame, today: date) -> DataFrame:
+def delivery_time_curve(orders: DataFrame, customers: DataFrame, today: date | None) -> DataFrame:
     """The share of each customer state's orders that arrives within each number of calendar days.
 
     A mean over delivered orders flatters, because the slow ones are still on their way. This is the
     Kaplan-Meier estimate, in which an order that is undelivered on ``today`` counts as waiting for
-    as long as it has. Canceled orders, and those delivered before their purchase day, are left out.
+    as long as it has. Left out are canceled orders, delivered ones without a delivery time, and
+    those delivered before their purchase day.
     """
     bought, delivered = day_of(PURCHASE), day_of(DELIVERY)
-    waits = orders.where(~F.col("order_status").eqNullSafe("canceled")).select(
+    status, today = F.col("order_status"), F.lit(today).cast("date")
+    has_no_wait = status.eqNullSafe("canceled") | (status.eqNullSafe("delivered") & delivered.isNull())
+    waits = orders.where(~has_no_wait).select(
         "customer_id",
-        F.datediff(F.least(delivered, F.lit(today)), bought).alias("days"),
+        F.datediff(F.least(delivered, today), bought).alias("days"),
         (delivered <= today).alias("has_arrived"),
     )
     histogram = (
@@ -49,7 +54,7 @@ def delivery_time_curve(orders: DataFrame, customers: DataFrame, today: date) ->
 
 
 def repeat_purchase_by_delay(
-    orders: DataFrame, customers: DataFrame, today: date, return_days: int = RETURN_DAYS
+    orders: DataFrame, customers: DataFrame, today: date | None, return_days: int = RETURN_DAYS
 ) -> DataFrame:
     """How many buyers order again within ``return_days`` after their first delivery, by how late that was.
 
@@ -61,6 +66,7 @@ def repeat_purchase_by_delay(
         day_of(PURCHASE).alias("bought"),
         day_of(DELIVERY).alias("delivered"),
         F.datediff(day_of(ESTIMATE), day_of(DELIVERY)).alias("days_early"),
+        (delivery_late() == 0).alias("is_on_time"),
     )
     identities = customers.selectExpr("customer_id", "customer_unique_id AS buyer")
     days = lookup(days, identities, "customer_id", how="inner", hot=HotKeys(orders))
@@ -69,11 +75,13 @@ def repeat_purchase_by_delay(
     first = (
         days.where("days_early IS NOT NULL")
         .groupBy("buyer")
-        .agg(F.min(F.struct("delivered", "days_early")).alias("first"))
-        .where(F.datediff(F.lit(today), "first.delivered") >= return_days)
+        .agg(F.min(F.struct("delivered", "days_early", "is_on_time")).alias("first"))
+        .where(F.datediff(F.lit(today).cast("date"), "first.delivered") >= return_days)
     )
     band = F.coalesce(
-        *(F.when(-F.col("first.days_early") <= most, label) for most, label in DELAY_BANDS), F.lit(LONGEST_DELAY)
+        F.when(F.col("first.is_on_time"), ON_TIME),
+        *(F.when(-F.col("first.days_early") <= most, label) for most, label in DELAY_BANDS),
+        F.lit(LONGEST_DELAY),
     )
     buyers = (
         lookup(days.select("buyer", "bought"), first, "buyer", how="inner", hot=HotKeys(days))

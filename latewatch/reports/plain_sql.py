@@ -138,7 +138,17 @@ FROM (SELECT *, unnest([5, 10, 25]) AS target_pct FROM tried) WHERE 100 * late_a
 QUALIFY row_number() OVER (PARTITION BY bucket_order, target_pct ORDER BY extra_days) = 1
 """
 
-_TODAY = "(SELECT coalesce(max(order_purchase_timestamp)::DATE, current_date) FROM shop_orders)"
+_TODAY = """(
+    WITH daily AS (
+        SELECT order_purchase_timestamp::DATE AS day, count(*) AS bought
+        FROM shop_orders WHERE day IS NOT NULL GROUP BY 1
+    ), volumes AS (
+        SELECT *, (SELECT sum(bought) FROM daily other WHERE own.day - other.day BETWEEN 0 AND 27) AS recent
+        FROM daily own
+    )
+    SELECT max(day) FROM volumes
+    WHERE recent >= (SELECT least(max(recent), greatest(2, max(recent) / 50)) FROM volumes) AND bought >= recent / 1400
+)"""
 
 DELIVERY_TIME_CURVE = f"""
 WITH waits AS (
@@ -146,6 +156,7 @@ WITH waits AS (
            (if(has_arrived, order_delivered_customer_date::DATE, today) - order_purchase_timestamp::DATE)::INT AS days
     FROM (SELECT *, {_TODAY} AS today FROM shop_orders) LEFT JOIN customers USING (customer_id)
     WHERE order_status IS DISTINCT FROM 'canceled'
+      AND (order_status IS DISTINCT FROM 'delivered' OR order_delivered_customer_date IS NOT NULL)
 ), steps AS (
     SELECT customer_state, days,
            (SELECT count(*) FROM waits other
@@ -166,12 +177,13 @@ WITH bought AS (
     SELECT * FROM bought WHERE delay IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY customer_unique_id ORDER BY delivered_on, delay DESC) = 1
 ), followed AS (
-    SELECT delay, EXISTS (SELECT 1 FROM bought WHERE bought.customer_unique_id = firsts.customer_unique_id
-                          AND bought.bought_on - firsts.delivered_on BETWEEN 1 AND 180) AS has_returned
+    SELECT delay, order_delivered_customer_date <= order_estimated_delivery_date AS is_on_time,
+           EXISTS (SELECT 1 FROM bought WHERE bought.customer_unique_id = firsts.customer_unique_id
+                   AND bought.bought_on - firsts.delivered_on BETWEEN 1 AND 180) AS has_returned
     FROM firsts WHERE delivered_on + 180 <= {_TODAY}
 )
-SELECT CASE WHEN delay <= 0 THEN 'on time' WHEN delay <= 3 THEN '1-3 days late' WHEN delay <= 7 THEN '4-7 days late'
-            ELSE '8+ days late' END AS first_delivery,
+SELECT CASE WHEN is_on_time THEN 'on time' WHEN delay = 0 THEN 'late on the day' WHEN delay <= 3 THEN '1-3 days late'
+            WHEN delay <= 7 THEN '4-7 days late' ELSE '8+ days late' END AS first_delivery,
        count(*) AS buyers, count(*) FILTER (has_returned) AS returning_buyers,
        100 * avg(has_returned::INT) AS return_rate
 FROM followed GROUP BY 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from latewatch.gold.marketplace import Marketplace
-from latewatch.gold.orders import last_purchase_day
+from latewatch.gold.orders import last_trading_day
 from latewatch.reports import buyers, estimates, lateness, logistics, scores, sellers
 from latewatch.sources.catalog import open_tables
 from latewatch.sources.lake import Lake
@@ -60,7 +60,7 @@ def late_cause_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the risk score against what happened: precision and recall at each cut-off."""
-    return scores.score_backtest(Marketplace.at(spark, data_dir).scored_items())
+    return scores.score_backtest(Marketplace.at(spark, data_dir).scored_items("order_id", "is_delivery_late"))
 
 
 def risk_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,14 +72,14 @@ def delivery_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share of each state's orders that arrives within so many days, counting those still on their way."""
     tables = open_tables(spark, data_dir)
     orders = tables["shop_orders"]
-    return buyers.delivery_time_curve(orders, tables["customers"], last_purchase_day(orders))
+    return buyers.delivery_time_curve(orders, tables["customers"], last_trading_day(orders))
 
 
 def repeat_purchase_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many buyers come back after a punctual first delivery, and how many after a late one."""
     tables = open_tables(spark, data_dir)
     orders = tables["shop_orders"]
-    return buyers.repeat_purchase_by_delay(orders, tables["customers"], last_purchase_day(orders))
+    return buyers.repeat_purchase_by_delay(orders, tables["customers"], last_trading_day(orders))
 
 
 def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

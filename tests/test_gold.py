@@ -2,25 +2,26 @@
 
 import math
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
 from latewatch.functions.geo import EARTH_RADIUS_KM
-from latewatch.gold import facts, plain_sql
+from latewatch.gold import facts, plain_sql, refresh
 from latewatch.gold.incremental import ItemLateness
 from latewatch.gold.orders import order_level
 from latewatch.gold.risk import RiskPolicy
 from latewatch.ingest.backfill import backfill_by_month
 from latewatch.ingest.extract import ExtractError
 from latewatch.plans.nightly import run_nightly
-from latewatch.schemas import PICKUP, PICKUP_DAY, PURCHASE, SOURCE_TABLES
+from latewatch.schemas import DELIVERY, ESTIMATE, PICKUP, PICKUP_DAY, PURCHASE, SOURCE_TABLES
 from latewatch.session import local_frame
 from latewatch.sources.catalog import LakeTables, open_tables
 from latewatch.sources.control import LoadRule
 from latewatch.sources.parquet import ParquetSource
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.rows import customer, item, landed, order, point, review, seller
+from tests.rows import at, customer, item, landed, order, point, review, seller
 
 NIGHTS = ("20250401T020000", "20250402T020000")
 DEGREE_KM = math.radians(1) * EARTH_RADIUS_KM
@@ -157,30 +158,91 @@ def test_readers_keep_the_old_facts_if_a_build_stops_between_the_two(lake, sourc
     assert [fact.first().order_id for fact in facts.read_facts(lake)] == ["old", "old"]
 
 
-def test_restating_recent_years_equals_a_full_build_and_keeps_the_files_of_closed_ones(lake, source_of):
-    tables = awkward_tables(seed=3)
-    closed = [
-        row for row in tables["shop_orders"] if any(row[step] and row[step].year < 2023 for step in (PURCHASE, PICKUP))
-    ]
-    since_removed = [order("unknown", "2031-01-01")]
-    facts.publish_facts(source_of(**tables | {"shop_orders": closed + since_removed}), lake, first_year=2023)
-    before = set(facts.fact_table(lake, facts.RISK).folders())
-
-    source = source_of(**tables)
-    performance, risk = facts.publish_facts(source, lake, first_year=2023)
-    assert_matches_sql(performance.drop(PICKUP_DAY), source.path, plain_sql.DELIVERY_PERFORMANCE)
-    assert_matches_sql(risk, source.path, plain_sql.DELIVERY_RISK)
-    kept = before.intersection(facts.fact_table(lake, facts.RISK).folders())
-    assert {folder.rpartition("=")[2] for folder in kept} == {"24", "2019", "2021", "2022"}
-
-
-def test_a_move_reaches_closed_years_only_with_a_full_build(lake, source_of):
-    def states_after(batch_id, state, restate):
-        orders = [order("closed", "2024-06-01"), order("recent", "2025-03-01")]
-        items = map(item, ("closed", "recent"))
-        source = source_of(shop_orders=orders, order_items=items, sellers=[seller("s", 1, state)])
-        return dict(run_nightly(source, lake, batch_id, restate=restate).risk["order_id", "seller_state"].collect())
-
-    assert states_after(NIGHTS[0], "SP", timedelta(days=60)) == {"closed": "SP", "recent": "SP"}
-    assert states_after(NIGHTS[1], "RJ", timedelta(days=60)) == {"closed": "SP", "recent": "RJ"}
-    assert states_after(NIGHTS[1], "RJ", None) == {"closed": "RJ", "recent": "RJ"}
+class Shop:
+    """A source of five months with two sellers, which a test changes between nights."""
+
+    def __init__(self, lake, source_of):
+        self.lake, self.source_of = lake, source_of
+        self.rows = {
+            "shop_orders": {
+                str(month): order(str(month), f"2024-0{month}-10", picked_up=f"2024-0{month}-12", customer=str(month))
+                for month in range(1, 6)
+            }
+            | {"undated": order("undated")},
+            "order_items": {
+                name: item(name, seller="rare" if name == "2" else "s", limit="2024-03-20")
+                for name in [*"12345", "undated"]
+            },
+            "customers": {str(month): customer(str(month), month, "SP") for month in range(1, 6)},
+            "sellers": {"s": seller("s", 8, "SP"), "rare": seller("rare", 8, "SP")},
+            "geolocation": {zip_prefix: point(zip_prefix, 0.0, float(zip_prefix)) for zip_prefix in range(1, 10)},
+            "order_reviews": {},
+        }
+
+    def night(self, **options):
+        """Run a night that sees every change, hold the facts against a full build, and return the months written."""
+        source = self.source_of(**{table: rows.values() for table, rows in self.rows.items()})
+        tables = [facts.fact_table(self.lake, name) for name in (facts.PERFORMANCE, facts.RISK)]
+        before = {folder for table in tables for folder in table.folders()}
+        self.lake.publish("silver", {table: source[table] for table in self.rows})
+        performance, risk = refresh.refresh_facts(self.lake, **options)
+        assert_matches_sql(performance.drop(PICKUP_DAY), source.path, plain_sql.DELIVERY_PERFORMANCE)
+        assert_matches_sql(risk, source.path, plain_sql.DELIVERY_RISK)
+        return [sorted(folder.rpartition("=")[2] for folder in set(table.folders()) - before) for table in tables]
+
+
+@pytest.fixture
+def shop(lake, source_of):
+    shop = Shop(lake, source_of)
+    shop.night()
+    return shop
+
+
+def test_a_night_rewrites_only_the_months_that_its_changes_bear_on(shop, lake):
+    files = set(Path(lake.root, "gold").rglob("*"))
+    shop.rows["sellers"]["s"]["seller_city"] = "respelt"
+    shop.rows["geolocation"]["stray"] = point(1, 95.0, 0.0)
+    assert shop.night() == [[], []] and set(Path(lake.root, "gold").rglob("*")) == files
+
+    shop.rows["order_reviews"]["late"] = review("r", "1", 2)
+    shop.rows["sellers"]["rare"] = seller("rare", 9, "RJ")
+    shop.rows["geolocation"]["shifting"] = point(5, 1.0, 5.0)
+    shop.rows["shop_orders"]["3"] |= {DELIVERY: at("2024-06-01"), ESTIMATE: at("2024-03-20")}
+    shop.rows["shop_orders"]["6"], shop.rows["order_items"]["6"] = order("6", "2024-06-10"), item("6")
+    assert shop.night() == [["2024-01", "2024-02", "2024-03", "2024-05", "2024-06"], ["2024-02", "2024-05", "2024-06"]]
+
+
+def test_a_late_pickup_rescores_later_sales_and_a_redated_order_is_there_once(shop):
+    shop.rows["shop_orders"]["3"][PICKUP] = at("2024-03-25")
+    shop.rows["shop_orders"]["2"][PURCHASE] = at("2022-02-10")
+    shop.rows["shop_orders"]["undated"][PURCHASE] = at("2023-01-01")
+    assert shop.night() == [["2022-02", "2023-01", "2024-03"], ["2022-02", "2023-01", "2024-04", "2024-05"]]
+
+
+def test_a_refresh_that_stops_halfway_is_done_again(shop, lake, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("made to fail")
+
+    del shop.rows["order_items"]["4"], shop.rows["customers"]["5"]
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made to fail"):
+        patch.setattr(refresh, "_rescore", stop)
+        shop.night()
+    assert [fact.count() for fact in facts.read_facts(lake)] == [6, 6]
+    assert shop.night() == [["2024-05"], ["2024-05"]]
+
+
+def test_another_policy_has_every_month_built_anew(shop):
+    assert [len(months) for months in shop.night(policy=RiskPolicy(medium_from=30.001))] == [6, 6]
+
+
+def test_refreshing_from_one_awkward_marketplace_to_another_equals_a_full_build(shop):
+    for seed in (3, 4):
+        shop.rows = {table: dict(enumerate(awkward_tables(seed, size=60)[table])) for table in shop.rows}
+        shop.night()
+
+
+def test_the_night_can_stop_at_the_first_failed_table(lake, source_of):
+    lake.control.configure(LoadRule("customers", "sometimes"))
+    with pytest.raises(ExtractError):
+        run_nightly(source_of(), lake, NIGHTS[0], stop_at_first_failure=True)
+    assert_same_rows(lake.control.history().select("table_name", "status"), [("customers", "FAILED")])

@@ -2,7 +2,9 @@
 
 from datetime import date
 
-from latewatch.gold.orders import with_calendar
+import pytest
+
+from latewatch.gold.orders import last_trading_day, with_calendar
 from latewatch.reports import buyers, lateness, logistics, queries, scores
 from latewatch.schemas import DAY
 from latewatch.session import local_frame
@@ -80,6 +82,7 @@ def test_orders_on_their_way_count_for_as_long_as_they_have_waited(source_of):
             order("young", "2024-01-07", status="shipped"),
             order("arrives tomorrow", "2024-01-01", delivered="2024-01-11"),
             order("canceled", "2024-01-01", status="canceled"),
+            order("delivered at an unknown time", "2024-01-01"),
         ]
     )
     curve = buyers.delivery_time_curve(tables["shop_orders"], tables["customers"], date(2024, 1, 10))
@@ -88,7 +91,7 @@ def test_orders_on_their_way_count_for_as_long_as_they_have_waited(source_of):
 
 def test_a_buyer_returns_under_any_of_their_checkout_ids(source_of):
     tables = source_of(
-        customers=[customer("a"), customer("a again", buyer="a"), customer("b"), customer("recent")],
+        customers=[customer("a"), customer("a again", buyer="a"), customer("b"), customer("recent"), customer("c")],
         shop_orders=[
             order("1", "2024-01-01", delivered="2024-01-05 18:00", due="2024-01-05", customer="a"),
             order("2", "2024-01-15", delivered="2024-01-30", due="2024-01-20", customer="a again"),
@@ -96,7 +99,23 @@ def test_a_buyer_returns_under_any_of_their_checkout_ids(source_of):
             order("4", "2024-01-09", customer="b"),
             order("5", "2024-01-20", customer="b"),
             order("6", "2024-01-20", delivered="2024-01-22", due="2024-01-25", customer="recent"),
+            order("7", "2024-01-01", delivered="2024-01-05", due="2024-01-05"),
         ],
     )
     found = buyers.repeat_purchase_by_delay(tables["shop_orders"], tables["customers"], date(2024, 1, 31), 10)
-    assert_same_rows(found, [("on time", 1, 1, 100.0), ("4-7 days late", 1, 0, 0.0)])
+    assert_same_rows(found, [("on time", 1, 0, 0.0), ("late on the day", 1, 1, 100.0), ("4-7 days late", 1, 0, 0.0)])
+
+
+@pytest.mark.parametrize(
+    ("purchases", "expected"),
+    [
+        ([None], None),
+        (["2024-01-05"], date(2024, 1, 5)),
+        (["0024-01-01", "2024-01-01", "2024-01-05", "2042-01-03", "2204-01-03"], date(2024, 1, 5)),
+        (["2024-01-05"] * 3000 + ["2024-01-25"] + ["2042-01-03"] * 30, date(2024, 1, 5)),
+    ],
+    ids=["undated", "alone", "mistyped years", "many mistakes"],
+)
+def test_mistyped_dates_do_not_move_the_end_of_the_orders(source_of, purchases, expected):
+    orders = source_of(shop_orders=[order(str(number), day) for number, day in enumerate(purchases)])["shop_orders"]
+    assert last_trading_day(orders) == expected

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from latewatch.dashboard import queries as dashboard
 from latewatch.dashboard.view import Dashboard, Selection
-from latewatch.gold import facts
+from latewatch.gold import dimensions, facts, marketplace
+from latewatch.gold import queries as gold
 from latewatch.gold.orders import order_level
 from latewatch.gold.plain_sql import DELIVERY_PERFORMANCE, DELIVERY_RISK
 from latewatch.ingest import queries as ingest
@@ -56,6 +57,9 @@ def test_a_tables_key_and_value_rules_share_one_scan(spark, sample_dir, plan_of)
 
 def test_a_years_panels_read_only_that_years_files(spark, sample_dir, lake, plan_of):
     panels = Dashboard(*facts.publish_facts(ParquetSource(spark, sample_dir), lake), Selection(2023)).panels()
+    (all_years,) = scans(plan_of(panels.pop("yearly_summary")), "gold/")
+    assert all_years.endswith("struct<order_id:string,is_delivery_late:int,order_purchase_year:int>")
+    assert scans(plan_of(panels.pop("available_years")), "gold/")[0].endswith("struct<order_purchase_year:int>")
     fact_scans = [scan for rows in panels.values() for scan in scans(plan_of(rows), "gold/")]
     assert fact_scans and all(re.search(r"PartitionFilters: \[[^\]]*2023", scan) for scan in fact_scans)
 
@@ -72,12 +76,33 @@ def test_the_facts_force_no_broadcast_and_stay_in_generated_code(spark, sample_d
         assert not re.search("Broadcast|Cartesian|Python|SinglePartition|SortAggregate", plan_of(rows))
 
 
-@pytest.mark.parametrize("narrow", [joins.matching, joins.narrowed_to])
-def test_a_batch_is_broadcast_only_within_its_bound(spark, configure, plan_of, monkeypatch, narrow):
+def test_a_batch_of_millions_lets_few_other_rows_reach_the_shuffle(spark):
+    rows, batch = spark.range(12_000_000), spark.range(0, 12_000_000, 10)
+    assert 1_200_000 <= joins.narrowed_to(rows, batch, "id").count() < 1_210_000
+
+
+def test_only_the_filter_of_a_batch_is_broadcast(spark, configure, plan_of):
     configure(NO_BROADCASTS)
-    monkeypatch.setattr(joins, "BROADCAST_KEYS", 10)
-    plans = [plan_of(narrow(spark.range(100), spark.range(size), "id")) for size in (10, 11)]
-    assert ["BroadcastExchange" in plan for plan in plans] == [True, False]
+    plan = plan_of(joins.matching(spark.range(100), spark.range(10), "id"))
+    assert plan.count("BroadcastExchange") == 1 and re.search(r"BroadcastExchange(.*\n){1,3}.*bit_or", plan)
+
+
+@pytest.mark.parametrize("partitions", ["8", "2001"])
+@pytest.mark.parametrize("job", [gold.gold_delivery_risk, dashboard.kpi_overview, dashboard.high_risk_watchlist])
+def test_items_meet_their_orders_only_once(spark, sample_dir, configure, plan_of, monkeypatch, job, partitions):
+    plans = []
+
+    def planned_only(rows, *_):
+        plans.append(plan_of(rows))
+        return spark.read.schema(rows.schema).parquet(f"{sample_dir}/load_control.parquet")
+
+    configure(NO_BROADCASTS | {"spark.sql.shuffle.partitions": partitions})
+    for module in (marketplace, dimensions, skew):
+        monkeypatch.setattr(module, "materialize", planned_only)
+    monkeypatch.setattr(gold, "replace_clustered", lambda table, rows: rows)
+    plans.append(plan_of(job(spark, sample_dir)))
+    joining = [plan for plan in plans if scans(plan, "order_items") and scans(plan, "shop_orders")]
+    assert [(len(scans(plan, "order_items")), len(scans(plan, "shop_orders"))) for plan in joining] == [(1, 1)]
 
 
 @pytest.mark.parametrize("partitions", ["40", "2001"])
@@ -133,7 +158,7 @@ def test_salting_changes_no_row_even_with_more_hot_keys_than_it_lists(spark, sal
 def test_the_facts_are_the_same_with_every_join_salted(spark, salting, awkward_dir, lake, plan_of):
     tables = ParquetSource(spark, awkward_dir)
     risk = facts.delivery_risk(tables)
-    assert plan_of(risk).count("SPARK_PARTITION_ID") == 5
+    assert [plan_of(rows).count("SPARK_PARTITION_ID") for rows in (facts.delivery_performance(tables), risk)] == [3, 1]
     for rows in (risk, facts.publish_facts(tables, lake).risk):
         assert_matches_sql(rows, awkward_dir, DELIVERY_RISK)
 
