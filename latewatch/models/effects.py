@@ -2,25 +2,25 @@
 
 Given the effects of the states, each seller's effect has a closed form. Putting that in leaves a
 linear system with one unknown per state, which conjugate gradients solve with one Spark pass over
-the sellers per step. Nothing that grows with the sellers or orders is ever collected.
+the sellers' destinations per step. States are free text, so their vectors are tables too, and only
+single numbers are ever collected.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from latewatch.gold.marketplace import Marketplace
 from latewatch.models.errors import NotConverged
+from latewatch.operators.joins import lookup
+from latewatch.operators.skew import HotKeys
 from latewatch.schemas import Tables
 from latewatch.session import local_frame, materialize
 
 PENALTY = 10.0
 
-# States are two-letter codes. Many more spellings than those allow mean a broken column.
-MAX_STATES = 10_000
-
+_STATE = "customer_state"
 _EFFECTS = "kind string, name string, observations bigint, effect_days double"
 
 
@@ -37,81 +37,74 @@ def fit_effects(
 
     Every effect is within ``error_days`` of the exact solution.
     """
-    sellers = materialize(_per_seller(times), "seller-destinations").withColumn("shrink", 1 / (F.col("n") + penalty))
-    states = _per_state(
-        sellers,
-        n="cell.n",
-        days="cell.days",
-        sellers_days="cell.n * shrink * days",
-        own="cell.n * shrink * cell.n",
-        slack="cell.n * shrink",
-    )
-    if states.empty:
-        return local_frame(times.sparkSession, [], _EFFECTS)
-    names, counts = list(states.index), states["n"].to_numpy()
-    mean = states["days"].sum() / counts.sum()
-
-    def apply_system(effects: np.ndarray) -> np.ndarray:
-        explained = sellers.withColumn("explained", _explained(names, effects))
-        through_sellers = _per_state(explained, total="cell.n * shrink * explained")["total"]
-        return (counts + penalty) * effects - through_sellers[names].to_numpy()
-
-    effects = _conjugate_gradients(
-        apply_system,
-        target=(states["days"] - states["sellers_days"] - mean * penalty * states["slack"]).to_numpy(),
-        diagonal=counts + penalty - states["own"].to_numpy(),
-        row_sums=penalty * (1 + states["slack"].to_numpy()),
-        error=error_days,
-        max_steps=max_steps,
-    )
-    seller_effect = (F.col("days") - F.col("n") * float(mean) - _explained(names, effects)) * F.col("shrink")
-    of_states = (("state", *row) for row in zip(names, counts.tolist(), effects.tolist(), strict=True))
-    of_sellers = sellers.select(F.lit("seller"), "seller_id", "n", seller_effect)
-    return local_frame(times.sparkSession, of_states, _EFFECTS).union(of_sellers)
-
-
-def _per_seller(times: DataFrame) -> DataFrame:
-    """A seller's totals, and ``cells`` with the same for each state: as many as there are states, at most."""
-    cells = times.groupBy("seller_id", "customer_state").agg(F.count("*").alias("n"), F.sum("days").alias("days"))
-    return cells.groupBy("seller_id").agg(
-        F.collect_list(F.struct("customer_state", "n", "days")).alias("cells"),
-        F.sum("n").alias("n"),
-        F.sum("days").alias("days"),
-    )
-
-
-def _per_state(sellers: DataFrame, **terms: str):
-    """Sum SQL ``terms`` over the cells of each state into a pandas frame."""
-    cells = sellers.withColumn("cell", F.explode("cells"))
-    sums = cells.groupBy("cell.customer_state").agg(*(F.sum(F.expr(term)).alias(name) for name, term in terms.items()))
-    states = sums.limit(MAX_STATES + 1).toPandas().set_index("customer_state")
-    if len(states) > MAX_STATES:
-        raise ValueError(f"customer_state holds more than {MAX_STATES} different values")
-    return states
-
-
-def _explained(states: list[str], effects: np.ndarray) -> Column:
-    """The days of a seller's deliveries that these state effects account for."""
-    by_state = F.map_from_arrays(F.lit(states), F.lit(effects.tolist()))
-    return F.aggregate("cells", F.lit(0.0), lambda total, cell: total + cell.n * by_state[cell.customer_state])
-
-
-def _conjugate_gradients(
-    apply_system, target: np.ndarray, diagonal: np.ndarray, row_sums: np.ndarray, error: float, max_steps: int
-) -> np.ndarray:
-    """Solve a system whose off-diagonal entries are never positive and whose ``row_sums`` are.
-
-    In such a system no unknown is off by more than the greatest ratio of residual to row sum. The
-    preconditioner adds to the diagonal the one slow direction: raising all states at once.
-    """
-    solution, direction, residual, energy = np.zeros_like(target), np.zeros_like(target), target, 1.0
-    for _ in range(max_steps):
-        if np.abs(residual / row_sums).max() <= error:
-            return solution
-        suggestion = residual / diagonal + residual.sum() / row_sums.sum()
-        energy, previous = residual @ suggestion, energy
-        direction = suggestion + direction * (energy / previous)
-        response = apply_system(direction)
-        length = energy / (direction @ response)
-        solution, residual = solution + length * direction, residual - length * response
-    raise NotConverged(f"the effects are not within {error} days after {max_steps} steps")
+    cells = times.groupBy("seller_id", _STATE).agg(F.count("*").alias("n"), F.sum("days").alias("days"))
+    cells = materialize(cells, "seller-destinations")
+    mean = cells.agg(F.sum("days") / F.sum("n")).first()[0]
+    effects = local_frame(times.sparkSession, [], _EFFECTS)
+    if mean is None:
+        return effects
+
+    system = _System(cells.withColumn("days", F.col("days") - F.col("n") * mean), penalty)
+    states = system.solve(error_days, max_steps)
+    of_sellers = system.sellers_given(states, "effect").selectExpr("'seller'", "seller_id", "n", "own - explained")
+    return effects.union(states.selectExpr("'state'", _STATE, "n", "effect")).union(of_sellers)
+
+
+class _System:
+    """The equations of the state effects, from the count and the centred days of each seller and state."""
+
+    def __init__(self, cells: DataFrame, penalty: float):
+        self.cells, self.penalty, self.hot = cells, penalty, HotKeys(cells)
+
+    def sellers_given(self, states: DataFrame, effect: str) -> DataFrame:
+        """Each seller's ``own`` days and those that these state effects have ``explained``, both as shrunk means."""
+        cells = lookup(self.cells, states.select(_STATE, effect), _STATE, hot=self.hot)
+        return self._per_seller(cells, own="days", explained=f"n * {effect}")
+
+    def solve(self, error: float, max_steps: int) -> DataFrame:
+        """Preconditioned conjugate gradients. Returns each state's ``n`` and ``effect``.
+
+        No entry off the diagonal is positive and every row sum is, so no effect is off by more than
+        the greatest ratio of residual to row sum. The preconditioner adds to the diagonal the one
+        slow direction: raising all states at once.
+        """
+        states, energy = self._start(), 1.0
+        for _ in range(max_steps):
+            worst, squares, residuals, row_sums = states.selectExpr(
+                "max(abs(residual / row_sum))", "sum(residual * residual / diagonal)", "sum(residual)", "sum(row_sum)"
+            ).first()
+            if worst <= error:
+                return states
+            energy, previous = squares + residuals**2 / row_sums, energy
+            direction = F.expr("residual / diagonal") + residuals / row_sums + F.col("direction") * (energy / previous)
+            states = self._with_response(states.withColumn("direction", direction))
+            length = energy / states.selectExpr("sum(direction * response)").first()[0]
+            states = states.withColumn("effect", F.col("effect") + length * F.col("direction"))
+            states = states.withColumn("residual", F.col("residual") - length * F.col("response"))
+        raise NotConverged(f"the effects are not within {error} days after {max_steps} steps")
+
+    def _start(self) -> DataFrame:
+        sellers = self._per_seller(self.cells, own="days")
+        sellers = sellers.select("seller_id", "own", (1 / (F.col("n") + self.penalty)).alias("shrink"))
+        states = self._by_state(sellers).agg(
+            F.sum("n").alias("n"),
+            F.expr("sum(days - n * own)").alias("residual"),
+            (F.expr("sum(n - n * shrink * n)") + self.penalty).alias("diagonal"),
+            (F.expr("1 + sum(n * shrink)") * self.penalty).alias("row_sum"),
+        )
+        return materialize(states.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)}), "state-effects")
+
+    def _with_response(self, states: DataFrame) -> DataFrame:
+        """Add the system's product with ``direction``."""
+        sellers = self.sellers_given(states, "direction").select("seller_id", "explained")
+        absorbed = self._by_state(sellers).agg(F.expr("sum(n * explained) AS absorbed"))
+        response = (F.col("n") + self.penalty) * F.col("direction") - F.col("absorbed")
+        states = states.join(absorbed, _STATE).withColumn("response", response)
+        return materialize(states.drop("absorbed"), "state-effects")
+
+    def _per_seller(self, cells: DataFrame, **terms: str) -> DataFrame:
+        shrunk = ((F.sum(F.expr(term)) / (F.sum("n") + self.penalty)).alias(name) for name, term in terms.items())
+        return cells.groupBy("seller_id").agg(*shrunk, F.sum("n").alias("n"))
+
+    def _by_state(self, sellers: DataFrame) -> GroupedData:
+        return lookup(self.cells, sellers, "seller_id", hot=self.hot).groupBy(_STATE)

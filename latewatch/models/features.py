@@ -17,6 +17,8 @@ from latewatch.operators.skew import HotKeys
 from latewatch.schemas import DAY, DELIVERY, ESTIMATE, PICKUP_DAY, PURCHASE, Tables
 from latewatch.session import materialize
 
+FEATURE_TABLES = ("shop_orders", "order_items", "customers", "sellers", "geolocation", "products")
+
 # The predictors, by the cause of delay that each stands for.
 FEATURE_GROUPS = {
     "seller": ("seller_pace", "seller_recent_pace", "slowest_seller_pace", "seller_miss_rate"),

@@ -27,10 +27,11 @@ LONGEST_PREDICTION_DAYS = 365
 
 
 class Predictions(NamedTuple):
-    """The scored orders, and how well the model did on those of them whose outcome is known."""
+    """The scored orders, how well the model did on those whose outcome is known, and what all get without a model."""
 
     orders: DataFrame
     quality: dict[str, float | None]
+    constant: float | None = None
 
 
 def split_at(features: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -47,11 +48,12 @@ def predict_lateness(features: DataFrame, cutoff: date, model_path: str) -> Pred
     training, recent = split_at(features, cutoff)
     training = training.where("is_delivery_late IS NOT NULL")
     orders, late = _class_counts(training)
+    constant = (late + 1) / (orders + 2)
     if 0 < late < orders:
         _fit(_classifier(), training).save(model_path)
         scored = score_lateness(recent, model_path)
     else:
-        scored = recent.withColumn("late_probability", F.lit((late + 1) / (orders + 2)))
+        scored = recent.withColumn("late_probability", F.lit(constant))
     scored = scored.select("order_id", "is_delivery_late", "late_probability")
 
     held_out = scored.where("is_delivery_late IS NOT NULL")
@@ -59,7 +61,7 @@ def predict_lateness(features: DataFrame, cutoff: date, model_path: str) -> Pred
     auc = _area_under_curve(held_out) if 0 < tested_late < tested else None
     quality = {"training_orders": orders, "held_out_orders": tested, "auc": auc}
     log.info("late delivery model: %s", quality)
-    return Predictions(scored, quality)
+    return Predictions(scored, quality, constant)
 
 
 def score_lateness(features: DataFrame, model_path: str) -> DataFrame:

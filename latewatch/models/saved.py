@@ -8,6 +8,7 @@ from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from latewatch.models.predictions import Predictions, predict_days, predict_lateness, score_days, score_lateness
 from latewatch.session import local_frame
@@ -20,9 +21,10 @@ LAYER = "models"
 
 @dataclass(frozen=True)
 class SavedModel:
-    """A model's name in the lake, how it is fitted and how a saved fit is applied."""
+    """A model's name in the lake, the column that it predicts, how it is fitted and how a saved fit is applied."""
 
     name: str
+    prediction: str
     fit: Callable[[DataFrame, date, str], Predictions]
     apply: Callable[[DataFrame, str], DataFrame]
 
@@ -33,22 +35,26 @@ class SavedModel:
     def train(self, features: DataFrame, lake: Lake, cutoff: date) -> DataFrame:
         """Fit on the orders before ``cutoff``, and return the scores of those since.
 
-        If there is too little to learn from, nothing is saved and any earlier fit stays in use.
+        If there is too little to learn from, any earlier fit stays in use. Without one, what is saved is
+        the constant that every order gets.
         """
         version = f"{cutoff}-{uuid4().hex[:8]}"
         path = lake.path(LAYER, self.name, version)
-        orders, quality = self.fit(features, cutoff, path)
+        orders, quality, constant = self.fit(features, cutoff, path)
         figures = ((self.name, metric, value) for metric, value in quality.items())
-        notes = {"in_use": version} if Folder(lake.spark, path).exists() else None
+        notes = {"in_use": version} if Folder(lake.spark, path).exists() else {"constant": constant}
         self.quality(lake).replace(local_frame(lake.spark, figures, "model string, metric string, value double"), notes)
         return orders
 
     def score(self, features: DataFrame, lake: Lake) -> DataFrame:
         """Add the prediction of the fit that is in use."""
-        if not (version := self.quality(lake).notes().get("in_use")):
-            raise FileNotFoundError(f"{lake.root} has no trained {self.name} model")
-        return self.apply(features, lake.path(LAYER, self.name, version))
+        saved = self.quality(lake).notes()
+        if "in_use" in saved:
+            return self.apply(features, lake.path(LAYER, self.name, saved["in_use"]))
+        if "constant" in saved:
+            return features.withColumn(self.prediction, F.lit(saved["constant"]).cast("double"))
+        raise FileNotFoundError(f"{lake.root} has no trained {self.name} model")
 
 
-LATE_DELIVERY = SavedModel("late_delivery", predict_lateness, score_lateness)
-DELIVERY_DAYS = SavedModel("delivery_days", predict_days, score_days)
+LATE_DELIVERY = SavedModel("late_delivery", "late_probability", predict_lateness, score_lateness)
+DELIVERY_DAYS = SavedModel("delivery_days", "predicted_days", predict_days, score_days)

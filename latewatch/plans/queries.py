@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,13 @@ from pyspark.sql import functions as F
 from latewatch.dashboard.view import DEFAULT_SELECTION, Selection
 from latewatch.gold.facts import publish_facts, read_facts
 from latewatch.ingest.queries import FIRST_NIGHTS
+from latewatch.models.features import FEATURE_TABLES
+from latewatch.models.queries import TRAINING_CUTOFF
 from latewatch.operators.joins import union_all
 from latewatch.plans.dashboard import refresh_dashboard
 from latewatch.plans.nightly import monthly_totals, run_nightly
+from latewatch.plans.scoring import score_open_orders, train_models
+from latewatch.schemas import DAY
 from latewatch.sources.lake import Lake
 from latewatch.sources.parquet import ParquetSource
 
@@ -34,3 +39,11 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, selection: Selection =
         rows.agg(F.lit(name).alias("panel"), F.lit(scope).alias("scope"), F.count("*").alias("row_count"))
         for name, rows in panels.items()
     )
+
+
+def open_order_predictions(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+    """Train and save both delivery models in a lake, and then score its open, undelivered orders with them."""
+    source, lake = ParquetSource(spark, data_dir), Lake.scratch(spark)
+    lake.publish("silver", {table: source[table] for table in FEATURE_TABLES})
+    train_models(lake, cutoff)
+    return score_open_orders(lake).drop(DAY)

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from latewatch.functions.delivery import is_open
 from latewatch.models.features import order_features
 from latewatch.models.saved import DELIVERY_DAYS, LATE_DELIVERY
 from latewatch.operators.joins import union_all
@@ -26,8 +27,10 @@ def train_models(lake: Lake, cutoff: date) -> DataFrame:
 
 def score_open_orders(lake: Lake) -> DataFrame:
     """Store, for each open and undelivered order, the chance that it is late and the days that it will take."""
-    orders = order_features(LakeTables(lake)).where("is_open")
+    tables = LakeTables(lake)
+    statuses = tables["shop_orders"].where(is_open()).select("order_id", "order_status")
+    orders = order_features(tables).where("is_open").join(statuses, "order_id")
     for model in MODELS:
         orders = model.score(orders, lake)
-    predictions = orders.select("order_id", DAY, "late_probability", "predicted_days")
+    predictions = orders.select("order_id", "order_status", DAY, "late_probability", "predicted_days")
     return lake.table("gold", "open_order_predictions").replace(predictions)

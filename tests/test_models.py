@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from latewatch.functions.plain_sql import LATE, days
 from latewatch.gold.plain_sql import DELIVERY_RISK, ORDERS_WITH_ITEMS, ZIP_CENTROIDS
 from latewatch.models import effects, queries
-from latewatch.models.errors import NotConverged
+from latewatch.models.errors import NotConverged, TooLittleHistory
 from latewatch.models.features import FEATURE_GROUPS, FEATURES, order_features
 from latewatch.models.medians import geometric_medians
 from latewatch.models.queries import TRAINING_CUTOFF
 from latewatch.models.saved import LATE_DELIVERY
+from latewatch.plans.queries import open_order_predictions
+from latewatch.reports.queries import repeat_purchase_by_delay
 from latewatch.schemas import APPROVAL, DAY, DELIVERY, PICKUP, PURCHASE
 from latewatch.sources.parquet import ParquetSource
 from tests.compare import assert_matches_sql, assert_same_rows, run_duckdb
-from tests.rows import item, order, point
+from tests.rows import customer, item, order, point
 
 RECENT_ORDERS = f"FROM ({ORDERS_WITH_ITEMS}) WHERE {DAY} >= '{TRAINING_CUTOFF}'"
 
@@ -31,7 +33,7 @@ def data_dir(request):
 
 def frame_of(data_dir, text):
     columns, rows = run_duckdb(data_dir, text)
-    return pd.DataFrame(rows, columns=columns)
+    return pd.DataFrame(rows, columns=list(columns))
 
 
 @pytest.mark.parametrize(
@@ -240,3 +242,42 @@ def test_forecasts_stay_percentages_on_awkward_orders(spark, awkward_dir):
     forecast = queries.late_rate_forecast(spark, awkward_dir).collect()
     assert forecast and all(0 <= row.late_rate_low <= row.late_rate <= row.late_rate_high <= 100 for row in forecast)
     assert all((row.warning == "breach") == (row.late_rate > 25) for row in forecast)
+
+
+def test_every_spelling_of_a_state_gets_its_effect(spark):
+    times = spark.range(10_002).selectExpr("'s' AS seller_id", "string(id) AS customer_state", "id % 2 * 22D AS days")
+    found = effects.fit_effects(times).groupBy("kind", F.round("effect_days", 2)).count()
+    assert_same_rows(found, [("seller", 0.0, 1), ("state", -1.0, 5001), ("state", 1.0, 5001)])
+
+
+def test_a_mistyped_year_moves_neither_the_forecast_nor_the_buyers(spark, source_of):
+    days = [date(2024, 1, 1) + timedelta(weeks=week) for week in range(30)]
+    orders = [order(str(day), str(day), delivered=str(day), due=str(day), customer=str(day)) for day in days]
+    orders += [order("mistyped", "2042-01-01"), order("badly mistyped", "2204-01-01")]
+    items, customers = [item(row["order_id"]) for row in orders], [customer(str(day)) for day in days]
+    path = source_of(shop_orders=orders, order_items=items, customers=customers).path
+    assert queries.late_rate_forecast(spark, path).agg(F.min("week_start")).first()[0] == date(2024, 7, 29)
+    assert_same_rows(repeat_purchase_by_delay(spark, path), [("on time", 4, 0, 0.0)])
+
+
+def test_a_forecast_without_a_settled_week_is_refused(spark, source_of):
+    path = source_of(shop_orders=[order("o", "2024-01-01")], order_items=[item("o")]).path
+    with pytest.raises(TooLittleHistory):
+        queries.late_rate_forecast(spark, path)
+
+
+def test_open_orders_get_the_predictions_of_the_saved_models(spark, medium_dir):
+    found = open_order_predictions(spark, medium_dir)
+    still_open = f"""SELECT order_id, order_status FROM shop_orders SEMI JOIN order_items USING (order_id)
+        WHERE order_status NOT IN ('delivered', 'canceled') AND {DELIVERY} IS NULL"""
+    scored = found.where("late_probability BETWEEN 0 AND 1 AND predicted_days >= 0")
+    assert_matches_sql(scored.select("order_id", "order_status"), medium_dir, still_open)
+    jobs = {"late_probability": queries.late_delivery_model, "predicted_days": queries.delivery_days_model}
+    for column, job in jobs.items():
+        both = found.toPandas().merge(job(spark, medium_dir).toPandas(), on="order_id")
+        assert len(both) > 50 and np.allclose(both[f"{column}_x"], both[f"{column}_y"], atol=1e-3)
+
+
+def test_open_orders_are_scored_even_with_nothing_to_learn_from(spark, source_of):
+    path = source_of(shop_orders=[order("o", status="shipped")], order_items=[item("o")]).path
+    assert_same_rows(open_order_predictions(spark, path), [("o", "shipped", 0.5, None)])
