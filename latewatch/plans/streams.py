@@ -6,12 +6,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from latewatch.gold.facts import PICKUPS, fact_table
 from latewatch.gold.risk import DEFAULT_POLICY, RiskPolicy
 from latewatch.sources.catalog import LakeTables
 from latewatch.sources.increments import Source
 from latewatch.sources.lake import Lake
-from latewatch.sources.parquet import ParquetSource
+from latewatch.sources.parquet import FILES_PER_ARRIVAL, ParquetSource
 from latewatch.streaming import items, monitors, orders
+from latewatch.streaming.arrivals import Landings
 
 
 class NotAStream(TypeError):
@@ -22,13 +24,15 @@ class NotAStream(TypeError):
 class Streams:
     """Each public method takes what has arrived since its last run, and returns the table that it keeps.
 
-    Jobs over the copies of orders follow bronze. Jobs that count each row once follow the files that
-    are added to the source, since an extract with an overlap lands the same row many times.
+    Jobs over the copies of orders follow the verified landings in bronze. Jobs that count each row
+    once follow the files that are added to the source, since an extract with an overlap lands the
+    same row many times. Alerts go by the sellers' records as the last refresh of gold left them.
     """
 
     source: Source
     lake: Lake
     policy: RiskPolicy = DEFAULT_POLICY
+    files_per_arrival: int = FILES_PER_ARRIVAL
 
     def silver_orders(self) -> DataFrame:
         return orders.follow_bronze(self._order_copies(), self.lake).read()
@@ -51,15 +55,16 @@ class Streams:
         return limits.missed()
 
     def risk_alerts(self) -> DataFrame:
-        return items.risk_alerts(self._new_rows("order_items"), self.source, self.lake, self.policy).read()
+        pickups = fact_table(self.lake, PICKUPS).read()
+        return items.risk_alerts(self._new_rows("order_items"), self.source, pickups, self.lake, self.policy).read()
 
-    def _order_copies(self) -> DataFrame:
-        return self.lake.bronze.stream("shop_orders")
+    def _order_copies(self) -> Landings:
+        return Landings(self.lake, "shop_orders", self.files_per_arrival)
 
     def _new_rows(self, table: str) -> DataFrame:
         if not isinstance(self.source, ParquetSource):
             raise NotAStream(f"following new rows of {table} needs a source of Parquet files")
-        return self.source.stream(table)
+        return self.source.stream(table, self.files_per_arrival)
 
 
 STREAMS = {name: job for name, job in vars(Streams).items() if callable(job) and not name.startswith("_")}

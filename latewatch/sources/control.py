@@ -139,6 +139,21 @@ class Control:
         last = {entry.batch_id: entry.status for entry in self._entries(table)}
         return {batch_id for batch_id, status in last.items() if status in (RUNNING, FAILED)}
 
+    def revisions(self, table: str) -> set[str]:
+        """The batches that have succeeded again, or only after a later one had."""
+        found, newest = set(), ""
+        for batch_id in (entry.batch_id for entry in self._entries(table) if entry.status == SUCCESS):
+            if batch_id <= newest:
+                found.add(batch_id)
+            newest = max(newest, batch_id)
+        return found
+
+    def stream_successes(self, table: str, runs_per_arrival: int) -> DataFrame:
+        """The ``batch_id`` of each successful run of a table, as a stream."""
+        reader = self.spark.readStream.schema(schema_of(run=schema_of(batch_id=TEXT)))
+        reader = reader.options(pathGlobFilter=f"*.{SUCCESS}.*.json", maxFilesPerTrigger=runs_per_arrival)
+        return reader.json(f"{self._folder.path}/{table}").select("run.batch_id")
+
     def start(self, table: str, batch: Batch, load_type: str | None) -> Run:
         run_id = self._next_position(table)
         run = Run(table, run_id, batch.batch_id, batch.ingestion_date.isoformat(), load_type, RUNNING, _now())

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from latewatch.schemas import SCHEMAS
 from latewatch.sources.exports import ExportFolder
 
+FILES_PER_ARRIVAL = 1000
+
 
 class ParquetSource(ExportFolder):
     """A folder with one ``<table>.parquet`` file or directory per table."""
@@ -16,10 +18,8 @@ class ParquetSource(ExportFolder):
     def __getitem__(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path_of(table))
 
-    def stream(self, table: str, files_per_arrival: int | None = None) -> DataFrame:
-        """Follow a table as a stream of the files that are added to it."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        if files_per_arrival:
-            reader = reader.option("maxFilesPerTrigger", files_per_arrival)
+    def stream(self, table: str, files_per_arrival: int = FILES_PER_ARRIVAL) -> DataFrame:
+        """Follow a table as a stream of the files that are added to it. A backlog is cut into several arrivals."""
+        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_arrival)
         # A file stream refuses the path of a single file, but accepts a pattern that matches one.
         return reader.parquet(self.path_of(f"{{{table}}}"))

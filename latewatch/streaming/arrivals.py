@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.operators.joins import matching
+from latewatch.session import materialize
 from latewatch.sources.lake import Lake
+from latewatch.sources.parquet import FILES_PER_ARRIVAL
 from latewatch.sources.tables import Table
 
 LAYER = "streams"
@@ -17,10 +18,14 @@ LAYER = "streams"
 
 @dataclass(frozen=True)
 class Arrival:
-    """One micro-batch. After a crash Spark hands out the last one again, under the same number."""
+    """One micro-batch. After a crash Spark hands out the last one again, under the same number.
+
+    ``revised`` names the batches among the rows that came out of turn, or take the place of an earlier attempt.
+    """
 
     rows: DataFrame
     number: int
+    revised: frozenset[str] = frozenset()
 
     def store_once(self, table: Table, rows: DataFrame, replacing: Collection = ()) -> None:
         """Add ``rows`` in place of the partitions in ``replacing``, unless the table already holds this arrival.
@@ -31,14 +36,47 @@ class Arrival:
         if held > self.number:
             raise RuntimeError(f"{table.path} is ahead of its stream, whose checkpoint must have been lost")
         if held < self.number:
-            table.replace_partitions(rows, replacing, {"arrival": self.number})
+            clustered = rows.hint("rebalance", table.partition_by) if table.partition_by else rows
+            table.replace_partitions(clustered, replacing, {"arrival": self.number})
+
+
+@dataclass(frozen=True)
+class Landings:
+    """The verified landings of a bronze table, as something to follow.
+
+    Bronze's files are no safe stream: a failed extract leaves some, and its retry writes the same rows under new
+    names. So the stream is that of the successes in the run history, and each brings its whole landing.
+    """
+
+    lake: Lake
+    table: str
+    per_arrival: int = FILES_PER_ARRIVAL
+
+    def stream(self) -> DataFrame:
+        return self.lake.control.stream_successes(self.table, self.per_arrival)
+
+    def arrival(self, successes: DataFrame, number: int) -> Arrival:
+        """A batch that is being landed anew is passed over. Its next success brings it."""
+        named = {row.batch_id for row in successes.collect()} - self.lake.control.unfinished(self.table)
+        return Arrival(self.rows(named), number, frozenset(named & self.lake.control.revisions(self.table)))
+
+    def rows(self, batch_ids: Collection[str] | None = None) -> DataFrame:
+        """The rows of these verified batches, by default of all."""
+        unfinished = self.lake.control.unfinished(self.table)
+        runs = self.lake.control.successes(self.table, lambda batch_id, _: batch_ids is None or batch_id in batch_ids)
+        return self.lake.bronze.read(self.table, [run.batch for run in runs if run.batch_id not in unfinished])
+
+
+# A streaming DataFrame of files that are only ever added to, or a lake's landings.
+Feed = DataFrame | Landings
 
 
-def drain(stream: DataFrame, lake: Lake, name: str, take: Callable[[Arrival], object], mode: str = "append") -> None:
+def drain(feed: Feed, lake: Lake, name: str, take: Callable[[Arrival], object], mode: str = "append") -> None:
     """Pass everything that has arrived to ``take``, keeping progress in the lake, and then stop."""
+    stream, as_arrival = (feed.stream(), feed.arrival) if isinstance(feed, Landings) else (feed, Arrival)
     (
         stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda rows, number: take(Arrival(rows, number)))
+        .foreachBatch(lambda rows, number: take(as_arrival(rows, number)))
         .option("checkpointLocation", lake.path("checkpoints", name))
         .trigger(availableNow=True)
         .start()
@@ -47,32 +85,34 @@ def drain(stream: DataFrame, lake: Lake, name: str, take: Callable[[Arrival], ob
 
 
 def keep_summary(
-    stream: DataFrame,
+    feed: Feed,
     lake: Lake,
     name: str,
     period: str,
+    part: Column,
     condense: Callable[[DataFrame], DataFrame],
     summarise: Callable[[DataFrame], DataFrame],
 ) -> Table:
     """Keep one summary row per ``period`` for figures that must recognise a row seen in any earlier arrival.
 
     Streaming deduplication would send all copies of a row to one task and keep every key in the
-    state store for ever. Here ``condense`` reduces an arrival with an ordinary aggregation, the
-    result joins a Parquet ledger, and ``summarise`` runs over just the periods that the arrival
-    touches. Arrivals come roughly in time order, so Parquet statistics skip the older ledger files.
+    state store for ever. Here ``condense`` reduces an arrival with an ordinary aggregation, and the
+    result joins a Parquet ledger that is partitioned by ``part``, a text made from the period.
+    ``summarise`` then reads only the partitions and periods that the arrival touches. Where the
+    periods are batches, a revised one takes the place of what the ledger holds of it.
     """
-    ledger, summary = lake.table(LAYER, f"{name}_ledger"), lake.table(LAYER, name)
+    ledger, summary = lake.table(LAYER, f"{name}_ledger", "part"), lake.table(LAYER, name)
 
     def take(arrival: Arrival) -> None:
-        arrival.store_once(ledger, condense(arrival.rows).withColumn("arrival", F.lit(arrival.number).cast("bigint")))
-        entries = ledger.read()
-        touched = entries.where(F.col("arrival") == arrival.number).select(period).distinct()
-        first, last = touched.agg(F.min(period).cast("string"), F.max(period).cast("string")).first()
-        in_span = entries.where(F.col(period).between(first, last)).drop("arrival")
-        figures = summarise(matching(in_span, touched, period))
+        entries = materialize(condense(arrival.rows).withColumn("part", part), "ledger-entries")
+        arrival.store_once(ledger, entries, replacing=arrival.revised)
+        touched = dict(entries.select(F.col(period).cast("string"), "part").distinct().collect())
+        touched |= {batch_id: batch_id for batch_id in arrival.revised}
+        is_touched = F.col(period).isin(list(touched))
+        figures = summarise(ledger.read_partitions(set(touched.values())).where(is_touched).drop("part"))
         if summary.exists():
-            figures = figures.unionByName(summary.read().join(touched, period, "left_anti")).hint("rebalance")
+            figures = figures.unionByName(summary.read().where(~is_touched)).hint("rebalance")
         summary.replace(figures)
 
-    drain(stream, lake, name, take)
+    drain(feed, lake, name, take)
     return summary

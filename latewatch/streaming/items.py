@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 
 from latewatch.functions.clock import SECONDS_PER_HOUR, day_of, seconds_between
 from latewatch.functions.delivery import is_open, seller_late
-from latewatch.gold.dimensions import shipping_distance
 from latewatch.gold.marketplace import Marketplace
-from latewatch.gold.risk import DEFAULT_POLICY, HIGH, RiskPolicy, daily_pickups, seller_history_for, with_risk
-from latewatch.operators.joins import lookup, narrowed_to
+from latewatch.gold.risk import DEFAULT_POLICY, HIGH, RiskPolicy, seller_history_for, with_risk
+from latewatch.operators.joins import lookup, narrowed_to, union_all
 from latewatch.operators.skew import HotKeys
-from latewatch.schemas import DAY, PICKUP, PURCHASE, Tables
-from latewatch.session import materialize, run_concurrently
+from latewatch.schemas import DAY, KEYS, PICKUP, PURCHASE, Tables
+from latewatch.session import materialize
 from latewatch.sources.lake import Lake
+from latewatch.sources.merge import distinct_values
 from latewatch.sources.tables import Table
 from latewatch.streaming.arrivals import LAYER, Arrival, drain
 
 ALERT_COLUMNS = ("order_id", "order_item_id", "seller_id", "order_status", DAY, "risk_score")
 
+# Pickups and waiting items are stored in this many buckets of order ids. A lake's streams must keep their number.
+ORDER_BUCKETS = 32
+
 _ITEM_COLUMNS = ("order_id", "order_item_id", "seller_id", "shipping_limit_date")
 
 
@@ -28,63 +31,83 @@ class ShippingLimits:
 
     A stream-stream join without a watermark would keep both streams in the state store for ever,
     with all items of an order in one partition. Here only the pickup times are kept, in Parquet;
-    an item waits just until its order has come, and the join is one that Spark can split.
+    an item waits just until its order has come, and the joins are ones that Spark can split.
+
+    An item that arrives with its order needs no history. The others read only the buckets of their
+    ids, and a bucket of waiting items is rewritten only when one of them leaves.
     """
 
     def __init__(self, lake: Lake):
         self.lake = lake
-        self._arrived = lake.table(LAYER, "shipping_limit_arrivals", "side")
-        self._items = lake.table(LAYER, "shipping_limits", "outcome")
+        self._pickups = lake.table(LAYER, "order_pickups", "bucket")
+        self._waiting = lake.table(LAYER, "waiting_items", "bucket")
+        self._missed = lake.table(LAYER, "missed_shipping_limits")
 
     def follow(self, orders: DataFrame, items: DataFrame) -> None:
         """Take the orders and items that have arrived."""
-        pickups = orders.select("order_id", PICKUP, F.lit("order").alias("side"))
-        limits = items.where("shipping_limit_date IS NOT NULL").select(*_ITEM_COLUMNS, F.lit("item").alias("side"))
-        drain(limits.unionByName(pickups, allowMissingColumns=True), self.lake, "shipping_limits", self._take)
+        pickups = orders.select("order_id", PICKUP, F.lit(True).alias("has_order"))
+        limits = items.where("shipping_limit_date IS NOT NULL").select(*_ITEM_COLUMNS)
+        both = limits.unionByName(pickups, allowMissingColumns=True)
+        bucket = F.pmod(F.xxhash64("order_id"), F.lit(ORDER_BUCKETS))
+        drain(both.withColumn("bucket", bucket), self.lake, "missed_shipping_limits", self._take)
 
     def missed(self) -> DataFrame:
         """The items that the carrier got after their limit, and by how many hours."""
         hours = seconds_between("shipping_limit_date", PICKUP) / SECONDS_PER_HOUR
-        return self._items.read_partitions(["missed"]).select(*_ITEM_COLUMNS, PICKUP, hours.alias("hours_late"))
+        return self._missed.read().withColumn("hours_late", hours)
 
     def waiting(self) -> DataFrame:
         """The items whose order has not arrived."""
-        return self._items.read_partitions(["waiting"]).select(*_ITEM_COLUMNS)
+        return self._waiting.read().drop("bucket")
 
     def _take(self, arrival: Arrival) -> None:
-        arrival.store_once(self._arrived, arrival.rows, replacing=["item"])
-        items = self._arrived.read_partitions(["item"]).select(*_ITEM_COLUMNS)
-        if self._items.exists():
-            items = items.unionByName(self.waiting())
-        pickups = self._arrived.read_partitions(["order"]).select("order_id", PICKUP, "side")
-        outcome = F.when(F.col("side").isNull(), "waiting").when(seller_late() == 1, "missed")
-        matched = lookup(items, narrowed_to(pickups, items, "order_id"), "order_id", hot=HotKeys(items))
-        judged = matched.withColumn("outcome", outcome)
-        arrival.store_once(self._items, judged.where("outcome IS NOT NULL").drop("side"), replacing=["waiting"])
-
-
-def risk_alerts(items: DataFrame, tables: Tables, lake: Lake, policy: RiskPolicy = DEFAULT_POLICY) -> Table:
-    """Score arriving items against the stored ``tables``, and append the high-risk ones of open orders.
-
-    The open orders and the sellers' daily pickups are prepared once per run. An item is scored by
-    its seller's record on the purchase day, whether or not the seller has sold on that day before.
+        """The waiting items are stored last, so a replay still finds those that this arrival releases."""
+        orders = arrival.rows.where("has_order").select("order_id", PICKUP, "has_order", "bucket")
+        items = arrival.rows.where("has_order IS NULL").select(*_ITEM_COLUMNS, "bucket")
+        met = _with_pickup(items, orders)
+        strays = met.where("has_order IS NULL").select(*items.columns)
+        found = _with_pickup(strays, _stored_beside(self._pickups, strays, orders))
+        released = _with_pickup(_stored_beside(self._waiting, orders, items), orders).where("has_order")
+
+        missed = union_all([met, found, released]).where(seller_late() == 1)
+        arrival.store_once(self._missed, missed.select(*_ITEM_COLUMNS, PICKUP))
+        arrival.store_once(self._pickups, orders)
+        waiting = found.where("has_order IS NULL").select(*items.columns)
+        if shrinking := distinct_values(released.select("bucket")):
+            staying = self._waiting.read_partitions(shrinking).join(released, list(KEYS["order_items"]), "left_anti")
+            waiting = waiting.unionByName(staying)
+        arrival.store_once(self._waiting, waiting, replacing=shrinking)
+
+
+def _with_pickup(items: DataFrame, orders: DataFrame) -> DataFrame:
+    return materialize(lookup(items, orders.drop("bucket"), "order_id", hot=HotKeys(items)), "matched-items")
+
+
+def _stored_beside(table: Table, rows: DataFrame, like: DataFrame) -> DataFrame:
+    """What a table, whose rows are ``like`` these, may hold of the orders of ``rows``."""
+    if not table.exists():
+        return like.limit(0)
+    return narrowed_to(table.read_partitions(distinct_values(rows.select("bucket"))), rows, "order_id")
+
+
+def risk_alerts(
+    items: DataFrame, tables: Tables, pickups: DataFrame, lake: Lake, policy: RiskPolicy = DEFAULT_POLICY
+) -> Table:
+    """Score arriving items by the stored ``tables`` and daily ``pickups``, and append high-risk ones of open orders.
+
+    An item is scored by its seller's record on the purchase day, whether or not the seller has sold
+    on that day before. Of the orders, customers and pickups only an arrival's own are shuffled.
     """
-    market = Marketplace(tables)
-    open_orders = market.with_customer(tables["shop_orders"].where(is_open()), market.located_customers()).select(
-        "order_id", "order_status", day_of(PURCHASE).alias(DAY), "customer_lat", "customer_lng"
-    )
-    open_orders, pickups = run_concurrently(
-        lake.spark, lambda rows: materialize(rows, "risk-context"), (open_orders, daily_pickups(market.items()))
-    )
-    alerts = lake.table(LAYER, "risk_alerts")
+    market, alerts = Marketplace(tables), lake.table(LAYER, "risk_alerts")
+    open_orders = tables["shop_orders"].where(is_open())
+    open_orders = open_orders.select("order_id", "customer_id", "order_status", day_of(PURCHASE).alias(DAY))
 
     def take(arrival: Arrival) -> None:
-        hot = HotKeys(arrival.rows)
-        open_items = lookup(arrival.rows, open_orders, "order_id", how="inner", hot=hot)
-        routed = lookup(open_items, market.located_sellers(), "seller_id", hot=hot)
-        routed = materialize(routed.select(*ALERT_COLUMNS[:-1], shipping_distance().alias("distance_km")), "open-items")
-        history = seller_history_for(routed, narrowed_to(pickups, routed, "seller_id"))
-        scored = with_risk(routed, history, policy, HotKeys(routed))
+        own_orders = narrowed_to(open_orders, arrival.rows, "order_id")
+        open_items = lookup(arrival.rows, own_orders, "order_id", how="inner", hot=HotKeys(arrival.rows))
+        open_items = materialize(open_items, "open-items")
+        history = seller_history_for(open_items, narrowed_to(pickups, open_items, "seller_id"))
+        scored = with_risk(market.with_route(open_items), history, policy, HotKeys(open_items))
         arrival.store_once(alerts, scored.where(F.col("risk_level") == HIGH).select(*ALERT_COLUMNS))
 
     drain(items.select("order_id", "order_item_id", "seller_id"), lake, "risk_alerts", take)

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.functions.clock import day_of
+from latewatch.functions.clock import day_of, month_label
 from latewatch.functions.delivery import valid_review_score
 from latewatch.operators.joins import lookup, narrowed_to
 from latewatch.operators.skew import HotKeys
 from latewatch.quality.rules import APPROVED_BEFORE_PURCHASE, DELIVERED_BEFORE_PURCHASE, verdict
 from latewatch.sources.lake import Lake
 from latewatch.sources.tables import Table
-from latewatch.streaming.arrivals import keep_summary
+from latewatch.streaming.arrivals import Feed, keep_summary
 
 TIME_RULES = {
     "approved_before_purchase": APPROVED_BEFORE_PURCHASE,
@@ -21,11 +21,13 @@ TIME_RULES = {
 ROW_FAULTS = (*TIME_RULES, "missing_customer")
 
 
-def batch_quality(copies: DataFrame, customers: DataFrame, lake: Lake) -> Table:
+def batch_quality(copies: Feed, customers: DataFrame, lake: Lake) -> Table:
     """Keep the order rules' failure counts and a verdict for each batch, however its rows are spread over arrivals."""
     known_customers = customers.select("customer_id", F.lit(True).alias("has_customer"))
 
     def per_order(rows: DataFrame) -> DataFrame:
+        broken = (F.expr(rule.fails_when).alias(name) for name, rule in TIME_RULES.items())
+        rows = rows.select("batch_id", "order_id", "customer_id", *broken)
         return (
             lookup(rows, narrowed_to(known_customers, rows, "customer_id"), "customer_id", hot=HotKeys(rows))
             .withColumn("missing_customer", F.col("has_customer").isNull())
@@ -43,9 +45,7 @@ def batch_quality(copies: DataFrame, customers: DataFrame, lake: Lake) -> Table:
             .withColumn("status", verdict(F.greatest("duplicate_keys", *ROW_FAULTS)))
         )
 
-    broken = (F.expr(rule.fails_when).alias(name) for name, rule in TIME_RULES.items())
-    checked = copies.select("batch_id", "order_id", "customer_id", *broken)
-    return keep_summary(checked, lake, "batch_quality", "batch_id", per_order, per_batch)
+    return keep_summary(copies, lake, "batch_quality", "batch_id", F.col("batch_id"), per_order, per_batch)
 
 
 def daily_review_score(reviews: DataFrame, lake: Lake) -> Table:
@@ -68,4 +68,5 @@ def daily_review_score(reviews: DataFrame, lake: Lake) -> Table:
             F.avg("score").alias("avg_review_score"),
         )
 
-    return keep_summary(dated, lake, "daily_review_score", "review_date", lambda rows: rows.distinct(), per_day)
+    month = month_label("review_date")
+    return keep_summary(dated, lake, "daily_review_score", "review_date", month, lambda rows: rows.distinct(), per_day)

@@ -8,21 +8,31 @@ from pyspark.sql import functions as F
 from latewatch.functions.clock import day_of, monday_of, month_label
 from latewatch.functions.delivery import delivery_late, is_open
 from latewatch.functions.numbers import flag_rate
+from latewatch.operators.joins import matching
 from latewatch.schemas import DELIVERY, ESTIMATE, LANDING, PURCHASE
 from latewatch.silver.current import CurrentRows
 from latewatch.sources.lake import Lake
-from latewatch.sources.merge import merge_newer
+from latewatch.sources.merge import merge_newer, replace_clustered, replace_rows
 from latewatch.sources.tables import Table
-from latewatch.streaming.arrivals import LAYER, Arrival, drain
+from latewatch.streaming.arrivals import LAYER, Arrival, Feed, Landings, drain
 
 
-def follow_bronze(copies: DataFrame, lake: Lake, table: str = "shop_orders") -> CurrentRows:
+def follow_bronze(copies: Feed, lake: Lake, table: str = "shop_orders") -> CurrentRows:
     """Merge arriving bronze copies into a keyed silver table, with no batch id to hand over.
 
-    Only a newer copy replaces a stored one, so replays and the order of arrival change nothing.
+    Only a newer copy replaces a stored one, so replays and the order of arrival change nothing. A
+    batch that was landed anew replaces its own rows, and a key that it has lost falls back on its
+    copy in an earlier batch.
     """
     silver = CurrentRows(lake, table)
-    drain(copies, lake, f"silver_{table}", lambda arrival: silver.merge(arrival.rows))
+
+    def take(arrival: Arrival) -> None:
+        silver.merge(arrival.rows, win_ties=bool(arrival.revised))
+        if arrival.revised:
+            held = silver.read().where(F.col("batch_id").isin(*arrival.revised))
+            silver.withdraw(held.join(arrival.rows, [*silver.key, *LANDING], "left_anti"), copies.rows())
+
+    drain(copies, lake, f"silver_{table}", take)
     return silver
 
 
@@ -44,37 +54,68 @@ def weekly_late_rate(orders: DataFrame, lake: Lake) -> Table:
     return table
 
 
-def overdue_orders(copies: DataFrame, lake: Lake) -> Table:
+def overdue_orders(copies: Feed, lake: Lake) -> Table:
     """Keep, for each order that was ever landed overdue, when it was and whether its newest copy still is.
 
     The state is made of minima and maxima, which each task computes before the shuffle and which
     do not depend on the order of arrival. The table is partitioned by the ``month`` in which an
-    order fell overdue, and a row remembers the ``arrival`` that last changed it.
+    order fell overdue, and a row remembers the landing of its newest copy.
+    """
+    table = lake.table(LAYER, "overdue_orders", "month")
+
+    def take_updates(arrival: Arrival) -> None:
+        numbered = arrival.rows.withColumn("arrival", F.lit(arrival.number).cast("bigint"))
+        merge_newer(table, numbered, ["order_id"], newer_by=["arrival"])
+
+    if isinstance(copies, Landings):
+        drain(copies, lake, "overdue_orders", lambda arrival: _take_landings(table, copies, arrival))
+    else:
+        drain(_tracked(_sightings(copies)), lake, "overdue_orders", take_updates, mode="update")
+    return table
+
+
+def _take_landings(table: Table, landings: Landings, arrival: Arrival) -> None:
+    """Spark's state store cannot take a copy back, so for landings the table itself is the state.
+
+    A landing in its turn is added to the rows of its orders. A revised one has those orders, and the ones that an
+    earlier attempt may have shaped, worked out anew from all their copies.
     """
+    if not table.exists():
+        replace_clustered(table, _tracked(_sightings(arrival.rows)))
+        return
+    stored, orders = table.read(), arrival.rows.select("order_id")
+    if arrival.revised:
+        orders = orders.union(stored.where(F.col("batch_id") >= min(arrival.revised)).select("order_id"))
+    old = matching(stored, orders, "order_id")
+    if arrival.revised:
+        sightings = _sightings(matching(landings.rows(), orders, "order_id"))
+    else:
+        sightings = _sightings(arrival.rows).unionByName(old.drop("month"))
+    replace_rows(table, old, _tracked(sightings), ["order_id"])
+
+
+def _sightings(copies: DataFrame) -> DataFrame:
     is_overdue = (
         F.col(DELIVERY).isNull()
         & F.coalesce(day_of(ESTIMATE) < F.col("ingestion_date"), F.lit(False))
         & F.coalesce(is_open(), F.lit(True))
     )
     overdue_on = F.when(is_overdue, F.col("ingestion_date"))
-    tracked = copies.groupBy("order_id").agg(
-        F.min(overdue_on).alias("first_overdue_date"),
-        F.max(overdue_on).alias("last_overdue_date"),
-        F.max(F.struct(*LANDING, "order_status", is_overdue.alias("is_overdue"))).alias("newest"),
-    )
-    changes = tracked.where("first_overdue_date IS NOT NULL").select(
+    return copies.select(
         "order_id",
-        "first_overdue_date",
-        "last_overdue_date",
-        F.col("newest.order_status").alias("latest_status"),
-        (~F.col("newest.is_overdue")).alias("resolved"),
-        month_label("first_overdue_date").alias("month"),
+        overdue_on.alias("first_overdue_date"),
+        overdue_on.alias("last_overdue_date"),
+        *LANDING,
+        F.col("order_status").alias("latest_status"),
+        (~is_overdue).alias("resolved"),
     )
-    table = lake.table(LAYER, "overdue_orders", "month")
 
-    def take(arrival: Arrival) -> None:
-        numbered = arrival.rows.withColumn("arrival", F.lit(arrival.number).cast("bigint"))
-        merge_newer(table, numbered, ["order_id"], newer_by=["arrival"])
 
-    drain(changes, lake, "overdue_orders", take, mode="update")
-    return table
+def _tracked(sightings: DataFrame) -> DataFrame:
+    orders = sightings.groupBy("order_id").agg(
+        F.min("first_overdue_date").alias("first_overdue_date"),
+        F.max("last_overdue_date").alias("last_overdue_date"),
+        F.max(F.struct(*LANDING, "latest_status", "resolved")).alias("newest"),
+    )
+    ever_overdue = orders.where("first_overdue_date IS NOT NULL").select("*", "newest.*").drop("newest")
+    return ever_overdue.withColumn("month", month_label("first_overdue_date"))

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from latewatch.gold.facts import PICKUPS, fact_table
+from latewatch.gold.marketplace import Marketplace
+from latewatch.gold.risk import daily_pickups
+from latewatch.schemas import LANDING
 from latewatch.sources.lake import Lake
 from latewatch.sources.parquet import ParquetSource
 from latewatch.streaming.items import ShippingLimits, risk_alerts
@@ -19,7 +23,7 @@ def stream_weekly_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record when each order was first and last seen overdue, and whether that has been resolved."""
     copies = ParquetSource(spark, data_dir).stream("bronze_orders")
-    return overdue_orders(copies, Lake.scratch(spark)).read().drop("month", "arrival")
+    return overdue_orders(copies, Lake.scratch(spark)).read().drop("month", "arrival", *LANDING)
 
 
 def stream_missed_shipping_limits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +35,9 @@ def stream_missed_shipping_limits(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score items as they stream in, and raise an alert for each high-risk item of an open order."""
-    source = ParquetSource(spark, data_dir)
-    return risk_alerts(source.stream("order_items"), source, Lake.scratch(spark)).read()
+    source, lake = ParquetSource(spark, data_dir), Lake.scratch(spark)
+    pickups = fact_table(lake, PICKUPS).replace(daily_pickups(Marketplace(source).items()))
+    return risk_alerts(source.stream("order_items"), source, pickups, lake).read()
 
 
 def stream_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
