@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from latewatch.config import Config, ConfigError
 from latewatch.dashboard.scopes import ALL_YEARS
-from latewatch.gold.facts import publish_facts
+from latewatch.gold.refresh import refresh_facts
 from latewatch.ingest.backfill import backfill_by_month
 from latewatch.ingest.checksums import compare_tables
-from latewatch.ingest.extract import ExtractError, extract_batch
+from latewatch.ingest.extract import ExtractError, extract_batch, time_columns
 from latewatch.plans.dashboard import refresh_dashboard
 from latewatch.plans.nightly import monthly_totals, run_nightly
 from latewatch.plans.reports import REPORTS, publish_report
@@ -58,11 +58,10 @@ class Commands:
         self.shown_rows = shown_rows
 
     def nightly(self, batch: Batch) -> None:
-        """Extract a batch, refresh silver and rebuild the gold facts. Safe to run again."""
+        """Extract a batch, and bring silver and the gold facts up to date with it. Safe to run again."""
         config = self.config
-        facts = run_nightly(
-            self._source, self.lake, batch.batch_id, config.tables, config.overlaps, config.policy, config.restate
-        )
+        settings = (config.tables, config.overlaps, config.policy, config.stop_at_first_failure)
+        facts = run_nightly(self._source, self.lake, batch.batch_id, *settings)
         self._show(monthly_totals(facts).orderBy(F.desc("month")))
 
     def extract(self, batch: Batch, tables: list[str] | None, land_again: bool) -> None:
@@ -78,9 +77,9 @@ class Commands:
         """Bring silver up to date with a landed batch."""
         refresh_silver(self.lake, batch.batch_id, self.config.tables)
 
-    def gold(self) -> None:
-        """Rebuild both gold facts from silver, for all years."""
-        publish_facts(LakeTables(self.lake), self.lake, self.config.policy)
+    def gold(self, rebuild: bool) -> None:
+        """Bring both gold facts up to date with silver, rewriting only the months that change."""
+        refresh_facts(self.lake, self.config.policy, rebuild)
 
     def clean(self) -> None:
         """Store clean items and keyed reviews in silver, and the other rows in a quarantine."""
@@ -126,11 +125,13 @@ class Commands:
         self._show(self.lake.control.state())
         self._show(self.lake.control.history().orderBy(F.desc("start_time")))
 
-    def configure(self, table: str, load_type: str, watermark: datetime | None) -> None:
+    def configure(self, table: str, load_type: str, column: str | None, watermark: datetime | None) -> None:
         """Set how the next batch extracts a table. An incremental load without a watermark starts over."""
-        column = WATERMARK_COLUMNS.get(table) if load_type == INCREMENTAL else None
-        if column is None and (watermark or load_type == INCREMENTAL):
-            raise ConfigError(f"only incremental loads of {', '.join(WATERMARK_COLUMNS)} go by a watermark")
+        if load_type == FULL and (column or watermark):
+            raise ConfigError("a full load goes by no watermark")
+        column = column or (WATERMARK_COLUMNS.get(table) if load_type == INCREMENTAL else None)
+        if load_type == INCREMENTAL and column not in (choices := time_columns(table)):
+            raise ConfigError(f"the times that {table} can be loaded by are: {', '.join(choices) or 'none'}")
         control = self.lake.control
         control.seed(default_rules())
         rule = replace(control.rule(table), load_type=load_type, watermark_column=column, updated_at=None)
@@ -153,7 +154,7 @@ class Commands:
 
     def stream(self, name: str) -> None:
         """Run one streaming job over the files that have arrived since its last run."""
-        self._show(STREAMS[name](Streams(self._source, self.lake, self.config.policy)))
+        self._show(STREAMS[name](Streams(self._source, self.lake, self.config.policy, self.config.files_per_arrival)))
 
     def train(self, cutoff: date) -> None:
         """Fit and save both delivery models on the orders before a day, and test them on those since."""
@@ -163,9 +164,9 @@ class Commands:
         """Predict lateness and delivery time of the open orders with the saved models."""
         self._show(score_open_orders(self.lake).orderBy(F.desc("late_probability")))
 
-    def sql(self, text: str, values: list[tuple[str, str]]) -> None:
-        """Run SQL over the lake's silver tables and gold facts."""
-        tables = {**LakeTables(self.lake), **self.lake.published("gold")}
+    def sql(self, text: str, values: list[tuple[str, str]], source: bool) -> None:
+        """Run SQL over the lake's silver tables and gold facts, or over the source."""
+        tables = self._source_tables() if source else {**LakeTables(self.lake), **self.lake.published("gold")}
         self._show(run_sql(self.lake.spark, tables, text, dict(values)))
 
     @cached_property
@@ -218,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--land-again", action="store_true", help="read tables anew that have already landed")
     command(Commands.backfill)
     command(Commands.silver).add_argument("batch", **batch)
-    command(Commands.gold)
+    command(Commands.gold).add_argument("--rebuild", action="store_true", help="build all months anew")
     command(Commands.clean)
     command(Commands.lateness).add_argument("batch", **batch)
     dashboard = command(Commands.dashboard)
@@ -230,6 +231,7 @@ def _parser() -> argparse.ArgumentParser:
     configure = command(Commands.configure)
     configure.add_argument("table", choices=SOURCE_TABLES, metavar="TABLE")
     configure.add_argument("load_type", choices=(FULL, INCREMENTAL))
+    configure.add_argument("--column", help="the timestamp column that tells which rows are new")
     configure.add_argument("--watermark", type=parse_watermark, help="take the rows after this time")
     command(Commands.report).add_argument("name", choices=REPORTS, metavar="NAME", help="one of: %(choices)s")
     command(Commands.stream).add_argument("name", choices=STREAMS, metavar="NAME", help="one of: %(choices)s")
@@ -238,6 +240,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = command(Commands.sql)
     sql.add_argument("text", help="one statement, with :name where a value goes")
     sql.add_argument("values", nargs="*", type=_named_value, metavar="NAME=VALUE")
+    sql.add_argument("--source", action="store_true", help="query the source tables instead of the lake")
     command(Commands.compact)
     command(Commands.unused)
     return parser

@@ -19,7 +19,7 @@ from latewatch.schemas import SOURCE_TABLES
 from latewatch.sources.csv_files import CsvSource
 from latewatch.sources.database import DatabaseSource
 from latewatch.sources.increments import Source
-from latewatch.sources.parquet import ParquetSource
+from latewatch.sources.parquet import FILES_PER_ARRIVAL, ParquetSource
 
 # The settings of each source format. The first is required.
 SOURCE_SETTINGS = {
@@ -41,7 +41,8 @@ class Config:
     source: Mapping = field(repr=False)
     tables: tuple[str, ...]
     overlaps: Mapping[str, timedelta]
-    restate: timedelta | None
+    stop_at_first_failure: bool
+    files_per_arrival: int
     policy: RiskPolicy
     selection: Selection
     spark: Mapping[str, str] = field(repr=False)
@@ -65,29 +66,31 @@ class Config:
 
     @classmethod
     def _of(cls, settings: dict) -> Config:
-        sections = ("source", "extract", "gold", "risk", "dashboard", "spark")
+        sections = ("source", "extract", "streams", "risk", "dashboard", "spark")
         _check(settings, "the file", ("lake", *sections), required="lake")
-        source, extract, gold, risk, dashboard, spark = (settings.get(name, {}) for name in sections)
+        source, extract, streams, risk, dashboard, spark = (settings.get(name, {}) for name in sections)
 
         source = {"format": "parquet", **source}
         _check([source["format"]], "source.format", SOURCE_SETTINGS)
         allowed = SOURCE_SETTINGS[source["format"]]
         _check(source, "[source]", ("format", *allowed), required=allowed[0])
 
-        _check(extract, "[extract]", ("tables", "overlap_days"))
+        _check(extract, "[extract]", ("tables", "overlap_days", "stop_at_first_failure"))
         tables = tuple(extract.get("tables", SOURCE_TABLES))
         overlaps = {table: timedelta(days=days) for table, days in extract.get("overlap_days", {}).items()}
         check_choices(tables, overlaps)
+        if type(stops := extract.get("stop_at_first_failure", False)) is not bool:
+            raise ValueError("stop_at_first_failure must be true or false")
 
-        _check(gold, "[gold]", ("restate_days",))
-        restate = timedelta(days=gold["restate_days"]) if gold else None
-        if restate is not None and restate < max(overlaps.values(), default=timedelta(0)) + timedelta(days=1):
-            raise ValueError("restate_days must be at least one day more than every overlap")
+        _check(streams, "[streams]", ("files_per_arrival",))
+        files_per_arrival = streams.get("files_per_arrival", FILES_PER_ARRIVAL)
+        if type(files_per_arrival) is not int or files_per_arrival < 1:
+            raise ValueError("files_per_arrival must be a whole number above 0")
 
         _check(risk, "[risk]", (setting.name for setting in fields(RiskPolicy)))
         _check(dashboard, "[dashboard]", (setting.name for setting in fields(Selection)))
         policy, selection = RiskPolicy(**risk), Selection(**dashboard)
-        return cls(settings["lake"], source, tables, overlaps, restate, policy, selection, spark)
+        return cls(settings["lake"], source, tables, overlaps, stops, files_per_arrival, policy, selection, spark)
 
 
 def _check(given: Iterable[str], place: str, known: Iterable[str], required: str | None = None) -> None:

@@ -86,6 +86,21 @@ def test_a_watermark_can_be_set_by_hand(spark, source_of, tmp_path):
     assert [row.order_id for row in site.lake.bronze.read("shop_orders").collect()] == ["b"]
 
 
+def test_any_time_of_a_table_can_be_its_watermark_column(spark, source_of, tmp_path):
+    source = source_of(shop_orders=[order("a", "2024-03-01"), order("b", "2020-01-01", delivered="2024-01-02")])
+    site, incremental = Installation(spark, tmp_path, source.path), ("configure", "shop_orders", "incremental")
+    assert site.run(*incremental, "--column", "order_status") == FAILED
+    assert site.run(*incremental, "--column", "order_delivered_customer_date", "--watermark", "2024-01-01") == SUCCEEDED
+    assert site.run("extract", BATCH, "--tables", "shop_orders") == SUCCEEDED
+    assert [row.order_id for row in site.lake.bronze.read("shop_orders").collect()] == ["b"]
+
+
+def test_sql_sees_the_source_before_the_first_load(spark, source_of, tmp_path, capsys):
+    site = Installation(spark, tmp_path, source_of(sellers=[seller("first seller")]).path)
+    assert site.run("sql", "--source", "SELECT seller_id FROM sellers") == SUCCEEDED
+    assert "first seller" in capsys.readouterr().out
+
+
 def test_a_missing_source_fails_the_night(spark, tmp_path, caplog):
     assert Installation(spark, tmp_path, tmp_path / "absent").run("nightly", BATCH) == FAILED
     assert "does not exist" in caplog.text
@@ -173,7 +188,9 @@ def test_the_example_settings_state_the_defaults():
         ("path = 'x'\n[extract]\ntables = ['order']", "'order'"),
         ("path = 'x'\n[extract]\noverlap_days = { reviews = 3 }", "'reviews'"),
         ("path = 'x'\n[extract]\noverlap_days = { shop_orders = -3 }", "overlap"),
-        ("path = 'x'\n[gold]\nrestate_days = 0", "restate_days"),
+        ("path = 'x'\n[gold]\nrestate_days = 120", "'gold'"),
+        ("path = 'x'\n[extract]\nstop_at_first_failure = 'yes'", "true or false"),
+        ("path = 'x'\n[streams]\nfiles_per_arrival = 0", "files_per_arrival"),
         ("path = 'x'\n[risk]\nhigh_form = 60", "'high_form'"),
         ("path = 'x'\n[dashboard]\nwatchlist_limit = 2.5", "whole number"),
     ],
