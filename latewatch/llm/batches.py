@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # The arrays made from a slice take a few dozen times its size.
 SLICE_BYTES = 1 << 21
 SLICE_ROWS = 2048
+BATCH_BYTES = 4_000_000
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(text: Column | str) -> Column:
@@ -22,13 +25,19 @@ def whole_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def share_package() -> None:
-    """Let Python workers import the library from where this process found it, in case it is not installed."""
-    environment = SparkSession.active().sparkContext.environment
+def prepare_workers() -> None:
+    """Ready the session for Python tasks on whole texts.
+
+    Workers get to import the library from where this process found it, in case it is not installed. And unless the
+    session has chosen a size for Arrow batches, they are made small: a worker and its executor each hold several.
+    """
+    spark, root = SparkSession.active(), str(Path(__file__).resolve().parents[2])
+    environment = spark.sparkContext.environment
     folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
-    root = str(Path(__file__).resolve().parents[2])
     if root not in folders:
         environment["PYTHONPATH"] = os.pathsep.join([*folders, root])
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
 def map_texts(
@@ -39,7 +48,7 @@ def map_texts(
     def in_slices(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows]) for rows in slices(texts, max_rows)])
 
-    share_package()
+    prepare_workers()
     return F.arrow_udf(in_slices, returns)(whole_text(text))
 
 

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.llm.batches import map_texts, offsets_of, owners_of, scrambled, share_package, slices, whole_text
+from latewatch.llm.batches import map_texts, offsets_of, owners_of, prepare_workers, scrambled, slices, whole_text
 from latewatch.llm.columns import lot
 from latewatch.session import local_frame
 
@@ -56,7 +56,7 @@ class LanguageProfiles:
         """
         if dimensions % 64 or dimensions < 192:
             raise ValueError("dimensions must be a multiple of 64, and at least 192")
-        share_package()
+        prepare_workers()
         labelled = docs.select("doc_id", "text", F.col("lang").cast("string")).where("lang IS NOT NULL")
         sizes = labelled.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
         if len(sizes) > MAX_LANGUAGES:

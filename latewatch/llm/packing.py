@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from latewatch.llm.batches import as_binaries, offsets_of, owners_of, share_package, slices, whole_text
+from latewatch.llm.batches import as_binaries, offsets_of, owners_of, prepare_workers, slices, whole_text
 from latewatch.llm.columns import constant_array, whole_row
 from latewatch.llm.packing_plan import Pattern, plan_sequences
 from latewatch.llm.tokenizing import Vocabulary
@@ -31,7 +31,7 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAP
     (little-endian unsigned 32-bit integers). A null or empty text is one piece, the end id. Rows with a null or
     repeated id are cut like any other.
     """
-    share_package()
+    prepare_workers()
     texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     cut = partial(_pieces, vocabulary, capacity)
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")

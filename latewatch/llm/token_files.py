@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latewatch.llm.batches import as_binaries, flattened, offsets_of, share_package, slices, whole_text
+from latewatch.llm.batches import as_binaries, flattened, offsets_of, prepare_workers, slices, whole_text
 from latewatch.llm.ranges import range_bounds, range_number
 from latewatch.llm.rans import FrequencyTable, decode_block, encode_block
 from latewatch.llm.tokenizing import Vocabulary
@@ -52,7 +52,7 @@ def write_token_files(
     A null or empty text is just the end id. Every row is written, repeated ones too. Null ids come first, and rows
     of one id are ordered by their tokens. An empty table gives a folder without blocks.
     """
-    share_package()
+    prepare_workers()
     dtype = "<u2" if vocabulary.size <= 1 << 16 else "<u4"
     texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     tokenized = texts.mapInArrow(partial(_tokenized, vocabulary, dtype), "doc_id long, length long, ids binary")
@@ -80,7 +80,7 @@ def read_token_files(spark: SparkSession, path: str, start: int = 0, stop: int |
     unsigned 32-bit integers). Other blocks are skipped by their Parquet statistics, and within a block decoding
     begins at the nearest checkpoint. A damaged block fails the job.
     """
-    share_package()
+    prepare_workers()
     folder = Folder(spark, path)
     manifest = folder.read_record(_MANIFEST)
     stop = manifest["tokens"] if stop is None else stop

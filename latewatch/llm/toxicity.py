@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.llm.abuse import WEIGHT_BY_EDITS, Lexicon, split_words
-from latewatch.llm.batches import map_texts, share_package, slices, whole_text
+from latewatch.llm.batches import map_texts, prepare_workers, slices, whole_text
 from latewatch.llm.fingerprints import BottomK
 from latewatch.llm.lexicon_trie import MAX_TERM_LENGTH, NO_MATCH, LexiconTrie
 from latewatch.session import materialize
@@ -54,7 +54,7 @@ class ToxicityModel:
         smallest shingle hash count once, so that the rare words of a much copied text do not become terms.
         ``seed_terms`` are terms whatever the examples say. Without both labels, nothing else is learned.
         """
-        share_package()
+        prepare_workers()
         seeds = {term.lower() for term in seed_terms}
         examples = examples.select(whole_text("text").alias("text"), F.expr("int(toxic > 0) AS toxic")).dropna()
         sketch = BottomK(k=1).sketch("text").alias("sketch")
