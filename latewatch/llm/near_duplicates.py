@@ -7,7 +7,8 @@ No bucket is capped, and none is expanded into its pairs:
    large, at one comparison per document.
 3. In the buckets that still hold several classes, a document stays a suspect only if other classes have most of its
    registers too. That clears those that merely share a passage with many others.
-4. The suspects of a bucket meet in tiles of bounded size, which return only the links that join two classes.
+4. Buckets around one class are merged. The suspects of a bucket then meet in tiles of bounded size, which return only
+   the links that join two classes.
 
 Only the texts of documents that share a bucket are shuffled, and nothing is collected.
 """
@@ -37,6 +38,7 @@ _REGISTER_BYTES = 4
 _REGISTER_MARGIN = 4.3
 # A short text weighs this many shingles in a tile, which bounds the number of its documents too.
 _LEAST_WEIGHT = 1000
+_MAX_MERGED_BUCKETS = 100
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,9 @@ class NearDuplicates:
         firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
         copies = lookup(signed, firsts.where("rows > 1"), "digest", how="inner", hot=HotKeys(signed))
         copies = materialize(copies.where("doc_id != first").select("doc_id", "digest", "first"), "copies")
-        representatives = signed.join(copies, ["doc_id", "digest"], "left_anti")
+        copied = KeyFilter(copies.select("doc_id"))
+        strangers = copied.possible(signed).join(copies, ["doc_id", "digest"], "left_anti")
+        representatives = copied.ruled_out(signed).unionByName(strangers)
 
         buckets = self._shared_buckets(representatives)
         texts = KeyFilter(buckets.select("doc_id")).possible(docs).select("doc_id", whole_text("text").alias("text"))
@@ -91,7 +95,7 @@ class NearDuplicates:
         suspects = materialize(unsettled.join(self._suspects(unsettled, signed), "doc_id", "left_semi"), "suspects")
         if suspects.isEmpty():
             return classes
-        tiles = self._tiles(suspects, texts).join(texts, "doc_id").groupBy("bucket", "tile")
+        tiles = self._tiles(_merged_buckets(suspects), texts).join(texts, "doc_id").groupBy("bucket", "tile")
         links = tiles.applyInArrow(lambda tile: self._tile_links(tile), "one long, other long")
         return connected_components(classes.union(links))
 
@@ -185,6 +189,22 @@ def _with_class(rows: DataFrame, members: DataFrame) -> DataFrame:
     return rows.join(members, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
 
+def _merged_buckets(suspects: DataFrame) -> DataFrame:
+    """Make one of the buckets that have the same largest class, or its texts would travel once for every band.
+
+    A bucket with only a sliver of the class stays apart, so a class that sprawls over many does not draw all their
+    strangers together.
+    """
+    classes = suspects.groupBy("bucket", "class_id").count()
+    largest = classes.groupBy("bucket").agg(F.max(F.struct("count", "class_id")).alias("top")).select("bucket", "top.*")
+    totals = largest.groupBy("class_id").agg(F.sum("count").alias("total"))
+    merged = lookup(largest, totals, "class_id", hot=HotKeys(suspects)).selectExpr(
+        "bucket", f"if(count * {_MAX_MERGED_BUCKETS} >= total, xxhash64(class_id), bucket) AS merged"
+    )
+    moved = lookup(suspects, merged, "bucket", hot=HotKeys(suspects))
+    return materialize(moved.selectExpr("merged AS bucket", "doc_id", "class_id").distinct(), "merged-buckets")
+
+
 def _unsettled(members: DataFrame, hot: HotKeys) -> DataFrame:
     """The rows of every ``bucket`` that holds more than one class."""
     mixed = members.groupBy("bucket").agg(F.expr("min(class_id) < max(class_id) AS is_mixed")).where("is_mixed")
