@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import json
 import os
+import string
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -15,19 +17,30 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from latewatch.llm.batches import as_binaries, flattened, offsets_of
 
-# About 100 MB in each Python worker.
-REMEMBERED_WORDS = 600_000
+# Of words and their ids, in each Python worker.
+REMEMBERED_BYTES = 48 << 20
 
-# First bytes in UTF-8 of characters that cannot be white space.
-_STARTS_A_WORD = np.zeros(256, bool)
-_STARTS_A_WORD[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
+_WORDS_PER_CALL = 200
+_PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_WORDWISE_STEPS = {"NFC", "Lowercase", "Replace", "Split", "ByteLevel", "Whitespace"}
+_PROBE = " It's  one, of 12 34 , end.\nNext a\t b \n\nc\N{NO-BREAK SPACE} É! \N{COMBINING TILDE}x 'll 世 界   z "
 
-_WORDWISE_STEPS = {"NFC", "Lowercase", "Replace", "Split", "ByteLevel", "Whitespace", "WhitespaceSplit"}
-_PROBE = " It's  one of the 12 34 , .\n a\t b \n\n c\N{NO-BREAK SPACE} É \N{COMBINING ACUTE ACCENT}x 'll 世 界   end "
+
+def _byte_set(*members: Iterable[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(chain(*members)))
+
+
+# First bytes in UTF-8 of characters that cannot be white space, of ASCII letters, and of what may follow a word.
+_VISIBLE = _byte_set(range(0x21, 0x7F), range(0xC3, 0xE1), range(0xE4, 0xF5))
+_LETTER = _byte_set(string.ascii_letters.encode())
+_PUNCTUATION = _byte_set(b'!"#$%&()*+,-./:;?')
+# After the first byte 0xC3, these are the letters from À to ÿ.
+_ACCENTED = _byte_set(range(0x80, 0x97), range(0x98, 0xB7), range(0xB8, 0xC0))
 
 
 @dataclass(frozen=True)
@@ -56,52 +69,73 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-        self.encode = self._word_by_word if self._keeps_words_apart(json.loads(definition)) else self._text_by_text
+        self.words = self.ids = pa.array([], pa.binary())
 
-    def _keeps_words_apart(self, definition: dict) -> bool:
-        stages = [definition[name] for name in ("normalizer", "pre_tokenizer") if definition.get(name)]
+        # A vocabulary marks either the last token of a word with a suffix, or the first with the space before it.
+        settings, vocabulary = json.loads(definition), self.tokenizer.get_vocab()
+        self.suffix = settings["model"].get("end_of_word_suffix")
+        marks = [token.endswith(self.suffix) if self.suffix else token.startswith("Ġ") for token in vocabulary]
+        self.is_marked = np.bincount(list(vocabulary.values()), marks) > 0
+        self.encode = self._word_by_word if self._keeps_words_apart(settings) else self._text_by_text
+
+    def _keeps_words_apart(self, settings: dict) -> bool:
+        stages = [settings[name] for name in ("normalizer", "pre_tokenizer") if settings.get(name)]
         steps = {step["type"] for stage in stages for step in _steps_of(stage)}
-        added = definition["added_tokens"]
-        takes_spaces = any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
-        if takes_spaces or not definition.get("pre_tokenizer") or not steps <= _WORDWISE_STEPS:
+        takes_spaces = any(token["lstrip"] or token["rstrip"] for token in settings["added_tokens"])
+        if takes_spaces or not settings.get("pre_tokenizer") or not steps <= _WORDWISE_STEPS:
             return False
-        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(_PROBE)
-        if any(len(_PROBE[start:end].split()) > 1 for _, (start, end) in pieces):
+        if len(self.tokenizer.pre_tokenizer.pre_tokenize_str("one, two three")) != 4:
             return False
-        probe = pa.array([_PROBE])
+        probe = pa.array([_PROBE, *(f"a{token['content']}b" for token in settings["added_tokens"])])
         return np.array_equal(self._word_by_word(probe)[0], self._text_by_text(probe)[0])
 
     def _text_by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return self._from_library(texts.to_pylist())
+        texts = texts.cast(pa.string()).to_pylist()
+        ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(np.fromiter(map(len, ids), np.int64))
 
     def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A word starts with the space before it, and takes along any other white space after it."""
         data, offsets = flattened(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[_STARTS_A_WORD[data[spaces + 1]]]] = True
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-
+        cuts = _cuts(data, offsets)
         words = as_binaries(data, cuts).dictionary_encode()
-        distinct = words.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        ids, word_offsets = flattened(self._ids_of_words(distinct).take(words.indices), "<u4")
+        ids, word_offsets = flattened(self._ids_of_words(words.dictionary).take(words.indices), "<u4")
         return ids, word_offsets[np.searchsorted(cuts, offsets)]
 
-    def _ids_of_words(self, words: list[str]) -> pa.Array:
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        found = list(map(self.known.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        encoded = as_binaries(*self._from_library([words[place] for place in new]))
-        for place, ids in zip(new, encoded.to_numpy(zero_copy_only=False), strict=True):
-            found[place] = self.known[words[place]] = ids
-        return pa.array(found, pa.large_binary())
-
-    def _from_library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(np.fromiter(map(len, ids), np.int64))
+    def _ids_of_words(self, words: pa.Array) -> pa.Array:
+        if self.words.nbytes + self.ids.nbytes > REMEMBERED_BYTES:
+            self.words = self.ids = pa.array([], pa.binary())
+        wanted = pc.index_in(self.words, words)
+        places = np.full(len(words), -1)
+        places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
+
+        new = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(words.take(new).cast(pa.string()), _PLAIN_WORD).to_numpy(False)
+        plain, others = words.take(new[is_plain]), words.take(new[~is_plain])
+        places[np.append(new[is_plain], new[~is_plain])] = len(self.words) + np.arange(len(new))
+        ids = self._ids_of_plain_words(plain), as_binaries(*self._text_by_text(others))
+        self.words, self.ids = pa.concat_arrays([self.words, plain, others]), pa.concat_arrays([self.ids, *ids])
+        return self.ids.take(places)
+
+    def _ids_of_plain_words(self, words: pa.Array) -> pa.Array:
+        """A call costs more than a word, so many words go as one text, and are told apart again by their marks."""
+        data, offsets = flattened(words)
+        ids, _ = self._text_by_text(as_binaries(data, np.append(offsets[:-1:_WORDS_PER_CALL], len(data))))
+        marked = np.flatnonzero(self.is_marked[ids])
+        if len(marked) != len(words):
+            return as_binaries(*self._text_by_text(words))
+        return as_binaries(ids, np.append(0, marked + 1) if self.suffix else np.append(marked, len(ids)))
+
+
+def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where no token reaches across: between texts, before a word's space, after its letters, after a lone line end."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[offsets] = True
+    places = np.flatnonzero(data[2:-1] < ord("A")) + 2
+    earlier, before, here, after = (data[places + step] for step in range(-2, 2))
+    ends_word = _LETTER[before] | ((earlier == 0xC3) & _ACCENTED[before])
+    is_cut[places[((here == ord(" ")) & _VISIBLE[after]) | (ends_word & _PUNCTUATION[here])]] = True
+    is_cut[places[_VISIBLE[before] & (here == ord("\n")) & _LETTER[after]] + 1] = True
+    return np.flatnonzero(is_cut)
 
 
 def _steps_of(stage: dict) -> list[dict]:
