@@ -20,6 +20,7 @@ _UNSEEN = frozenset(
 )
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_RUNNING_TEXT = _HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
 # Words in a class, id or role by which sites mark what stands around an article.
@@ -46,10 +47,21 @@ class Region(IntEnum):
 
 
 class Block(NamedTuple):
+    """Blocks have equal ``siblings`` if they are the running text of one element, or like elements side by side."""
+
     text: str
     link_density: float
-    is_heading: bool
+    tag: str
     region: Region
+    siblings: tuple
+
+    @property
+    def is_heading(self) -> bool:
+        return self.tag in _HEADINGS
+
+    @property
+    def is_running_text(self) -> bool:
+        return self.tag in _RUNNING_TEXT
 
 
 class _Element(NamedTuple):
@@ -60,6 +72,8 @@ class _Element(NamedTuple):
     region: Region = Region.UNMARKED
     is_unseen: bool = False
     is_link: bool = False
+    container: tuple = ()
+    siblings: tuple = ()
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -93,7 +107,7 @@ class _BlockParser(HTMLParser):
         elif tag == "a" and self._open[-1].tag == "a":
             self._close("a")
         if tag not in _VOID:
-            self._open.append(_opened(tag, dict(attrs), self._open[-1]))
+            self._open.append(_opened(tag, dict(attrs), self._open[-1], self.getpos()))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -112,8 +126,8 @@ class _BlockParser(HTMLParser):
 
     def end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            element = self._open[-1]
-            self.blocks.append(Block(text, self._linked / len(text), element.block_tag in _HEADINGS, element.region))
+            element, link_density = self._open[-1], self._linked / len(text)
+            self.blocks.append(Block(text, link_density, element.block_tag, element.region, element.siblings))
         self._parts, self._linked, self._after_line_break = [], 0, False
 
     def _break_line(self) -> None:
@@ -133,7 +147,7 @@ class _BlockParser(HTMLParser):
                 return
 
 
-def _opened(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
+def _opened(tag: str, attributes: dict[str, str | None], parent: _Element, place: tuple) -> _Element:
     is_unseen = parent.is_unseen or tag in _UNSEEN
     marks = {tag} & _FURNITURE
     if attributes and tag not in ("html", "body", "main"):
@@ -143,7 +157,8 @@ def _opened(tag: str, attributes: dict[str, str | None], parent: _Element) -> _E
         marks.discard("header")
     if tag not in _BREAKING:
         is_link = parent.is_link or (tag == "a" and "href" in attributes)
-        return _Element(tag, parent.block_tag, parent.region, is_unseen or bool(marks - {"comment"}), is_link)
+        # Highlighted source code calls its own remarks comments.
+        return parent._replace(tag=tag, is_unseen=is_unseen or bool(marks - {"comment"}), is_link=is_link)
 
     region = parent.region
     if tag == "main" or attributes.get("role") == "main":
@@ -152,7 +167,8 @@ def _opened(tag: str, attributes: dict[str, str | None], parent: _Element) -> _E
         region = Region.FURNITURE
     elif tag == "article" or attributes.get("itemprop") == "articleBody":
         region = Region.ARTICLE
-    return _Element(tag, tag, region, is_unseen, parent.is_link)
+    family = (parent.container, parent.container) if tag in _RUNNING_TEXT else (place, (parent.container, tag))
+    return _Element(tag, tag, region, is_unseen, parent.is_link, *family)
 
 
 def _furniture_words(tag: str, attributes: dict[str, str | None]) -> set[str]:

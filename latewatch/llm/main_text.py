@@ -7,7 +7,7 @@ are too short to tell the label of their nearest decided neighbours. Pages are i
 from __future__ import annotations
 
 import string
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 
@@ -64,7 +64,7 @@ class BlockRules:
         return [block.text for block, label in zip(blocks, labels, strict=True) if label is Label.GOOD]
 
     def label(self, block: Block) -> Label:
-        """The first pass. In a marked article, a lack of stop words may be a table or another language."""
+        """The first pass. In a paragraph or a marked article, a lack of stop words may just be another language."""
         if block.region == Region.FURNITURE or self._is_link(block):
             return Label.BAD
         is_unmarked = block.region == Region.UNMARKED
@@ -78,7 +78,7 @@ class BlockRules:
             return Label.GOOD
         if density >= self.low_stop_word_density:
             return Label.NEARLY_GOOD
-        return Label.BAD if is_unmarked else Label.AMBIGUOUS
+        return Label.BAD if is_unmarked and not block.is_running_text else Label.AMBIGUOUS
 
     def _is_link(self, block: Block) -> bool:
         if block.region > Region.UNMARKED:
@@ -109,32 +109,32 @@ def main_text(html: Column | str, rules: BlockRules = BlockRules()) -> Column:
 def _settled(blocks: Sequence[Block], labels: list[Label], border: Label) -> list[Label]:
     """The second pass. ``border`` is the label of what lies before the first block and after the last.
 
-    A nearly good block is good beside a good one, or on a page that has nothing better. An ambiguous one needs good
-    neighbours on both sides, but one is enough for a heading before it, and for a sentence or a block of a marked
-    article on either side.
+    An undecided block is good if its nearest decided sibling on either side is. Failing that, it needs good neighbours
+    on both sides, or only after it if it is a heading. On a page without a good block the nearly good ones count as
+    such, or else the longest piece of running text.
     """
     if Label.GOOD not in labels:
         labels = [Label.GOOD if label is Label.NEARLY_GOOD else label for label in labels]
+    running = [place for place, block in enumerate(blocks) if block.is_running_text and labels[place] is not Label.BAD]
+    if running and Label.GOOD not in labels:
+        labels[max(running, key=lambda place: len(blocks[place].text))] = Label.GOOD
+
     for undecided in (Label.NEARLY_GOOD, Label.AMBIGUOUS):
-        sides = zip(_good_before(labels, border), reversed(_good_before(labels[::-1], border)), strict=True)
-        for place, (before, after) in enumerate(sides):
+        siblings = _good_sides(labels, [block.siblings for block in blocks], border)
+        for place, (before, after) in enumerate(_good_sides(labels, [None] * len(blocks), border)):
             if labels[place] is undecided:
-                block = blocks[place]
-                needs_one = undecided is Label.NEARLY_GOOD or border is Label.GOOD or _is_sentence(block)
-                is_good = before or after if needs_one else after and (before or block.is_heading)
+                is_good = any(siblings[place]) or (after and (before or blocks[place].is_heading))
                 labels[place] = Label.GOOD if is_good else Label.BAD
     return labels
 
 
-def _good_before(labels: Sequence[Label], border: Label) -> list[bool]:
-    """For each block, whether the nearest decided one before it is good."""
-    found, nearest = [], border
-    for label in labels:
-        found.append(nearest is Label.GOOD)
-        if label in (Label.GOOD, Label.BAD):
-            nearest = label
-    return found
-
-
-def _is_sentence(block: Block) -> bool:
-    return not block.link_density and block.text.endswith((".", "!", "?"))
+def _good_sides(labels: Sequence[Label], groups: Sequence[Hashable], border: Label) -> list[list[bool]]:
+    """For each block, whether the nearest decided block of its group is good: the one before it, and the one after."""
+    sides = [[] for _ in labels]
+    for places in (range(len(labels)), reversed(range(len(labels)))):
+        nearest = {}
+        for place in places:
+            sides[place].append(nearest.get(groups[place], border) is Label.GOOD)
+            if labels[place] in (Label.GOOD, Label.BAD):
+                nearest[groups[place]] = labels[place]
+    return sides

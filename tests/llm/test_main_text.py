@@ -38,6 +38,14 @@ def test_a_marked_article_keeps_blocks_without_stop_words_and_its_own_header():
     assert main_blocks(f"<p>Outside.<article><header><h1>Hi</h1></header><p>{table}</article>") == ["Hi", table]
 
 
+def test_short_blocks_go_with_their_siblings_and_not_with_what_stands_beside_those():
+    notice = "We use cookies on this site, and by going on you agree to all of the terms that we have."
+    article = f'<p>{FIRST}<div><a href="/buy">Buy</a></div><p>Rain.<ul><li>One<li>Two</ul>'
+    page = f"<div><p>{notice}</div><h1>High water</h1><div>{article}</div><div><p>Great piece!</div>"
+    assert main_blocks(page) == ["High water", FIRST, "Rain.", "One", "Two"]
+    assert main_blocks(f"{MENU}<div><h1>Hi</h1><p>Just this.</div><div>Sign in here</div>") == ["Hi", "Just this."]
+
+
 def test_a_teaser_does_not_pass_for_the_article():
     assert main_blocks(f"<article><h3>Also new</h3></article>{MENU}" + f"<p>{FIRST}" * 5) == [FIRST] * 5
 
