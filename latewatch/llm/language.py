@@ -80,7 +80,12 @@ class LanguageProfiles:
         return map_texts(self._nearest, text, "lang string, score double", _TEXTS_AT_ONCE)
 
     def keep_recognised(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-        """The rows whose ``text`` scores above ``min_score`` in a learned language, unchanged and unshuffled."""
+        """The rows whose ``text`` scores above ``min_score`` in a learned language, unchanged and unshuffled.
+
+        If no language was learned there is nothing to judge by, and every text with a letter stays.
+        """
+        if not self.languages:
+            return docs.where(F.col("text").rlike(r"\p{L}"))
         return docs.where(self.predict("text")["score"] > min_score)
 
     def _nearest(self, texts: pa.Array) -> pa.Array:

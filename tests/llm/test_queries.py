@@ -5,6 +5,7 @@ import re
 import zlib
 from hashlib import sha256
 from itertools import accumulate
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,7 @@ from latewatch.llm.identifiers import KINDS, mentions_in
 from latewatch.llm.plain_sql import EXACT_DUPLICATE_GROUPS
 from latewatch.session import materialize
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.llm.texts import library_ids, shingle_set
+from tests.llm.texts import CLASHING, ODD_TEXTS, library_ids, prose, shingle_set
 
 
 def table_of(data_dir, name):
@@ -88,3 +89,25 @@ def test_each_stage_of_the_pipeline_works_on_what_the_last_has_kept(spark, sampl
     assert all(len(a & b) < 0.85 * len(a | b) for place, a in enumerate(shingles) for b in shingles[:place] if a & b)
     assert sorted(pieces.doc_id[pieces.piece == 0]) == sorted(row.doc_id for row in mixed)
     assert pieces.groupby("sequence_id").length.sum().max() <= 2048
+
+
+def stage_results(spark, docs, folder):
+    spark.range(0).selectExpr("id AS doc_id", "1 AS quality").write.parquet(f"{folder}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, str(folder)), name)
+        yield docs
+
+
+def test_every_stage_copes_with_odd_rows_and_without_any_label(spark, docs_of, tmp_path):
+    text = prose(Random(1), 200)
+    staying = [*enumerate(ODD_TEXTS[3:]), (None, "no id"), (20, text), (30, "twice")]
+    near_copy, exact_copies = (21, f"{text} more"), [(30, "twice"), (29, "TWICE")]
+    rows = [*staying, near_copy, *exact_copies, *((None, text) for text in ODD_TEXTS[:3])]
+    *filtered, pieces = stage_results(spark, docs_of([(*row, None) for row in rows], "lang string"), tmp_path)
+    for found, expected in zip(filtered, (rows[:-3], rows[:-5], staying, staying), strict=True):
+        assert_same_rows(found, [(*row, None, *CLASHING) for row in expected])
+    assert_same_rows(pieces.where("piece = 0").select("doc_id"), [row[:1] for row in staying])
+
+
+def test_every_stage_passes_an_empty_table_on(spark, docs_of, tmp_path):
+    assert all(result.isEmpty() for result in stage_results(spark, docs_of([], "lang string"), tmp_path))
