@@ -78,7 +78,7 @@ class Lake:
         return [table.path for table in tables if table.compact()]
 
     def _table_names(self) -> list[list[str]]:
-        return [path.split("/")[-3:-1] for path in sorted(self._folder.matching("*/*/commits"))]
+        return [path.split("/")[-4:-2] for path in sorted(self._folder.matching("*/*/commits/00000001.json"))]
 
     def _versions(self, layer: str, names: Iterable[str]) -> dict[str, int]:
         return {name: self.table(layer, name).version() for name in names}

@@ -13,7 +13,8 @@ from latewatch.gold.orders import order_level
 from latewatch.gold.risk import RiskPolicy
 from latewatch.ingest.backfill import backfill_by_month
 from latewatch.ingest.extract import ExtractError
-from latewatch.plans.nightly import run_nightly
+from latewatch.plans.nightly import monthly_figures, run_nightly
+from latewatch.plans.plain_sql import MONTHLY_FIGURES
 from latewatch.schemas import DELIVERY, ESTIMATE, PICKUP, PICKUP_DAY, PURCHASE, SOURCE_TABLES
 from latewatch.session import local_frame
 from latewatch.sources.catalog import LakeTables, open_tables
@@ -120,6 +121,7 @@ def test_nights_leave_silver_equal_to_the_source_and_both_facts_stored(spark, la
     performance, risk = facts.read_facts(lake)
     assert_matches_sql(performance.drop(PICKUP_DAY), awkward_dir, plain_sql.DELIVERY_PERFORMANCE)
     assert_matches_sql(risk, awkward_dir, plain_sql.DELIVERY_RISK)
+    assert_matches_sql(monthly_figures(facts.read_facts(lake)), awkward_dir, MONTHLY_FIGURES)
 
 
 def test_an_overlap_carries_a_late_delivery_into_gold_after_a_backfill(lake, source_of):
