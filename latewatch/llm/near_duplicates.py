@@ -79,17 +79,12 @@ class NearDuplicates:
         docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
         signed = docs.select("doc_id", map_texts(self._sign, "text", "digest binary, signature binary").alias("signed"))
         signed = materialize(signed.select("doc_id", "signed.*"), "signatures")
-        firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
-        copies = lookup(signed, firsts.where("rows > 1"), "digest", how="inner", hot=HotKeys(signed))
-        copies = materialize(copies.where("doc_id != first").select("doc_id", "digest", "first"), "copies")
-        copied = KeyFilter(copies.select("doc_id"))
-        strangers = copied.possible(signed).join(copies, ["doc_id", "digest"], "left_anti")
-        representatives = copied.ruled_out(signed).unionByName(strangers)
+        copies, representatives = _split_copies(signed)
 
         buckets = self._shared_buckets(representatives)
         texts = KeyFilter(buckets.select("doc_id")).possible(docs).select("doc_id", whole_text("text").alias("text"))
         texts = materialize(texts.distinct(), "candidate-texts")
-        classes = connected_components(copies.select("doc_id", "first").union(self._pivot_links(buckets, texts)))
+        classes = connected_components(copies.union(self._pivot_links(buckets, texts)))
 
         unsettled = materialize(_unsettled(_with_class(buckets.drop("pivot"), classes), HotKeys(buckets)), "unsettled")
         suspects = materialize(unsettled.join(self._suspects(unsettled, signed), "doc_id", "left_semi"), "suspects")
@@ -185,6 +180,16 @@ class NearDuplicates:
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["one", "other"])
 
 
+def _split_copies(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links from each document to the first with the very same shingles, and the rows of those first ones."""
+    firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows"))
+    copies = lookup(signed, firsts.where("rows > 1"), "digest", how="inner", hot=HotKeys(signed))
+    copies = materialize(copies.where("doc_id != first").select("doc_id", "digest", "first"), "copies")
+    copied = KeyFilter(copies.select("doc_id"))
+    strangers = copied.possible(signed).join(copies, ["doc_id", "digest"], "left_anti")
+    return copies.drop("digest"), copied.ruled_out(signed).unionByName(strangers)
+
+
 def _with_class(rows: DataFrame, members: DataFrame) -> DataFrame:
     return rows.join(members, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
 

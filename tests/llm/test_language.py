@@ -35,7 +35,7 @@ def test_a_text_is_the_bundle_of_its_trigrams_whatever_stands_beside_it():
     counts = Counter(normalised[start : start + 3] for start in range(len(normalised) - 2))
     bundle = sum(round(count**0.5) * vector_of(trigram) for trigram, count in counts.items())
     many_trigrams = "".join(map(chr, range(0x4E00, 0x6000)))
-    vectors = text_vectors(pa.array([many_trigrams, "", "ABAB, abab 12 ab\nÉté 世界!", "?"]), 2048)
+    vectors = text_vectors(pa.array([many_trigrams, "", "ABAB, abab 12 ab\nE\u0301té 世界!", "?"]), 2048)
     assert vectors[2] == pytest.approx(bundle / np.linalg.norm(bundle))
     assert not vectors[[1, 3]].any()
 
@@ -50,7 +50,7 @@ def test_unseen_sentences_get_their_language_and_letterless_texts_none(docs_of,
         "DIE KINDER WÜRDEN DEN GARTEN SEHEN": "de",
         "Дети думали, что погода будет хорошая.": "ru",
         "1 " * 100_000 + "and then they thought": "en",
-        **dict.fromkeys([None, "", " 12 ?! 🙂", "́"], "und"),
+        **dict.fromkeys([None, "", " 12 ?! 🙂", "\u0301"], "und"),
     }
     found = docs_of((None, text) for text in expected).select("text", profiles.predict("text")).collect()
     assert profiles.languages == ("de", "en", "ru")

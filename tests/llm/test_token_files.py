@@ -27,7 +27,7 @@ def encoded(vocabulary, texts):
 def test_ids_are_those_of_whole_texts_even_when_words_are_forgotten(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 10_000)
     random, vocabulary = Random(1), Vocabulary.load(name, end_id=2)
-    parts = [*"ab Z'sl1.,!\n\n \t\r-é×世Σİ\xa0\x85 ́", "<|endoftext|>", " the", "'ll"]
+    parts = [*"ab Z'sl1.,!\n\n \t\r-é×世Σİ\xa0\x85\u2003\u0301", "<|endoftext|>", " the", "'ll"]
     for _ in range(4):
         texts = ["".join(random.choices(parts, k=random.randrange(16))) for _ in range(500)]
         assert encoded(vocabulary, texts) == [[*library_ids(name, text), 2] for text in texts]
