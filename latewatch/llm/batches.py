@@ -13,7 +13,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The arrays made from a slice take a few dozen times its size.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 2048
 BATCH_BYTES = 4_000_000
 
@@ -28,14 +28,16 @@ def whole_text(text: Column | str) -> Column:
 def prepare_workers() -> None:
     """Ready the session for Python tasks on whole texts.
 
-    Workers get to import the library from where this process found it, in case it is not installed. And unless the
-    session has chosen a size for Arrow batches, they are made small: a worker and its executor each hold several.
+    Workers get to import the library from where this process found it, in case it is not installed. Unless the session
+    has chosen otherwise, Arrow batches are made small, since a worker and its executor each hold several, and Arrow
+    shares NumPy's allocator instead of keeping freed memory for itself.
     """
     spark, root = SparkSession.active(), str(Path(__file__).resolve().parents[2])
     environment = spark.sparkContext.environment
     folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
     if root not in folders:
         environment["PYTHONPATH"] = os.pathsep.join([*folders, root])
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
