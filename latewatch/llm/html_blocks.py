@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 # Elements of HTML, by what they mean for the text.
@@ -25,14 +28,22 @@ _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td",
 
 # Words in a class, id or role by which sites mark what stands around an article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary"
-    " consent contentinfo cookie cookies copyright dialog disclaimer footer gdpr header masthead menu modal nav navbar"
-    " navigation newsletter notice pager pagination popup promo related replies reply search share sidebar signup"
-    " social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment"
+    " commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer footer gdpr"
+    " header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies"
+    " reply respond search share sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # A class that starts like "has-sidebar" or "tag-cookies" tells of the element's layout or topic, not of what it is.
 _QUALIFIERS = frozenset("category has no tag with without".split())
+# A class like "entry-header" names the article's own header.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# What stands above reader comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*+(?:(?:reader |user )?comments?|replies|leave a (?:comment|reply)|kommentare?|commentaires?|comentarios?)"
+    r"[\W\d]*+",
+    re.IGNORECASE,
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -46,51 +57,102 @@ class Region(IntEnum):
     ARTICLE = 3
 
 
-class Block(NamedTuple):
-    """Blocks have equal ``siblings`` if they are the running text of one element, or like elements side by side."""
+@dataclass(slots=True, eq=False)
+class Section:
+    """An element that breaks the text, and holds the blocks from ``first`` to before ``stop``.
+
+    ``role`` is the region that it claims to be, ``marks`` are the words that call it furniture, and ``region`` is what
+    follows from both and from the sections around it. ``container`` is the nearest of those that is no running text.
+    """
+
+    tag: str = ""
+    classes: str = ""
+    role: Region = Region.UNMARKED
+    marks: frozenset[str] = frozenset()
+    parent: Section | None = field(default=None, repr=False)
+    container: Section | None = field(default=None, repr=False)
+    first: int = 0
+    stop: int = 0
+    region: Region = Region.UNMARKED
+
+    @property
+    def may_wrap_the_page(self) -> bool:
+        """Sites put whole pages into a form, or into an element with a class like "sidebar-left"."""
+        return bool(self.marks) and (self.tag == "form" or self.tag not in _FURNITURE)
+
 
+class Block(NamedTuple):
     text: str
     link_density: float
-    tag: str
-    region: Region
-    siblings: tuple
+    section: Section
+
+    @property
+    def region(self) -> Region:
+        return self.section.region
+
+    @property
+    def is_headline(self) -> bool:
+        return self.section.tag == "h1"
 
     @property
     def is_heading(self) -> bool:
-        return self.tag in _HEADINGS
+        return self.section.tag in _HEADINGS
 
     @property
     def is_running_text(self) -> bool:
-        return self.tag in _RUNNING_TEXT
+        return self.section.tag in _RUNNING_TEXT
 
+    @property
+    def siblings(self) -> tuple:
+        """Equal for the running text of one element, and for like elements side by side."""
+        return self.section.container, None if self.is_running_text else self.section.tag
 
-class _Element(NamedTuple):
-    """An open element, with what it inherits from those around it."""
 
-    tag: str = ""
-    block_tag: str = ""
-    region: Region = Region.UNMARKED
-    is_unseen: bool = False
-    is_link: bool = False
-    container: tuple = ()
-    siblings: tuple = ()
+class Page(NamedTuple):
+    """The visible blocks in page order, and the sections in the order in which they open, the whole page first."""
+
+    blocks: list[Block]
+    sections: list[Section]
 
+    def totals(self, measure: Callable[[Block], int]) -> Callable[[Section], int]:
+        """The sum of a measure over any section's blocks, in constant time however deeply sections are nested."""
+        before = [0, *accumulate(map(measure, self.blocks))]
+        return lambda section: before[section.stop] - before[section.first]
 
-def blocks_of(html: str) -> list[Block]:
-    """The visible blocks in page order, with references decoded and white space made single. Any markup is accepted."""
-    parser = _BlockParser()
+    def assign_regions(self) -> None:
+        """Pass the regions down from each section to those within it. Call it again after changing marks or roles."""
+        for section in self.sections[1:]:
+            around = section.parent.region
+            marks = section.marks - {"header"} if around > Region.UNMARKED else section.marks
+            is_furniture = section.role != Region.MAIN and (marks or around == Region.FURNITURE)
+            section.region = Region.FURNITURE if is_furniture else max(around, section.role)
+
+
+def parse_page(html: str) -> Page:
+    """Decode references and make white space single. Any markup is accepted."""
+    parser = _PageParser()
     # The standard parser raises on a reference with thousands of digits, and on a marked section that it does not know.
     parser.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).replace("<![", "<!-["))
     parser.close()
-    parser.end_block()
-    return parser.blocks
+    _mark_comments(parser.page)
+    parser.page.assign_regions()
+    return parser.page
+
+
+class _Element(NamedTuple):
+    """An open element, with what it inherits from those around it."""
 
+    tag: str
+    section: Section
+    is_unseen: bool = False
+    is_link: bool = False
 
-class _BlockParser(HTMLParser):
+
+class _PageParser(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.blocks: list[Block] = []
-        self._open = [_Element()]
+        self.page = Page([], [Section()])
+        self._open = [_Element("", self.page.sections[0])]
         self._open_tags = Counter()
         self._parts: list[str] = []
         self._linked = 0
@@ -100,19 +162,21 @@ class _BlockParser(HTMLParser):
         if tag == "br":
             self._break_line()
         elif tag in _BREAKING:
-            self.end_block()
-            enclosing = self._open[-1].block_tag
+            self._end_block()
+            enclosing = self._open[-1].section.tag
             if enclosing == "p" or tag in _ENDED_BY.get(enclosing, ()):
                 self._close(enclosing)
         elif tag == "a" and self._open[-1].tag == "a":
             self._close("a")
         if tag not in _VOID:
-            self._open.append(_opened(tag, dict(attrs), self._open[-1], self.getpos()))
+            self._open.append(_opened(tag, dict(attrs), self._open[-1], len(self.page.blocks)))
             self._open_tags[tag] += 1
+            if tag in _BREAKING:
+                self.page.sections.append(self._open[-1].section)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BREAKING:
-            self.end_block()
+            self._end_block()
         if self._open_tags[tag]:
             self._close(tag)
 
@@ -124,16 +188,21 @@ class _BlockParser(HTMLParser):
             if element.is_link:
                 self._linked += len(" ".join(data.split()))
 
-    def end_block(self) -> None:
+    def close(self) -> None:
+        super().close()
+        self._end_block()
+        for element in self._open:
+            element.section.stop = len(self.page.blocks)
+
+    def _end_block(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
-            element, link_density = self._open[-1], self._linked / len(text)
-            self.blocks.append(Block(text, link_density, element.block_tag, element.region, element.siblings))
+            self.page.blocks.append(Block(text, self._linked / len(text), self._open[-1].section))
         self._parts, self._linked, self._after_line_break = [], 0, False
 
     def _break_line(self) -> None:
         """One line break is white space, and two in a row end a block."""
         if self._after_line_break:
-            self.end_block()
+            self._end_block()
         self._parts.append(" ")
         self._after_line_break = True
 
@@ -141,42 +210,49 @@ class _BlockParser(HTMLParser):
         """Close an element and all that were left open in it. A stray inline end tag closes no block."""
         is_inline = tag not in _BREAKING and tag not in _UNSEEN
         while not (is_inline and self._open[-1].tag in _BREAKING):
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
-            if closed == tag:
+            closed = self._open.pop()
+            closed.section.stop = len(self.page.blocks)
+            self._open_tags[closed.tag] -= 1
+            if closed.tag == tag:
                 return
 
 
-def _opened(tag: str, attributes: dict[str, str | None], parent: _Element, place: tuple) -> _Element:
+def _opened(tag: str, attributes: dict[str, str | None], parent: _Element, first: int) -> _Element:
     is_unseen = parent.is_unseen or tag in _UNSEEN
-    marks = {tag} & _FURNITURE
+    marks = _FURNITURE & {tag}
     if attributes and tag not in ("html", "body", "main"):
         is_unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
         marks |= _furniture_words(tag, attributes)
-    if parent.region == Region.ARTICLE:
-        marks.discard("header")
     if tag not in _BREAKING:
         is_link = parent.is_link or (tag == "a" and "href" in attributes)
         # Highlighted source code calls its own remarks comments.
-        return parent._replace(tag=tag, is_unseen=is_unseen or bool(marks - {"comment"}), is_link=is_link)
+        return _Element(tag, parent.section, is_unseen or bool(marks - {"comment", "header"}), is_link)
 
-    region = parent.region
+    role, around = Region.UNMARKED, parent.section
     if tag == "main" or attributes.get("role") == "main":
-        region = max(region, Region.MAIN)
-    elif marks or region == Region.FURNITURE:
-        region = Region.FURNITURE
+        role = Region.MAIN
     elif tag == "article" or attributes.get("itemprop") == "articleBody":
-        region = Region.ARTICLE
-    family = (parent.container, parent.container) if tag in _RUNNING_TEXT else (place, (parent.container, tag))
-    return _Element(tag, tag, region, is_unseen, parent.is_link, *family)
+        role = Region.ARTICLE
+    container = around.container if around.tag in _RUNNING_TEXT else around
+    section = Section(tag, attributes.get("class") or "", role, marks, around, container, first)
+    return _Element(tag, section, is_unseen, parent.is_link)
 
 
 def _furniture_words(tag: str, attributes: dict[str, str | None]) -> set[str]:
     """The id of a heading is made from its words, and so says nothing."""
     keys = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
-    found = set()
+    found = {"hidden"} if attributes.get("aria-hidden") == "true" else set()
     for name in " ".join(attributes.get(key) or "" for key in keys).split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]
         if _QUALIFIERS.isdisjoint(words[:-1]):
-            found |= _FURNITURE_WORDS.intersection(words)
+            marks = _FURNITURE_WORDS.intersection(words)
+            found |= marks if _ARTICLE_WORDS.isdisjoint(words) else marks - {"header"}
     return found
+
+
+def _mark_comments(page: Page) -> None:
+    """An element that opens with a heading like "3 comments" holds the readers' words, whatever its class."""
+    for place, block in enumerate(page.blocks):
+        opens_its_element = block.is_heading and 0 < place == block.section.parent.first
+        if opens_its_element and not block.is_headline and _COMMENTS_HEADING.fullmatch(block.text):
+            block.section.parent.marks |= {"comments"}

@@ -1,7 +1,8 @@
 """The main text of web pages, by two passes of rules over their blocks (after Pomikálek 2011).
 
 The first pass judges each block alone, by its length, its stop words and its links. The second gives the blocks that
-are too short to tell the label of their nearest decided neighbours. Pages are independent, so nothing is shuffled.
+are too short to tell the label of their nearest decided neighbours. Comments and teasers read like any prose, so the
+markup says which blocks take part. Pages are independent, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from latewatch.llm.batches import map_texts
-from latewatch.llm.html_blocks import Block, Region, blocks_of
+from latewatch.llm.html_blocks import Block, Page, Region, Section, parse_page
 
 # The commonest function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -29,6 +30,9 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
+# The markup is not believed if it shuts out this many times the prose that it admits.
+_DISBELIEF = 5
+
 
 class Label(Enum):
     GOOD = auto()
@@ -51,15 +55,14 @@ class BlockRules:
 
     def main_blocks(self, html: str) -> list[str]:
         """The texts of the blocks that make up the article."""
-        blocks = blocks_of(html)
-        main_region = max([Region.UNMARKED, *(block.region for block in blocks if not self._is_link(block))])
-        if main_region > Region.UNMARKED and not self._holds_the_prose(blocks, main_region):
-            blocks = [block._replace(region=min(block.region, Region.UNMARKED)) for block in blocks]
-            main_region = Region.UNMARKED
+        page = parse_page(html)
+        self._unmark_wrappers(page)
+        region = self._main_region(page)
 
         # Where the page marks its article, what lies around it is no neighbour, and its borders vouch for its blocks.
-        is_marked = main_region > Region.UNMARKED
-        blocks = [block for block in blocks if block.region == main_region or not is_marked]
+        is_marked = region > Region.UNMARKED
+        blocks = page.blocks[self._around_headline(page, region)]
+        blocks = [block for block in blocks if not is_marked or _belongs(block, region)]
         labels = _settled(blocks, [self.label(block) for block in blocks], Label.GOOD if is_marked else Label.BAD)
         return [block.text for block, label in zip(blocks, labels, strict=True) if label is Label.GOOD]
 
@@ -70,7 +73,7 @@ class BlockRules:
         is_unmarked = block.region == Region.UNMARKED
         if is_unmarked and "©" in block.text:
             return Label.BAD
-        if len(block.text) < self.short_length:
+        if len(block.text) < self.short_length or (is_unmarked and block.link_density > self.max_link_density):
             return Label.AMBIGUOUS
         words = block.text.lower().split()
         density = sum([word.strip(string.punctuation) in self.stop_words for word in words]) / len(words)
@@ -81,15 +84,52 @@ class BlockRules:
         return Label.BAD if is_unmarked and not block.is_running_text else Label.AMBIGUOUS
 
     def _is_link(self, block: Block) -> bool:
-        if block.region > Region.UNMARKED:
+        if block.region > Region.UNMARKED or block.section.tag == "p":
             return block.link_density > self.max_article_link_density
         return block.link_density > self.max_link_density
 
-    def _holds_the_prose(self, blocks: Sequence[Block], region: Region) -> bool:
-        """Teasers are marked as articles too, so the mark is not believed if far more prose stands outside it."""
-        inside = sum(len(block.text) for block in blocks if block.region == region)
-        outside = sum(len(block.text) for block in blocks if block.region < region and self.label(block) is Label.GOOD)
-        return outside <= max(5 * inside, 5 * self.long_length)
+    def _prose(self, block: Block) -> int:
+        return 0 if block.is_heading or self._is_link(block) else len(block.text)
+
+    def _unmark_wrappers(self, page: Page) -> None:
+        """What holds a headline and nearly all prose is no furniture, if that is long or in an article."""
+        headlines = page.totals(lambda block: block.is_headline)
+        doubted = [section for section in page.sections if section.may_wrap_the_page and headlines(section)]
+        if not doubted:
+            return
+        prose = page.totals(self._prose)
+        admitted = sum(self._prose(block) for block in page.blocks if block.region != Region.FURNITURE)
+        articles = (section for section in page.sections if section.role == Region.ARTICLE and headlines(section))
+        hides_article = any(section.region == Region.FURNITURE for section in articles)
+        for section in doubted:
+            if prose(section) > max(_DISBELIEF * admitted, 0 if hides_article else self.long_length):
+                section.marks = frozenset()
+        page.assign_regions()
+
+    def _main_region(self, page: Page) -> Region:
+        """Teasers are marked as articles too, so the marks are taken off if far more prose stands outside them."""
+        region = max([Region.UNMARKED, *(block.region for block in page.blocks if not self._is_link(block))])
+        inside = sum(len(block.text) for block in page.blocks if block.region == region)
+        outside = (block for block in page.blocks if block.region < region and self.label(block) is Label.GOOD)
+        if sum(len(block.text) for block in outside) <= _DISBELIEF * max(inside, self.long_length):
+            return region
+        for section in page.sections:
+            section.region = min(section.region, Region.UNMARKED)
+        return Region.UNMARKED
+
+    def _around_headline(self, page: Page, region: Region) -> slice:
+        """The blocks of the one article with a headline, or else of the least section with one and most of the prose.
+
+        A page without a headline is taken whole.
+        """
+        headlines = page.totals(lambda block: block.is_headline and block.region == region)
+        prose = page.totals(lambda block: self._prose(block) if block.region == region else 0)
+        headed, all_prose = [section for section in page.sections if headlines(section)], prose(page.sections[0])
+        if region == Region.ARTICLE:
+            articles = [section for section in headed if section.tag == "article"]
+            return slice(articles[0].first, articles[0].stop) if len(articles) == 1 else slice(None)
+        holders = [section for section in headed if 2 * prose(section) > all_prose]
+        return slice(holders[-1].first, _end_of_its_like(page, holders[-1])) if holders else slice(None)
 
 
 def main_text(html: Column | str, rules: BlockRules = BlockRules()) -> Column:
@@ -106,6 +146,17 @@ def main_text(html: Column | str, rules: BlockRules = BlockRules()) -> Column:
     return map_texts(extract, html, "string")
 
 
+def _belongs(block: Block, region: Region) -> bool:
+    """The headline of the main part of a page belongs to the article there, even if it stands outside that."""
+    return block.region == region or (block.is_headline and block.region == Region.MAIN)
+
+
+def _end_of_its_like(page: Page, section: Section) -> int:
+    """An article may go on in further elements of the same tag and class."""
+    beside = (other for other in page.sections if other.parent is section.parent)
+    return max(other.stop for other in beside if (other.tag, other.classes) == (section.tag, section.classes))
+
+
 def _settled(blocks: Sequence[Block], labels: list[Label], border: Label) -> list[Label]:
     """The second pass. ``border`` is the label of what lies before the first block and after the last.
 

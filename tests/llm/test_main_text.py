@@ -9,6 +9,8 @@ FIRST = "The river rose in the night, and by the morning it was over the bridge
 SECOND = "Die Feuerwehr war mit den Booten in der Stadt, und sie hat die Leute aus dem Wasser geholt. " * 3 + "Alle."
 COMMENT = "I was there on the day and I have to say that it was not as bad as all that, to be fair to them. " * 3
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News</a></ul>'
+STORY = f"<h1>High water</h1><p>{FIRST}</p><p>Rain.</p><p>{SECOND}</p>"
+STORY_BLOCKS = ["High water", FIRST, "Rain.", SECOND]
 
 main_blocks = BlockRules().main_blocks
 
@@ -50,6 +52,63 @@ def test_a_teaser_does_not_pass_for_the_article():
     assert main_blocks(f"<article><h3>Also new</h3></article>{MENU}" + f"<p>{FIRST}" * 5) == [FIRST] * 5
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<form id="page">{MENU}<div>{STORY}</div></form>',
+        f'<div class="sidebar-right">{MENU}<article>{STORY}</article><div class="sidebar">{COMMENT}</div></div>',
+        f'<article class="post comments-open">{STORY}<div class="comments"><p>{COMMENT * 30}</div></article>',
+        f'<div aria-hidden="true">{STORY}</div><dialog>{COMMENT}</dialog>',
+    ],
+    ids=["form", "layout class", "state class", "behind a dialog"],
+)
+def test_what_wraps_the_article_is_no_furniture(page):
+    assert main_blocks(page) == STORY_BLOCKS
+
+
+def test_a_site_header_is_no_wrapper_however_short_the_article():
+    header = '<div class="header"><h1>The Town Paper</h1><p>All the news of the town, and of the river too</p></div>'
+    assert main_blocks(f"{header}<div><p>Hi.</div>") == ["Hi."]
+    assert main_blocks(f"{header}<article><h1>Hi</h1></article>") == ["Hi"]
+    assert main_blocks(header) == []
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<article>{STORY}</article><section><h2>More</h2><article><h3>Other</h3><p>{COMMENT}</article></section>",
+        f"<div>{STORY}</div><div><h3>3 comments</h3>{f'<div><b>kim</b><p>{COMMENT}</div>' * 9}</div>",
+        f'<div class="a">{STORY}</div><div class="b"><h3>About us</h3><p>{COMMENT}</p>{MENU}</div>',
+        f'<main><div class="a">{STORY}</div><div class="b"><p>{COMMENT}</div></main>',
+        f"<div><p>{COMMENT}</p><button>OK</button></div>{MENU}<div>{STORY}</div>",
+        f'<article>{STORY}<div aria-hidden="true">{COMMENT}</div><ins class="adsbygoogle">Buy now</ins></article>',
+        f'<div>{STORY}<ol class="commentlist"><li>{COMMENT}</ol></div>',
+    ],
+    ids=["teaser", "headed comments", "side column", "column in main", "notice", "advert", "comment list"],
+)
+def test_prose_beside_the_article_goes(page):
+    assert main_blocks(page) == STORY_BLOCKS
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<main><header><h1>High water</h1></header><p>{FIRST}<p>{SECOND}</main>",
+        f"<main><h1>High water</h1><article><p>{FIRST}<p>{SECOND}</article></main>",
+        f'<div><div class="entry-header"><h1>High water</h1></div><div class="text"><p>{FIRST}<p>{SECOND}</div></div>',
+        f'<div class="part"><h1>High water</h1><p>{FIRST}</div>{MENU}<div class="part"><p>{SECOND}</div>',
+    ],
+    ids=["header in main", "headline before article", "header by class", "parts"],
+)
+def test_an_article_in_several_elements_stays_whole(page):
+    assert main_blocks(page) == ["High water", FIRST, SECOND]
+
+
+def test_a_sentence_with_a_link_and_a_chapter_about_comments_stay():
+    page = f'<div>{STORY}<p>See <a href="/x">the full report</a> for more.<h2>Comments</h2><p>{FIRST}</div>'
+    assert main_blocks(page) == [*STORY_BLOCKS, "See the full report for more.", "Comments", FIRST]
+
+
 def test_references_white_space_and_line_breaks():
     page = "<article><p> a&amp;lt;b&nbsp;\n&#x1F642; <b>in</b>line<br>same<br> <br>next</i></p>"
     page += "<p><b>open<p>last</b> one"
