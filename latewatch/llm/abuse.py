@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from latewatch.llm.batches import as_binaries, flattened, owners_of
-from latewatch.llm.lexicon_trie import NO_MATCH, LexiconTrie
+from latewatch.llm.lexicon_trie import INVISIBLE, NO_MATCH, LexiconTrie
 
 # The weight of a word that was never seen in training, by its edits from a term.
 WEIGHT_BY_EDITS = (1.0, 0.7, 0.35)
@@ -53,7 +53,7 @@ def split_words(texts: pa.Array) -> Words:
     data, offsets = flattened(ended)
     joined = data.tobytes().decode()
     codes = np.frombuffer(joined.encode("utf-32-le"), "<u4")
-    in_word = _is_alphanumeric().take(codes)
+    in_word = _is_word_character().take(codes)
     in_word[1:-1] |= np.isin(codes[1:-1], _INNER_SIGNS) & in_word[:-2] & in_word[2:]
     edges = np.flatnonzero(np.diff(in_word, prepend=False))
 
@@ -76,7 +76,7 @@ class Lexicon:
     def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each text, the sum of its words' weights in their contexts, and its number of words."""
         words = split_words(texts)
-        edits = self.trie.edits(words.distinct)
+        edits = self.trie.edits_despite_disguise(words.distinct)
         weights = np.zeros(len(edits))
         for number in np.flatnonzero(edits != NO_MATCH):
             weights[number] = self.weights.get(words.distinct[number], WEIGHT_BY_EDITS[edits[number]])
@@ -99,5 +99,7 @@ def context_factor(text: str, start: int, end: int) -> float:
 
 
 @cache
-def _is_alphanumeric() -> np.ndarray:
-    return np.fromiter(map(str.isalnum, map(chr, range(sys.maxunicode + 1))), bool)
+def _is_word_character() -> np.ndarray:
+    table = np.fromiter(map(str.isalnum, map(chr, range(sys.maxunicode + 1))), bool)
+    table[list(map(ord, INVISIBLE))] = True
+    return table

@@ -2,11 +2,13 @@
 
 Each word is a Levenshtein automaton in the bit-parallel form of Wu and Manber (1992): bit ``i`` of its state ``d`` is
 set while its first ``i`` letters are at most ``d`` edits from what it has read. The automata of all words read the
-lexicon's trie together, and each leaves a branch as soon as it has no state left.
+lexicon's trie together, and each leaves a branch as soon as it has no state left. Swapping two neighbouring letters is
+one edit, as in Schulz and Mihov (2002).
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import cache
@@ -18,10 +20,16 @@ MAX_TERM_LENGTH = 60
 # Terms of at least these lengths may be misspelt by one edit, and by two.
 EDITS_FROM_LENGTH = (5, 8)
 
-# Signs that are written for a letter to get past filters, and so cost no edit. An asterisk stands for any letter.
-LOOK_ALIKES = {"a": "4@", "e": "3", "i": "1!", "l": "1", "o": "0", "s": "5$", "t": "7"}
+# Digits, signs and Cyrillic letters that are written for a Latin one to get past filters, and so cost no edit. An
+# asterisk stands for any letter.
+LOOK_ALIKES = {"a": "4@а", "c": "с", "e": "3е", "i": "1!і", "l": "1", "o": "0о", "p": "р", "s": "5$", "t": "7"}
+# The soft hyphen and the characters without width, which break a word for a filter but not for a reader.
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 
-_ONE = np.uint64(1)
+_INVISIBLE = re.compile(f"[{INVISIBLE}]")
+_STRETCHED = re.compile(r"(.)\1\1+")
+_DISGUISED = re.compile(f"{_STRETCHED.pattern}|{_INVISIBLE.pattern}")
+_ONE, _TWO = np.uint64(1), np.uint64(2)
 
 
 @dataclass
@@ -49,7 +57,7 @@ class LexiconTrie:
             self._longest_match = max(self._longest_match, len(term) + allowed)
 
     def edits(self, words: Sequence[str]) -> np.ndarray:
-        """For each word, the fewest insertions, deletions and substitutions that make it a term, or ``NO_MATCH``."""
+        """For each word, the fewest insertions, deletions, substitutions and swaps to a term, or ``NO_MATCH``."""
         found = np.full(len(words), NO_MATCH)
         lengths = np.fromiter(map(len, words), np.uint64, len(words))
         fitting = np.flatnonzero((lengths > 0) & (lengths <= self._longest_match))
@@ -58,6 +66,16 @@ class LexiconTrie:
             found[fitting] = self._walk(np.ascontiguousarray(letters.T), _ONE << lengths[fitting])
         return found
 
+    def edits_despite_disguise(self, words: Sequence[str]) -> np.ndarray:
+        """Like ``edits``, but invisible characters are free, and so is a letter stretched to three or more."""
+        found = self.edits(words)
+        places = [place for place, word in enumerate(words) if _DISGUISED.search(word)]
+        for run in (r"\1", r"\1\1") if places else ():
+            plain = self.edits([_STRETCHED.sub(run, _INVISIBLE.sub("", words[place])) for place in places])
+            is_nearer = (plain != NO_MATCH) & ((found[places] == NO_MATCH) | (plain < found[places]))
+            found[places] = np.where(is_nearer, plain, found[places])
+        return found
+
     def _walk(self, letters: np.ndarray, accepting: np.ndarray) -> np.ndarray:
         """``letters`` has a row per place and a column per word. ``accepting`` is each word's last bit."""
 
@@ -75,22 +93,27 @@ class LexiconTrie:
         too_many = len(EDITS_FROM_LENGTH) + 1
         fewest, within_word = np.full(len(accepting), too_many), (accepting << _ONE) - _ONE
         start = [within_word & np.uint64((2 << edits) - 1) for edits in range(too_many)]
-        waiting = [(self._root, np.arange(len(accepting)), start)]
+        waiting = [(self._root, np.arange(len(accepting)), start, [np.zeros_like(state) for state in start[1:]])]
         while waiting:
-            node, words, states = waiting.pop()
+            node, words, states, swaps = waiting.pop()
             for edits in range(node.allowed_here + 1):
                 accepted = words[(states[edits] & accepting[words]) > 0]
                 fewest[accepted] = np.minimum(fewest[accepted], edits)
             for letter, child in node.children.items():
-                moved = _step(states[: child.allowed_below + 1], matches_of(letter)[words])
+                matches = matches_of(letter)[words]
+                moved = _step(states[: child.allowed_below + 1], swaps, matches)
                 if len(alive := np.flatnonzero(moved[-1] & within_word[words])):
-                    waiting.append((child, words[alive], [state[alive] for state in moved]))
+                    begun = [(state[alive] << _TWO) & matches[alive] for state in states[: child.allowed_below]]
+                    waiting.append((child, words[alive], [state[alive] for state in moved], begun))
         return np.where(fewest < too_many, fewest, NO_MATCH)
 
 
-def _step(states: list[np.ndarray], matches: np.ndarray) -> list[np.ndarray]:
-    """Read one letter: it matches the word's next, is missing there, is replaced there, or follows an extra one."""
+def _step(states: list[np.ndarray], swaps: list[np.ndarray], matches: np.ndarray) -> list[np.ndarray]:
+    """Read one letter: it matches the word's next, is missing there, is replaced there, or follows an extra one.
+
+    In ``swaps``, the letter before has matched one place too far, and this one may be the one that it passed over.
+    """
     moved = [(states[0] << _ONE) & matches]
-    for fewer, state in zip(states, states[1:]):
-        moved.append(((state << _ONE) & matches) | fewer | ((fewer | moved[-1]) << _ONE))
+    for fewer, state, swap in zip(states, states[1:], swaps):
+        moved.append(((state << _ONE) & matches) | fewer | ((fewer | moved[-1]) << _ONE) | (swap & (matches << _ONE)))
     return moved

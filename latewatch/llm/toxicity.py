@@ -101,7 +101,7 @@ class _Evidence:
         terms = {row.word for row in terms.collect()}
 
         trie = LexiconTrie(terms | seeds)
-        edits = map_texts(lambda words: pa.array(trie.edits(words.to_pylist())), "word", "long")
+        edits = map_texts(lambda words: pa.array(trie.edits_despite_disguise(words.to_pylist())), "word", "long")
         near = counts.withColumn("edits", edits).where(F.col("edits") != NO_MATCH)
         near = near.orderBy(F.sign("edits"), F.desc(toxic + clean), "word").limit(MAX_WEIGHED_WORDS).toArrow()
         words = near["word"].to_pylist()
@@ -112,7 +112,7 @@ class _Evidence:
         self, words: list[str], toxic: np.ndarray, clean: np.ndarray, eligible: set[str], seeds: set[str]
     ) -> Lexicon:
         terms = seeds | eligible.intersection(words[place] for place in np.flatnonzero(self.of(toxic, clean) > 0))
-        edits = LexiconTrie(terms).edits(words)
+        edits = LexiconTrie(terms).edits_despite_disguise(words)
         seen = np.flatnonzero((edits != NO_MATCH) & (toxic + clean > 0))
         priors = np.minimum(WEIGHT_BY_EDITS, TERM_PRECISION)[edits[seen]]
         weights = _sigmoid(self.of(toxic[seen], clean[seen], priors)).round(2)

@@ -14,11 +14,13 @@ from tests.llm.texts import ODD_TEXTS, prose
 
 
 def distance(one, other):
-    row = list(range(len(other) + 1))
+    above, row = None, list(range(len(other) + 1))
     for number, letter in enumerate(one, 1):
-        above, row = row, [number]
+        two_above, above, row = above, row, [number]
         for place, theirs in enumerate(other):
             row.append(min(above[place] + (letter != theirs), above[place + 1] + 1, row[-1] + 1))
+            if number > 1 and place and (letter, theirs) == (other[place - 1], one[number - 2]):
+                row[-1] = min(row[-1], two_above[place - 1] + 1)
     return row[-1]
 
 
@@ -40,6 +42,11 @@ def test_the_automata_agree_with_the_edit_distance():
         ("What a DIMWIT!!", 1),
         ("🙂 what a d1mw*t", 1),
         ("what a dimwitt", 0.7),
+        ("what a dimiwt", 0.7),
+        ("what a diiiimwiiit", 1),
+        ("what a dim\N{ZERO WIDTH SPACE}w\N{SOFT HYPHEN}it", 1),
+        ("what a d\u0456mw\u0456t", 1),
+        ("hmmm \N{ZERO WIDTH SPACE}", 0),
         ("you dimwit", AIMED),
         ('The note read "go away, you dimwit" in red.', QUOTED),
         ("Auf dem Zettel stand „dimwit“.", QUOTED),
@@ -54,6 +61,10 @@ def test_a_term_counts_by_its_spelling_and_context(text, abuse):
     assert found.tolist() == pytest.approx([0, abuse, 0])
 
 
+def test_a_stretched_letter_may_stand_for_a_double_one():
+    assert LexiconTrie(["fool"]).edits_despite_disguise(["fooooool", "fffool", "fol"]).tolist() == [0, 0, NO_MATCH]
+
+
 def scores_of(model, docs_of, texts):
     return dict(docs_of((None, text) for text in texts).select("text", model.score("text")).collect())
 
