@@ -28,7 +28,6 @@ INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 
 _INVISIBLE = re.compile(f"[{INVISIBLE}]")
 _STRETCHED = re.compile(r"(.)\1\1+")
-_DISGUISED = re.compile(f"{_STRETCHED.pattern}|{_INVISIBLE.pattern}")
 _ONE, _TWO = np.uint64(1), np.uint64(2)
 
 
@@ -68,21 +67,23 @@ class LexiconTrie:
 
     def edits_despite_disguise(self, words: Sequence[str]) -> np.ndarray:
         """Like ``edits``, but invisible characters are free, and so is a letter stretched to three or more."""
-        found = self.edits(words)
-        places = [place for place, word in enumerate(words) if _DISGUISED.search(word)]
-        for run in (r"\1", r"\1\1") if places else ():
-            plain = self.edits([_STRETCHED.sub(run, _INVISIBLE.sub("", words[place])) for place in places])
+        places = _disguised(words)
+        visible = [_INVISIBLE.sub("", words[place]) for place in places]
+        spellings = [_STRETCHED.sub(run, word) for run in (r"\1", r"\1\1") for word in visible]
+        found, respelt = np.split(self.edits([*words, *spellings]), [len(words)])
+        for plain in respelt.reshape(2, -1):
             is_nearer = (plain != NO_MATCH) & ((found[places] == NO_MATCH) | (plain < found[places]))
             found[places] = np.where(is_nearer, plain, found[places])
         return found
 
     def _walk(self, letters: np.ndarray, accepting: np.ndarray) -> np.ndarray:
         """``letters`` has a row per place and a column per word. ``accepting`` is each word's last bit."""
+        greatest = letters.max()
 
         @cache
         def places_of(sign: str) -> np.ndarray:
             places = np.zeros(len(accepting), np.uint64)
-            for place, row in enumerate(letters):
+            for place, row in enumerate(letters if ord(sign) <= greatest else ()):
                 places[row == ord(sign)] |= np.uint64(2 << place)
             return places
 
@@ -108,6 +109,15 @@ class LexiconTrie:
         return np.where(fewest < too_many, fewest, NO_MATCH)
 
 
+def _disguised(words: Sequence[str]) -> np.ndarray:
+    """The places of all words with an invisible or a stretched character, and of a few others."""
+    codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+    is_odd = np.isin(codes, list(map(ord, INVISIBLE)), kind="sort")
+    is_odd[2:] |= (codes[2:] == codes[1:-1]) & (codes[2:] == codes[:-2])
+    ends = np.fromiter(map(len, words), np.int64, len(words)).cumsum()
+    return np.unique(np.searchsorted(ends, np.flatnonzero(is_odd), side="right"))
+
+
 def _step(states: list[np.ndarray], swaps: list[np.ndarray], matches: np.ndarray) -> list[np.ndarray]:
     """Read one letter: it matches the word's next, is missing there, is replaced there, or follows an extra one.
 
