@@ -50,10 +50,17 @@ class ExactDuplicates:
         return grouped.select("doc_id", "keep_id", "group_size", _stays().alias("kept"), "sha256")
 
     def drop(self, docs: DataFrame) -> DataFrame:
-        """One row of each group, with all its columns. Rows without a copy are not shuffled."""
-        digests = self._digests(docs)
-        suspects = self._suspects(digests)
-        staying = self._compared(suspects.possible(docs), digests).where(_stays()).dropDuplicates(["hash", "content"])
+        """One row of each group, with all its columns. A hash of the row decides between those with the same id.
+
+        Rows without a copy are not shuffled, and of the others each task sends only its best one per group.
+        """
+        suspects = self._suspects(self._digests(docs))
+        tie = F.xxhash64(F.col("row").cast("string"))
+        if self.keep == "smallest":
+            best = F.min_by("row", F.struct(F.isnull("doc_id"), "doc_id", tie))
+        else:
+            best = F.max_by("row", F.struct("doc_id", tie))
+        staying = self._hashed(suspects.possible(docs)).groupBy("hash", "content").agg(best.alias("row"))
         return suspects.ruled_out(docs).unionByName(staying.select("row.*"))
 
     def _content(self) -> Column:
@@ -78,10 +85,13 @@ class ExactDuplicates:
         sharing = lookup(digests, shared, "hash", how="left_semi", hot=HotKeys(digests))
         return KeyFilter(materialize(sharing.select("doc_id"), "suspected-copies"))
 
+    def _hashed(self, docs: DataFrame) -> DataFrame:
+        rows = docs.select("doc_id", self._content().alias("content"), whole_row(docs).alias("row"))
+        return rows.select("*", _sha256(F.col("content"))).withColumn("hash", self._hash())
+
     def _compared(self, docs: DataFrame, digests: DataFrame) -> DataFrame:
         """Split the groups of a hash by their bytes, and give each row the ``keep_id`` and size of its group."""
-        rows = docs.select("doc_id", self._content().alias("content"), whole_row(docs).alias("row"))
-        rows = rows.select("*", _sha256(F.col("content"))).withColumn("hash", self._hash())
+        rows = self._hashed(docs)
         keep_id = F.min("doc_id") if self.keep == "smallest" else F.max("doc_id")
         groups = rows.groupBy("hash", "content").agg(keep_id.alias("keep_id"), F.count("*").alias("group_size"))
         groups = groups.withColumnRenamed("content", "group_content")

@@ -50,5 +50,12 @@ def test_one_whole_row_of_each_group_is_left(docs_of):
     assert_same_rows(kept, first.values())
 
 
+@pytest.mark.parametrize(("keep", "doc_id"), [("smallest", 1), ("largest", 2)])
+def test_the_row_that_stays_does_not_depend_on_the_order_of_rows(docs_of, keep, doc_id):
+    rows = [(number, "same", source) for number in (1, None, 2) for source in "abc"]
+    kept = [ExactDuplicates(keep).drop(docs_of(order, "source string")).collect() for order in (rows, rows[::-1])]
+    assert kept[0] == kept[1] and [row.doc_id for row in kept[0]] == [doc_id]
+
+
 def test_an_empty_table_gives_no_rows(docs_of):
     assert ExactDuplicates().groups(docs_of([])).isEmpty() and ExactDuplicates().drop(docs_of([])).isEmpty()
