@@ -9,10 +9,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latewatch.llm.columns import let, words_of
+from latewatch.operators.ranks import top_per_group
 
 _GREATEST_HASH = (1 << 63) - 1
 
@@ -47,12 +48,11 @@ class BottomK:
     def merge_groups(self, rows: DataFrame, key: str, sketch: Column | str) -> DataFrame:
         """One ``sketch`` per value of ``key``, null included: of the parts of a document, say, or of a source.
 
-        Equal hashes meet first, and every task then passes on only its ``k`` smallest of a group, so a group of any
+        Equal hashes meet first, and every part of a group then passes on only its ``k`` smallest, so a group of any
         size is merged in bounded memory.
         """
         hashes = rows.select(F.col(key).alias("key"), F.explode_outer(sketch).alias("hash")).distinct()
-        rank = F.row_number().over(Window.partitionBy("key").orderBy(F.asc_nulls_last("hash")))
-        smallest = hashes.withColumn("rank", rank).where(F.col("rank") <= self.k)
+        smallest = top_per_group(hashes, "key", [F.asc_nulls_last("hash")], self.k)
         return smallest.groupBy("key").agg(F.sort_array(F.collect_list("hash"))).toDF(key, "sketch")
 
     def distinct_shingles(self, sketch: Column | str) -> Column:

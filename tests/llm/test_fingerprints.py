@@ -50,6 +50,14 @@ def test_the_sketches_of_parts_merge_into_that_of_the_whole(spark, docs_of):
     assert sketches.merge_groups(docs_of([]), "doc_id", sketches.sketch("text")).isEmpty()
 
 
+def test_sketches_too_large_for_spark_to_trim_are_merged_in_salted_parts(docs_of):
+    sketches, words = BottomK(1500), prose(Random(4), 4000).split()
+    parts = docs_of((1, " ".join(words[start : start + 1004])) for start in range(0, 4000, 1000))
+    merged = sketches.merge_groups(parts, "doc_id", sketches.sketch("text"))
+    assert_same_rows(merged, docs_of([(1, " ".join(words))]).select("doc_id", sketches.sketch("text").alias("sketch")))
+    assert "pmod(xxhash64(key" in merged._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_sketch_survives_being_written_as_text(docs_of):
     sketched = docs_of(enumerate([None, prose(Random(3), 3000)])).select(BottomK().sketch("text").alias("sketch"))
     assert all(row[0] == row[1] for row in sketched.select("sketch", from_hex(to_hex("sketch"))).collect())
