@@ -1,4 +1,4 @@
-"""Run one corpus operator with production settings, and write its result as Parquet."""
+"""Run one corpus operator with production settings, and write its result to a new folder."""
 
 from __future__ import annotations
 
@@ -10,29 +10,36 @@ from pyspark.sql import SparkSession
 from latewatch.llm import queries
 from latewatch.session import build_session
 
-JOBS = {
+# These give a table, which is written as Parquet.
+QUERIES = {
     "main-text": queries.page_main_texts,
     "language": queries.language_predictions,
     "exact-duplicates": queries.exact_duplicate_groups,
     "near-duplicates": queries.near_duplicate_classes,
+    "fingerprints": queries.document_fingerprints,
     "personal-data": queries.personal_data_spans,
     "toxicity": queries.toxicity_scores,
     "mixing": queries.mixing_rates,
     "packing": queries.packed_sequences,
 }
+# These write a format of their own.
+WRITERS = {"token-files": queries.write_corpus_tokens}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser("python -m latewatch.llm", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in (QUERIES | WRITERS).items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("tables", help="the folder with documents.parquet, labels.parquet or pages.parquet")
         command.add_argument("output", help="a folder that does not exist yet")
     chosen = parser.parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session(chosen.master)
-    JOBS[chosen.job](spark, chosen.tables).write.parquet(chosen.output)
+    if chosen.job in WRITERS:
+        WRITERS[chosen.job](spark, chosen.tables, chosen.output)
+    else:
+        QUERIES[chosen.job](spark, chosen.tables).write.parquet(chosen.output)
 
 
 if __name__ == "__main__":

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from latewatch.llm.domains import DomainClassifier
 from latewatch.llm.exact_duplicates import ExactDuplicates
+from latewatch.llm.fingerprints import BottomK, to_hex
 from latewatch.llm.identifiers import KINDS
 from latewatch.llm.language import LanguageProfiles
 from latewatch.llm.main_text import main_text
@@ -32,10 +33,15 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def write_corpus_tokens(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the token ids of all documents as a new folder of coded blocks, in ascending order of their ids."""
+    write_token_files(read_table(spark, data_dir, "documents"), path, Vocabulary.load("word_bpe_49k.json", end_id=2))
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and read back each document's place, length and checksum."""
     path = scratch_path(spark, "token-files")
-    write_token_files(read_table(spark, data_dir, "documents"), path, Vocabulary.load("word_bpe_49k.json", end_id=2))
+    write_corpus_tokens(spark, data_dir, path)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
@@ -62,6 +68,15 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the sketch of its shingles as text, and their estimated number."""
+    sketches = BottomK()
+    sketched = read_table(spark, data_dir, "documents").select("doc_id", sketches.sketch("text").alias("sketch"))
+    return sketched.select(
+        "doc_id", to_hex("sketch").alias("fingerprint"), sketches.distinct_shingles("sketch").alias("distinct_shingles")
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
     return packing_layout(read_table(spark, data_dir, "documents"))

@@ -1,11 +1,22 @@
 """The command line writes an operator's result, and never over an earlier one."""
 
+import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 
 from latewatch.llm.__main__ import main
 from latewatch.llm.queries import page_main_texts
+from latewatch.llm.token_files import read_token_files
 from tests.compare import assert_same_rows
+from tests.llm.texts import library_ids
+
+TEXTS = [None, "one two three four five six", "One two  three four five six", "seven"]
+
+
+@pytest.fixture
+def tables(docs_of, tmp_path) -> str:
+    docs_of(enumerate(TEXTS)).write.parquet(f"{tmp_path}/documents.parquet")
+    return str(tmp_path)
 
 
 def test_a_job_writes_its_result_once(spark, sample_dir, tmp_path):
@@ -14,3 +25,20 @@ def test_a_job_writes_its_result_once(spark, sample_dir, tmp_path):
     with pytest.raises(AnalysisException, match="already exists"):
         main(["main-text", sample_dir, output])
     assert_same_rows(spark.read.parquet(output), page_main_texts(spark, sample_dir))
+
+
+def test_token_files_are_written_once_and_read_back(spark, tables, tmp_path):
+    output = str(tmp_path / "tokens")
+    main(["token-files", tables, output])
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(["token-files", tables, output])
+    found = {row.doc_id: np.frombuffer(row.ids, "<u4").tolist() for row in read_token_files(spark, output).collect()}
+    assert found == {doc_id: [*library_ids("word_bpe_49k.json", text or ""), 2] for doc_id, text in enumerate(TEXTS)}
+
+
+def test_texts_with_the_same_words_get_the_same_fingerprint(spark, tables, tmp_path):
+    output = str(tmp_path / "fingerprints")
+    main(["fingerprints", tables, output])
+    empty, plain, respaced, other = rows = sorted(spark.read.parquet(output).collect())
+    assert [row.distinct_shingles for row in rows] == [0, 2, 2, 1]
+    assert empty.fingerprint == "" and plain.fingerprint == respaced.fingerprint != other.fingerprint
