@@ -32,7 +32,7 @@ from latewatch.operators.skew import HotKeys
 from latewatch.schemas import DAY, KEYS, MONTH, PICKUP_DAY, SOURCE_SCHEMAS, ZIP, Tables
 from latewatch.session import materialize, run_concurrently
 from latewatch.sources.lake import Lake
-from latewatch.sources.merge import CHANGE, difference, distinct_values, replace_rows
+from latewatch.sources.merge import CHANGE, distinct_values, replace_rows, stored_difference
 
 # The columns of silver that the facts depend on. The first tells which order, customer, seller or zip a row bears on.
 INPUTS = {
@@ -84,7 +84,7 @@ def _changed_keys(lake: Lake, before: Mapping[str, int], now: Mapping[str, int])
         changes = lake.table("silver", name).read_changes(before[name], now[name])
         if not any(rows.inputFiles() for rows in changes):
             return None
-        differing = difference(*(rows.selectExpr(*INPUTS[name]) for rows in changes))
+        differing = stored_difference(*(rows.selectExpr(*INPUTS[name]) for rows in changes))
         if name == "geolocation":
             differing = differing.where(on_globe("geolocation_lat", "geolocation_lng"))
         keys = materialize(differing.select(INPUTS[name][0]), "changed-keys")

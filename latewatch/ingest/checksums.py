@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latewatch.operators.copies import row_hash
 from latewatch.operators.joins import union_all, with_blank_row
 from latewatch.schemas import SOURCE_TABLES, Tables
 
@@ -26,9 +27,7 @@ def compare_parts(source: DataFrame, lake: DataFrame, **parts: Column) -> DataFr
 
 def _signed_hashes(source: DataFrame, lake: DataFrame, **parts: Column) -> DataFrame:
     """A 64-bit hash per row, negated for the lake. Equal rows cancel out in any order, so only sums are shuffled."""
-    # A hash skips nulls, so without the flags a value could move to a neighbouring column unnoticed.
-    content = (value for name in source.columns for value in (F.col(name).isNull(), F.col(name)))
-    digest = F.xxhash64(*content).cast("decimal(28,0)")
+    digest = row_hash(source.columns).cast("decimal(28,0)")
     return union_all(
         rows.withColumns(parts).select(*parts, F.lit(sign).alias("sign"), (digest * sign).alias("digest"))
         for sign, rows in ((1, source), (-1, lake))

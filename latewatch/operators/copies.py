@@ -21,6 +21,12 @@ def newest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str],
     return chosen.select(*(name if name in key else f"_newest.{name}" for name in rows.columns), *totals)
 
 
+def row_hash(columns: Sequence[str]) -> Column:
+    """A 64-bit hash that equal copies of a row share."""
+    # A hash skips nulls, so without the flags a value could move to a neighbouring column unnoticed.
+    return F.xxhash64(*(value for name in columns for value in (F.col(name).isNull(), F.col(name))))
+
+
 def number_runs(
     rows: DataFrame, key: str, order_by: Sequence[str], same: Sequence[Column | str], name: str
 ) -> DataFrame:

@@ -50,7 +50,17 @@ def matching(rows: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
 
 def narrowed_to(stored: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
     """Cut a large table down to the keys of a batch, and a few others, as it is scanned ahead of an exact join."""
-    return KeyFilter(batch.select(*(F.col(key).cast(stored.schema[key].dataType) for key in keys))).possible(stored)
+    return _filter_of(batch, stored, keys).possible(stored)
+
+
+def split_by_keys(stored: DataFrame, batch: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``narrowed_to`` keeps, and all others. Those have no key of the batch, and so need no join."""
+    key_filter = _filter_of(batch, stored, keys)
+    return key_filter.possible(stored), key_filter.ruled_out(stored)
+
+
+def _filter_of(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> KeyFilter:
+    return KeyFilter(batch.select(*(F.col(key).cast(stored.schema[key].dataType) for key in keys)))
 
 
 def having_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:

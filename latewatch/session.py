@@ -25,6 +25,9 @@ CONCURRENT_JOBS = 8
 # For writes whose completion is known otherwise, so that a marker file would only cost time.
 NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# How the lake and the scratch space store Parquet. Ids make up most of their bytes, and Snappy cannot shorten those.
+COMPACT = {"compression": "zstd"}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -73,7 +76,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
-    rows.write.options(**NO_MARKER).parquet(path)
+    rows.write.options(**NO_MARKER, **COMPACT).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

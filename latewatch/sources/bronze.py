@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from latewatch.operators.joins import union_all
 from latewatch.schemas import LANDING, SOURCE_SCHEMAS, bronze_schema
-from latewatch.session import local_frame, run_concurrently
+from latewatch.session import COMPACT, local_frame, run_concurrently
 from latewatch.sources.files import Folder
 
 BATCH_ID_FORMAT = "%Y%m%dT%H%M%S"
@@ -63,12 +63,12 @@ class Bronze:
         """
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(f"{self._table_path(table)}/{batch.folder}", mode="overwrite")
+        counted.write.options(**COMPACT).parquet(f"{self._table_path(table)}/{batch.folder}", mode="overwrite")
         return verify_count(self.read(table, [batch]), written.get["rows"], f"{table} batch {batch.batch_id}")
 
     def land_many(self, table: str, rows: DataFrame) -> None:
         """Write rows that name their own landing, all in one pass. Other landings stay as they are."""
-        writer = rows.hint("rebalance", *LANDING).write.option("partitionOverwriteMode", "dynamic")
+        writer = rows.hint("rebalance", *LANDING).write.options(partitionOverwriteMode="dynamic", **COMPACT)
         writer.parquet(self._table_path(table), mode="overwrite", partitionBy=["ingestion_date", "batch_id"])
 
     def landings(self, table: str) -> list[Batch]:

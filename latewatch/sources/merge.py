@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.operators.joins import narrowed_to
+from latewatch.operators.copies import row_hash
+from latewatch.operators.joins import narrowed_to, split_by_keys
 from latewatch.schemas import LANDING
 from latewatch.session import materialize
 from latewatch.sources.tables import Table
@@ -17,6 +18,11 @@ CHANGE = "_change"
 # The partition that holds a key's stored row.
 HELD_IN = "_held_in"
 
+# Rows are written as they lie if that leaves at most so many files per partition, plus one for every so many rows.
+FILES_PER_PARTITION, ROWS_PER_FILE = 8, 20_000
+# Two states of a table are first compared by this many checksums, each over the rows of a share of the hashes.
+CHECKSUMS = 4096
+
 
 def replace_clustered(table: Table, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
     """Replace a partitioned table, in few files per partition but many tasks for a large one."""
@@ -85,15 +91,51 @@ def difference(before: DataFrame, after: DataFrame) -> DataFrame:
     return signed.groupBy(*before.columns).agg(F.sum(CHANGE).alias(CHANGE)).where(F.col(CHANGE) != 0)
 
 
+def stored_difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ``difference`` of two large states of a table that mostly agree. Each is scanned up to three times.
+
+    Checksums tell where they differ. From there a 64-bit hash per row is shuffled, and whole rows only if their hash
+    does not occur equally often in both. A change would go unseen only if the hashes of changed rows cancelled out.
+    """
+    if before.dtypes != after.dtypes:
+        return difference(before, after)
+    marks = {"_hash": row_hash(before.columns), "_share": F.pmod(row_hash(before.columns), F.lit(CHECKSUMS))}
+    old, new = before.withColumns(marks), after.withColumns(marks)
+
+    amount = F.col("_hash").cast("decimal(28,0)")
+    signed = old.select("_share", (-amount).alias("_sum")).union(new.select("_share", amount))
+    shares = signed.groupBy("_share").agg(F.sum("_sum").alias("_sum")).where("_sum != 0")
+    shares = materialize(shares.select("_share"), "changed-shares")
+    if shares.isEmpty():
+        return difference(before.limit(0), after.limit(0))
+
+    hashes = difference(*(narrowed_to(rows, shares, "_share").select("_hash") for rows in (old, new)))
+    hashes = materialize(hashes.select("_hash"), "changed-hashes")
+    return difference(*(narrowed_to(rows, hashes, "_hash").drop(*marks) for rows in (old, new)))
+
+
 def distinct_values(partitions: DataFrame) -> set:
     """Collect the values of one column that names partitions or periods."""
     return {value for (value,) in partitions.distinct().collect()}
 
 
 def _rewrite(table: Table, touched: set, leaving: DataFrame, coming: DataFrame, notes: Mapping | None = None) -> None:
+    """Rows that stay go from file to file without a shuffle, until small files have piled up."""
     if touched:
-        stored = table.read_partitions(touched)
-        merged = stored.join(leaving, leaving.columns, "left_anti").unionByName(coming).select(*stored.columns)
-        table.replace_partitions(merged.hint("rebalance", table.partition_by), touched, notes)
+        stored, partition = table.read_partitions(touched), table.partition_by
+        doubtful, staying = split_by_keys(stored, leaving, *leaving.columns)
+        moved = doubtful.join(leaving, leaving.columns, "left_anti").unionByName(coming)
+        if _is_scattered(stored, partition):
+            merged = staying.unionByName(moved).hint("rebalance", partition)
+        else:
+            merged = staying.unionByName(moved.hint("rebalance", partition))
+        table.replace_partitions(merged, touched, notes)
     elif notes:
         table.annotate(notes)
+
+
+def _is_scattered(stored: DataFrame, partition: str) -> bool:
+    """Whether the tasks that scan these rows would leave many small files if they wrote them by partition."""
+    files = stored.select(partition, F.spark_partition_id().alias("_task")).groupBy(partition, "_task").count()
+    surplus = F.count("*") - FILES_PER_PARTITION - F.sum("count") / ROWS_PER_FILE
+    return bool(files.groupBy(partition).agg(surplus.alias("_surplus")).agg(F.sum("_surplus") > 0).first()[0])

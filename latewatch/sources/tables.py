@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from latewatch.session import NO_MARKER, local_frame
+from latewatch.session import COMPACT, NO_MARKER, local_frame
 from latewatch.sources.files import Folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -157,7 +157,7 @@ class Table:
             raise ValueError(f"rows do not match the columns or partitioning of {self.path}")
 
         write = f"write={before.version + 1:08d}-{uuid4().hex[:8]}"
-        rows.write.options(**NO_MARKER).parquet(f"{self.path}/data/{write}", partitionBy=self.partition_by)
+        rows.write.options(**NO_MARKER, **COMPACT).parquet(f"{self.path}/data/{write}", partitionBy=self.partition_by)
         folders = [*kept, *(self._partitions_of(write) if self.partition_by else [write])]
         layout = {} if kept else {"columns": columns, "partition_by": self.partition_by}
         commit = before.followed_by(notes, folders=folders, **layout)
