@@ -12,6 +12,7 @@ from latewatch.functions.delivery import is_open
 from latewatch.functions.numbers import clip
 from latewatch.gold.marketplace import Marketplace
 from latewatch.operators.asof import totals_before_day
+from latewatch.operators.ids import with_packed_ids, with_plain_ids
 from latewatch.operators.joins import lookup
 from latewatch.operators.skew import HotKeys
 from latewatch.schemas import DAY, DELIVERY, ESTIMATE, PICKUP_DAY, PURCHASE, Tables
@@ -62,7 +63,7 @@ def order_features(tables: Tables) -> DataFrame:
     the order itself, even if its times are out of order; an undated order gets the usual values.
     An order's own shipping limit is left out, as it is counted from the approval.
     """
-    shipments = materialize(_shipments(tables), "shipments")
+    shipments = materialize(_shipments({name: with_packed_ids(tables[name]) for name in FEATURE_TABLES}), "shipments")
     # Stored, the states' records are known to be small, which spares the shipments a shuffle.
     states = materialize(_state_records(shipments), "state-records")
     known = lookup(shipments, _seller_records(shipments), "seller_id", DAY, hot=HotKeys(shipments))
@@ -85,7 +86,8 @@ def order_features(tables: Tables) -> DataFrame:
         "log_promised_days": F.log(_promised_days()),
         "lacks_promise": F.col("promised_days").isNull().cast("double"),
     }
-    return materialize(orders.withColumns(derived).select("order_id", DAY, *OUTCOMES, *FEATURES), "order-features")
+    features = orders.withColumns(derived).select("order_id", DAY, *OUTCOMES, *FEATURES)
+    return materialize(with_plain_ids(features), "order-features")
 
 
 def _shipments(tables: Tables) -> DataFrame:

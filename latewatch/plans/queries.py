@@ -16,7 +16,7 @@ from latewatch.models.queries import TRAINING_CUTOFF
 from latewatch.operators.joins import union_all
 from latewatch.plans.dashboard import refresh_dashboard
 from latewatch.plans.nightly import monthly_totals, run_nightly
-from latewatch.plans.scoring import score_open_orders, train_models
+from latewatch.plans.scoring import lake_features, score_open_orders, train_models
 from latewatch.schemas import DAY
 from latewatch.sources.lake import Lake
 from latewatch.sources.parquet import ParquetSource
@@ -45,5 +45,6 @@ def open_order_predictions(spark: SparkSession, data_dir: str, cutoff: date = TR
     """Train and save both delivery models in a lake, and then score its open, undelivered orders with them."""
     source, lake = ParquetSource(spark, data_dir), Lake.scratch(spark)
     lake.publish("silver", {table: source[table] for table in FEATURE_TABLES})
-    train_models(lake, cutoff)
-    return score_open_orders(lake).drop(DAY)
+    features = lake_features(lake)
+    train_models(lake, cutoff, features)
+    return score_open_orders(lake, features).drop(DAY)

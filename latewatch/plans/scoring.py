@@ -17,19 +17,24 @@ from latewatch.sources.lake import Lake
 MODELS = (LATE_DELIVERY, DELIVERY_DAYS)
 
 
-def train_models(lake: Lake, cutoff: date) -> DataFrame:
-    """Fit and save both models from one set of features, and return their held-out figures."""
-    features = order_features(LakeTables(lake))
+def lake_features(lake: Lake) -> DataFrame:
+    """The features of silver as it is now. They are most of the work, so a job that trains and scores shares them."""
+    return order_features(LakeTables(lake))
+
+
+def train_models(lake: Lake, cutoff: date, features: DataFrame | None = None) -> DataFrame:
+    """Fit and save both models from one set of ``lake_features``, and return their held-out figures."""
+    features = lake_features(lake) if features is None else features
     for model in MODELS:
         model.train(features, lake, cutoff)
     return union_all(model.quality(lake).read() for model in MODELS)
 
 
-def score_open_orders(lake: Lake) -> DataFrame:
+def score_open_orders(lake: Lake, features: DataFrame | None = None) -> DataFrame:
     """Store, for each open and undelivered order, the chance that it is late and the days that it will take."""
-    tables = LakeTables(lake)
-    statuses = tables["shop_orders"].where(is_open()).select("order_id", "order_status")
-    orders = order_features(tables).where("is_open").join(statuses, "order_id")
+    features = lake_features(lake) if features is None else features
+    statuses = LakeTables(lake)["shop_orders"].where(is_open()).select("order_id", "order_status")
+    orders = features.where("is_open").join(statuses, "order_id")
     for model in MODELS:
         orders = model.score(orders, lake)
     predictions = orders.select("order_id", "order_status", DAY, "late_probability", "predicted_days")

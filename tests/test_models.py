@@ -16,6 +16,7 @@ from latewatch.models.features import FEATURE_GROUPS, FEATURES, order_features
 from latewatch.models.medians import geometric_medians
 from latewatch.models.queries import TRAINING_CUTOFF
 from latewatch.models.saved import LATE_DELIVERY
+from latewatch.plans import scoring
 from latewatch.plans.queries import open_order_predictions
 from latewatch.reports.queries import repeat_purchase_by_delay
 from latewatch.schemas import APPROVAL, DAY, DELIVERY, PICKUP, PURCHASE
@@ -281,3 +282,16 @@ def test_open_orders_get_the_predictions_of_the_saved_models(spark, medium_dir):
 def test_open_orders_are_scored_even_with_nothing_to_learn_from(spark, source_of):
     path = source_of(shop_orders=[order("o", status="shipped")], order_items=[item("o")]).path
     assert_same_rows(open_order_predictions(spark, path), [("o", "shipped", 0.5, None)])
+
+
+def test_training_and_scoring_share_one_set_of_features(spark, source_of, monkeypatch):
+    built = []
+
+    def recorded(tables):
+        built.append(tables)
+        return order_features(tables)
+
+    monkeypatch.setattr(scoring, "order_features", recorded)
+    path = source_of(shop_orders=[order("0a", status="shipped")], order_items=[item("0a")]).path
+    assert_same_rows(open_order_predictions(spark, path), [("0a", "shipped", 0.5, None)])
+    assert len(built) == 1

@@ -12,6 +12,7 @@ from latewatch.operators import joins
 from latewatch.operators.asof import totals_before_day
 from latewatch.operators.bloom import WORDS_SETTING, KeyFilter
 from latewatch.operators.copies import newest_per_key, number_runs
+from latewatch.operators.ids import with_packed_ids, with_plain_ids
 from latewatch.operators.ranks import exact_percentiles, rank_by_fraction, top_per_group
 from latewatch.session import local_frame
 from tests.compare import assert_same_rows
@@ -104,3 +105,12 @@ def test_a_long_top_list_is_the_same_through_shortlists(spark):
     rows = spark.range(300_000).selectExpr("'all' AS scope", "id")
     found = top_per_group(rows, "scope", [F.desc("id")], 1001)
     assert_same_rows(found, [("all", 300_000 - rank, rank) for rank in range(1, 1002)])
+
+
+def test_any_id_survives_packing_and_stays_apart_from_the_others(spark):
+    # Made up for the test: ids that are hexadecimal, nearly so, or the bytes of another.
+    ids = ["0f" * 16, "0F" * 16, "", "0", "00", "0000", "\0", "61", "a", "0161", "ab", "ab ", "abc\n", "é", "１２", None]
+    packed = with_packed_ids(local_frame(spark, zip(ids, ids, strict=True), "order_id string, text string"))
+    forms = {row.text: row.order_id and bytes(row.order_id) for row in packed.collect()}
+    assert len(set(forms.values())) == len(ids) and len(forms["0f" * 16]) == 17 and forms[None] is None
+    assert dict(with_plain_ids(packed).collect()) == dict(zip(ids, ids, strict=True))
