@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 
 from latewatch.gold.marketplace import Marketplace
 from latewatch.gold.risk import DEFAULT_POLICY, PICKUP_YEAR, RiskPolicy, daily_pickups, scored_by_own_history
+from latewatch.operators.ids import with_packed_ids, with_plain_ids
 from latewatch.schemas import CALENDAR_KEYS, DAY, MONTH, PICKUP_DAY, YEAR, Tables
 from latewatch.session import run_concurrently
 from latewatch.sources.lake import Lake
-from latewatch.sources.merge import replace_clustered
 from latewatch.sources.tables import Table
 
 GOLD_TABLES = PERFORMANCE, RISK, PICKUPS = "fact_delivery_performance", "fact_delivery_risk", "seller_pickups"
+FACT_INPUTS = ("shop_orders", "order_items", "order_reviews", "customers", "sellers", "geolocation")
 
 PERFORMANCE_COLUMNS = (
     "order_id",
@@ -81,12 +82,15 @@ def fact_table(lake: Lake, name: str) -> Table:
 
 def publish_facts(tables: Tables, lake: Lake, policy: RiskPolicy = DEFAULT_POLICY) -> Facts:
     """Build both facts and the sellers' daily pickups in full, and release them once all are stored."""
-    performance = replace_clustered(fact_table(lake, PERFORMANCE), stored_performance(tables))
+    joined = stored_performance({name: with_packed_ids(tables[name]) for name in FACT_INPUTS})
+    performance = fact_table(lake, PERFORMANCE).replace(with_plain_ids(joined.hint("rebalance", MONTH)))
+    items = with_packed_ids(performance)
+    # Neither needs a shuffle to be written: the scores come by month, and the pickups span few years.
     derived = {
-        fact_table(lake, RISK): scored_by_own_history(performance, policy).selectExpr(*RISK_COLUMNS),
-        fact_table(lake, PICKUPS): daily_pickups(performance),
+        fact_table(lake, RISK): scored_by_own_history(items, policy, True).selectExpr(*RISK_COLUMNS),
+        fact_table(lake, PICKUPS): daily_pickups(items),
     }
-    risk, _ = run_concurrently(lake.spark, lambda table: replace_clustered(table, derived[table]), derived)
+    risk, _ = run_concurrently(lake.spark, lambda table: table.replace(with_plain_ids(derived[table])), derived)
     lake.release("gold", GOLD_TABLES)
     return Facts(performance, risk)
 

@@ -18,7 +18,7 @@ from latewatch.gold.risk import (
     seller_history,
     with_risk,
 )
-from latewatch.operators.joins import having_children, lookup, narrowed_to
+from latewatch.operators.joins import having_children, lookup, lookup_in_place, narrowed_to
 from latewatch.operators.skew import HotKeys
 from latewatch.schemas import PICKUP, PICKUP_DAY, Tables
 from latewatch.session import materialize
@@ -118,7 +118,10 @@ class Marketplace:
         """Reviews and lines are joined one after the other, as both go by the order's id."""
         if with_reviews:
             orders = with_review_score(orders, self.tables["order_reviews"])
-        return self.with_order(lines, orders).withColumns({"is_seller_late": seller_late(), PICKUP_DAY: day_of(PICKUP)})
+            lines = lookup_in_place(lines, orders, "order_id", how="inner", hot=self._hot_in_items)
+        else:
+            lines = self.with_order(lines, orders)
+        return lines.withColumns({"is_seller_late": seller_late(), PICKUP_DAY: day_of(PICKUP)})
 
     @cached_property
     def _zip_centres(self) -> DataFrame:

@@ -9,12 +9,12 @@ from numbers import Real
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latewatch.functions.clock import MICROS_PER_DAY, MICROS_PER_SECOND, SECONDS_PER_DAY
+from latewatch.functions.clock import MICROS_PER_DAY, MICROS_PER_SECOND, SECONDS_PER_DAY, month_label
 from latewatch.functions.numbers import clip, round_half_up
 from latewatch.operators.asof import totals_before_day
-from latewatch.operators.joins import lookup
+from latewatch.operators.joins import lookup, lookup_in_order
 from latewatch.operators.skew import HotKeys
-from latewatch.schemas import DAY, PICKUP_DAY
+from latewatch.schemas import DAY, MONTH, PICKUP_DAY
 
 HIGH, MEDIUM, LOW = "HIGH", "MEDIUM", "LOW"
 
@@ -131,6 +131,13 @@ def with_risk(
     return policy.rate(lookup(items, history, "seller_id", DAY, hot=hot))
 
 
-def scored_by_own_history(items: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Score items with a distance by the record that they make up. They are read twice, so store them."""
-    return with_risk(items, seller_history(items), policy, HotKeys(items))
+def scored_by_own_history(items: DataFrame, policy: RiskPolicy = DEFAULT_POLICY, by_month: bool = False) -> DataFrame:
+    """Score items with a distance by the record that they make up. They are read more than once, so store them.
+
+    With ``by_month`` they need their purchase month, and come out in its order, ready to be written by it.
+    """
+    history, hot = seller_history(items), HotKeys(items)
+    if not by_month:
+        return with_risk(items, history, policy, hot)
+    history = history.withColumn(MONTH, month_label(DAY))
+    return policy.rate(lookup_in_order(items, history, MONTH, "seller_id", DAY, hot=hot))

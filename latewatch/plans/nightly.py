@@ -12,6 +12,7 @@ from latewatch.gold.facts import Facts
 from latewatch.gold.refresh import refresh_facts
 from latewatch.gold.risk import DEFAULT_POLICY, HIGH, RiskPolicy
 from latewatch.ingest.extract import extract_batch
+from latewatch.operators.ids import with_packed_ids
 from latewatch.schemas import MONTH, SOURCE_TABLES
 from latewatch.silver.refresh import refresh_silver
 from latewatch.sources.bronze import Batch
@@ -46,7 +47,8 @@ def run_nightly(
 
 def monthly_totals(facts: Facts) -> DataFrame:
     """Control totals of the two facts per purchase month, null for undated orders."""
-    orders = facts.performance.groupBy(MONTH, "order_id").agg(
+    items = with_packed_ids(facts.performance)
+    orders = items.groupBy(MONTH, "order_id").agg(
         F.count("*").alias("items"),
         F.max("is_delivery_late").alias("late_orders"),
         F.sum("is_seller_late").alias("seller_late_items"),

@@ -13,7 +13,7 @@ from latewatch.operators.joins import matching, narrowed_to
 from latewatch.schemas import KEYS, LANDING, PURCHASE
 from latewatch.session import materialize
 from latewatch.sources.lake import Lake
-from latewatch.sources.merge import HELD_IN, merge_newer, replace_clustered, replace_rows, upsert
+from latewatch.sources.merge import HELD_IN, merge_newer, replace_clustered, replace_from_files, replace_rows, upsert
 from latewatch.sources.tables import Table
 
 MONTH = "month"
@@ -35,12 +35,13 @@ class CurrentRows:
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
         """Store rows that already have one copy per key."""
-        store = replace_clustered if self.name in PARTITION_TIMES else Table.replace
+        store = replace_from_files if self.name in PARTITION_TIMES else Table.replace
         return store(self.table, self._with_month(rows), notes).drop(MONTH)
 
     def rebuild(self, copies: DataFrame, notes: Mapping | None = None) -> DataFrame:
         """Replace the table with the newest of ``copies``."""
-        return self.replace(self.newest(copies), notes)
+        store = replace_clustered if self.name in PARTITION_TIMES else Table.replace
+        return store(self.table, self._with_month(self.newest(copies)), notes).drop(MONTH)
 
     def merge(self, copies: DataFrame, notes: Mapping | None = None, win_ties: bool = False) -> None:
         """Insert new keys and update those with a newer copy. Nothing is deleted."""

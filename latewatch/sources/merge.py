@@ -29,6 +29,12 @@ def replace_clustered(table: Table, rows: DataFrame, notes: Mapping | None = Non
     return table.replace(rows.hint("rebalance", table.partition_by), notes)
 
 
+def replace_from_files(table: Table, stored: DataFrame, notes: Mapping | None = None) -> DataFrame:
+    """The same for rows that come straight from files. They are shuffled only if they would leave many small ones."""
+    store = replace_clustered if _is_scattered(stored, table.partition_by) else Table.replace
+    return store(table, stored, notes)
+
+
 def merge_newer(
     table: Table,
     incoming: DataFrame,

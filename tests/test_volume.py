@@ -1,14 +1,22 @@
 """The scheduled jobs shuffle and write little more than their work calls for."""
 
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from latewatch.gold import refresh
+from latewatch.gold import facts, refresh
+from latewatch.ingest import extract
+from latewatch.operators import joins, skew
+from latewatch.schemas import PURCHASE
 from latewatch.session import local_frame, materialize
+from latewatch.silver.current import CurrentRows
 from latewatch.sources import merge
+from latewatch.sources.bronze import Batch
+from latewatch.sources.control import default_rules
 from tests.compare import assert_same_rows
+from tests.rows import at, item, order
 from tests.shuffles import shuffled_by
 
 ROWS = 20_000
@@ -64,3 +72,48 @@ def test_comparing_by_hashes_sees_repeats_and_values_that_change_column(spark):
     after = [(None, "a"), ("b", "b"), (None, None), (None, None), ("c", "d"), ("e", "f")]
     states = [local_frame(spark, rows, "x string, y string") for rows in (before, after)]
     assert_same_rows(merge.stored_difference(*states), merge.difference(*states))
+
+
+@pytest.mark.parametrize(("files", "is_shuffled"), [(1, False), (20, True)])
+def test_a_first_load_is_shuffled_only_if_it_would_leave_small_files(spark, lake, configure, files, is_shuffled):
+    configure({"spark.sql.files.minPartitionNum": "100"})
+    bought = f"make_timestamp_ntz(2024, 1 + id % 3, 1, 0, 0, 0) AS {PURCHASE}"
+    landed = materialize(spark.range(ROWS, numPartitions=files).selectExpr("string(id) AS order_id", bought), "landed")
+    silver = CurrentRows(lake, "shop_orders")
+    assert (shuffled_by(spark, lambda: silver.replace(landed)).rows > 100) == is_shuffled
+    assert len(silver.read().inputFiles()) == 3
+    assert_same_rows(silver.read(), landed)
+
+
+@pytest.mark.parametrize("itemless", [1, extract.NEWEST_PARENTS + 1])
+def test_the_watermark_of_items_is_looked_for_among_the_newest_orders_first(spark, lake, source_of, itemless):
+    sold = [order(str(number), "2024-01-01") for number in range(ROWS)] + [order("last", "2024-01-02")]
+    later = [order(f"itemless {number}", "2024-01-03") for number in range(itemless)]
+    source = source_of(shop_orders=sold + later, order_items=[item(row["order_id"]) for row in sold])
+    lake.control.seed(default_rules())
+    batch = Batch.named("20240201T020000")
+    moved = shuffled_by(spark, lambda: extract.extract_table(source, lake, "order_items", batch))
+    assert at(lake.control.rule("order_items").last_watermark) == at("2024-01-02")
+    assert (moved.rows < ROWS / 10) == (itemless == 1)
+
+
+@pytest.mark.parametrize(("rows_per_part", "shuffles"), [(1000, 3), (10, 4)])
+def test_orders_are_shuffled_again_for_their_items_only_if_one_is_large(
+    source_of, monkeypatch, capsys, rows_per_part, shuffles
+):
+    monkeypatch.setattr(skew, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(skew, "ROWS_PER_PART", rows_per_part)
+    facts.delivery_performance(source_of(shop_orders=[order("o")], order_items=[item("o", 1), item("o", 2)])).explain()
+    assert len(re.findall(r"Exchange hashpartitioning\([^ ]*order_id", capsys.readouterr().out)) == shuffles
+
+
+@pytest.mark.parametrize("rows_per_part", [1000, 10])
+def test_a_lookup_in_order_finds_what_a_join_finds(spark, monkeypatch, rows_per_part):
+    monkeypatch.setattr(skew, "SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(skew, "ROWS_PER_PART", rows_per_part)
+    rows = spark.range(500, numPartitions=7).withColumn("key", F.expr("nullif(id % 5, 4)"))
+    dimension = spark.range(1, 7).selectExpr("nullif(id, 4) AS key", "nullif(id, 2) AS value", "-id AS other")
+    found = joins.lookup_in_order(rows, dimension, "key", hot=skew.HotKeys(rows))
+    assert_same_rows(found, joins.lookup(rows, dimension, "key"))
+    keys = [row.key for row in found.collect() if row.key is not None]
+    assert keys == sorted(keys)
